@@ -1,0 +1,60 @@
+"""The numbered states of a warehouse: one small JSON document each, never changed once it is there."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable
+from typing import Any
+
+from martwright.storage.files import Files
+
+State = dict[str, Any]
+
+
+class Journal:
+    """States are added by renaming a folder, which HDFS and POSIX file systems do atomically."""
+
+    def __init__(self, files: Files, root: str):
+        self._files = files
+        self._states = f"{root}/_journal/states"
+        self._drafts = f"{root}/_journal/drafts"
+        self._known: tuple[int, State] = (0, {})
+
+    def latest(self) -> State:
+        """The newest state; empty if there is none. Callers must not modify it."""
+        return self._refresh()[1]
+
+    def update(self, change: Callable[[State], State]) -> State:
+        """Add `change(latest state)` as the next state. If somebody else is faster, `change` is asked again."""
+        while True:
+            number, state = self._refresh()
+            changed = change(state)
+            if changed == state or self._try_to_add(number + 1, changed):
+                return changed
+
+    def _refresh(self) -> tuple[int, State]:
+        known = self._known
+        if self._files.exists(self._folder(known[0] + 1)):
+            number = self._files.count(self._states)
+            known = self._known = (number, self._read(number)["state"])
+        return known
+
+    def _try_to_add(self, number: int, state: State) -> bool:
+        author = uuid.uuid4().hex
+        draft = f"{self._drafts}/{author}"
+        self._files.write_text(f"{draft}/state.json", json.dumps({"author": author, "state": state}))
+        if number == 1:
+            self._files.make_folder(self._states)
+        # Of two racing drafts the loser lands inside the winner's folder, where nobody looks.
+        self._files.move(draft, self._folder(number))
+        if self._read(number)["author"] != author:
+            return False
+        self._known = (number, state)
+        return True
+
+    def _read(self, number: int) -> dict[str, Any]:
+        return json.loads(self._files.read_text(f"{self._folder(number)}/state.json"))
+
+    def _folder(self, number: int) -> str:
+        return f"{self._states}/{number:010d}"
