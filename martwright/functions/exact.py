@@ -22,13 +22,13 @@ def sum_or_zero(column: Column | str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 
-def cost_per(spend: Column, count: Column) -> Column:
-    """Money divided by a count, in cents; null if the count is zero."""
-    return F.try_divide(spend, count).cast(MONEY)
+def money_or_zero(column: Column | str) -> Column:
+    return money(F.coalesce(column, F.lit(0)))
 
 
-def cents(amount: Column) -> Column:
-    return (amount * 100).cast("bigint")
+def cost_per(spend: Column, count: Column) -> Column:
+    """Money divided by a count, in cents; null if the count is zero."""
+    return F.try_divide(money(spend), count).cast(MONEY)
 
 
 def rounded_mean(column: str) -> Column:
@@ -38,15 +38,18 @@ def rounded_mean(column: str) -> Column:
     return F.expr(f"CAST((2 * {total} + {half}) div nullif(2 * {count}, 0) AS int)")
 
 
-def mean_of_quotients(dividend: Column, divisor: Column) -> Column:
-    """Aggregate: the mean of `dividend / divisor` over integer columns, as a decimal with eleven places.
+def mean_of_quotients(dividend: str, divisor: str) -> Column:
+    """Aggregate: the mean of `dividend / divisor`, two bigint SQL expressions, rounded to two decimal places.
 
     Rows with a null operand or a zero divisor are skipped. Dividing decimals row by row is several times slower, and
-    doubles alone miss rounding ties. So whole parts are summed exactly and only the fractions, which are below one,
-    as doubles; their error vanishes far behind the eleventh place.
+    doubles miss rounding ties. So each quotient is found by long division, as a whole part and two groups of seven
+    places, and these are summed as integers. One unit of the last place per row makes up for the places cut off.
     """
-    divisor = F.nullif(divisor, F.lit(0))
-    whole = F.call_function("div", dividend, divisor)
-    fraction = (dividend % divisor) / divisor
-    mean_whole = F.try_divide(F.sum(whole).cast("decimal(19,0)"), F.count(whole).cast("decimal(19,0)"))
-    return F.round(mean_whole + F.avg(fraction).cast("decimal(18,17)"), 11)
+    divisor = f"nullif({divisor}, 0)"
+    first_rest = f"({dividend}) % {divisor} * {10**7}"
+    second_rest = f"{first_rest} % {divisor} * {10**7}"
+    whole, high, low = (f"sum(({part}) div {divisor})" for part in (dividend, first_rest, second_rest))
+    total = f"({whole} * {10**14}BD + {high} * {10**7}BD + {low})"
+    count = f"count(({dividend}) div {divisor})"
+    half = f"if({total} < 0, -{count}, {count}) * {10**12 // 2 + 1}BD"
+    return F.expr(f"(({total} + {half}) div (nullif({count}, 0) * {10**12}BD)) * 0.01")

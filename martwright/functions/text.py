@@ -7,6 +7,8 @@ broken, so a value must match a narrow pattern before it is cast.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +25,11 @@ def is_number(column: str, data_type: str) -> Column:
     return text.try_cast(data_type).isNotNull() & text.rlike(pattern)
 
 
+def are_numbers(types: Mapping[str, str]) -> Column:
+    """Whether the text of every column is a number of its type. Never null."""
+    return reduce(and_, (is_number(name, data_type) for name, data_type in types.items()))
+
+
 def first_malformed(types: Mapping[str, str]) -> Column:
     """The name of the first column whose text is no number of its type; null if all are fine."""
     return F.coalesce(*(F.when(~is_number(name, data_type), name) for name, data_type in types.items()))

@@ -23,11 +23,13 @@ def orphans(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     return wanted.join(parents.select(F.col("id").alias(column)), column, "left_anti")
 
 
-def require_unique_key(rows: DataFrame, table: Table) -> None:
-    """Raise ConstraintViolation if a key of the table occurs twice among the rows."""
-    examples = repeated_keys(rows, table.key).limit(1).collect()
-    if examples:
-        raise ConstraintViolation(f"{table.name}: the key is not unique, for example {examples[0].asDict()}")
+def count_if_unique(rows: DataFrame, table: Table) -> int:
+    """The number of rows. Raises ConstraintViolation if a key of the table occurs twice among them."""
+    per_key = rows.groupBy(*table.key).agg(F.count("*").alias("rows"))
+    [(total, keys)] = per_key.agg(F.sum("rows"), F.count("*")).collect()
+    if keys != (total or 0):
+        raise ConstraintViolation(f"{table.name}: {total} rows have only {keys} different keys")
+    return keys
 
 
 def count_by_period_if_unique(rows: DataFrame, table: Table) -> dict[date, int]:

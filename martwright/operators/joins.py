@@ -3,37 +3,56 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.dates import date_literal
+
 SALT_BUCKETS = 1024
 VALIDITY = ("valid_from", "valid_to")
 
 
 def join_dimension(
-    rows: DataFrame, dimension: DataFrame, on: str, attributes: Sequence[str], as_of: str, how: str = "inner"
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: str,
+    attributes: Sequence[str] = (),
+    as_of: str | None = None,
+    how: str = "inner",
 ) -> DataFrame:
     """Give each row the attributes of the dimension row whose `id` equals its column `on`.
 
     A dimension may be versioned, that is have `valid_from` and an exclusive `valid_to`, null for an open end. A row
     then meets the version that was in force on the date in its column `as_of`.
+
+    This is a plain join, meant for rows that are already reduced to one per id and day or month. For others, see
+    `lookup`.
     """
-    versioned = set(VALIDITY) <= set(dimension.columns)
+    versioned = _is_versioned(dimension)
     side = dimension.selectExpr("id AS _id", *attributes, *(VALIDITY if versioned else ()))
     condition = f"`{on}` = _id"
     if versioned:
-        condition += f" AND (valid_from > `{as_of}`) IS NOT TRUE AND (valid_to <= `{as_of}`) IS NOT TRUE"
+        condition += f" AND valid_from <= `{as_of}` AND (valid_to <= `{as_of}`) IS NOT TRUE"
     return rows.join(side, F.expr(condition), how).drop("_id", *VALIDITY)
 
 
+def with_known_flag(lines: DataFrame, dimension: DataFrame, on: str, as_of: str) -> DataFrame:
+    """Add `is_known` to staged lines: whether the dimension held the id in column `on` on the date in `as_of`."""
+    if _is_versioned(dimension):
+        ids = dimension.groupBy(F.col("id").alias(on)).agg(F.min("valid_from").alias("_known_since"))
+    else:
+        ids = dimension.select(F.col("id").alias(on), date_literal(date.min).alias("_known_since"))
+    flagged = lookup(lines, ids, [on], spread_by=["line_id"], how="left")
+    return flagged.withColumn("is_known", F.expr(f"(_known_since <= `{as_of}`) IS TRUE")).drop("_known_since")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null matching null. The key appears once in the result."""
     twins = {name: f"_right_{name}" for name in key}
-    condition = reduce(and_, (F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()))
-    joined = left.join(right.withColumnsRenamed(twins), condition, how)
+    condition = " AND ".join(f"`{name}` <=> `{twin}`" for name, twin in twins.items())
+    joined = left.join(right.withColumnsRenamed(twins), F.expr(condition), how)
     if how == "full":
         joined = joined.withColumns({name: F.coalesce(name, twin) for name, twin in twins.items()})
     return joined.drop(*twins.values())
@@ -51,15 +70,20 @@ def upsert(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame
     return both.select(*key, F.coalesce("_fresh", "_stored").alias("_row")).select(*key, "_row.*")
 
 
-def salted_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Inner join to a table with one row per key, where one key may hold any share of `rows`. Null matches null.
+def lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a table with one row per key, where one key may hold any share of `rows`. Null matches null.
 
-    Rows are spread over salt buckets by a hash of `spread_by`, and a lookup row is copied only to the buckets that ask
-    for it, so rare keys cost no copies. `rows` is read twice.
+    A table within the session's broadcast limit is broadcast. Beyond it, rows are spread over salt buckets by a hash
+    of `spread_by`, and a table row is copied only to the buckets that ask for it, so that rare keys cost no copies.
+    `rows` is then read twice.
     """
+    if _fits_broadcast(table):
+        return join_null_safe(rows, F.broadcast(table), key, how)
     salted = rows.withColumn("_salt", _salt(spread_by))
-    copies = join_null_safe(salted.select(*key, "_salt").distinct(), lookup, key)
-    return join_null_safe(salted, copies, [*key, "_salt"]).drop("_salt")
+    copies = join_null_safe(salted.select(*key, "_salt").distinct(), table, key)
+    return join_null_safe(salted, copies, [*key, "_salt"], how).drop("_salt")
 
 
 def with_group_minimum(rows: DataFrame, key: Sequence[str], column: str, name: str) -> DataFrame:
@@ -73,5 +97,15 @@ def with_group_minimum(rows: DataFrame, key: Sequence[str], column: str, name: s
     return salted.join(per_group, [*key, "_salt"]).drop("_salt")
 
 
+def _is_versioned(dimension: DataFrame) -> bool:
+    return set(VALIDITY) <= set(dimension.columns)
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """The test that Spark applies to its own joins: the estimated size against autoBroadcastJoinThreshold."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _salt(columns: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(SALT_BUCKETS))

@@ -5,25 +5,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_days(rows: DataFrame, column: str) -> list[date]:
+def distinct_days(rows: DataFrame, column: Column | str) -> list[date]:
     """The non-null values of a date column, ascending."""
-    return sorted(rows.agg(F.collect_set(column)).first()[0])
+    return sorted(day for (day,) in rows.select(column).distinct().collect() if day is not None)
 
 
-def latest_day(rows: DataFrame, column: str) -> date | None:
-    return rows.agg(F.max(column)).first()[0]
+def latest_day(rows: DataFrame, column: str) -> Column:
+    """The greatest value of a date column, as a subquery that any other table's rows can use."""
+    return rows.agg(F.max(column)).scalar()
 
 
 def to_versions(states: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Turn rows of (`id`, `valid_from`, attributes) into one row per period in which the attributes held.
 
-    A null `valid_from` means since ever. `valid_to` is the start of the id's next version, or null.
+    An id must have one row per `valid_from` at most. `valid_to` is the start of the id's next version, or null.
     """
-    by_time = Window.partitionBy("id").orderBy(F.col("valid_from").asc_nulls_first())
+    by_time = Window.partitionBy("id").orderBy("valid_from")
     values = F.struct(*attributes)
     changes = states.withColumn("_changed", ~values.eqNullSafe(F.lag(values).over(by_time))).where("_changed")
     return changes.select("id", "valid_from", F.lead("valid_from").over(by_time).alias("valid_to"), *attributes)

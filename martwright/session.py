@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -42,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None)
     context = spark.sparkContext
     if not folder and not context.getCheckpointDir():
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise WarehouseError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
     return (folder or context.getCheckpointDir()).rstrip("/")
@@ -73,6 +74,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the length of the block. What an executor loses is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one fills the cores that another leaves idle.
 
@@ -81,3 +92,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def gather_counts(spark: SparkSession, *actions: Callable[[], Mapping[str, int]]) -> dict[str, int]:
+    """Run actions that each return row counts by name side by side, and put their counts together."""
+    return {name: count for counts in concurrently(spark, *actions) for name, count in counts.items()}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from martwright.session import scratch_path
 from martwright.storage.snapshot import Segment, Snapshot, describe, table_entry
@@ -24,12 +24,22 @@ def open_tables(spark: SparkSession, location: str) -> Snapshot:
     return Snapshot(spark, state)
 
 
+def read_tables(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:
+    """The given tables at `location`, under their declared schemas and as of one moment."""
+    return open_tables(spark, location).read_all(*tables)
+
+
+def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """A new, empty warehouse in the shared folder."""
+    return Warehouse(spark, scratch_path(spark, "warehouse"))
+
+
 def working_copy(source: Snapshot, *tables: Table) -> Warehouse:
     """A new warehouse in the shared folder that starts with the given tables of `source`.
 
     No rows are copied, and nothing that happens to the copy touches the source.
     """
-    warehouse = Warehouse(source.spark, scratch_path(source.spark, "warehouse"))
+    warehouse = scratch_warehouse(source.spark)
     with warehouse.transaction() as transaction:
         for table in tables:
             transaction.attach(table, source)

@@ -69,6 +69,14 @@ class Snapshot:
             raise MissingTable(f"table {table.name} has not been created")
         return [Segment.from_json(entry) for entry in self._state[table_entry(table)]["segments"]]
 
+    def known_periods(self, table: Table) -> list[date] | None:
+        """The days or months that the table has rows for; None if only a scan can tell."""
+        periods = [segment.periods for segment in self.segments(table)]
+        return None if None in periods else sorted(frozenset().union(*periods))
+
+    def read_all(self, *tables: Table) -> list[DataFrame]:
+        return [self.read(table) for table in tables]
+
     def read(self, table: Table, periods: Collection[date] | None = None) -> DataFrame:
         """The table under its declared schema, or only the given days or months of it.
 

@@ -9,24 +9,25 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
-from datetime import date, datetime
+from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from martwright.errors import ConcurrentChange, ConstraintViolation
-from martwright.functions.dates import months_of, time_literal, utc_now
-from martwright.functions.exact import checked_cast
+from martwright.functions.dates import utc_now
 from martwright.storage.files import Files
 from martwright.storage.journal import Journal, State
 from martwright.storage.snapshot import Segment, Snapshot, describe, note_entry, table_entry
+from martwright.storage.writer import conform, write_segments
 from martwright.tables import Table
 
 ACTIVE_RUN = "active_run"
 
+Resolve = Callable[[DataFrame], DataFrame]
+
 
 class Warehouse:
     """The tables under `root`, which need not exist yet."""
@@ -54,6 +55,15 @@ class Warehouse:
         yield transaction
         self.journal.update(transaction.applied_to)
 
+    def publish(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Overwrite one table in a transaction of its own, and return it as published."""
+        with self.transaction() as transaction:
+            transaction.overwrite(table, rows)
+        return transaction.read(table)
+
+    def write_unpublished(self, table: Table, rows: DataFrame, one_period: bool) -> tuple[list[Segment], int]:
+        return write_segments(rows, table, f"{self.folder_of(table)}/{uuid.uuid4().hex}", one_period)
+
     def unused_folders(self, table: Table) -> list[str]:
         """The table's folders that the published state does not need, for an operator to expire.
 
@@ -93,26 +103,53 @@ class Transaction(Snapshot):
     def set_note(self, name: str, value: Any) -> None:
         self._state[note_entry(name)] = value
 
+    def truncate(self, table: Table) -> None:
+        self._set(table, [])
+
     def overwrite(self, table: Table, rows: DataFrame) -> int:
-        written, count = self._write(table, rows, cluster=True)
+        written, count = self._write(table, rows)
         self._set(table, written)
         return count
 
-    def append(self, table: Table, rows: DataFrame) -> int:
-        written, count = self._write(table, rows, cluster=True)
+    def append(self, table: Table, rows: DataFrame, one_period: bool = False) -> int:
+        """Add rows. Saying that they are all of `one_period` spares the shuffle that clusters them."""
+        written, count = self._write(table, rows, one_period)
         self._extend(table, written, replacing=frozenset())
         return count
 
-    def replace(self, table: Table, rows: DataFrame, periods: Collection[date]) -> int:
-        """Replace the given days or months and no others. One that `rows` has nothing for ends empty."""
+    def replace(self, table: Table, rows: DataFrame, periods: Collection[date] | None) -> int:
+        """Replace the given days or months and no others, or with None all. One that `rows` lacks ends empty."""
+        if periods is None:
+            return self.overwrite(table, rows)
         periods = frozenset(periods)
-        written, count = self._write(table, rows, cluster=len(periods) > 1)
+        written, count = self._write(table, rows, one_period=len(periods) <= 1)
         strays = sorted(period for segment in written for period in segment.periods - periods)
         if strays:
             raise ConstraintViolation(f"{table.name}: rows for {strays[0]}, which is not being replaced")
         self._extend(table, written, replacing=periods)
         return count
 
+    def merge(self, table: Table, rows: DataFrame, resolve: Resolve, periods: Collection[date] | None) -> int:
+        """Replace the periods, or with None the table, by what `resolve` makes of their stored rows and the new ones."""
+        self.create(table)
+        both = self.read(table, periods).unionByName(conform(rows, table, self.write_time))
+        return self.replace(table, resolve(both), periods)
+
+    def merge_anywhere(self, table: Table, rows: DataFrame, resolve: Resolve) -> list[date]:
+        """As `merge`, for rows with unique keys whose periods are not known beforehand. Returns those periods.
+
+        The rows are computed once and appended. Only periods that held rows before are then resolved and rewritten.
+        """
+        self.create(table)
+        before = self.segments(table)
+        written, _ = self._write(table, rows)
+        self._extend(table, written, replacing=frozenset())
+        touched = sorted(period for segment in written for period in segment.periods)
+        shared = [period for period in touched if any(segment.may_hold(frozenset({period})) for segment in before)]
+        if shared:
+            self.replace(table, resolve(self.read(table, shared)), shared)
+        return touched
+
     def applied_to(self, latest: State) -> State:
         """The state that publishing leads to. Changes that others made to other tables meanwhile are kept."""
         if self._run_id and (latest.get(note_entry(ACTIVE_RUN)) or {}).get("run_id") != self._run_id:
@@ -132,55 +169,5 @@ class Transaction(Snapshot):
             kept = filter(None, (segment.without(replacing) for segment in self.segments(table)))
             self._set(table, [*kept, *written])
 
-    def _write(self, table: Table, rows: DataFrame, cluster: bool) -> tuple[list[Segment], int]:
-        """Write to a new folder. Tables with a period get a folder per month, in which files are sorted by period."""
-        path = f"{self._warehouse.folder_of(table)}/{uuid.uuid4().hex}"
-        rows = conform(rows, table, self.write_time)
-        if table.period and cluster:
-            # Adaptive execution splits the large periods and joins the small ones, so files come out evenly sized.
-            rows = rows.hint("rebalance", table.period)
-
-        observation = Observation()
-        rows = rows.observe(observation, *_write_metrics(table))
-        if table.period:
-            by_month = rows.withColumn("month", F.trunc(table.period, "month"))
-            by_month.sortWithinPartitions("month", table.period).write.partitionBy("month").parquet(path)
-        else:
-            rows.write.parquet(path)
-
-        seen = observation.get
-        if seen["incomplete"]:
-            raise ConstraintViolation(f"{table.name}: {seen['incomplete']} rows lack a required value")
-        if not table.period:
-            return [Segment(path)] if seen["rows"] else [], seen["rows"]
-        periods = seen["periods"]
-        return [
-            Segment(f"{path}/month={month}", frozenset(day for day in periods if day.replace(day=1) == month))
-            for month in months_of(periods)
-        ], seen["rows"]
-
-
-def conform(rows: DataFrame, table: Table, write_time: datetime) -> DataFrame:
-    """The table's columns, picked by name, in their declared order and types. A value that does not fit fails."""
-    present = dict(rows.dtypes)
-
-    def column(name: str, data_type: str) -> Column | str:
-        if name in present:
-            return name if present[name] == data_type else checked_cast(F.col(name), data_type).alias(name)
-        if name == table.stamp:
-            return time_literal(write_time).alias(name)
-        if name in table.defaults:
-            return F.expr(f"CAST({table.defaults[name]} AS {data_type}) AS `{name}`")
-        raise ConstraintViolation(f"{table.name}: the rows have no column {name}")
-
-    return rows.select(*(column(name, data_type) for name, data_type in table.columns.items()))
-
-
-def _write_metrics(table: Table) -> list[Column]:
-    """What a write finds out about its rows on the way, without a second pass."""
-    required = dict.fromkeys(filter(None, (*table.required, table.period)))
-    incomplete = " OR ".join(f"`{name}` IS NULL" for name in required) or "false"
-    metrics = ["count(1) AS rows", f"count_if({incomplete}) AS incomplete"]
-    if table.period:
-        metrics.append(f"collect_set(`{table.period}`) AS periods")
-    return [F.expr(metric) for metric in metrics]
+    def _write(self, table: Table, rows: DataFrame, one_period: bool = False) -> tuple[list[Segment], int]:
+        return self._warehouse.write_unpublished(table, conform(rows, table, self.write_time), one_period)

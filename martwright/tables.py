@@ -68,7 +68,7 @@ class Table:
 
 def _staging(name: str, *fields: str) -> Table:
     columns = {"line_id": "bigint", **dict.fromkeys(fields, "string"), "file_date": "date", "loaded_at": TIME}
-    return Table(name, columns, required=("line_id", "file_date"), stamp="loaded_at")
+    return Table(name, columns, period="file_date", required=("line_id", "file_date"), stamp="loaded_at")
 
 
 def _rejects_of(staging: Table, **verdict: str) -> Table:
@@ -241,3 +241,11 @@ DDS_TABLES = (*DIMENSION_TABLES, *FACT_TABLES)
 MART_TABLES = (DM_PLATFORM_STATS, DM_SITE_RELIABILITY, DM_CLIENT_KPI, DM_AGENCY_FINANCE)
 RAW_TABLES = (RAW_CLIENTS, RAW_ORDERS)
 WAREHOUSE_TABLES = (*STAGING_TABLES, *DDS_TABLES, *RAW_TABLES, *MART_TABLES, MART_CLIENT_SPEND_REPORT)
+
+# For each table that refers to another: its column, and the table whose `id` that column holds.
+FOREIGN_KEYS = {
+    DDS_CAMPAIGNS: ("client_id", DDS_CLIENTS),
+    DDS_FACT_ADVERTISING: ("campaign_id", DDS_CAMPAIGNS),
+    DDS_FACT_SITE_HEALTH: ("client_id", DDS_CLIENTS),
+    RAW_ORDERS: ("client_id", RAW_CLIENTS),
+}
