@@ -1,31 +1,19 @@
 """What the queries must return, stated a second time as plain SQL that DuckDB can run.
 
 Each package keeps its statements in a folder `sql`. They are written to be evidently right rather than fast, and the
-tests compare the Spark jobs with them. A statement reads the input tables by name, and may read any other statement in
-the same way.
+tests compare the Spark jobs with them. A statement reads the input tables by name, and `{name}` includes another
+statement as a subquery.
 """
 
 from __future__ import annotations
 
 import re
-from functools import cache
-from importlib.resources import files
+from pathlib import Path
 
+_INCLUDE = re.compile(r"\{([a-z_]+)\}")
 
-def specification(name: str) -> str:
-    """The statement of that name, with all that it builds on as common table expressions."""
-    steps = ",\n".join(f"{step} AS (\n{_statements()[step]}\n)" for step in _in_order(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
-
-
-def _in_order(name: str) -> list[str]:
-    read = re.findall(r"\b(?:FROM|JOIN) (\w+)", _statements()[name])
-    earlier = (step for other in read if other in _statements() for step in _in_order(other))
-    return [*dict.fromkeys(earlier), name]
 
-
-@cache
-def _statements() -> dict[str, str]:
-    folders = (package / "sql" for package in files("martwright").iterdir())
-    scripts = (script for folder in folders if folder.is_dir() for script in folder.iterdir())
-    return {script.name.removesuffix(".sql"): script.read_text(encoding="utf-8").strip() for script in scripts}
+def specification(name: str) -> str:
+    """The statement of that name, with everything that it includes filled in."""
+    [script] = Path(__file__).parent.glob(f"*/sql/{name}.sql")
+    return _INCLUDE.sub(lambda found: f"(\n{specification(found[1])})", script.read_text(encoding="utf-8"))
