@@ -1,5 +1,6 @@
 """A marketing agency's data warehouse, built as Spark jobs.
 
 Delivered CSV files are staged as text, merged into two dimensions and two fact tables, and summed up in daily and
-monthly marts. The README gives the tour; `martwright.plans` holds the jobs that tie the steps together.
+monthly marts. The README gives the tour; `martwright.plans` holds the jobs that tie the steps together, and
+`martwright.cli` runs them from a shell or a scheduler.
 """

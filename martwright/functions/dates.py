@@ -33,8 +33,12 @@ def date_mapping(days: Mapping[date, date]) -> Column:
 
 def is_one_of(column: str, days: Iterable[date]) -> Column:
     """A filter on a date column, in a form that Parquet scans can push down."""
-    listed = ", ".join(map(_date_sql, sorted(days)))
-    return F.expr(f"`{column}` IN ({listed})" if listed else "false")
+    days = sorted(set(days))
+    if not days:
+        return F.lit(False)
+    if (days[-1] - days[0]).days == len(days) - 1:
+        return F.expr(f"`{column}` >= {_date_sql(days[0])} AND `{column}` <= {_date_sql(days[-1])}")
+    return F.expr(f"`{column}` IN ({', '.join(map(_date_sql, days))})")
 
 
 def month_of(column: str) -> Column:

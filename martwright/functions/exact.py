@@ -39,17 +39,16 @@ def rounded_mean(column: str) -> Column:
 
 
 def mean_of_quotients(dividend: str, divisor: str) -> Column:
-    """Aggregate: the mean of `dividend / divisor`, two bigint SQL expressions, rounded to two decimal places.
+    """Aggregate: the mean of `dividend / divisor`, two bigint columns, rounded to two decimal places.
 
-    Rows with a null operand or a zero divisor are skipped. Dividing decimals row by row is several times slower, and
-    doubles miss rounding ties. So each quotient is found by long division, as a whole part and two groups of seven
-    places, and these are summed as integers. One unit of the last place per row makes up for the places cut off.
+    Rows with a null operand are skipped, and no divisor may be zero. Dividing decimals row by row is several times
+    slower, and doubles miss rounding ties. So each quotient is found by long division, as a whole part and two groups
+    of seven places, and these are summed as integers. One unit of the last place per row makes up for what is cut off.
     """
-    divisor = f"nullif({divisor}, 0)"
-    first_rest = f"({dividend}) % {divisor} * {10**7}"
-    second_rest = f"{first_rest} % {divisor} * {10**7}"
-    whole, high, low = (f"sum(({part}) div {divisor})" for part in (dividend, first_rest, second_rest))
+    first_rest = f"{dividend} % {divisor} * {10**7}L"
+    second_rest = f"{first_rest} % {divisor} * {10**7}L"
+    whole, high, low = (f"sum({part} div {divisor})" for part in (dividend, first_rest, second_rest))
     total = f"({whole} * {10**14}BD + {high} * {10**7}BD + {low})"
-    count = f"count(({dividend}) div {divisor})"
+    count = f"count({dividend}, {divisor})"
     half = f"if({total} < 0, -{count}, {count}) * {10**12 // 2 + 1}BD"
     return F.expr(f"(({total} + {half}) div (nullif({count}, 0) * {10**12}BD)) * 0.01")

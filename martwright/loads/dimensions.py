@@ -20,8 +20,9 @@ from martwright.functions.text import is_too_long, real_date
 from martwright.loads.staged import StagedFiles
 from martwright.operators.constraints import count_if_unique
 from martwright.operators.grouping import latest_per_key
-from martwright.operators.joins import with_known_flag
+from martwright.operators.joins import is_versioned
 from martwright.operators.periods import to_versions
+from martwright.operators.skew import lookup
 from martwright.session import concurrently, gather_counts
 from martwright.storage.warehouse import Transaction
 from martwright.tables import DDS_CAMPAIGNS, DDS_CLIENTS, REJ_CAMPAIGNS, REJ_CLIENTS, STG_CAMPAIGNS, STG_CLIENTS, Table
@@ -53,6 +54,18 @@ CLIENTS = Dimension("clients", STG_CLIENTS, DDS_CLIENTS, REJ_CLIENTS)
 CAMPAIGNS = Dimension("campaigns", STG_CAMPAIGNS, DDS_CAMPAIGNS, REJ_CAMPAIGNS, parent=CLIENTS)
 
 
+def with_known_flag(
+    lines: DataFrame, dimension: DataFrame, on: str, as_of: str = "file_date", skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """Add `is_known` to staged lines: whether the dimension held the id in column `on` on the date in `as_of`."""
+    if is_versioned(dimension):
+        ids = dimension.groupBy(F.col("id").alias(on)).agg(F.min("valid_from").alias("known_since"))
+    else:
+        ids = dimension.select(F.col("id").alias(on), date_literal(date.min).alias("known_since"))
+    flagged = lookup(lines, ids, [on], spread_by=["line_id"], how="left", skewed_like=skewed_like)
+    return flagged.withColumn("is_known", F.expr(f"(known_since <= `{as_of}`) IS TRUE")).drop("known_since")
+
+
 def judge_clients(lines: DataFrame) -> DataFrame:
     """Add `reason`: why the client line is invalid, or null."""
     return lines.withColumn("reason", _common_reason(CLIENTS))

@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.text import are_numbers, first_malformed, is_off_date
-from martwright.loads.dimensions import CAMPAIGNS, CLIENTS, Dimension
+from martwright.loads.dimensions import CAMPAIGNS, CLIENTS, Dimension, with_known_flag
 from martwright.loads.staged import StagedFiles
 from martwright.operators.constraints import count_by_period_if_unique
 from martwright.operators.grouping import latest_per_key
-from martwright.operators.joins import join_dimension, lookup, with_known_flag
+from martwright.operators.joins import join_dimension
 from martwright.operators.periods import distinct_days
+from martwright.operators.skew import lookup
 from martwright.session import concurrently, materialize
 from martwright.storage.snapshot import Snapshot
 from martwright.storage.warehouse import Transaction
@@ -74,22 +75,26 @@ class Feed:
 
 AD_STATS = Feed(STG_AD_STATS, DDS_FACT_ADVERTISING, REJ_AD_STATS, CAMPAIGNS)
 SITE_MONITORING = Feed(STG_SITE_MONITORING, DDS_FACT_SITE_HEALTH, REJ_SITE_MONITORING, CLIENTS)
-FEEDS = (AD_STATS, SITE_MONITORING)
+FEEDS = (SITE_MONITORING, AD_STATS)
 
 
-def winning_facts(feed: Feed, lines: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The facts that the lines deliver, one per day and key. A fact's `id` is the `line_id` of its line."""
-    readable = lines.where(~is_off_date() & are_numbers(feed.measures)).select(
+def readable_facts(feed: Feed, lines: DataFrame) -> DataFrame:
+    """The well-formed lines that carry the date of their file, typed as facts. A fact's `id` is its `line_id`."""
+    return lines.where(~is_off_date() & are_numbers(feed.measures)).select(
         F.col("line_id").alias("id"), F.col("file_date").alias(feed.day), feed.key, *feed.typed_measures()
     )
+
+
+def winning_facts(feed: Feed, lines: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The facts that the lines deliver, one per day and key."""
+    latest = latest_per_key(readable_facts(feed, lines), feed.table.key, ["id"])
     # The join comes after the aggregate, where a flooding key is down to one row a day.
-    latest = latest_per_key(readable, feed.table.key, ["id"])
     return join_dimension(latest, dimension, feed.key, as_of=feed.day, how="left_semi")
 
 
-def judge_lines(feed: Feed, lines: DataFrame, dimension: DataFrame) -> DataFrame:
+def judge_lines(feed: Feed, lines: DataFrame, dimension: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
     """Add `reason`, why the line is unusable or null, and for a malformed line the first `bad_column`."""
-    flagged = with_known_flag(lines, dimension, feed.key, "file_date")
+    flagged = with_known_flag(lines, dimension, feed.key, skewed_like=skewed_like)
     judged = flagged.withColumn("reason", F.when(is_off_date(), "off_date").when(~F.col("is_known"), "orphan"))
     judged = judged.withColumn("bad_column", F.when(F.col("reason").isNull(), first_malformed(feed.measures)))
     return judged.withColumn("reason", F.expr("if(bad_column IS NULL, reason, 'malformed')")).drop("is_known")
@@ -98,7 +103,7 @@ def judge_lines(feed: Feed, lines: DataFrame, dimension: DataFrame) -> DataFrame
 def unused_lines(feed: Feed, lines: DataFrame, facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Every line that is behind none of the facts, once. A usable one gets the reason `superseded`."""
     unused = lines.join(facts.selectExpr("id AS line_id"), "line_id", "left_anti").distinct()
-    return judge_lines(feed, unused, dimension).fillna({"reason": "superseded"})
+    return judge_lines(feed, unused, dimension, skewed_like=lines).fillna({"reason": "superseded"})
 
 
 def replace_days(transaction: Transaction, feed: Feed, files: StagedFiles, dimension: DataFrame) -> None:

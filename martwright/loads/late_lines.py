@@ -13,6 +13,8 @@ from martwright.functions.text import are_numbers, real_date
 from martwright.loads.facts import AD_STATS
 from martwright.operators.grouping import latest_per_key
 from martwright.operators.joins import join_dimension
+from martwright.operators.periods import distinct_days
+from martwright.session import materialize
 from martwright.storage.warehouse import Transaction
 from martwright.tables import DDS_FACT_ADVERTISING
 
@@ -41,12 +43,13 @@ def latest_facts(lines: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 def merge_late_lines(transaction: Transaction, lines: DataFrame, campaigns: DataFrame) -> list[date]:
-    """Upsert the lines into the advertising facts, deleting nothing. Returns the days whose marts are now stale."""
-    days = transaction.merge_anywhere(
-        FACTS_WITH_LATENESS,
-        latest_facts(lines, campaigns),
-        lambda rows: latest_per_key(rows, FACTS_WITH_LATENESS.key, _PRECEDENCE),
-    )
+    """Upsert the lines into the advertising facts, deleting nothing and rewriting only the days that they speak of.
+
+    Returns those days, whose marts are now out of date.
+    """
+    winners = materialize(latest_facts(lines, campaigns))
+    days = distinct_days(winners, "report_date")
+    transaction.upsert(FACTS_WITH_LATENESS, winners, days, _PRECEDENCE)
     log.info("daily marts are out of date for: %s", ", ".join(map(str, days)))
     log.info("monthly marts are out of date for: %s", ", ".join(f"{month:%Y-%m}" for month in months_of(days)))
     return days

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from martwright.errors import MissingInput
 from martwright.operators.constraints import count_if_unique, orphans
-from martwright.operators.joins import lookup
+from martwright.operators.skew import lookup
 from martwright.session import concurrently, materialize
+from martwright.sources.jdbc import Database
 from martwright.storage.warehouse import Warehouse
 from martwright.tables import RAW_CLIENTS, RAW_ORDERS, REJ_ORDERS
 
@@ -17,10 +18,12 @@ log = logging.getLogger(__name__)
 
 
 def split_by_known_client(orders: DataFrame, clients: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The orders whose client is known or null, and the others.
+    """The orders whose client is known or null, and the others. Raises MissingInput if there is no client at all.
 
     The unknown ids are found first. There are usually few enough to broadcast, and then no order is shuffled.
     """
+    if clients.isEmpty():
+        raise MissingInput("there are no clients to load")
     unknown = materialize(orphans(orders, "client_id", clients).select("client_id"))
     return (
         lookup(orders, unknown, ["client_id"], spread_by=["id"], how="left_anti"),
@@ -33,8 +36,7 @@ def reload_raw_tables(warehouse: Warehouse, clients: DataFrame, orders: DataFram
 
     Returns the rows written, by table name. Without a single client the load is refused.
     """
-    if clients.isEmpty():
-        raise MissingInput("there are no clients to load")
+    accepted, set_aside = split_by_known_client(orders, clients)
     with warehouse.transaction() as transaction:
 
         def load_clients() -> int:
@@ -42,13 +44,19 @@ def reload_raw_tables(warehouse: Warehouse, clients: DataFrame, orders: DataFram
             return count_if_unique(transaction.read(RAW_CLIENTS), RAW_CLIENTS)
 
         transaction.create(RAW_CLIENTS, RAW_ORDERS)
-        accepted, set_aside = split_by_known_client(orders, clients)
         written = concurrently(
             warehouse.spark,
             load_clients,
             lambda: transaction.overwrite(RAW_ORDERS, accepted),
             lambda: transaction.overwrite(REJ_ORDERS, set_aside),
         )
-    counts = dict(zip((RAW_CLIENTS.name, RAW_ORDERS.name, REJ_ORDERS.name), written))
+    counts = dict(zip((RAW_CLIENTS.name, RAW_ORDERS.name, REJ_ORDERS.name), written, strict=True))
     log.info("raw tables reloaded: %s", counts)
     return counts
+
+
+def reload_order_database(database: Database, clients: DataFrame, orders: DataFrame) -> dict[str, int]:
+    """As `reload_raw_tables`, but into a relational database."""
+    accepted, set_aside = split_by_known_client(orders, clients)
+    database.create(RAW_CLIENTS, RAW_ORDERS, REJ_ORDERS)
+    return database.replace({RAW_CLIENTS: clients, RAW_ORDERS: accepted, REJ_ORDERS: set_aside})

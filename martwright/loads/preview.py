@@ -27,18 +27,14 @@ class Preview:
     def judged(self, dimension: Dimension) -> DataFrame:
         """The lines of the newest extract, each with the reason why it is invalid, if it is."""
         lines = self.files[dimension.staging].newest().lines
-        return judge_clients(lines) if dimension is CLIENTS else judge_campaigns(lines, self.merged(CLIENTS))
+        return judge_clients(lines) if dimension is CLIENTS else judge_campaigns(lines, self._merge(CLIENTS))
 
     def merged(self, dimension: Dimension) -> DataFrame:
+        """The merged dimension. It is computed once, so that Spark knows its size when it plans joins to it."""
         if dimension not in self._merged:
-            stored = self.source.read(dimension.table)
-            self._merged[dimension] = merge_extract(dimension, stored, self.judged(dimension))
+            self._merged[dimension] = materialize(self._merge(dimension))
         return self._merged[dimension]
 
-    def known_ids(self, dimension: Dimension) -> DataFrame:
-        """The ids of the merged dimension, computed once for a job that asks for them in several steps."""
-        return materialize(self.merged(dimension).select("id"))
-
     def delivered_facts(self, feed: Feed, files: StagedFiles) -> DataFrame:
         return winning_facts(feed, files.lines, self.merged(feed.dimension))
 
@@ -46,3 +42,8 @@ class Preview:
         """The facts of the files, and the stored facts of all other days, or of the others among `stored_days`."""
         kept = self.source.read(feed.table, stored_days).where(~is_one_of(feed.day, files.days))
         return kept.drop(feed.table.stamp).unionByName(self.delivered_facts(feed, files))
+
+    def _merge(self, dimension: Dimension) -> DataFrame:
+        if dimension in self._merged:
+            return self._merged[dimension]
+        return merge_extract(dimension, self.source.read(dimension.table), self.judged(dimension))

@@ -20,7 +20,7 @@ from martwright.loads.orders import reload_raw_tables
 from martwright.loads.preview import Preview
 from martwright.loads.staged import staged_files
 from martwright.operators.grouping import union_all
-from martwright.operators.joins import lookup
+from martwright.operators.skew import lookup
 from martwright.sources.catalog import open_tables, read_tables, scratch_warehouse, working_copy
 from martwright.sources.extracts import kind_of
 from martwright.sources.inbox import open_inbox
@@ -118,7 +118,7 @@ def site_facts_strict_backfill(spark: SparkSession, location: str) -> DataFrame:
     feed = SITE_MONITORING
     preview = Preview(open_tables(spark, location), *feed.inputs)
     with working_copy(preview.source, feed.table).transaction() as transaction:
-        facts.load_days_strictly(transaction, feed, preview.files[feed.staging], preview.known_ids(CLIENTS))
+        facts.load_days_strictly(transaction, feed, preview.files[feed.staging], preview.merged(CLIENTS))
     return transaction.read(feed.table).select(*feed.table.key, *feed.measures)
 
 
@@ -159,5 +159,5 @@ def _facts_after_load(spark: SparkSession, location: str, feed: Feed, run_date:
     preview = Preview(source, *(feed.dimension.inputs if run_date else feed.inputs))
     files = feed.file_of(source, run_date) if run_date else preview.files[feed.staging]
     with working_copy(source, feed.table).transaction() as transaction:
-        facts.load_days(transaction, feed, files, preview.known_ids(feed.dimension))
+        facts.load_days(transaction, feed, files, preview.merged(feed.dimension))
     return transaction.read(feed.table).select(*feed.table.key, *feed.measures)

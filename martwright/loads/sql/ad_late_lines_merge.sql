@@ -5,7 +5,7 @@ WITH winners AS (
     WHERE own_date <= file_date AND malformed_column IS NULL AND campaign_id IN (SELECT id FROM {campaign_dim_merge})
     QUALIFY row_number() OVER (PARTITION BY own_date, campaign_id ORDER BY file_date DESC, line_id DESC) = 1
 )
-SELECT * FROM winners
+SELECT winners.* FROM winners LEFT JOIN dds_fact_advertising USING (report_date, campaign_id)
 UNION ALL
 SELECT report_date, campaign_id, impressions, clicks, cost, conversions, NULL
 FROM dds_fact_advertising ANTI JOIN winners USING (report_date, campaign_id)

@@ -37,7 +37,7 @@ class StagedFiles:
 
 
 def staged_files(source: Snapshot, *tables: Table) -> dict[Table, StagedFiles]:
-    """All files of the staging tables. Days that the journal does not know are found in one scan of the dates."""
+    """All files of the staging tables. Days that the manifest does not know are found in one scan of the dates."""
     days = {table.name: source.known_periods(table) for table in tables}
     unknown = [table for table in tables if days[table.name] is None]
     if unknown:

@@ -34,15 +34,22 @@ def platform_stats(facts: DataFrame, campaigns: DataFrame) -> DataFrame:
 
     Both means are of the campaigns' own ratios, so a small campaign weighs as much as a large one.
     """
-    ctr = mean_of_quotients("clicks * 100L", "bigint(impressions)")
-    cpc = mean_of_quotients("cents", "clicks * 100L")
     placed = join_dimension(facts, campaigns, "campaign_id", ["platform"], as_of="report_date")
-    per_platform = placed.withColumn("cents", F.expr("bigint(cost * 100)")).groupBy("report_date", "platform")
-    return per_platform.agg(
-        checked_cast(ctr, "decimal(10,2)").alias("avg_ctr"),
-        checked_cast(cpc, "decimal(10,2)").alias("avg_cpc"),
+    operands = placed.selectExpr(
+        "report_date",
+        "platform",
+        "clicks",
+        "clicks * 100L AS ctr_dividend",
+        "bigint(nullif(impressions, 0)) AS ctr_divisor",
+        "bigint(cost * 100) AS cpc_dividend",
+        "nullif(clicks, 0) * 100L AS cpc_divisor",
+    )
+    means = operands.groupBy("report_date", "platform").agg(
+        mean_of_quotients("ctr_dividend", "ctr_divisor").alias("avg_ctr"),
+        mean_of_quotients("cpc_dividend", "cpc_divisor").alias("avg_cpc"),
         F.sum("clicks").alias("clicks"),
     )
+    return means.withColumns({name: checked_cast(F.col(name), "decimal(10,2)") for name in ("avg_ctr", "avg_cpc")})
 
 
 def site_reliability(checks: DataFrame, clients: DataFrame, *further_measures: Column) -> DataFrame:

@@ -5,19 +5,19 @@ The mart is published in a new warehouse in the shared folder and read back from
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.dates import days_in, is_one_of, months_of
 from martwright.loads.dimensions import CAMPAIGNS, CLIENTS
-from martwright.loads.facts import AD_STATS, SITE_MONITORING, Feed
+from martwright.loads.facts import AD_STATS
 from martwright.loads.preview import Preview
 from martwright.loads.queries import RUN_DATE
 from martwright.loads.staged import StagedFiles
 from martwright.marts import attribution, definitions, refresh
-from martwright.session import cached
+from martwright.session import cached, concurrently
 from martwright.sources.catalog import open_tables, read_tables, scratch_warehouse
 from martwright.storage.snapshot import Snapshot
 from martwright.storage.warehouse import Warehouse
@@ -30,7 +30,6 @@ from martwright.tables import (
     DM_CLIENT_KPI,
     DM_PLATFORM_STATS,
     DM_SITE_RELIABILITY,
-    Table,
 )
 
 
@@ -48,49 +47,54 @@ def site_reliability(spark: SparkSession, location: str) -> DataFrame:
 
 def client_kpi(spark: SparkSession, location: str) -> DataFrame:
     """Spend, conversions and cost per lead per client name and industry, for all stored months."""
-    return _publish_client_kpi(scratch_warehouse(spark), stored_client_months(open_tables(spark, location)), None)
+    return _publish_client_kpi(scratch_warehouse(spark), _stored_client_months(open_tables(spark, location)), None)
 
 
 def agency_finance(spark: SparkSession, location: str) -> DataFrame:
     """Active clients, turnover and commission per manager, for all stored months."""
-    rows = definitions.agency_finance(stored_client_months(open_tables(spark, location)))
+    rows = definitions.agency_finance(_stored_client_months(open_tables(spark, location)))
     return scratch_warehouse(spark).publish(DM_AGENCY_FINANCE, rows).drop("updated_at")
 
 
 def client_kpi_key_conflicts(spark: SparkSession, location: str) -> DataFrame:
     """The client names that are no key of a month, because namesakes work in different industries."""
-    return definitions.namesake_conflicts(stored_client_months(open_tables(spark, location)))
+    return definitions.namesake_conflicts(_stored_client_months(open_tables(spark, location)))
 
 
 def platform_stats_upsert(spark: SparkSession, location: str) -> DataFrame:
     """The platform mart after the staged days were reloaded and upserted, with what happened to each row."""
-    return _upsert_staged_days(open_tables(spark, location), AD_STATS, DM_PLATFORM_STATS, definitions.platform_stats)
+    return _upsert_staged_days(open_tables(spark, location), refresh.PLATFORM_MART)
 
 
 def site_reliability_upsert(spark: SparkSession, location: str) -> DataFrame:
     """The site mart after the staged days were reloaded and upserted, with what happened to each row."""
-    source = open_tables(spark, location)
-    return _upsert_staged_days(source, SITE_MONITORING, DM_SITE_RELIABILITY, definitions.site_reliability)
+    return _upsert_staged_days(open_tables(spark, location), refresh.SITE_MART)
 
 
 def client_kpi_month_replace(spark: SparkSession, location: str, run_date: date = RUN_DATE) -> DataFrame:
     """The client mart after the run date was reloaded and its month replaced. Other months keep their old names."""
     source, warehouse = open_tables(spark, location), scratch_warehouse(spark)
-    _publish_client_kpi(warehouse, stored_client_months(source), None)
-    reloaded = _reloaded_client_months(Preview(source, *CAMPAIGNS.inputs), AD_STATS.file_of(source, run_date))
+    _, reloaded = concurrently(
+        spark,
+        lambda: _publish_client_kpi(warehouse, _stored_client_months(source), None),
+        lambda: _reloaded_client_months(Preview(source, *CAMPAIGNS.inputs), AD_STATS.file_of(source, run_date)),
+    )
     return _publish_client_kpi(warehouse, reloaded, months_of([run_date]))
 
 
 def agency_finance_refresh(spark: SparkSession, location: str) -> DataFrame:
     """The manager mart after the months that staged files touch were replaced, with whether each row was."""
     source, warehouse = open_tables(spark, location), scratch_warehouse(spark)
-    warehouse.publish(DM_AGENCY_FINANCE, definitions.agency_finance(stored_client_months(source)))
     preview = Preview(source, *AD_STATS.inputs)
     files = preview.files[AD_STATS.staging]
+    _, reloaded = concurrently(
+        spark,
+        lambda: warehouse.publish(DM_AGENCY_FINANCE, definitions.agency_finance(_stored_client_months(source))),
+        lambda: _reloaded_client_months(preview, files),
+    )
     months = months_of(files.days)
     with warehouse.transaction() as transaction:
-        recomputed = definitions.agency_finance(_reloaded_client_months(preview, files))
-        transaction.replace(DM_AGENCY_FINANCE, recomputed, months)
+        transaction.replace(DM_AGENCY_FINANCE, definitions.agency_finance(reloaded), months)
     mart = transaction.read(DM_AGENCY_FINANCE).drop("updated_at")
     return mart.withColumn("refreshed", is_one_of("report_month", months))
 
@@ -104,14 +108,15 @@ def agency_finance_as_of(spark: SparkSession, location: str) -> DataFrame:
     return attribution.finance_as_of(facts, preview.merged(CAMPAIGNS), managers)
 
 
-def stored_client_months(source: Snapshot) -> DataFrame:
+def _stored_client_months(source: Snapshot) -> DataFrame:
     return definitions.client_months(*source.read_all(DDS_FACT_ADVERTISING, DDS_CAMPAIGNS, DDS_CLIENTS))
 
 
 def _reloaded_client_months(preview: Preview, files: StagedFiles) -> DataFrame:
     """The whole months that the files touch, once they and the newest extracts are applied."""
+    clients, campaigns = preview.merged(CLIENTS), preview.merged(CAMPAIGNS)
     facts = preview.facts(AD_STATS, files, stored_days=days_in(months_of(files.days)))
-    return definitions.client_months(facts, preview.merged(CAMPAIGNS), preview.merged(CLIENTS))
+    return definitions.client_months(facts, campaigns, clients)
 
 
 def _publish_client_kpi(warehouse: Warehouse, client_months: DataFrame, months: Collection[date] | None) -> DataFrame:
@@ -120,15 +125,15 @@ def _publish_client_kpi(warehouse: Warehouse, client_months: DataFrame, months:
     return transaction.read(DM_CLIENT_KPI).drop("updated_at")
 
 
-def _upsert_staged_days(
-    source: Snapshot, feed: Feed, mart: Table, compute: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
-    warehouse = scratch_warehouse(source.spark)
-    warehouse.publish(mart, compute(*source.read_all(feed.table, feed.dimension.table)))
-    before = warehouse.snapshot()
+def _upsert_staged_days(source: Snapshot, mart: refresh.DailyMart) -> DataFrame:
+    warehouse, feed = scratch_warehouse(source.spark), mart.feed
     preview = Preview(source, *feed.inputs)
-    files = preview.files[feed.staging]
+    _, dimension = concurrently(
+        source.spark,
+        lambda: warehouse.publish(mart.table, mart.compute(*source.read_all(feed.table, feed.dimension.table))),
+        lambda: preview.merged(feed.dimension),
+    )
+    before, files = warehouse.snapshot(), preview.files[feed.staging]
     with warehouse.transaction() as transaction:
-        fresh = compute(preview.delivered_facts(feed, files), preview.merged(feed.dimension))
-        refresh.upsert_days(transaction, mart, fresh, files.days)
-    return refresh.upsert_audit(mart, before, warehouse.snapshot())
+        transaction.upsert(mart.table, mart.compute(preview.delivered_facts(feed, files), dimension), files.days)
+    return refresh.upsert_audit(mart.table, before, warehouse.snapshot())

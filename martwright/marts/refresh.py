@@ -7,20 +7,29 @@ replaced month by month, so that a renamed client or a new manager takes the who
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import days_in
+from martwright.loads.facts import AD_STATS, SITE_MONITORING, Feed
 from martwright.marts import definitions
-from martwright.operators.joins import join_null_safe, upsert
+from martwright.operators.joins import join_null_safe
 from martwright.session import cached, concurrently
 from martwright.storage.snapshot import Snapshot
 from martwright.storage.warehouse import Transaction
-from martwright.storage.writer import conform
-from martwright.tables import DDS_FACT_ADVERTISING, DM_AGENCY_FINANCE, DM_CLIENT_KPI, MONEY, Table
+from martwright.tables import (
+    DDS_FACT_ADVERTISING,
+    DM_AGENCY_FINANCE,
+    DM_CLIENT_KPI,
+    DM_PLATFORM_STATS,
+    DM_SITE_RELIABILITY,
+    MONEY,
+    Table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -39,22 +48,26 @@ OPS_NAMESAKES = Table(
 )
 
 
-def upsert_days(transaction: Transaction, mart: Table, fresh: DataFrame, days: Collection[date]) -> int:
-    """Upsert recomputed rows into the given days of a daily mart. Only they get a new write time."""
-    stored, fresh = transaction.read(mart, days), conform(fresh, mart, transaction.write_time)
-    return transaction.replace(mart, upsert(stored, fresh, mart.key), days)
+@dataclass(frozen=True)
+class DailyMart:
+    """A mart with rows per day, which `compute` derives from a feed's facts and the dimension that they refer to."""
 
+    table: Table
+    feed: Feed
+    compute: Callable[[DataFrame, DataFrame], DataFrame]
 
-def replace_client_kpi(transaction: Transaction, client_months: DataFrame, months: Collection[date] | None) -> int:
-    """Replace months of the client mart, or all with None, and report the names that have several rows in one."""
-    written, conflicts = concurrently(
-        transaction.spark,
-        lambda: transaction.replace(DM_CLIENT_KPI, definitions.client_kpi(client_months), months),
-        lambda: transaction.replace(OPS_NAMESAKES, definitions.namesake_conflicts(client_months), months),
-    )
-    if conflicts:
-        log.warning("%d times a client name has several rows in a month; see %s", conflicts, OPS_NAMESAKES.name)
-    return written
+
+PLATFORM_MART = DailyMart(DM_PLATFORM_STATS, AD_STATS, definitions.platform_stats)
+SITE_MART = DailyMart(DM_SITE_RELIABILITY, SITE_MONITORING, definitions.site_reliability)
+
+
+def refresh_daily_mart(
+    transaction: Transaction, mart: DailyMart, dimension: DataFrame, days: Collection[date] | None
+) -> dict[str, int]:
+    """Recompute the given days from the facts and upsert them. With None, the mart is built afresh for all days."""
+    fresh = mart.compute(transaction.read(mart.feed.table, days), dimension)
+    written = transaction.overwrite(mart.table, fresh) if days is None else transaction.upsert(mart.table, fresh, days)
+    return {mart.table.name: written}
 
 
 def refresh_monthly_marts(
@@ -75,6 +88,18 @@ def refresh_monthly_marts(
     return {DM_CLIENT_KPI.name: kpi, DM_AGENCY_FINANCE.name: finance}
 
 
+def replace_client_kpi(transaction: Transaction, client_months: DataFrame, months: Collection[date] | None) -> int:
+    """Replace months of the client mart, or all with None, and report the names that have several rows in one."""
+    written, conflicts = concurrently(
+        transaction.spark,
+        lambda: transaction.replace(DM_CLIENT_KPI, definitions.client_kpi(client_months), months),
+        lambda: transaction.replace(OPS_NAMESAKES, definitions.namesake_conflicts(client_months), months),
+    )
+    if conflicts:
+        log.warning("%d times a client name has several rows in a month; see %s", conflicts, OPS_NAMESAKES.name)
+    return written
+
+
 def upsert_audit(mart: Table, before: Snapshot, after: Snapshot) -> DataFrame:
     """The mart afterwards, with what happened to each row in place of its write time: inserted, updated or kept."""
     earlier = before.read(mart).select(*mart.key, F.col("updated_at").alias("earlier"))

@@ -10,7 +10,7 @@ WITH ratios AS (
     FROM ratios GROUP BY report_date, platform
 )
 SELECT report_date, platform,
-    ((sign(ctr) * ((abs(ctr) + 500_000_000_000_000_002) // 1_000_000_000_000_000_000)) * 0.01)::DECIMAL(10, 2) AS avg_ctr,
-    ((sign(cpc) * ((abs(cpc) + 500_000_000_000_000_002) // 1_000_000_000_000_000_000)) * 0.01)::DECIMAL(10, 2) AS avg_cpc,
+    (sign(ctr) * ((abs(ctr) + 500_000_000_000_000_002) // 1_000_000_000_000_000_000) * 0.01)::DECIMAL(10, 2) AS avg_ctr,
+    (sign(cpc) * ((abs(cpc) + 500_000_000_000_000_002) // 1_000_000_000_000_000_000) * 0.01)::DECIMAL(10, 2) AS avg_cpc,
     clicks
 FROM means

@@ -8,24 +8,20 @@ inherits from its client and kind. Fitting takes one pass over the facts.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.models.quality import Measures, record_quality
 from martwright.operators.grouping import sums
-from martwright.operators.joins import lookup
+from martwright.operators.skew import lookup
 from martwright.session import materialize
 from martwright.storage.snapshot import Snapshot
 from martwright.storage.warehouse import Transaction
 from martwright.tables import Table
 
-log = logging.getLogger(__name__)
-
 MODEL_CONVERSION_RATES = Table("model_conversion_rates", {"campaign_id": "string", "rate": "double"}, ("campaign_id",))
 
 OVERALL_RATE = "models/conversions/overall_rate"
-QUALITY = "models/conversions/quality"
 
 # The prior weighs as much as this many conversions that came just as expected.
 PRIOR_WEIGHT = 5
@@ -59,17 +55,15 @@ def predict(model: Snapshot, facts: DataFrame) -> DataFrame:
     return rated.withColumn("expected_conversions", F.col("clicks") * rate).drop("rate")
 
 
-def evaluate(transaction: Transaction, predictions: DataFrame) -> dict[str, float | None]:
-    """Measure the mean absolute error, and that of using the overall rate for everyone, and save both."""
+def evaluate(transaction: Transaction, predictions: DataFrame) -> Measures:
+    """Record the mean absolute error, and that of using the overall rate for everyone."""
     baseline = F.col("clicks") * transaction.note(OVERALL_RATE)
     [errors] = predictions.agg(
         F.count("*").alias("rows"),
         F.avg(F.abs(F.col("conversions") - F.col("expected_conversions"))).alias("error"),
         F.avg(F.abs(F.col("conversions") - baseline)).alias("baseline_error"),
     ).collect()
-    transaction.set_note(QUALITY, errors.asDict())
-    log.info("conversion model: %s", errors.asDict())
-    return errors.asDict()
+    return record_quality(transaction, "conversions", errors.asDict())
 
 
 def _corrected(history: DataFrame, group: list[str], evidence: str = "true") -> DataFrame:

@@ -7,7 +7,6 @@ and is learned from the last weeks. A campaign that is about to start counts as
 
 from __future__ import annotations
 
-import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -15,9 +14,9 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_literal
 from martwright.functions.exact import money_or_zero
+from martwright.models.quality import Measures, record_quality
 from martwright.session import materialize
-
-log = logging.getLogger(__name__)
+from martwright.storage.warehouse import Transaction
 
 WEEK = 7
 HISTORY_DAYS = 28
@@ -65,15 +64,14 @@ def forecast_week(facts: DataFrame, campaigns: DataFrame, first_day: date) -> Da
     return totals.where("has_run").drop("has_run")
 
 
-def evaluate(forecasts: DataFrame) -> dict[str, float | None]:
-    """The sum of absolute errors of the forecast and of the baseline."""
+def evaluate(transaction: Transaction, forecasts: DataFrame) -> Measures:
+    """Record the sum of absolute errors of the forecast and of the baseline."""
     [errors] = forecasts.selectExpr(
         "count(1) AS clients",
         "sum(abs(actual_spend - forecast_spend)) AS error",
         "sum(abs(actual_spend - baseline_spend)) AS baseline_error",
     ).collect()
-    log.info("spend forecast: %s", errors.asDict())
-    return errors.asDict()
+    return record_quality(transaction, "spend_forecast", errors.asDict())
 
 
 def _week(start: int) -> str:

@@ -1,57 +1,58 @@
 """The risk that a site has server errors tomorrow.
 
-Three things tell: whether it has errors today, how slow it is against its own usual, and how often it had errors so far.
-They do not add up: slowness without errors often announces an incident, while errors at normal speed soon pass. So the
-model is a table with one risk per combination, each drawn towards that of a coarser one where examples are few.
+Three things tell: whether it has errors today, how slow it is against its own usual, and how often it had errors so
+far. They do not add up: slowness without errors often announces an incident, while errors at normal speed soon pass. So
+the model is a table with one risk per combination, each drawn towards that of a coarser one where examples are few.
 """
 
 from __future__ import annotations
 
-import logging
-from collections import Counter
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.models.quality import Measures, record_quality
 from martwright.storage.snapshot import Snapshot
 from martwright.storage.warehouse import Transaction
+from martwright.tables import Table
 
-log = logging.getLogger(__name__)
-
-RISKS = "models/incidents/risks"
-QUALITY = "models/incidents/quality"
-
-# Where the bands begin: load time as a multiple of the site's usual, and the share of its checks that had errors.
+# Where the bands begin: load time as a multiple of the site's usual, and the share of its days that had errors.
 SLOWNESS_BANDS = (1.15, 1.3, 1.5, 2.0, 4.0)
 PRONENESS_BANDS = (0.02, 0.04, 0.07, 0.12)
 
 # A coarser estimate weighs as much as this many examples.
 PRIOR_WEIGHT = 20
 
-# What is assumed about the share of checks with errors while a site is new.
+# What is assumed about the share of days with errors while a site is new.
 USUAL_ERROR_SHARE = 0.05
 
-_FEATURES = {"has_errors": 2, "slowness": len(SLOWNESS_BANDS) + 1, "proneness": len(PRONENESS_BANDS) + 1}
+# The features from coarse to fine, each with its highest value.
+FEATURES = {"has_errors": 1, "slowness": len(SLOWNESS_BANDS), "proneness": len(PRONENESS_BANDS)}
+
+MODEL_INCIDENT_RISKS = Table(
+    "model_incident_risks", {**dict.fromkeys(FEATURES, "int"), "risk": "double"}, key=tuple(FEATURES)
+)
 
 
-def describe_checks(checks: DataFrame) -> DataFrame:
-    """Every check with its three features, which look only backwards, and with the label `next_day_problem`."""
+def describe_days(checks: DataFrame) -> DataFrame:
+    """Every checked day of a client with its three features, which look only backwards, and `next_day_problem`."""
+    days = checks.groupBy("client_id", "check_date").agg(
+        F.max("server_errors").alias("server_errors"), F.log(F.max("load_time_ms")).alias("log_load_time")
+    )
     by_time = Window.partitionBy("client_id").orderBy("check_date")
     so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     has_errors = F.expr("int((server_errors > 0) IS TRUE)")
-    log_load_time = F.log("load_time_ms")
     # A geometric mean, so that one timeout does not make a site's usual speed.
-    usual = F.avg(F.when(has_errors == 0, log_load_time)).over(so_far)
+    usual = F.avg(F.when(has_errors == 0, F.col("log_load_time"))).over(so_far)
     problems, seen = F.sum(has_errors).over(so_far), F.count("*").over(so_far)
     is_next_day = F.lead("check_date").over(by_time) == F.date_add("check_date", 1)
-    measured = checks.select(
+    measured = days.select(
         "client_id",
         "check_date",
         F.when(is_next_day, F.lead("server_errors").over(by_time) > 0).alias("next_day_problem"),
         has_errors.alias("has_errors"),
-        F.exp(log_load_time - usual).alias("slowness"),
+        F.exp(F.col("log_load_time") - usual).alias("slowness"),
         ((problems + PRIOR_WEIGHT * USUAL_ERROR_SHARE) / (seen + PRIOR_WEIGHT)).alias("proneness"),
     )
     return measured.withColumns(
@@ -60,32 +61,28 @@ def describe_checks(checks: DataFrame) -> DataFrame:
 
 
 def fit(transaction: Transaction, described: DataFrame) -> None:
-    """Learn the risks from the labelled checks and save them. One count per combination of features is collected."""
-    labelled = described.where("next_day_problem IS NOT NULL").groupBy(*_FEATURES)
-    examples, problems = Counter(), Counter()
-    for *cell, size, positive in labelled.agg(F.count("*"), F.count_if("next_day_problem")).collect():
-        for depth in range(len(cell) + 1):
-            examples[tuple(cell[:depth])] += size
-            problems[tuple(cell[:depth])] += positive
-
-    def risk(cell: tuple[int, ...]) -> float:
-        coarser = risk(cell[:-1]) if cell else USUAL_ERROR_SHARE
-        return (problems[cell] + PRIOR_WEIGHT * coarser) / (examples[cell] + PRIOR_WEIGHT)
+    """Learn a risk for every combination of features from the labelled days, and save the model."""
+    labelled = described.where("next_day_problem IS NOT NULL").groupBy(*FEATURES)
+    seen = labelled.agg(F.count("*").alias("examples"), F.count_if("next_day_problem").alias("problems"))
+    combinations = transaction.spark.range(1, numPartitions=1)
+    for name, highest in FEATURES.items():
+        combinations = combinations.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(highest))))
+    cells = combinations.join(seen, list(FEATURES), "left").fillna(0, ["examples", "problems"])
 
-    transaction.set_note(RISKS, [risk(cell) for cell in product(*map(range, _FEATURES.values()))])
+    risk = F.lit(USUAL_ERROR_SHARE)
+    for depth in range(1, len(FEATURES) + 1):
+        alike = Window.partitionBy(*list(FEATURES)[:depth])
+        risk = (F.sum("problems").over(alike) + PRIOR_WEIGHT * risk) / (F.sum("examples").over(alike) + PRIOR_WEIGHT)
+    transaction.overwrite(MODEL_INCIDENT_RISKS, cells.withColumn("risk", risk))
 
 
 def predict(model: Snapshot, described: DataFrame) -> DataFrame:
-    """Put `risk` in place of the features."""
-    place = F.lit(0)
-    for name, bands in _FEATURES.items():
-        place = place * bands + F.col(name)
-    risks = F.expr(f"array({', '.join(f'{risk!r}D' for risk in model.note(RISKS))})")
-    return described.withColumn("risk", risks[place]).drop(*_FEATURES)
+    """Put `risk` in place of the features. The model has sixty rows, whatever it was fitted to."""
+    return described.join(F.broadcast(model.read(MODEL_INCIDENT_RISKS)), list(FEATURES)).drop(*FEATURES)
 
 
-def evaluate(transaction: Transaction, predictions: DataFrame) -> dict[str, float | None]:
-    """Measure and save the area under the ROC curve, and the mean risk against the real share of problems."""
+def evaluate(transaction: Transaction, predictions: DataFrame) -> Measures:
+    """Record the area under the ROC curve, and the mean risk against the real share of problems."""
     per_risk = predictions.where("next_day_problem IS NOT NULL").groupBy("risk")
     counts = sorted(per_risk.agg(F.count_if("next_day_problem"), F.count_if(~F.col("next_day_problem"))).collect())
     problems = quiet = rightly_ordered = risk_sum = 0
@@ -93,15 +90,13 @@ def evaluate(transaction: Transaction, predictions: DataFrame) -> dict[str, floa
         rightly_ordered += positive * (quiet + negative / 2)
         problems, quiet, risk_sum = problems + positive, quiet + negative, risk_sum + risk * (positive + negative)
     rows = problems + quiet
-    quality = {
+    measures = {
         "rows": rows,
         "area_under_roc": rightly_ordered / (problems * quiet) if problems and quiet else None,
         "mean_risk": risk_sum / rows if rows else None,
         "problem_share": problems / rows if rows else None,
     }
-    transaction.set_note(QUALITY, quality)
-    log.info("incident model: %s", quality)
-    return quality
+    return record_quality(transaction, "incidents", measures)
 
 
 def _band(column: str, starts: Sequence[float]) -> Column:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.grouping import sums
-from martwright.operators.joins import join_dimension, lookup
+from martwright.operators.joins import join_dimension
+from martwright.operators.skew import lookup
 from martwright.session import materialize
 
 # Up to this many platforms, their equations are summed in one pass and solved directly.

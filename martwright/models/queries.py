@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_literal
 from martwright.models import conversions, forecast, incidents, prices, segments
+from martwright.operators.skew import lookup
 from martwright.session import materialize
 from martwright.sources.catalog import read_tables, scratch_warehouse
 from martwright.tables import DDS_CAMPAIGNS, DDS_CLIENTS, DDS_FACT_ADVERTISING, DDS_FACT_SITE_HEALTH
@@ -32,20 +33,23 @@ def conversion_model(spark: SparkSession, location: str, cutoff: date = CUTOFF)
 
 def site_incident_risk(spark: SparkSession, location: str, cutoff: date = CUTOFF) -> DataFrame:
     """For each check from the cutoff on, the risk of server errors on the next day, beside what happened."""
-    described = materialize(incidents.describe_checks(*read_tables(spark, location, DDS_FACT_SITE_HEALTH)))
+    [checks] = read_tables(spark, location, DDS_FACT_SITE_HEALTH)
+    described, is_scored = materialize(incidents.describe_days(checks)), F.col("check_date") >= date_literal(cutoff)
     with scratch_warehouse(spark).transaction() as model:
         # The last day before the cutoff has its label from the cutoff itself, so it is no training example.
         incidents.fit(model, described.where(F.date_add("check_date", 1) < date_literal(cutoff)))
-        predictions = incidents.predict(model, described.where(F.col("check_date") >= date_literal(cutoff)))
+        scored = lookup(checks.where(is_scored), described.where(is_scored), DDS_FACT_SITE_HEALTH.key, ["id"])
+        predictions = incidents.predict(model, scored)
         incidents.evaluate(model, predictions)
-    return predictions
+    return predictions.select("client_id", "check_date", "next_day_problem", "risk")
 
 
 def client_spend_forecast(spark: SparkSession, location: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each client's forecast spend in the week from the cutoff on, beside what it really spent."""
     facts, campaigns = read_tables(spark, location, DDS_FACT_ADVERTISING, DDS_CAMPAIGNS)
     forecasts = materialize(forecast.forecast_week(facts, campaigns, cutoff))
-    forecast.evaluate(forecasts)
+    with scratch_warehouse(spark).transaction() as transaction:
+        forecast.evaluate(transaction, forecasts)
     return forecasts.drop("baseline_spend")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import with_group_minimum
+from martwright.operators.skew import with_group_minimum
 from martwright.session import materialize
 
 
@@ -18,7 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("node <> other").selectExpr("greatest(node, other) AS high", "least(node, other) AS low")
     links = materialize(links.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_large_star(links))
+        links = materialize(_small_star(links))
     return links.selectExpr("high AS node", "low AS root")
 
 

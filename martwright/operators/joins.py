@@ -1,19 +1,20 @@
-"""Joins: with null keys, with hot keys, and with dimensions that change over time."""
+"""Joins with null keys, and with dimensions that change over time."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import date_literal
-
-SALT_BUCKETS = 1024
 VALIDITY = ("valid_from", "valid_to")
 
 
+def is_versioned(dimension: DataFrame) -> bool:
+    """Whether the dimension has a row per version, with `valid_from` and an exclusive `valid_to`, null if open."""
+    return set(VALIDITY) <= set(dimension.columns)
+
+
 def join_dimension(
     rows: DataFrame,
     dimension: DataFrame,
@@ -24,13 +25,12 @@ def join_dimension(
 ) -> DataFrame:
     """Give each row the attributes of the dimension row whose `id` equals its column `on`.
 
-    A dimension may be versioned, that is have `valid_from` and an exclusive `valid_to`, null for an open end. A row
-    then meets the version that was in force on the date in its column `as_of`.
+    In a versioned dimension a row meets the version that was in force on the date in its column `as_of`.
 
-    This is a plain join, meant for rows that are already reduced to one per id and day or month. For others, see
-    `lookup`.
+    This is a plain join, which Spark broadcasts if the dimension is small enough. It is meant for rows that are already
+    reduced to about one per id and day or month; for others, see `skew.lookup`.
     """
-    versioned = _is_versioned(dimension)
+    versioned = is_versioned(dimension)
     side = dimension.selectExpr("id AS _id", *attributes, *(VALIDITY if versioned else ()))
     condition = f"`{on}` = _id"
     if versioned:
@@ -38,16 +38,6 @@ def join_dimension(
     return rows.join(side, F.expr(condition), how).drop("_id", *VALIDITY)
 
 
-def with_known_flag(lines: DataFrame, dimension: DataFrame, on: str, as_of: str) -> DataFrame:
-    """Add `is_known` to staged lines: whether the dimension held the id in column `on` on the date in `as_of`."""
-    if _is_versioned(dimension):
-        ids = dimension.groupBy(F.col("id").alias(on)).agg(F.min("valid_from").alias("_known_since"))
-    else:
-        ids = dimension.select(F.col("id").alias(on), date_literal(date.min).alias("_known_since"))
-    flagged = lookup(lines, ids, [on], spread_by=["line_id"], how="left")
-    return flagged.withColumn("is_known", F.expr(f"(_known_since <= `{as_of}`) IS TRUE")).drop("_known_since")
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null matching null. The key appears once in the result."""
     twins = {name: f"_right_{name}" for name in key}
@@ -58,8 +48,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return joined.drop(*twins.values())
 
 
-def upsert(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Fresh rows, and the stored rows whose key they lack. A fresh row wins whole, with its nulls too."""
+def upsert(stored: DataFrame, fresh: DataFrame, key: Sequence[str], precedence: Sequence[str] = ()) -> DataFrame:
+    """Fresh rows, and the stored rows whose key they lack. A fresh row wins whole, with its nulls too.
+
+    With `precedence`, a stored row that sorts after the fresh one by those columns stays. Nulls sort first.
+    """
     values = [name for name in stored.columns if name not in key]
     both = join_null_safe(
         stored.select(*key, F.struct(*values).alias("_stored")),
@@ -67,45 +60,8 @@ def upsert(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame
         key,
         "full",
     )
-    return both.select(*key, F.coalesce("_fresh", "_stored").alias("_row")).select(*key, "_row.*")
-
-
-def lookup(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join to a table with one row per key, where one key may hold any share of `rows`. Null matches null.
-
-    A table within the session's broadcast limit is broadcast. Beyond it, rows are spread over salt buckets by a hash
-    of `spread_by`, and a table row is copied only to the buckets that ask for it, so that rare keys cost no copies.
-    `rows` is then read twice.
-    """
-    if _fits_broadcast(table):
-        return join_null_safe(rows, F.broadcast(table), key, how)
-    salted = rows.withColumn("_salt", _salt(spread_by))
-    copies = join_null_safe(salted.select(*key, "_salt").distinct(), table, key)
-    return join_null_safe(salted, copies, [*key, "_salt"], how).drop("_salt")
-
-
-def with_group_minimum(rows: DataFrame, key: Sequence[str], column: str, name: str) -> DataFrame:
-    """Add the least value of `column` in each row's group, as a window would, but without gathering the group.
-
-    The key must not be null. `rows` is read twice.
-    """
-    salted = rows.withColumn("_salt", _salt([column]))
-    per_bucket = salted.groupBy(*key, "_salt").agg(F.min(column).alias(name))
-    per_group = per_bucket.withColumn(name, F.min(name).over(Window.partitionBy(*key)))
-    return salted.join(per_group, [*key, "_salt"]).drop("_salt")
-
-
-def _is_versioned(dimension: DataFrame) -> bool:
-    return set(VALIDITY) <= set(dimension.columns)
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    """The test that Spark applies to its own joins: the estimated size against autoBroadcastJoinThreshold."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _salt(columns: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(SALT_BUCKETS))
+    winner = F.coalesce("_fresh", "_stored")
+    if precedence:
+        old, new = (F.struct(*(f"{side}.{name}" for name in precedence)) for side in ("_stored", "_fresh"))
+        winner = F.when(old > new, F.col("_stored")).otherwise(winner)
+    return both.select(*key, winner.alias("_row")).select(*key, "_row.*")

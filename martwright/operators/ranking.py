@@ -1,20 +1,16 @@
-"""Running totals and ranks over a whole table, without the single partition that a global window needs.
-
-The rows are range-partitioned once and for all. Every range is worked through on its own, starting from what the
-ranges before it add up to. Only a few numbers per range are collected.
-"""
+"""Running totals, ranks and medians, without the single task that a window over a whole table or a huge group needs."""
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.session import checkpoint
+from martwright.operators.skew import lookup
+from martwright.session import checkpoint, materialize
 
 Number = int | Decimal
 
@@ -24,18 +20,24 @@ def with_running_totals(
 ) -> tuple[DataFrame, dict[str, Number]]:
     """Add, for each `name: column` of `totals`, the column's sum over this row and all before it.
 
+    The rows are cut into ranges of `order`. Every range is summed up on its own, starting from what the ranges before
+    it add up to, so only one row per range is collected.
+
     `order` must tell all rows apart, and the columns must be integers or decimals; nulls count as zero. Returns the
     rows and the grand totals by name.
     """
-    ranged = _in_ranges(rows, order)
+    # The bounds of the ranges come from a sample. The checkpoint keeps them the same for every later step and retry.
+    ranged = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     per_range = ranged.groupBy("_range").agg(*(F.sum(column).alias(name) for name, column in totals.items()))
-    sums, types = sorted(per_range.collect()), dict(per_range.dtypes)
+    found, types = per_range.collect(), dict(per_range.dtypes)
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     running, grand_totals = {}, {}
     for name, column in totals.items():
-        *offsets, grand_totals[name] = accumulate((row[name] or 0 for row in sums), initial=0)
-        offset = _by_range((row["_range"] for row in sums), offsets, types[name])
+        by_range = {row["_range"]: row[name] or 0 for row in found}
+        range_totals = (by_range.get(number, 0) for number in range(max(by_range, default=0) + 1))
+        *offsets, grand_totals[name] = accumulate(range_totals, initial=0)
+        offset = F.expr(f"CAST(array({', '.join(map(str, offsets))}) AS array<{types[name]}>)[_range]")
         running[name] = offset + F.coalesce(F.sum(column).over(so_far), F.lit(0))
     return ranged.withColumns(running).drop("_range"), grand_totals
 
@@ -46,56 +48,28 @@ def with_row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str)
     return numbered.drop("_one"), totals[name]
 
 
-def with_standing(rows: DataFrame, column: str, tie_break: str) -> tuple[DataFrame, Number]:
+def with_standing(rows: DataFrame, column: str) -> tuple[DataFrame, Number]:
     """Add each row's `rank` by descending `column`, and `sum_so_far`, the column's sum over all rows not below it.
 
     Ties share both. Nulls rank last and have no sum. Also returns the column's grand total.
-
-    `tie_break` must tell all rows apart. It lets a tie of any size spread over several ranges; such a tie is always the
-    first or last value of a range, so the ranges' ends are all that has to be put right.
     """
-    value = F.col(column)
-    ranged = _in_ranges(rows, [value.desc(), tie_break])
-    ties = ranged.groupBy("_range", value.alias("value")).agg(F.count("*").alias("size"), F.sum(value).alias("amount"))
-    tie = F.struct("value", "size")
-    per_range = ties.groupBy("_range").agg(
-        F.sum("size").alias("size"), F.sum("amount").alias("amount"), F.max(tie).alias("top"), F.min(tie).alias("end")
+    rows = materialize(rows)
+    ties = rows.groupBy(column).agg(F.count("*").alias("size"), F.sum(column).alias("amount"))
+    running, totals = with_running_totals(ties, [F.desc(column)], {"last_place": "size", "so_far": "amount"})
+    standings = running.selectExpr(
+        column, "last_place - size + 1 AS rank", "if(amount IS NULL, NULL, so_far) AS sum_so_far"
     )
-    ranges, amount_type = sorted(per_range.collect()), dict(per_range.dtypes)["amount"]
-    numbers = [row["_range"] for row in ranges]
-
-    ahead, behind = Counter(), Counter()
-    for row in ranges:
-        behind.update(dict([row.top, row.end]))
-    tied_ahead, tied_behind = [], []
-    for row in ranges:
-        behind.subtract(dict([row.top, row.end]))
-        tied_ahead.append(ahead[row.top.value])
-        tied_behind.append(behind[row.end.value] * (row.end.value or 0))
-        ahead.update(dict([row.top, row.end]))
-
-    *amounts_ahead, grand_total = accumulate((row.amount or 0 for row in ranges), initial=0)
-    rows_ahead = _by_range(numbers, accumulate((row.size for row in ranges), initial=0), "bigint")
-    local = Window.partitionBy("_range").orderBy(value.desc())
-    is_top = F.rank().over(local) == 1
-    is_end = F.count("*").over(local) == _by_range(numbers, (row.size for row in ranges), "bigint")
-    rank = rows_ahead + F.rank().over(local) - F.when(is_top, _by_range(numbers, tied_ahead, "bigint")).otherwise(0)
-    sum_so_far = (
-        _by_range(numbers, amounts_ahead, amount_type)
-        + F.sum(value).over(local)
-        + F.when(is_end, _by_range(numbers, tied_behind, amount_type)).otherwise(0)
+    return lookup(rows, standings, [column], spread_by=rows.columns), totals["so_far"]
+
+
+def exact_medians(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
+    """Per key, the `median` and the number, `size`, of a column's non-null values. A group may be of any size."""
+    counts = rows.where(F.col(column).isNotNull()).groupBy(*key, column).agg(F.count("*").alias("copies"))
+    ordered, _ = with_running_totals(counts, [*key, column], {"last_place": "copies"})
+    groups = ordered.groupBy(*key).agg(F.expr("min(last_place - copies) AS start"), F.sum("copies").alias("size"))
+    placed = lookup(ordered, groups, key, spread_by=[column])
+    low, high = (
+        F.min(F.when(F.expr(f"last_place - start >= {place}"), F.col(column)))
+        for place in ("(size + 1) div 2", "size div 2 + 1")
     )
-    standing = ranged.withColumns({"rank": rank, "sum_so_far": F.when(value.isNotNull(), sum_so_far)})
-    return standing.drop("_range"), grand_total
-
-
-def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """The checkpoint keeps the ranges, whose bounds come from a sample, the same for every later step and retry."""
-    return checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-
-
-def _by_range(numbers: Iterable[int], values: Iterable[Number], data_type: str) -> Column:
-    """The value that belongs to the row's range."""
-    by_number = dict(zip(numbers, values))
-    listed = ", ".join(str(by_number.get(number, 0)) for number in range(max(by_number, default=0) + 1))
-    return F.expr(f"CAST(array({listed}) AS array<{data_type}>)[_range]")
+    return placed.groupBy(*key, "size").agg(((low + high) / 2).alias("median"))

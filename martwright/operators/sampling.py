@@ -10,25 +10,37 @@ from pyspark.sql import functions as F
 
 from martwright.functions.draws import Draws
 
-BUCKETS = 16384
+BUCKETS = 64
+SORT_LIMIT = 10_000
 
 
-def exact_sample(rows: DataFrame, key: str, share: float, seed: str) -> DataFrame:
+def exact_sample(rows: DataFrame, key: str, share: float, seed: str, sort_limit: int = SORT_LIMIT) -> DataFrame:
     """Exactly `share` of the rows, to the nearest whole row, drawn without replacement.
 
-    Every row gets a ticket from its unique `key` and the seed, and the lowest tickets win. Instead of sorting them
-    all, a histogram finds the bucket in which the winners end, and only that bucket is sorted.
+    Every row gets a ticket from its unique `key` and the seed, and the lowest tickets win. Instead of sorting them all,
+    histograms close in on the last winning ticket until at most `sort_limit` rows are in doubt. Only those are sorted.
     """
     if not 0 <= share <= 1:
         raise ValueError(f"share must be between 0 and 1, not {share}")
     ticket = Draws(key, seed).uniform("ticket")
-    bucket = F.floor(ticket * BUCKETS)
-    histogram = sorted(rows.groupBy(bucket).count().collect())
-
-    wanted = floor(Fraction(str(share)) * sum(size for _, size in histogram) + Fraction(1, 2))
-    for last_bucket, size in histogram:
-        if wanted <= size:
-            rest = rows.where(bucket == last_bucket).orderBy(ticket, key).limit(wanted)
-            return rows.where(bucket < last_bucket).unionByName(rest)
-        wanted -= size
-    return rows
+
+    def holding(low: float, width: float) -> DataFrame:
+        return rows.where((ticket >= low) & (ticket < low + width))
+
+    def histogram(low: float, width: float) -> list[int]:
+        sizes = dict(holding(low, width).groupBy(F.floor((ticket - low) * (BUCKETS / width))).count().collect())
+        return [sizes.get(bucket, 0) for bucket in range(BUCKETS)]
+
+    low, width = 0.0, 1.0
+    sizes = histogram(low, width)
+    wanted = floor(Fraction(str(share)) * sum(sizes) + Fraction(1, 2))
+    while True:
+        width /= BUCKETS
+        for in_doubt in sizes:
+            if wanted <= in_doubt:
+                break
+            low, wanted = low + width, wanted - in_doubt
+        # Rows that no bucket tells apart share a ticket, so closing in further would not help.
+        if in_doubt <= sort_limit or in_doubt == sum(sizes):
+            return rows.where(ticket < low).unionByName(holding(low, width).orderBy(ticket, key).limit(wanted))
+        sizes = histogram(low, width)

@@ -8,7 +8,7 @@ from martwright.loads.dimensions import load_dimensions
 from martwright.loads.staged import staged_files
 from martwright.loads.staging import DAILY_TABLES, MASTER_TABLES
 from martwright.plans.steps import apply_daily_files, mark_completed, require_inputs
-from martwright.storage.runs import LeasePolicy, exclusive_run
+from martwright.storage.runs import DEFAULT_POLICY, LeasePolicy, exclusive_run
 from martwright.storage.snapshot import Snapshot
 from martwright.storage.warehouse import Warehouse
 from martwright.tables import DIMENSION_TABLES, STAGING_TABLES, STG_CAMPAIGNS, STG_CLIENTS, WAREHOUSE_TABLES
@@ -19,7 +19,7 @@ def run_backfill(
     source: Snapshot,
     first: date = date.min,
     last: date = date.max,
-    policy: LeasePolicy = LeasePolicy(),
+    policy: LeasePolicy = DEFAULT_POLICY,
 ) -> dict[str, int]:
     """Merge the newest extracts, replace every day from `first` to `last` that has a file, and rebuild all four marts.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.grouping import union_all
 from martwright.session import gather_counts
+from martwright.sources.jdbc import Database
 from martwright.storage.snapshot import Snapshot
 from martwright.storage.warehouse import Warehouse
 from martwright.tables import DDS_TABLES, RAW_TABLES, WAREHOUSE_TABLES, Table
@@ -22,7 +23,7 @@ def create_warehouse(warehouse: Warehouse) -> None:
         transaction.create(*WAREHOUSE_TABLES)
 
 
-def import_tables(warehouse: Warehouse, source: Snapshot) -> dict[str, int]:
+def import_tables(warehouse: Warehouse, source: Snapshot | Database) -> dict[str, int]:
     """Copy the dimensions, facts and raw tables of `source` unchanged into those tables that are still empty."""
     with warehouse.transaction() as transaction:
 
@@ -34,7 +35,7 @@ def import_tables(warehouse: Warehouse, source: Snapshot) -> dict[str, int]:
 
 def row_counts(tables: Snapshot) -> DataFrame:
     """The number of rows in every warehouse table."""
-    names = F.lit([table.name for table in WAREHOUSE_TABLES])
-    nothing = tables.spark.range(1, numPartitions=1).select(F.explode(names).alias("table_name"), F.lit(0).alias("rows"))
+    names = F.explode(F.lit([table.name for table in WAREHOUSE_TABLES]))
+    nothing = tables.spark.range(1, numPartitions=1).select(names.alias("table_name"), F.lit(0).alias("rows"))
     ones = (tables.read(table).selectExpr(f"'{table.name}' AS table_name", "1 AS rows") for table in WAREHOUSE_TABLES)
     return union_all([nothing, *ones]).groupBy("table_name").agg(F.sum("rows").alias("row_count"))

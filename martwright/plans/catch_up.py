@@ -11,7 +11,8 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ from martwright.loads.staged import StagedFiles, staged_files
 from martwright.loads.staging import DAILY_TABLES, MASTER_TABLES
 from martwright.plans.steps import apply_daily_files, last_completed_date, mark_completed
 from martwright.session import gather_counts, materialize
-from martwright.storage.runs import LeasePolicy, exclusive_run
+from martwright.storage.runs import DEFAULT_POLICY, LeasePolicy, exclusive_run
 from martwright.storage.snapshot import Snapshot
 from martwright.storage.warehouse import Transaction, Warehouse
 from martwright.tables import STAGING_TABLES, WAREHOUSE_TABLES, Table
@@ -44,20 +45,23 @@ class Backlog:
 
 def find_backlog(staged: Staged, after: date | None) -> Backlog:
     """A day can be run if it has both daily files, and an extract of each kind that is not younger than it."""
-    delivered = [day for table in DAILY_TABLES for day in staged[table].days if after is None or day > after]
-    span = range((max(delivered) - min(delivered)).days + 1) if delivered else ()
-    first = min(delivered, default=None)
-
-    def lacking(day: date) -> list[str]:
-        extracts = [table.name for table in MASTER_TABLES if not _extract_for(staged[table], day)]
-        return extracts + [table.name for table in DAILY_TABLES if day not in staged[table].days]
-
-    gaps = {day: lacking(day) for day in (first + timedelta(offset) for offset in span)}
-    return Backlog([day for day, names in gaps.items() if not names], {day: gaps[day] for day in gaps if gaps[day]})
+    delivered = [day for table in DAILY_TABLES for day in staged[table].days]
+    backlog = Backlog([], {})
+    if not delivered:
+        return backlog
+    first = after.toordinal() + 1 if after else min(delivered).toordinal()
+    for day in map(date.fromordinal, range(first, max(delivered).toordinal() + 1)):
+        lacking = [table.name for table in MASTER_TABLES if not _extract_for(staged[table], day)]
+        lacking += [table.name for table in DAILY_TABLES if day not in staged[table].days]
+        if lacking:
+            backlog.skipped[day] = lacking
+        else:
+            backlog.run_dates.append(day)
+    return backlog
 
 
-def catch_up(
-    warehouse: Warehouse, source: Snapshot, days_per_commit: int = 92, policy: LeasePolicy = LeasePolicy()
+def run_catch_up(
+    warehouse: Warehouse, source: Snapshot, days_per_commit: int = 92, policy: LeasePolicy = DEFAULT_POLICY
 ) -> Backlog:
     """Run every day of `source` that lies after the warehouse's last completed one, and return which those were.
 
@@ -81,9 +85,8 @@ def catch_up(
 
 def _run_days(transaction: Transaction, staged: Staged, run_dates: Sequence[date]) -> dict[str, int]:
     clients, write_clients = _replay(transaction, CLIENTS, staged, run_dates, dimensions.judge_clients)
-    campaigns, write_campaigns = _replay(
-        transaction, CAMPAIGNS, staged, run_dates, lambda lines: dimensions.judge_campaigns(lines, clients, "applied_on")
-    )
+    judge_campaigns = partial(dimensions.judge_campaigns, clients=clients, as_of="applied_on")
+    campaigns, write_campaigns = _replay(transaction, CAMPAIGNS, staged, run_dates, judge_campaigns)
     files = {table: staged[table].only(run_dates) for table in DAILY_TABLES}
     return gather_counts(
         transaction.spark,

@@ -8,6 +8,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,58 +16,26 @@ from pyspark.sql import functions as F
 from martwright.errors import MissingInput
 from martwright.functions.dates import date_literal
 from martwright.loads.queries import RUN_DATE
-from martwright.operators.grouping import union_all
+from martwright.marts.overview import mart_overview
 from martwright.plans import bootstrap, client_spend, drills
 from martwright.plans.backfill import run_backfill
-from martwright.plans.catch_up import catch_up
+from martwright.plans.catch_up import run_catch_up
+from martwright.plans.corrections import run_corrections
 from martwright.plans.daily import run_daily, run_daily_from_files
-from martwright.session import materialize, scratch_path
+from martwright.session import concurrently, materialize, scratch_path
 from martwright.sources.catalog import open_tables, read_tables, scratch_warehouse, working_copy
 from martwright.sources.jdbc import embedded_database
 from martwright.storage.runs import attempts
-from martwright.storage.snapshot import Snapshot, no_rows
+from martwright.storage.snapshot import Snapshot
 from martwright.storage.warehouse import Warehouse
-from martwright.tables import (
-    DDS_TABLES,
-    DM_AGENCY_FINANCE,
-    DM_CLIENT_KPI,
-    DM_PLATFORM_STATS,
-    DM_SITE_RELIABILITY,
-    MART_CLIENT_SPEND_REPORT,
-    MONEY,
-    RAW_CLIENTS,
-    RAW_ORDERS,
-    Table,
-)
+from martwright.tables import DDS_TABLES, MART_CLIENT_SPEND_REPORT, RAW_CLIENTS, RAW_ORDERS, RAW_TABLES, Table
 
 log = logging.getLogger(__name__)
 
-_OVERVIEW = {"period": "date", "name": "string", "detail": "string", **{f"value_{n}": MONEY for n in (1, 2, 3)}}
-
-# What each mart puts into the columns of the overview.
-_OVERVIEW_SOURCES = {
-    DM_PLATFORM_STATS: ("report_date", "platform", "NULL", "avg_ctr", "avg_cpc", "clicks"),
-    DM_SITE_RELIABILITY: ("report_date", "website", "status", "avg_load_time", "total_errors", "NULL"),
-    DM_CLIENT_KPI: ("report_month", "client_name", "industry", "total_spend", "total_conversions", "cpl"),
-    DM_AGENCY_FINANCE: ("report_month", "manager", "NULL", "active_clients", "turnover", "commission"),
-}
-
-
-def mart_overview(tables: Snapshot) -> DataFrame:
-    """The rows of all four marts in one shape: `mart`, `period`, `name`, `detail` and three values."""
-
-    def reshape(mart: Table) -> DataFrame:
-        rows = tables.read(mart) if tables.has(mart) else no_rows(tables.spark, mart)
-        columns = zip(_OVERVIEW_SOURCES[mart], _OVERVIEW.items())
-        casts = (f"CAST({source} AS {data_type}) AS {name}" for source, (name, data_type) in columns)
-        return rows.selectExpr(f"'{mart.name.removeprefix('dm_')}' AS mart", *casts)
-
-    return union_all(map(reshape, _OVERVIEW_SOURCES))
-
 
 def crm_daily_run(spark: SparkSession, location: str, run_date: date = RUN_DATE) -> DataFrame:
     """What one daily run publishes: the daily marts for the run date, and the monthly marts for its month."""
-    return _published_by(spark, location, lambda warehouse, source: run_daily(warehouse, source, run_date))
+    return _published_by(spark, location, partial(run_daily, run_date=run_date))
 
 
 def crm_first_run_from_csv(spark: SparkSession, location: str, run_date: date = date(2026, 4, 1)) -> DataFrame:
@@ -78,7 +47,7 @@ def crm_first_run_from_csv(spark: SparkSession, location: str, run_date: date =
 
 def crm_daily_restart(spark: SparkSession, location: str, run_date: date = date(2025, 12, 23)) -> DataFrame:
     """What a daily run publishes that is stopped while it writes the facts, and then resumed."""
-    return _published_by(spark, location, lambda warehouse, source: drills.rehearse_restart(warehouse, source, run_date))
+    return _published_by(spark, location, partial(drills.rehearse_restart, run_date=run_date))
 
 
 def crm_backfill_run(spark: SparkSession, location: str) -> DataFrame:
@@ -88,7 +57,12 @@ def crm_backfill_run(spark: SparkSession, location: str) -> DataFrame:
 
 def crm_daily_catch_up(spark: SparkSession, location: str) -> DataFrame:
     """The marts as running every missed day in order, each with the extracts of its time, would have left them."""
-    return _published_by(spark, location, catch_up)
+    return _published_by(spark, location, run_catch_up)
+
+
+def crm_corrections_run(spark: SparkSession, location: str) -> DataFrame:
+    """The mart rows of the days and months that late advertising lines reach, once those lines are merged."""
+    return _published_by(spark, location, run_corrections)
 
 
 def overlapping_runs_guard(spark: SparkSession, location: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -131,8 +105,10 @@ def client_spend_snapshot_log(
 
 def client_spend_database_job(spark: SparkSession, location: str) -> DataFrame:
     """The spend report between database tables, tried in an embedded database. That takes a local session."""
+    source = open_tables(spark, location)
     with embedded_database(spark) as database:
-        client_spend.load_order_database(database, *read_tables(spark, location, RAW_CLIENTS, RAW_ORDERS))
+        database.create(*RAW_TABLES)
+        concurrently(spark, *(partial(database.seed, table, source.read(table)) for table in RAW_TABLES))
         client_spend.run_client_spend_in_database(database)
         return materialize(database.read(MART_CLIENT_SPEND_REPORT).drop("generated_at"))
 

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from martwright.functions.text import is_off_date
 from martwright.loads.late_lines import with_lateness
+from martwright.operators.constraints import orphans
 from martwright.operators.grouping import union_all
 from martwright.operators.ranking import with_running_totals
+from martwright.operators.skew import lookup
+from martwright.session import materialize
 from martwright.storage.snapshot import Snapshot
 from martwright.tables import Table
 
@@ -27,7 +30,8 @@ def column_profile(source: Snapshot, *tables: Table) -> DataFrame:
         return source.read(table).selectExpr(f"stack({len(table.text_columns)}, {pairs}) AS (number, value)", "1 AS n")
 
     # A cell that counts for nothing, so that the columns of an empty table are listed too.
-    blanks = source.spark.range(len(columns), numPartitions=1).selectExpr("int(id) AS number", "NULL AS value", "0 AS n")
+    numbers = source.spark.range(len(columns), numPartitions=1)
+    blanks = numbers.selectExpr("int(id) AS number", "NULL AS value", "0 AS n")
     per_value = union_all([*map(cells, tables), blanks]).groupBy("number", "value").agg(F.sum("n").alias("n"))
     profile = per_value.groupBy("number").agg(
         F.expr("sum(n) AS row_count"),
@@ -46,29 +50,32 @@ def column_profile(source: Snapshot, *tables: Table) -> DataFrame:
 def duplicate_keys(lines: DataFrame, table: Table, key: str) -> DataFrame:
     """The keys with several lines in one file, and whether those lines differ or merely repeat each other.
 
-    Lines of a daily file that speak of another day do not compete for the key.
+    Lines of a daily file that speak of another day do not compete for the key. The few repeated keys are found first,
+    so that only their lines have to be compared.
     """
     keyed = lines.where(F.col(key).isNotNull())
     if "date" in table.columns:
         keyed = keyed.where(~is_off_date())
-    version = ["file_date", *(name for name in table.text_columns if name != "date")]
-    once = keyed.select(*version, "line_id").distinct()
-    versions = once.groupBy(*version).agg(F.count("*").alias("lines"), F.max("line_id").alias("line_id"))
-    per_key = versions.groupBy("file_date", F.col(key).alias("key_value")).agg(
-        F.sum("lines").alias("line_count"), F.count("*").alias("version_count"), F.max("line_id").alias("last_line_id")
+    in_file = ["file_date", key]
+    spans = keyed.groupBy(*in_file).agg(F.expr("min(line_id) < max(line_id) AS is_repeated"))
+    repeated = materialize(spans.where("is_repeated").select(*in_file))
+    rivals = lookup(keyed, repeated, in_file, spread_by=["line_id"], how="left_semi")
+    return rivals.groupBy("file_date", F.col(key).alias("key_value")).agg(
+        F.count_distinct("line_id").alias("line_count"),
+        F.count_distinct(F.struct(*table.text_columns)).alias("version_count"),
+        F.max("line_id").alias("last_line_id"),
     )
-    return per_key.where("line_count > 1")
 
 
 def orphan_references(lines: DataFrame, column: str, known_ids: DataFrame) -> DataFrame:
     """The values of `column` that are none of the known `id`s, with their lines and first and last file."""
-    once = lines.where(F.col(column).isNotNull()).select(F.col(column).alias("id"), "file_date", "line_id").distinct()
-    per_id = once.groupBy("id").agg(
-        F.count("*").alias("line_count"),
+    missing = materialize(orphans(lines, column, known_ids.distinct()).select(column))
+    orphaned = lookup(lines, missing, [column], spread_by=["line_id"], how="left_semi")
+    return orphaned.groupBy(F.col(column).alias("missing_id")).agg(
+        F.count_distinct("line_id").alias("line_count"),
         F.min("file_date").alias("first_file_date"),
         F.max("file_date").alias("last_file_date"),
     )
-    return per_id.join(known_ids.distinct(), "id", "left_anti").withColumnRenamed("id", "missing_id")
 
 
 def line_lateness(ad_lines: DataFrame) -> DataFrame:

@@ -10,9 +10,11 @@ from martwright.functions.text import are_numbers, is_off_date
 from martwright.loads.dimensions import CAMPAIGNS, CLIENTS, Dimension
 from martwright.loads.facts import AD_STATS, Feed
 from martwright.loads.preview import Preview
+from martwright.marts.definitions import campaign_months, commission_on
 from martwright.operators.grouping import sums
 from martwright.operators.joins import join_dimension
 from martwright.operators.periods import distinct_days
+from martwright.operators.skew import lookup
 
 
 def deactivations(preview: Preview) -> DataFrame:
@@ -35,6 +37,23 @@ def deactivations(preview: Preview) -> DataFrame:
     return dropped(CLIENTS, per_client).unionByName(dropped(CAMPAIGNS, per_campaign))
 
 
+def commission_moves(preview: Preview) -> DataFrame:
+    """The stored turnover that would change managers if its month were recomputed with the newest extracts.
+
+    That happens when a client gets a new manager, or a campaign a new client.
+    """
+    clients, campaigns = preview.merged(CLIENTS), preview.merged(CAMPAIGNS)
+    stored_clients, stored_campaigns = preview.source.read_all(CLIENTS.table, CAMPAIGNS.table)
+    before = _managers(stored_campaigns, stored_clients, "from_manager")
+    moved = before.join(_managers(campaigns, clients, "to_manager"), "id").where("NOT (from_manager <=> to_manager)")
+    managers = ["from_manager", "to_manager"]
+    months = join_dimension(campaign_months(preview.source.read(AD_STATS.table)), moved, "campaign_id", managers)
+    moves = months.groupBy("report_month", *managers).agg(
+        F.count("*").alias("campaign_count"), money(F.sum("cost")).alias("turnover")
+    )
+    return moves.withColumn("commission", commission_on(F.col("turnover")))
+
+
 def restatements(preview: Preview) -> DataFrame:
     """The advertising facts that reloading already stored days would add, remove or change."""
     feed, key = AD_STATS, list(AD_STATS.table.key)
@@ -80,3 +99,9 @@ def load_balance(preview: Preview, feed: Feed) -> DataFrame:
     stored = stored.groupBy(F.col(feed.day).alias("file_date")).agg(F.count("*").alias("stored_rows"))
     balance = per_file.join(stored, "file_date", "left").fillna({"stored_rows": 0})
     return balance.withColumn("empties_day", F.expr("loaded = 0 AND stored_rows > 0"))
+
+
+def _managers(campaigns: DataFrame, clients: DataFrame, name: str) -> DataFrame:
+    """The `id` of each campaign that has a known client, with that client's manager under `name`."""
+    managers = clients.select(F.col("id").alias("client_id"), F.col("manager").alias(name))
+    return lookup(campaigns, managers, ["client_id"], spread_by=["id"]).select("id", name)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.loads.dimensions import CAMPAIGNS, CLIENTS, Dimension, rejected_lines
-from martwright.loads.facts import AD_STATS, FEEDS, unused_lines, winning_facts
+from martwright.loads.facts import AD_STATS, FEEDS, Feed, unused_lines, winning_facts
 from martwright.loads.preview import Preview
-from martwright.quality import deliveries, impact, stored
+from martwright.quality import deliveries, feeds, impact, spelling, stored
 from martwright.quality.deliveries import by_table
 from martwright.session import concurrently
 from martwright.sources.catalog import open_tables, read_tables, scratch_warehouse
@@ -20,6 +20,7 @@ from martwright.tables import (
     DDS_CLIENTS,
     DDS_FACT_ADVERTISING,
     DDS_FACT_SITE_HEALTH,
+    RAW_ORDERS,
     STAGING_TABLES,
     STG_AD_STATS,
     STG_CAMPAIGNS,
@@ -27,6 +28,9 @@ from martwright.tables import (
     Table,
 )
 
+# For each staging table that refers to a dimension: its column, and that dimension.
+_REFERENCES = {STG_CAMPAIGNS: ("client_id", CLIENTS), **{feed.staging: (feed.key, feed.dimension) for feed in FEEDS}}
+
 
 def staging_column_profile(spark: SparkSession, location: str) -> DataFrame:
     """Nulls, blanks, different values and greatest length of every staged text column."""
@@ -37,19 +41,39 @@ def staged_duplicate_keys(spark: SparkSession, location: str) -> DataFrame:
     """The keys that come more than once within a staged file."""
     source = open_tables(spark, location)
     keys = {STG_CLIENTS: "id", STG_CAMPAIGNS: "id", **{feed.staging: feed.key for feed in FEEDS}}
-    return by_table({table: deliveries.duplicate_keys(source.read(table), table, key) for table, key in keys.items()})
+    return _search_each(spark, keys, lambda table: deliveries.duplicate_keys(source.read(table), table, keys[table]))
 
 
 def staged_orphan_references(spark: SparkSession, location: str) -> DataFrame:
     """The client and campaign ids that staged lines refer to, but that neither a dimension nor any extract knows."""
     source = open_tables(spark, location)
+    return _search_each(spark, _REFERENCES, partial(_unknown_ids, source))
+
+
+def orphan_id_suggestions(spark: SparkSession, location: str) -> DataFrame:
+    """The unknown ids in staged lines that are known ones but for case or spaces, so that senders can fix them."""
+    source = open_tables(spark, location)
 
-    def unknown(table: Table, column: str, dimension: Dimension) -> DataFrame:
-        known = source.read(dimension.table).select("id").union(source.read(dimension.staging).select("id"))
-        return deliveries.orphan_references(source.read(table), column, known)
+    def suggestions(table: Table) -> DataFrame:
+        _, dimension = _REFERENCES[table]
+        found = spelling.suggest_ids(_unknown_ids(source, table), _known_ids(source, dimension))
+        return found.select("missing_id", "line_count", "suggested_id")
 
-    references = [(STG_CAMPAIGNS, "client_id", CLIENTS), *((feed.staging, feed.key, feed.dimension) for feed in FEEDS)]
-    return by_table({table: unknown(table, column, dimension) for table, column, dimension in references})
+    return _search_each(spark, _REFERENCES, suggestions)
+
+
+def staged_file_arrivals(spark: SparkSession, location: str) -> DataFrame:
+    """When each staged file came, how overdue it was, and whether a later day's file overtook it."""
+    source = open_tables(spark, location)
+    times = {table: source.read(table).select("file_date", "loaded_at") for table in STAGING_TABLES}
+    return feeds.file_arrivals(by_table(times))
+
+
+def platform_delivery_shortfalls(spark: SparkSession, location: str) -> DataFrame:
+    """The advertising files that bring less than half of a platform's usual facts."""
+    preview = Preview(open_tables(spark, location), *AD_STATS.inputs)
+    files = preview.files[AD_STATS.staging]
+    return feeds.platform_shortfalls(preview.delivered_facts(AD_STATS, files), preview.merged(CAMPAIGNS), files.days)
 
 
 def ad_line_lateness(spark: SparkSession, location: str) -> DataFrame:
@@ -74,15 +98,17 @@ def dim_lines_quarantine(spark: SparkSession, location: str) -> DataFrame:
 def fact_lines_quarantine(spark: SparkSession, location: str) -> DataFrame:
     """Set aside the advertising and monitoring lines that the loads do not use, and list them with their reasons."""
     preview = Preview(open_tables(spark, location), *CAMPAIGNS.inputs)
-    rejects = {}
-    for feed, ids in zip(FEEDS, concurrently(spark, *(partial(preview.known_ids, feed.dimension) for feed in FEEDS))):
-        lines = preview.source.read(feed.staging)
-        rejects[feed.rejects] = unused_lines(feed, lines, winning_facts(feed, lines, ids), ids)
-    kept = _set_aside(spark, rejects)
-    columns = "line_id", "file_date", "key_value", "reason", "bad_column"
-    return by_table(
-        {feed.staging: kept.read(feed.rejects).withColumnRenamed(feed.key, "key_value").select(*columns) for feed in FEEDS}
-    )
+
+    def unused(feed: Feed) -> DataFrame:
+        lines, dimension = preview.source.read(feed.staging), preview.merged(feed.dimension)
+        return unused_lines(feed, lines, winning_facts(feed, lines, dimension), dimension)
+
+    def listed(feed: Feed) -> DataFrame:
+        lines = kept.read(feed.rejects).withColumnRenamed(feed.key, "key_value")
+        return lines.select("line_id", "file_date", "key_value", "reason", "bad_column")
+
+    kept = _set_aside(spark, {feed.rejects: unused(feed) for feed in FEEDS})
+    return by_table({feed.staging: listed(feed) for feed in FEEDS})
 
 
 def dim_deactivation_preview(spark: SparkSession, location: str) -> DataFrame:
@@ -90,6 +116,11 @@ def dim_deactivation_preview(spark: SparkSession, location: str) -> DataFrame:
     return impact.deactivations(Preview(open_tables(spark, location), *CAMPAIGNS.inputs))
 
 
+def commission_reassignments(spark: SparkSession, location: str) -> DataFrame:
+    """Per month, the turnover and commission that the newest extracts would move from one manager to another."""
+    return impact.commission_moves(Preview(open_tables(spark, location), *CAMPAIGNS.inputs))
+
+
 def ad_fact_restatements(spark: SparkSession, location: str) -> DataFrame:
     """What reloading already stored days would change in the advertising facts."""
     return impact.restatements(Preview(open_tables(spark, location), *AD_STATS.inputs))
@@ -116,11 +147,38 @@ def mart_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     return stored.mart_balance(*read_tables(spark, location, DDS_FACT_ADVERTISING, DDS_CAMPAIGNS, DDS_CLIENTS))
 
 
+def dimension_spelling_variants(spark: SparkSession, location: str) -> DataFrame:
+    """The stored names, websites, platforms and the like that differ from a more usual one only in case or spaces."""
+    source = open_tables(spark, location)
+    columns = {DDS_CLIENTS: CLIENTS.attributes, DDS_CAMPAIGNS: ["platform", "type"]}
+    return _search_each(spark, columns, lambda table: spelling.spelling_variants(source.read(table), columns[table]))
+
+
+def repeated_orders(spark: SparkSession, location: str) -> DataFrame:
+    """The orders that may have been entered twice, and by how much they would then inflate the spend report."""
+    return stored.repeated_orders(*read_tables(spark, location, RAW_ORDERS))
+
+
 def warehouse_constraint_audit(spark: SparkSession, location: str) -> DataFrame:
     """How many stored rows break each of the constraints that a database would have enforced."""
     return stored.constraint_audit(open_tables(spark, location))
 
 
+def _search_each(spark: SparkSession, tables: Collection[Table], search: Callable[[Table], DataFrame]) -> DataFrame:
+    """Search the tables side by side, and list all findings."""
+    findings = concurrently(spark, *(partial(search, table) for table in tables))
+    return by_table(dict(zip(tables, findings, strict=True)))
+
+
+def _known_ids(source: Snapshot, dimension: Dimension) -> DataFrame:
+    return source.read(dimension.table).select("id").union(source.read(dimension.staging).select("id"))
+
+
+def _unknown_ids(source: Snapshot, table: Table) -> DataFrame:
+    column, dimension = _REFERENCES[table]
+    return deliveries.orphan_references(source.read(table), column, _known_ids(source, dimension))
+
+
 def _set_aside(spark: SparkSession, rejects: Mapping[Table, DataFrame]) -> Snapshot:
     """Write rejected lines, with all their fields, to a new warehouse in the shared folder."""
     with scratch_warehouse(spark).transaction() as transaction:

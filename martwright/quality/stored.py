@@ -76,6 +76,14 @@ def mart_balance(facts: DataFrame, campaigns: DataFrame, clients: DataFrame) ->
     return entries.groupBy("report_month").agg(*totals).withColumn("commission_gap", money(gap))
 
 
+def repeated_orders(orders: DataFrame) -> DataFrame:
+    """The orders that equal others in all but their id, and what they add to the spend report if entered by mistake."""
+    alike = ["client_id", "order_date", "amount"]
+    groups = orders.dropna(subset=alike).groupBy(*alike)
+    repeats = groups.agg(F.count("*").alias("order_count"), F.min("id").alias("first_order_id"))
+    return repeats.where("order_count > 1").withColumn("surplus_amount", money(F.expr("(order_count - 1) * amount")))
+
+
 def constraint_audit(tables: Snapshot) -> DataFrame:
     """For every declared key, foreign key, required value and length limit, the number of rows that break it.
 

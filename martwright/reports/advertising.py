@@ -12,10 +12,6 @@ from martwright.operators.grouping import sums
 from martwright.operators.joins import join_dimension
 from martwright.operators.periods import latest_day
 
-SPIKE_FACTOR = 3
-SPIKE_HISTORY_DAYS = 14
-SPIKE_MINIMUM_HISTORY = 7
-
 # 2**14 registers keep the standard error of a distinct count below one percent.
 _SKETCH_BITS = 14
 
@@ -114,8 +110,8 @@ def top_campaigns(facts: DataFrame, campaigns: DataFrame, count: int = 3) -> Dat
     )
     by_spend = Window.partitionBy("report_month", "client_id").orderBy(F.desc("spend"), "campaign_id")
     leaders = months.withColumn("position", F.row_number().over(by_spend)).where(F.col("position") <= count)
-    cpl = cost_per(F.col("spend"), F.col("conversions")).alias("cpl")
-    return leaders.select("report_month", "client_id", "position", "campaign_id", "platform", "spend", "conversions", cpl)
+    listed = leaders.select("report_month", "client_id", "position", "campaign_id", "platform", "spend", "conversions")
+    return listed.withColumn("cpl", cost_per(F.col("spend"), F.col("conversions")))
 
 
 def campaign_lifetimes(campaigns: DataFrame, facts: DataFrame) -> DataFrame:
@@ -135,24 +131,6 @@ def campaign_lifetimes(campaigns: DataFrame, facts: DataFrame) -> DataFrame:
     return summary.withColumn("launch_delay", F.datediff("first_date", "start_date")).drop("start_date")
 
 
-def cost_spikes(facts: DataFrame) -> DataFrame:
-    """The days on which a campaign cost over three times its median day of the two weeks before.
-
-    A campaign has one fact a day, so its window is as short as the calendar. It takes a week of history to judge.
-    """
-    before = Window.partitionBy("campaign_id").orderBy(F.unix_date("report_date")).rangeBetween(-SPIKE_HISTORY_DAYS, -1)
-    costs = facts.where("cost IS NOT NULL").withColumn("cents", F.expr("bigint(cost * 100)"))
-    compared = (
-        costs.withColumn("history", F.sort_array(F.collect_list("cents").over(before)))
-        .withColumn("history_days", F.size("history"))
-        .withColumn("middle_two", F.expr("get(history, (history_days - 1) >> 1) + get(history, history_days >> 1)"))
-    )
-    is_spike = f"history_days >= {SPIKE_MINIMUM_HISTORY} AND middle_two > 0 AND 2 * cents > {SPIKE_FACTOR} * middle_two"
-    return compared.where(is_spike).selectExpr(
-        "report_date", "campaign_id", "cost", "CAST(middle_two * 0.005 AS decimal(19,3)) AS median_cost", "history_days"
-    )
-
-
 def spend_by_site_status(facts: DataFrame, campaigns: DataFrame, checks: DataFrame) -> DataFrame:
     """Each client's monthly advertising, split by whether its site was OK, had a PROBLEM or went UNCHECKED that day."""
     per_day = checks.groupBy("client_id", F.col("check_date").alias("report_date"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.components import connected_components
-from martwright.operators.joins import lookup, with_group_minimum
+from martwright.operators.skew import lookup, with_group_minimum
 
 
 def identity_groups(clients: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ _ORDER_TOTALS = "count(1) AS orders", "sum(amount) AS amount"
 def spend_rating(orders: DataFrame, clients: DataFrame) -> DataFrame:
     """All client names by descending spend, with their rank and the spend of everyone down to them. Ties share both."""
     totals = client_spend(orders, clients).drop("order_count")
-    rated, grand_total = with_standing(totals, "total_spent", tie_break="client_name")
+    rated, grand_total = with_standing(totals, "total_spent")
     rating = rated.select(
         "client_name",
         "total_spent",

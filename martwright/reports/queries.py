@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.reports import advertising, identity, orders, sites
+from martwright.reports import advertising, identity, orders, sites, spikes
 from martwright.sources.catalog import read_tables
 from martwright.tables import (
     DDS_CAMPAIGNS,
@@ -43,7 +43,7 @@ def campaign_lifetime_summary(spark: SparkSession, location: str) -> DataFrame:
 
 def campaign_cost_spikes(spark: SparkSession, location: str) -> DataFrame:
     """The days on which a campaign cost far more than usual."""
-    return advertising.cost_spikes(*read_tables(spark, location, DDS_FACT_ADVERTISING))
+    return spikes.cost_spikes(*read_tables(spark, location, DDS_FACT_ADVERTISING))
 
 
 def ad_spend_by_site_status(spark: SparkSession, location: str) -> DataFrame:

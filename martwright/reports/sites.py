@@ -41,17 +41,13 @@ def incident_episodes(checks: DataFrame, clients: DataFrame) -> DataFrame:
 
 
 def monthly_service(checks: DataFrame) -> DataFrame:
-    """Per client and month: checks, days with errors, uptime, and the exact 95th percentile of load time.
-
-    A client has one check a day, so the list of a month's load times is short.
-    """
-    rank = "int((95 * count(load_time_ms) + 99) div 100)"
+    """Per client and month: checks, days with errors, uptime, and the exact 95th percentile of load time."""
     return checks.groupBy("client_id", month_of("check_date")).agg(
         F.count("*").alias("checks"),
         F.expr("count_if(server_errors > 0) AS problem_days"),
         F.expr("CAST(try_divide(sum(uptime_pct), count(uptime_pct)) AS decimal(5,2)) AS avg_uptime"),
         F.min("uptime_pct").alias("min_uptime"),
-        F.expr(f"get(sort_array(collect_list(load_time_ms)), {rank} - 1) AS p95_load_time"),
+        F.expr("int(percentile_disc(0.95) WITHIN GROUP (ORDER BY load_time_ms)) AS p95_load_time"),
     )
 
 

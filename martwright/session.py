@@ -23,6 +23,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hash rather than by sorting once the shuffle has shown every partition of one side to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # One run generates several hundred classes, and streams generate the same ones for every batch.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.

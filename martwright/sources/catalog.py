@@ -15,13 +15,11 @@ INPUT_TABLES = (INBOX_FILES, *STAGING_TABLES, *DDS_TABLES, *RAW_TABLES)
 def open_tables(spark: SparkSession, location: str) -> Snapshot:
     """The tables at `location`: either a warehouse, or a plain folder with a `<table>.parquet` for each table."""
     warehouse = Warehouse(spark, location)
-    if warehouse.journal.latest():
+    if warehouse.manifest.latest():
         return warehouse.snapshot()
-    state = {
-        table_entry(table): describe(table, [Segment(f"{warehouse.root}/{table.name}.parquet")])
-        for table in INPUT_TABLES
-    }
-    return Snapshot(spark, state)
+    paths = {table: f"{warehouse.root}/{table.name}.parquet" for table in INPUT_TABLES}
+    found = {table: path for table, path in paths.items() if warehouse.files.exists(path)}
+    return Snapshot(spark, {table_entry(table): describe(table, [Segment(path)]) for table, path in found.items()})
 
 
 def read_tables(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:

@@ -10,9 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.storage.files import Files
-from martwright.storage.journal import Journal
-from martwright.storage.snapshot import no_rows
-from martwright.tables import Table
+from martwright.storage.manifest import Manifest
+from martwright.storage.snapshot import Snapshot, no_rows
+from martwright.tables import (
+    DDS_CAMPAIGNS,
+    DDS_CLIENTS,
+    DDS_FACT_ADVERTISING,
+    DDS_FACT_SITE_HEALTH,
+    STG_AD_STATS,
+    STG_CAMPAIGNS,
+    STG_CLIENTS,
+    STG_SITE_MONITORING,
+    Table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +49,7 @@ def kind_of(staging: Table) -> str:
 class ExtractFolder:
     """A folder of extracts, such as `clients.csv` or `ad_stats_2026-01-08.csv`.
 
-    An extract is a folder `export-<id>/file=<name>` of parts, each with the header. As in a warehouse, a journal says
+    An extract is a folder `export-<id>/file=<name>` of parts, each with the header. As in a warehouse, a manifest says
     which one is current, so a new export replaces an old one all at once and a failed export is never seen.
     """
 
@@ -47,7 +57,7 @@ class ExtractFolder:
         self._spark = spark
         self._files = Files(spark, root)
         self._root = self._files.absolute(root)
-        self._journal = Journal(self._files, self._root)
+        self._manifest = Manifest(self._files, self._root)
 
     def write_master(self, staging: Table, rows: DataFrame) -> bool:
         """Write the client or campaign extract unless there is one already. Returns whether it was written."""
@@ -57,7 +67,7 @@ class ExtractFolder:
             return False
         path = f"{self._new_export()}/{PART_FOLDER_PREFIX}{name}"
         _as_text(rows, staging).write.csv(path, lineSep="\n", **_DIALECT)
-        return self._journal.update(lambda state: {name: path, **state})[name] == path
+        return self._manifest.update(lambda entries: {name: path, **entries})[name] == path
 
     def write_days(self, staging: Table, rows: DataFrame) -> list[str]:
         """Write one extract for each `date` of the rows, in place of earlier ones. Returns their names."""
@@ -66,7 +76,7 @@ class ExtractFolder:
         named.hint("rebalance", "file").write.partitionBy("file").csv(export, lineSep="\n", **_DIALECT)
         folders = [name for name in self._files.names(export) if name.startswith(PART_FOLDER_PREFIX)]
         written = {name.removeprefix(PART_FOLDER_PREFIX): f"{export}/{name}" for name in folders}
-        self._journal.update(lambda state: {**state, **written})
+        self._manifest.update(lambda entries: {**entries, **written})
         return list(written)
 
     def read(self, staging: Table) -> DataFrame:
@@ -81,16 +91,27 @@ class ExtractFolder:
 
     def current_paths(self) -> list[str]:
         """Everything in the folder but the exports that failed or were replaced."""
-        return list(self._extracts().values()) if self._journal.latest() else [self._root]
+        return list(self._extracts().values()) if self._manifest.latest() else [self._root]
 
     def _extracts(self) -> dict[str, str]:
         """Paths by name: what others have put into the folder, and the current exports."""
         others = (name for name in self._files.names(self._root) if not name.startswith((_EXPORT_PREFIX, "_", ".")))
-        return {**{name: f"{self._root}/{name}" for name in others}, **self._journal.latest()}
+        return {**{name: f"{self._root}/{name}" for name in others}, **self._manifest.latest()}
 
     def _new_export(self) -> str:
         return f"{self._root}/{_EXPORT_PREFIX}{uuid.uuid4().hex}"
 
 
+def export_tables(tables: Snapshot, folder: str) -> list[str]:
+    """Write the active clients and campaigns and all facts as a delivery. Returns the names of the extracts written."""
+    extracts, written = ExtractFolder(tables.spark, folder), []
+    for staging, dimension in ((STG_CLIENTS, DDS_CLIENTS), (STG_CAMPAIGNS, DDS_CAMPAIGNS)):
+        if extracts.write_master(staging, tables.read(dimension).where("is_active")):
+            written.append(f"{kind_of(staging)}.csv")
+    for staging, facts in ((STG_AD_STATS, DDS_FACT_ADVERTISING), (STG_SITE_MONITORING, DDS_FACT_SITE_HEALTH)):
+        written += extracts.write_days(staging, tables.read(facts).withColumnRenamed(facts.period, "date"))
+    return written
+
+
 def _as_text(rows: DataFrame, staging: Table) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{name}` AS string) AS `{name}`" for name in staging.text_columns))

@@ -5,15 +5,19 @@ Every office uploads into a folder of its own, so a file is identified by `folde
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Protocol
 from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.errors import MissingInput
 from martwright.functions.csv import opens_or_closes_quotes, split_fields, split_records, without_byte_order_mark
+from martwright.session import materialize
 from martwright.sources.extracts import PART_FOLDER_PREFIX, ExtractFolder
 from martwright.storage.files import Files
 from martwright.tables import INBOX_FILES
@@ -21,26 +25,31 @@ from martwright.tables import INBOX_FILES
 FILE = list(INBOX_FILES.key)
 
 
-class Inbox(ABC):
-    """A set of files. `wanted` is always a condition on `file_name`, and other files are not read."""
+@dataclass(frozen=True)
+class ParsedFiles:
+    """Some files, split into records.
 
-    @abstractmethod
-    def files(self) -> DataFrame:
-        """`folder` and `file_name` of every file."""
+    Attributes:
+        outlines: one row per file with its `header`, `record_count`, the number of fields in its `widest` record, and
+            its `first_position` and `last_position`. For a file without records the header is null.
+        records: one row per record, headers included, with its `fields` and a `position` that grows through the file.
+    """
 
-    @abstractmethod
-    def records(self, wanted: Column) -> DataFrame:
-        """One row per record, headers included: its `fields`, and a `position` that grows through the file."""
+    outlines: DataFrame
+    records: DataFrame
 
-    @abstractmethod
-    def outlines(self, wanted: Column) -> DataFrame:
-        """One row per file: its `header`, `record_count`, `widest` record, `first_position` and `last_position`.
 
-        For a file without records the header is null.
-        """
+class Inbox(Protocol):
+    """A set of uploaded files."""
 
+    def files(self) -> DataFrame:
+        """`folder` and `file_name` of every file."""
 
-class PackedInbox(Inbox):
+    def parse(self, wanted: Column) -> ParsedFiles:
+        """The files that meet a condition on `file_name`. Others are not read."""
+
+
+class PackedInbox:
     """Files as rows of (`folder`, `file_name`, `content`), the cheap way to keep very many small uploads."""
 
     def __init__(self, rows: DataFrame):
@@ -49,13 +58,9 @@ class PackedInbox(Inbox):
     def files(self) -> DataFrame:
         return self._rows.select(*FILE)
 
-    def records(self, wanted: Column) -> DataFrame:
-        records = self._rows.where(wanted).select(*FILE, F.posexplode(self._split()).alias("position", "record"))
-        return records.select(*FILE, "position", split_fields(F.col("record")).alias("fields"))
-
-    def outlines(self, wanted: Column) -> DataFrame:
-        parsed = self._rows.where(wanted).select(*FILE, F.transform(self._split(), split_fields).alias("records"))
-        return parsed.selectExpr(
+    def parse(self, wanted: Column) -> ParsedFiles:
+        files, texts = self._rows.where(wanted), split_records(without_byte_order_mark(F.col("content")))
+        outlines = files.select(*FILE, F.transform(texts, split_fields).alias("records")).selectExpr(
             *FILE,
             "get(records, 0) AS header",
             "bigint(size(records)) AS record_count",
@@ -63,92 +68,76 @@ class PackedInbox(Inbox):
             "0L AS first_position",
             "size(records) - 1L AS last_position",
         )
+        records = files.select(*FILE, F.posexplode(texts).alias("position", "text"))
+        return ParsedFiles(outlines, records.select(*FILE, "position", split_fields(F.col("text")).alias("fields")))
 
-    @staticmethod
-    def _split() -> Column:
-        return split_records(without_byte_order_mark(F.col("content")))
 
-
-class FolderInbox(Inbox):
+class FolderInbox:
     """The files below `paths`, with folders named relative to `root`.
 
-    Files are read line by line, so a large one is spread over many tasks. An extract that Spark wrote in parts counts
-    as one file per part.
+    Files are read line by line, so a large one is spread over many tasks even if its fields hold line breaks. An
+    extract that Spark wrote in parts counts as one file per part.
     """
 
     def __init__(self, spark: SparkSession, root: str, paths: Sequence[str]):
-        self._text = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
-        self._depth = len(root.split("://")[-1].rstrip("/").split("/"))
+        self._spark = spark
+        self._root = root
+        # A scan skips empty files, so the files are taken from the listing that Spark makes for it.
+        listed = spark.read.text(list(paths), recursiveFileLookup=True).inputFiles()
+        uris = spark.createDataFrame(pa.table({"uri": pa.array(listed, pa.string())}))
+        self._listing = uris.select("uri", *file_identity(F.col("uri"), self._root))
 
     def files(self) -> DataFrame:
-        # A scan skips empty files, so they are taken from the listing that Spark has made anyway.
-        listing = [(unquote(urlsplit(uri).path),) for uri in self._text.inputFiles()]
-        return self._text.sparkSession.createDataFrame(listing, "path string").select(*self._identity(F.col("path")))
-
-    def records(self, wanted: Column) -> DataFrame:
-        lines = self._numbered_lines(wanted)
-        whole = lines.where("quoted_run IS NULL").select(*FILE, "position", "text")
-        rejoined = (
-            lines.where("quoted_run IS NOT NULL")
-            .groupBy(*FILE, "quoted_run")
-            .agg(F.sort_array(F.collect_list(F.struct("position", "text"))).alias("parts"))
-            .select(*FILE, F.expr("parts[0].position AS position"), F.array_join("parts.text", "\n").alias("text"))
+        return self._listing.select(*FILE)
+
+    def parse(self, wanted: Column) -> ParsedFiles:
+        files = self._listing.where(wanted)
+        texts = _rejoin_quoted(self._numbered_lines([uri for (uri,) in files.select("uri").collect()]))
+        split = texts.select("*", F.posexplode(split_records(F.col("text"))).alias("offset", "record"))
+        records = split.select(
+            *FILE, F.expr("position + offset AS position"), split_fields(F.col("record")).alias("fields")
         )
-        records = whole.unionByName(rejoined).select("*", F.posexplode(split_records(F.col("text"))))
-        return records.select(*FILE, F.expr("position + pos AS position"), split_fields(F.col("col")).alias("fields"))
-
-    def outlines(self, wanted: Column) -> DataFrame:
-        per_file = self.records(wanted).groupBy(*FILE)
-        filled = per_file.agg(
+        outlines = records.groupBy(*FILE).agg(
             F.min_by("fields", "position").alias("header"),
             F.count("*").alias("record_count"),
             F.max(F.size("fields")).alias("widest"),
             F.min("position").alias("first_position"),
             F.max("position").alias("last_position"),
         )
-        return self.files().where(wanted).join(filled, FILE, "left")
+        return ParsedFiles(files.select(*FILE).join(outlines, FILE, "left"), records)
 
-    def _numbered_lines(self, wanted: Column) -> DataFrame:
-        """Every line with its `position`. Lines that a quoted field ties together share a `quoted_run`.
+    def _numbered_lines(self, uris: Sequence[str]) -> DataFrame:
+        """Every line with its number in the file as `position`, and a `turn` of 1 if it opens or closes a quote.
 
-        A line lies inside quotes if an odd number of lines before it opened or closed one. They are counted within each
-        block of the file, starting from the total of the blocks before, so no task sees more than a block.
+        A task reads a block of a file from top to bottom, so a line's number follows from its place in that order and
+        from the sizes of the blocks before. The lines are read only once, as another scan might cut other blocks.
         """
-        encoded = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
-        path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        named = self._text.select(
-            *self._identity(path), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("text")
+        text = self._spark.read.text([_exact_path(uri) for uri in uris], lineSep="\n")
+        lines = materialize(
+            text.select(
+                F.col("_metadata.file_path").alias("uri"),
+                F.col("_metadata.file_block_start").alias("block"),
+                F.monotonically_increasing_id().alias("read_order"),
+                F.col("value").alias("text"),
+                opens_or_closes_quotes(F.col("value")).cast("int").alias("turn"),
+            )
         )
-        lines = named.where(wanted).withColumn("turn", opens_or_closes_quotes(F.col("text")).cast("int"))
-
-        by_file = Window.partitionBy(*FILE)
-        blocks = lines.groupBy(*FILE, "block").agg(F.sum("turn").alias("turns"))
-        blocks = blocks.select(
-            *FILE,
-            "block",
-            (F.sum("turns").over(by_file.orderBy("block")) - F.col("turns")).alias("earlier_turns"),
-            F.sum("turns").over(by_file).alias("all_turns"),
+        sizes = lines.groupBy("uri", "block").agg(
+            F.min("read_order").alias("first_read"), F.count("*").alias("lines"), F.sum("turn").alias("block_turns")
         )
-
-        in_block = Window.partitionBy(*FILE, "block").orderBy("read_order")
-        ordered = lines.withColumn("read_order", F.monotonically_increasing_id()).join(blocks, [*FILE, "block"])
-        counted = ordered.withColumns(
-            {
-                "position": F.col("block") + F.row_number().over(in_block) - (F.col("block") == 0).cast("int"),
-                "turns": F.col("earlier_turns") + F.sum("turn").over(in_block),
-            }
+        in_file = Window.partitionBy("uri")
+        so_far = in_file.orderBy("block")
+        blocks = sizes.select(
+            "*",
+            *file_identity(F.col("uri"), self._root),
+            (F.sum("lines").over(so_far) - F.col("lines")).alias("earlier_lines"),
+            (F.sum("block_turns").over(so_far) - F.col("block_turns")).alias("earlier_turns"),
+            F.sum("block_turns").over(in_file).alias("file_turns"),
         )
-        # A quote that is never closed ties nothing together.
-        run = "(turns + 1) div 2"
-        is_tied = f"(turn = 1 OR turns % 2 = 1) AND {run} <= all_turns div 2"
-        return counted.selectExpr(*FILE, "position", "text", f"if({is_tied}, {run}, NULL) AS quoted_run")
-
-    def _identity(self, path: Column) -> list[Column]:
-        """`folder` and `file_name` for the path of a file."""
-        relative = F.regexp_replace(path, f"^(?:[^/]*/){{{self._depth}}}", "")
-        relative = F.regexp_replace(relative, f"(^|/){PART_FOLDER_PREFIX}([^/]+)/([^/]+)$", "$1$3/$2")
-        folder = F.regexp_replace(relative, "(^|/)[^/]+$", "")
-        return [folder.alias("folder"), F.substring_index(relative, "/", -1).alias("file_name")]
+        numbered = lines.join(materialize(blocks), ["uri", "block"])
+        numbered = numbered.withColumn("position", F.expr("earlier_lines + read_order - first_read"))
+        text = F.when(F.col("position") == 0, without_byte_order_mark(F.col("text"))).otherwise(F.col("text"))
+        return numbered.withColumn("text", text)
 
 
 def open_inbox(spark: SparkSession, location: str) -> Inbox:
@@ -161,3 +150,38 @@ def open_inbox(spark: SparkSession, location: str) -> Inbox:
     if files.exists(packed):
         return PackedInbox(spark.read.schema(INBOX_FILES.ddl).parquet(packed))
     return FolderInbox(spark, root, ExtractFolder(spark, root).current_paths())
+
+
+def file_identity(uri: Column, root: str) -> list[Column]:
+    """`folder` and `file_name` for the URI of a file below `root`, which is an absolute path."""
+    depth = len(root.split("://")[-1].rstrip("/").split("/"))
+    encoded = F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    relative = F.regexp_replace(path, f"^(?:[^/]*/){{{depth}}}", "")
+    relative = F.regexp_replace(relative, f"(^|/){PART_FOLDER_PREFIX}([^/]+)/([^/]+)$", "$1$3/$2")
+    folder = F.regexp_replace(relative, "(^|/)[^/]+$", "")
+    return [folder.alias("folder"), F.substring_index(relative, "/", -1).alias("file_name")]
+
+
+def _rejoin_quoted(lines: DataFrame) -> DataFrame:
+    """Join the lines that a quoted field ties together, under the position of the first.
+
+    A line lies inside quotes if an odd number of lines before it opened or closed one. Only blocks in which that can
+    happen are shuffled. A quote that is never closed ties nothing together.
+    """
+    is_plain = F.expr("block_turns = 0 AND earlier_turns % 2 = 0")
+    in_block = Window.partitionBy("uri", "block").orderBy("position")
+    counted = lines.where(~is_plain).withColumn("turns", F.col("earlier_turns") + F.sum("turn").over(in_block))
+    counted = counted.withColumn("run", F.expr("(turns + 1) div 2"))
+    is_tied = F.expr("(turn = 1 OR turns % 2 = 1) AND run <= file_turns div 2")
+    parts = F.sort_array(F.collect_list(F.struct("position", "text")))
+    runs = counted.where(is_tied).groupBy(*FILE, "run")
+    rejoined = runs.agg(F.min("position").alias("position"), F.array_join(parts["text"], "\n").alias("text"))
+    columns = [*FILE, "position", "text"]
+    return lines.where(is_plain)[columns].union(counted.where(~is_tied)[columns]).union(rejoined[columns])
+
+
+def _exact_path(uri: str) -> str:
+    """The path that makes a reader take just that file, although readers treat paths as glob patterns."""
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}" + re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(parts.path))

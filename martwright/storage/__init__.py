@@ -1 +1 @@
-"""Parquet tables that change all at once or not at all."""
+"""Parquet tables that change all at once or not at all: write to a new folder, then switch a manifest over to it."""

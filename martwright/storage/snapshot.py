@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.errors import MissingTable
 from martwright.functions.dates import is_one_of
-from martwright.storage.journal import State
+from martwright.storage.manifest import Entries
 from martwright.tables import Table
 
 
@@ -33,6 +33,10 @@ class Segment:
     def may_hold(self, periods: frozenset[date]) -> bool:
         return bool(periods - self.replaced if self.periods is None else periods & self.periods)
 
+    def lies_within(self, periods: frozenset[date]) -> bool:
+        """Whether the files hold no rows of other periods, not even replaced ones."""
+        return self.periods is not None and self.periods | self.replaced <= periods
+
     def without(self, periods: frozenset[date]) -> Segment | None:
         """What is left once `periods` are replaced; None if nothing is."""
         if self.periods is None:
@@ -53,21 +57,21 @@ class Segment:
 class Snapshot:
     """A set of tables and notes. What it reads does not change, whatever is published afterwards."""
 
-    def __init__(self, spark: SparkSession, state: State):
+    def __init__(self, spark: SparkSession, entries: Entries):
         self.spark = spark
-        self._state = state
+        self._entries = entries
 
     def has(self, table: Table) -> bool:
-        return table_entry(table) in self._state
+        return table_entry(table) in self._entries
 
     def note(self, name: str, default: Any = None) -> Any:
         """A small value that was published along with the tables, such as how far a job has come."""
-        return self._state.get(note_entry(name), default)
+        return self._entries.get(note_entry(name), default)
 
     def segments(self, table: Table) -> list[Segment]:
         if not self.has(table):
-            raise MissingTable(f"table {table.name} has not been created")
-        return [Segment.from_json(entry) for entry in self._state[table_entry(table)]["segments"]]
+            raise MissingTable(f"there is no table {table.name}")
+        return [Segment.from_json(entry) for entry in self._entries[table_entry(table)]["segments"]]
 
     def known_periods(self, table: Table) -> list[date] | None:
         """The days or months that the table has rows for; None if only a scan can tell."""
@@ -94,11 +98,22 @@ class Snapshot:
             paths_by_replaced[segment.replaced if periods is None else segment.replaced & periods].append(segment.path)
         scans = [self._scan(table, paths, replaced) for replaced, paths in paths_by_replaced.items()]
         rows = reduce(DataFrame.unionByName, scans)
-        return rows if periods is None else rows.where(is_one_of(table.period, periods))
-
-    def register_views(self, tables: Iterable[Table]) -> None:
-        """Make those of the tables that exist available to `spark.sql` under their names."""
-        for table in filter(self.has, tables):
+        if periods is None or all(segment.lies_within(periods) for segment in segments):
+            return rows
+        return rows.where(is_one_of(table.period, periods))
+
+    def tables(self) -> list[Table]:
+        """Every table there is, with the columns that it was last written with."""
+        entries = ((name.partition("/"), entry) for name, entry in self._entries.items())
+        return [
+            Table(name, entry["columns"], period=entry["period"])
+            for (kind, _, name), entry in entries
+            if kind == "tables"
+        ]
+
+    def register_views(self) -> None:
+        """Make every table available to `spark.sql` under its name."""
+        for table in self.tables():
             self.read(table).createOrReplaceTempView(table.name)
 
     def _scan(self, table: Table, paths: list[str], replaced: frozenset[date]) -> DataFrame:
@@ -121,5 +136,5 @@ def note_entry(name: str) -> str:
 
 
 def describe(table: Table, segments: Iterable[Segment]) -> dict[str, Any]:
-    """The table's entry in a state."""
-    return {"schema": table.ddl, "segments": [segment.to_json() for segment in segments]}
+    """The table's entry in the manifest."""
+    return {"columns": dict(table.columns), "period": table.period, "segments": [part.to_json() for part in segments]}

@@ -1,15 +1,15 @@
 """A warehouse: a folder of Parquet tables that jobs change in transactions.
 
 Plain Parquet cannot be merged into, and overwriting a partition leaves it half written when the job dies. So every
-write goes to a folder of its own, and becomes visible only when a new state in the journal names it. Files are never
-changed or deleted: readers keep what they started with, and whatever a failed job left behind is never read.
+write goes to a folder of its own, and becomes visible only when the manifest names it. Files are never changed or
+deleted: readers keep what they started with, and whatever a failed job left behind is never read.
 """
 
 from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from typing import Any
@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.errors import ConcurrentChange, ConstraintViolation
 from martwright.functions.dates import utc_now
+from martwright.operators.joins import upsert
 from martwright.storage.files import Files
-from martwright.storage.journal import Journal, State
+from martwright.storage.manifest import Entries, Manifest
 from martwright.storage.snapshot import Segment, Snapshot, describe, note_entry, table_entry
 from martwright.storage.writer import conform, write_segments
 from martwright.tables import Table
@@ -36,10 +37,10 @@ class Warehouse:
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.absolute(root)
-        self.journal = Journal(self.files, self.root)
+        self.manifest = Manifest(self.files, self.root)
 
     def snapshot(self) -> Snapshot:
-        return Snapshot(self.spark, self.journal.latest())
+        return Snapshot(self.spark, self.manifest.latest())
 
     def read(self, table: Table, periods: Collection[date] | None = None) -> DataFrame:
         """The table as it is published now."""
@@ -53,7 +54,7 @@ class Warehouse:
         """
         transaction = Transaction(self, run_id)
         yield transaction
-        self.journal.update(transaction.applied_to)
+        self.manifest.update(transaction.applied_to)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Overwrite one table in a transaction of its own, and return it as published."""
@@ -64,14 +65,17 @@ class Warehouse:
     def write_unpublished(self, table: Table, rows: DataFrame, one_period: bool) -> tuple[list[Segment], int]:
         return write_segments(rows, table, f"{self.folder_of(table)}/{uuid.uuid4().hex}", one_period)
 
-    def unused_folders(self, table: Table) -> list[str]:
-        """The table's folders that the published state does not need, for an operator to expire.
+    def unused_folders(self) -> list[str]:
+        """The tables' folders that the manifest no longer names, for an operator to expire.
 
         A job that is running now may still be reading or writing one of them.
         """
-        used = [segment.path for segment in self.snapshot().segments(table)]
-        folders = [f"{self.folder_of(table)}/{name}" for name in self.files.names(self.folder_of(table))]
-        return [folder for folder in folders if not any(path.startswith(folder) for path in used)]
+        published, unused = self.snapshot(), []
+        for table in published.tables():
+            used = [segment.path for segment in published.segments(table)]
+            folders = (f"{self.folder_of(table)}/{name}" for name in self.files.names(self.folder_of(table)))
+            unused += [folder for folder in folders if not any(path.startswith(folder) for path in used)]
+        return unused
 
     def folder_of(self, table: Table) -> str:
         return f"{self.root}/{table.namespace}/{table.name}"
@@ -84,7 +88,7 @@ class Transaction(Snapshot):
     """
 
     def __init__(self, warehouse: Warehouse, run_id: str | None):
-        self._base = warehouse.journal.latest()
+        self._base = warehouse.manifest.latest()
         super().__init__(warehouse.spark, dict(self._base))
         self.write_time = utc_now()
         self._warehouse = warehouse
@@ -94,14 +98,14 @@ class Transaction(Snapshot):
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent, and leave the others alone."""
         for table in tables:
-            self._state.setdefault(table_entry(table), describe(table, []))
+            self._entries.setdefault(table_entry(table), describe(table, []))
 
     def attach(self, table: Table, source: Snapshot) -> None:
         """Let the table consist of the source's files, without copying them. Later changes leave those files alone."""
         self._set(table, source.segments(table))
 
     def set_note(self, name: str, value: Any) -> None:
-        self._state[note_entry(name)] = value
+        self._entries[note_entry(name)] = value
 
     def truncate(self, table: Table) -> None:
         self._set(table, [])
@@ -129,39 +133,33 @@ class Transaction(Snapshot):
         self._extend(table, written, replacing=periods)
         return count
 
+    def upsert(self, table: Table, rows: DataFrame, periods: Collection[date], precedence: Sequence[str] = ()) -> int:
+        """Insert or overwrite rows by key within the given periods. Stored rows that stay keep their write time.
+
+        With `precedence`, a stored row that sorts after the new one by those columns is not overwritten.
+        """
+        self.create(table)
+        stored, fresh = self.read(table, periods), conform(rows, table, self.write_time)
+        return self.replace(table, upsert(stored, fresh, table.key, precedence), periods)
+
     def merge(self, table: Table, rows: DataFrame, resolve: Resolve, periods: Collection[date] | None) -> int:
-        """Replace the periods, or with None the table, by what `resolve` makes of their stored rows and the new ones."""
+        """Replace the periods, or with None all, by what `resolve` makes of their stored rows and the new ones."""
         self.create(table)
         both = self.read(table, periods).unionByName(conform(rows, table, self.write_time))
         return self.replace(table, resolve(both), periods)
 
-    def merge_anywhere(self, table: Table, rows: DataFrame, resolve: Resolve) -> list[date]:
-        """As `merge`, for rows with unique keys whose periods are not known beforehand. Returns those periods.
-
-        The rows are computed once and appended. Only periods that held rows before are then resolved and rewritten.
-        """
-        self.create(table)
-        before = self.segments(table)
-        written, _ = self._write(table, rows)
-        self._extend(table, written, replacing=frozenset())
-        touched = sorted(period for segment in written for period in segment.periods)
-        shared = [period for period in touched if any(segment.may_hold(frozenset({period})) for segment in before)]
-        if shared:
-            self.replace(table, resolve(self.read(table, shared)), shared)
-        return touched
-
-    def applied_to(self, latest: State) -> State:
-        """The state that publishing leads to. Changes that others made to other tables meanwhile are kept."""
+    def applied_to(self, latest: Entries) -> Entries:
+        """The manifest that publishing leads to. Changes that others made to other tables meanwhile are kept."""
         if self._run_id and (latest.get(note_entry(ACTIVE_RUN)) or {}).get("run_id") != self._run_id:
             raise ConcurrentChange(f"run {self._run_id} is no longer the active one")
-        changes = {name: value for name, value in self._state.items() if value != self._base.get(name)}
+        changes = {name: value for name, value in self._entries.items() if value != self._base.get(name)}
         for name, value in changes.items():
             if latest.get(name) not in (self._base.get(name), value):
                 raise ConcurrentChange(f"{name} was changed by somebody else")
         return {**latest, **changes}
 
     def _set(self, table: Table, segments: Iterable[Segment]) -> None:
-        self._state[table_entry(table)] = describe(table, segments)
+        self._entries[table_entry(table)] = describe(table, segments)
 
     def _extend(self, table: Table, written: list[Segment], replacing: frozenset[date]) -> None:
         with self._lock:

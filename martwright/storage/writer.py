@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -48,7 +48,7 @@ def write_segments(rows: DataFrame, table: Table, path: str, one_period: bool) -
     seen = observation.get
     if seen["incomplete"]:
         raise ConstraintViolation(f"{table.name}: {seen['incomplete']} rows lack a required value")
-    periods = frozenset(seen["periods"]) if table.period else None
+    periods = frozenset(map(date.fromisoformat, seen["periods"])) if table.period else None
     if by_month:
         segments = [
             Segment(f"{path}/month={month}", frozenset(day for day in periods if day.replace(day=1) == month))
@@ -65,5 +65,5 @@ def _metrics(table: Table) -> list[Column]:
     incomplete = " OR ".join(f"`{name}` IS NULL" for name in required) or "false"
     metrics = ["count(1) AS rows", f"count_if({incomplete}) AS incomplete"]
     if table.period:
-        metrics.append(f"collect_set(`{table.period}`) AS periods")
+        metrics.append(f"CAST(collect_set(`{table.period}`) AS array<string>) AS periods")
     return [F.expr(metric) for metric in metrics]

@@ -6,13 +6,14 @@ Lines may come in any order and more than once. Which line wins is decided by it
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import date_literal
-from martwright.loads.dimensions import CLIENTS, judge_clients
-from martwright.loads.facts import AD_STATS, judge_lines, winning_facts
+from martwright.functions.dates import date_literal, is_one_of
+from martwright.loads.dimensions import CLIENTS, judge_clients, with_known_flag
+from martwright.loads.facts import AD_STATS, judge_lines, readable_facts
 from martwright.loads.staging import DAILY_TABLES, OPS_FILE_REPORT, stage_files
 from martwright.operators.grouping import latest_per_key
 from martwright.operators.periods import distinct_days
@@ -36,17 +37,17 @@ def stage_uploads(transaction: Transaction, files: DataFrame) -> None:
 def upsert_ad_facts(transaction: Transaction, lines: DataFrame) -> list[date]:
     """Upsert the usable lines and keep the others. Returns the days that the lines are for."""
     days, campaigns = distinct_days(lines, "file_date"), transaction.read(DDS_CAMPAIGNS)
-    facts = winning_facts(AD_STATS, lines, campaigns)
-    unusable = judge_lines(AD_STATS, lines, campaigns).where("reason IS NOT NULL")
 
-    def last_line_wins(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, AD_STATS.table.key, ["id"])
+    def upsert_facts() -> None:
+        known = with_known_flag(lines, campaigns, AD_STATS.key).where("is_known")
+        last_line_wins = partial(latest_per_key, key=AD_STATS.table.key, order=["id"])
+        transaction.merge(AD_STATS.table, readable_facts(AD_STATS, known), last_line_wins, days)
 
-    concurrently(
-        transaction.spark,
-        lambda: transaction.merge(AD_STATS.table, facts, last_line_wins, days),
-        lambda: transaction.merge(AD_STATS.rejects, unusable, lambda rows: rows.distinct(), days),
-    )
+    def keep_unusable_lines() -> None:
+        unusable = judge_lines(AD_STATS, lines, campaigns).where("reason IS NOT NULL")
+        transaction.merge(AD_STATS.rejects, unusable, DataFrame.distinct, days)
+
+    concurrently(transaction.spark, upsert_facts, keep_unusable_lines)
     return days
 
 
@@ -68,17 +69,19 @@ def merge_client_lines(transaction: Transaction, lines: DataFrame) -> None:
         "id", *CLIENTS.attributes, "loaded_at AS updated_at", "file_date AS source_date", "line_id AS source_line"
     )
     candidates = transaction.read(CLIENTS_WITH_SOURCE).drop("is_active").unionByName(valid)
-    faulty = transaction.read(REJ_CLIENTS, [newest]).unionByName(invalid).where(F.col("file_date") == date_literal(newest))
+    faulty = transaction.read(REJ_CLIENTS, [newest]).unionByName(invalid).where(is_one_of("file_date", [newest]))
     named = faulty.selectExpr("id", "true AS is_named").distinct()
     merged = latest_per_key(candidates, ["id"], ["source_date", "source_line"]).join(named, "id", "left")
     is_active = F.col("source_date").eqNullSafe(date_literal(newest)) | F.col("is_named").isNotNull()
     concurrently(
         transaction.spark,
         lambda: transaction.overwrite(CLIENTS_WITH_SOURCE, merged.withColumn("is_active", is_active)),
-        lambda: transaction.merge(REJ_CLIENTS, invalid, lambda rows: rows.distinct(), days),
+        lambda: transaction.merge(REJ_CLIENTS, invalid, DataFrame.distinct, days),
     )
 
 
 CSV_STAGING = StreamingJob("csv_staging", INBOX_FILES, (*DAILY_TABLES, OPS_FILE_REPORT), stage_uploads)
 AD_FACTS = StreamingJob("ad_facts", AD_STATS.staging, (AD_STATS.table, AD_STATS.rejects), upsert_ad_facts)
 CLIENT_DIMENSION = StreamingJob("client_dimension", STG_CLIENTS, (DDS_CLIENTS, REJ_CLIENTS), merge_client_lines)
+
+JOBS = (CSV_STAGING, AD_FACTS, CLIENT_DIMENSION)

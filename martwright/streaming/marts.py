@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from martwright.functions.dates import month_of
 from martwright.marts import definitions
-from martwright.marts.refresh import upsert_days
+from martwright.marts.refresh import PLATFORM_MART, refresh_daily_mart
 from martwright.operators.grouping import sums
 from martwright.operators.periods import distinct_days
 from martwright.storage.warehouse import Transaction
@@ -42,8 +42,7 @@ MART_CLIENT_SPEND_TOTALS = Table(
 def update_platform_stats(transaction: Transaction, lines: DataFrame) -> None:
     """Upsert the facts and recompute their days, so that a superseded line leaves no trace in the means."""
     days = upsert_ad_facts(transaction, lines)
-    fresh = definitions.platform_stats(transaction.read(DDS_FACT_ADVERTISING, days), transaction.read(DDS_CAMPAIGNS))
-    upsert_days(transaction, DM_PLATFORM_STATS, fresh, days)
+    refresh_daily_mart(transaction, PLATFORM_MART, transaction.read(DDS_CAMPAIGNS), days)
 
 
 def update_agency_finance(transaction: Transaction, facts: DataFrame) -> None:
@@ -76,3 +75,5 @@ AGENCY_FINANCE = StreamingJob(
     "agency_finance", DDS_FACT_ADVERTISING, (OPS_CLIENT_TURNOVER, DM_AGENCY_FINANCE), update_agency_finance
 )
 CLIENT_SPEND = StreamingJob("client_spend", RAW_ORDERS, (MART_CLIENT_SPEND_TOTALS,), update_client_spend)
+
+JOBS = (PLATFORM_STATS, AGENCY_FINANCE, CLIENT_SPEND)

@@ -6,12 +6,13 @@ way. The job's tables lie in a new warehouse in the shared folder; the result is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import date_literal
 from martwright.functions.text import is_off_date
-from martwright.loads.dimensions import CAMPAIGNS
+from martwright.loads.dimensions import CAMPAIGNS, merge_extract
 from martwright.loads.facts import AD_STATS
 from martwright.loads.preview import Preview
 from martwright.loads.staging import DAILY_TABLES, with_origin
@@ -30,7 +31,6 @@ from martwright.tables import (
     DIMENSION_TABLES,
     DM_AGENCY_FINANCE,
     DM_PLATFORM_STATS,
-    INBOX_FILES,
     RAW_CLIENTS,
     Table,
 )
@@ -40,12 +40,9 @@ BATCHES = 3
 
 def stream_csv_staging(spark: SparkSession, location: str) -> DataFrame:
     """The rows staged from each daily file as the uploads arrive, and how many of them speak of another day."""
-    warehouse = _replayed(open_tables(spark, location), loading.CSV_STAGING, _shuffled(*INBOX_FILES.key))
-
-    def lines(table: Table) -> DataFrame:
-        return warehouse.read(with_origin(table)).selectExpr("folder", f"'{kind_of(table)}' AS kind", "file_date", "date")
-
-    per_file = union_all(map(lines, DAILY_TABLES)).groupBy("folder", "kind", "file_date")
+    warehouse = _replayed(open_tables(spark, location), loading.CSV_STAGING)
+    lines = (warehouse.read(with_origin(table)).withColumn("kind", F.lit(kind_of(table))) for table in DAILY_TABLES)
+    per_file = union_all(lines, fill_missing=True).groupBy("folder", "kind", "file_date")
     return per_file.agg(F.count("*").alias("staged_rows"), F.count_if(is_off_date()).alias("off_date_rows"))
 
 
@@ -57,7 +54,7 @@ def stream_ad_facts_upsert(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_client_dim_merge(spark: SparkSession, location: str) -> DataFrame:
     """The client dimension after the stream of extract lines, with the date of the extract behind each row."""
-    warehouse = _replayed(open_tables(spark, location), loading.CLIENT_DIMENSION, _shuffled("line_id"), DDS_CLIENTS)
+    warehouse = _replayed(open_tables(spark, location), loading.CLIENT_DIMENSION, DDS_CLIENTS)
     return warehouse.read(loading.CLIENTS_WITH_SOURCE).drop("updated_at", "source_line")
 
 
@@ -69,44 +66,46 @@ def stream_platform_stats(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_agency_finance(spark: SparkSession, location: str) -> DataFrame:
     """The monthly manager mart after the stream of advertising facts."""
-    warehouse = _replayed(open_tables(spark, location), marts.AGENCY_FINANCE, _shuffled("id"), *DIMENSION_TABLES)
+    warehouse = _replayed(open_tables(spark, location), marts.AGENCY_FINANCE, *DIMENSION_TABLES)
     return warehouse.read(DM_AGENCY_FINANCE).drop("updated_at")
 
 
 def stream_client_spend(spark: SparkSession, location: str) -> DataFrame:
     """Spend and orders per client name after the stream of orders."""
-    warehouse = _replayed(open_tables(spark, location), marts.CLIENT_SPEND, _shuffled("id"), RAW_CLIENTS)
+    warehouse = _replayed(open_tables(spark, location), marts.CLIENT_SPEND, RAW_CLIENTS)
     return warehouse.read(marts.MART_CLIENT_SPEND_TOTALS)
 
 
 def stream_site_status_alerts(spark: SparkSession, location: str) -> DataFrame:
     """The alerts that the daily site checks raise, arriving in whole days and in order."""
-    source = open_tables(spark, location)
+    source, warehouse = open_tables(spark, location), scratch_warehouse(spark)
     days = distinct_days(source.read(DDS_FACT_SITE_HEALTH), "check_date")
-    first_days = [days[len(days) * number // BATCHES] for number in range(1, BATCHES) if days]
-    batch_number = sum(((F.col("check_date") >= date_literal(day)).cast("int") for day in first_days), F.lit(0))
-    return _replayed(source, watching.SITE_ALERTS, batch_number).read(watching.OPS_SITE_ALERTS)
+    bounds = pairwise(len(days) * number // BATCHES for number in range(BATCHES + 1))
+    replay(watching.SITE_ALERTS, warehouse, [source.read(DDS_FACT_SITE_HEALTH, days[low:high]) for low, high in bounds])
+    return warehouse.read(watching.OPS_SITE_ALERTS)
 
 
 def stream_feed_health(spark: SparkSession, location: str) -> DataFrame:
     """Per hour of arrival, the advertising lines received, those for the wrong day, and those that are unreadable."""
-    warehouse = _replayed(open_tables(spark, location), watching.FEED_HEALTH, _shuffled("line_id"))
-    return warehouse.read(watching.OPS_FEED_HEALTH)
+    return _replayed(open_tables(spark, location), watching.FEED_HEALTH).read(watching.OPS_FEED_HEALTH)
 
 
-def _shuffled(*key: str) -> Column:
-    return F.pmod(F.xxhash64(*key), F.lit(BATCHES))
+def _shuffled(source: Snapshot, table: Table) -> list[DataFrame]:
+    """All rows of the table, dealt out to the batches by a hash, so that they arrive in no particular order."""
+    rows, batch = source.read(table), F.pmod(F.xxhash64(*table.key or ["line_id"]), F.lit(BATCHES))
+    return [rows.where(batch == number) for number in range(BATCHES)]
 
 
-def _replayed(source: Snapshot, job: StreamingJob, batch_number: Column, *starting_with: Table) -> Warehouse:
+def _replayed(source: Snapshot, job: StreamingJob, *starting_with: Table) -> Warehouse:
     warehouse = working_copy(source, *starting_with)
-    replay(job, warehouse, source.read(job.source), batch_number)
+    replay(job, warehouse, _shuffled(source, job.source))
     return warehouse
 
 
 def _replayed_ad_lines(source: Snapshot, job: StreamingJob) -> Warehouse:
     """Replay the advertising lines against the campaigns as the newest extracts leave them."""
     warehouse = scratch_warehouse(source.spark)
-    warehouse.publish(DDS_CAMPAIGNS, Preview(source, *CAMPAIGNS.inputs).merged(CAMPAIGNS))
-    replay(job, warehouse, source.read(job.source), _shuffled("line_id"))
+    extract = Preview(source, *CAMPAIGNS.inputs).judged(CAMPAIGNS)
+    warehouse.publish(DDS_CAMPAIGNS, merge_extract(CAMPAIGNS, source.read(DDS_CAMPAIGNS), extract))
+    replay(job, warehouse, _shuffled(source, job.source))
     return warehouse

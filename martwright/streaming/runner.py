@@ -7,17 +7,24 @@ in one transaction; a batch that Spark delivers again after a failure is recogni
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from martwright.session import scratch_path
+from martwright.errors import WarehouseError
+from martwright.session import concurrently, scratch_path
+from martwright.sources.inbox import file_identity
 from martwright.storage.files import Files
 from martwright.storage.warehouse import Transaction, Warehouse
 from martwright.tables import Table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamingJob:
@@ -28,44 +35,73 @@ class StreamingJob:
     tables: tuple[Table, ...]
     apply: Callable[[Transaction, DataFrame], object]
 
+    @property
+    def progress_note(self) -> str:
+        return f"streams/{self.name}"
+
     def process(self, warehouse: Warehouse, batch: DataFrame, number: int) -> None:
-        progress = f"streams/{self.name}"
         with warehouse.transaction() as transaction:
-            if number > transaction.note(progress, -1):
-                self.apply(transaction, batch)
-                transaction.set_note(progress, number)
+            if number <= transaction.note(self.progress_note, -1):
+                log.info("stream %s: batch %d was published before and is skipped", self.name, number)
+                return
+            self.apply(transaction, batch)
+            transaction.set_note(self.progress_note, number)
+
+
+def watch_parquet(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of the Parquet files that land below a folder, as a stream with the table's schema."""
+    return _file_source(spark, files_per_batch).schema(table.ddl).parquet(folder)
+
 
+def watch_uploads(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files that land below a folder, as a stream of (`folder`, `file_name`, `content`).
 
-def start(job: StreamingJob, warehouse: Warehouse, landing: str, available_now: bool = False) -> StreamingQuery:
-    """Watch a folder for Parquet files, going on where the job last stopped in this warehouse.
+    A file is one row here, which suits the offices' many small uploads. The daily run reads files of any size.
+    """
+    root = Files(spark, folder).absolute(folder)
+    files = _file_source(spark, files_per_batch).text(root, wholetext=True)
+    return files.select(*file_identity(F.col("_metadata.file_path"), root), F.col("value").alias("content"))
+
+
+def start(job: StreamingJob, warehouse: Warehouse, arriving: DataFrame, available_now: bool = False) -> StreamingQuery:
+    """Apply the job to a stream, going on where it last stopped in this warehouse.
 
-    With `available_now` the stream ends once it has worked off the files that are there.
+    With `available_now` the stream ends once it has worked off the input that is there.
     """
+    checkpoint = f"{warehouse.root}/_streams/{job.name}"
     with warehouse.transaction() as transaction:
+        # Without its checkpoint Spark would count from 0 again, and new batches would be skipped as old ones.
+        if transaction.note(job.progress_note) is not None and not warehouse.files.exists(checkpoint):
+            raise WarehouseError(f"stream {job.name} has published batches, but its checkpoint {checkpoint} is gone")
         transaction.create(*job.tables)
-    arriving = warehouse.spark.readStream.schema(job.source.ddl).parquet(landing, recursiveFileLookup=True)
-    writer = arriving.writeStream.foreachBatch(lambda batch, number: job.process(warehouse, batch, number))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{job.name}")
+    writer = arriving.writeStream.foreachBatch(partial(job.process, warehouse))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start(checkpointLocation=checkpoint)
 
 
-def replay(job: StreamingJob, warehouse: Warehouse, rows: DataFrame, batch_number: Column) -> None:
-    """Feed stored rows through the job, one batch per value of `batch_number`, in ascending order.
+def replay(job: StreamingJob, warehouse: Warehouse, batches: Sequence[DataFrame]) -> None:
+    """Try a job out on stored rows, which land in a new folder batch by batch.
 
-    This loads history into a job's tables, and tries the job out: before the last batch the stream is stopped, and
-    started again from its checkpoint.
+    Before the last batch the stream is stopped, and started again from its checkpoint.
     """
-    folder = scratch_path(warehouse.spark, "replay")
+    spark = warehouse.spark
+    folder = scratch_path(spark, "replay")
     waiting, landing = f"{folder}/waiting", f"{folder}/landing"
-    files = Files(warehouse.spark, folder)
-    rows.withColumn("batch", batch_number).write.partitionBy("batch").parquet(waiting)
+    numbers = range(len(batches))
+    concurrently(spark, *(partial(batches[number].write.parquet, f"{waiting}/{number}") for number in numbers))
+    files = Files(spark, folder)
     files.make_folder(landing)
-    numbers = sorted(int(name.removeprefix("batch=")) for name in files.names(waiting) if name.startswith("batch="))
-    for session in (numbers[:-1], numbers[-1:]):
-        stream = start(job, warehouse, landing)
+    for until_stop in (numbers[:-1], numbers[-1:]):
+        stream = start(job, warehouse, watch_parquet(spark, landing, job.source))
         try:
-            for number in session:
-                files.move(f"{waiting}/batch={number}", f"{landing}/{number}")
+            for number in until_stop:
+                files.move(f"{waiting}/{number}", f"{landing}/{number}")
                 stream.processAllAvailable()
         finally:
             stream.stop()
+
+
+def _file_source(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -93,3 +93,5 @@ SITE_ALERTS = StreamingJob(
     "site_alerts", DDS_FACT_SITE_HEALTH, (OPS_SITE_ALERTS, OPS_LAST_SITE_ALERTS), raise_site_alerts
 )
 FEED_HEALTH = StreamingJob("feed_health", STG_AD_STATS, (OPS_SEEN_LINES, OPS_FEED_HEALTH), count_arrivals)
+
+JOBS = (SITE_ALERTS, FEED_HEALTH)
