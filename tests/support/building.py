@@ -5,17 +5,21 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, time, timedelta
+from decimal import Decimal
 from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources.catalog import INPUT_TABLES
 from martwright.tables import Table
 
 LONG_AGO = datetime(2020, 1, 1)
 
+_FACT_IDS = count(1)
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -26,11 +30,16 @@ _ARROW_TYPES = {
 }
 
 
+def frame(spark: SparkSession, columns: Table | Mapping[str, str], rows: Iterable[Sequence]) -> DataFrame:
+    """Rows, given as tuples in the order of the columns, as a DataFrame."""
+    table = columns if isinstance(columns, Table) else Table("rows", columns)
+    return spark.createDataFrame(_as_arrow(table, rows), table.ddl)
+
+
 def write_table(path: Path, table: Table, rows: Iterable[Sequence]) -> None:
     """Write rows, given as tuples in the table's column order, as one Parquet file."""
-    schema = pa.schema((name, _arrow_type(data_type)) for name, data_type in table.columns.items())
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(table.columns, row, strict=True)) for row in rows], schema), path)
+    pq.write_table(_as_arrow(table, rows), path)
 
 
 def write_tables(folder: Path, contents: Mapping[Table, Iterable[Sequence]]) -> str:
@@ -50,5 +59,30 @@ def arrival_of(file_date: date) -> datetime:
     return datetime.combine(file_date + timedelta(1), time(3))
 
 
+def client(key: str, name: str = "Acme", website: str = "acme.example", manager: str = "Kim", active=True) -> tuple:
+    """A stored client."""
+    return key, name, website, "Retail", manager, active, LONG_AGO
+
+
+def campaign(key: str, client_id: str | None = "c1", platform: str | None = "Search") -> tuple:
+    """A stored campaign."""
+    return key, client_id, platform, "text", LONG_AGO.date(), True, LONG_AGO
+
+
+def ad_fact(day: date, campaign_id: str, cost: str | None, clicks: int | None = 10, conversions: int = 1) -> tuple:
+    """A stored advertising fact."""
+    return next(_FACT_IDS), day, campaign_id, 1000, clicks, cost and Decimal(cost), conversions, LONG_AGO
+
+
+def site_check(day: date, client_id: str, server_errors: int | None = 0, load_time: int | None = 300) -> tuple:
+    """A stored site check."""
+    return next(_FACT_IDS), day, client_id, load_time, Decimal(100), server_errors, LONG_AGO
+
+
+def _as_arrow(table: Table, rows: Iterable[Sequence]) -> pa.Table:
+    schema = pa.schema((name, _arrow_type(data_type)) for name, data_type in table.columns.items())
+    return pa.Table.from_pylist([dict(zip(table.columns, row, strict=True)) for row in rows], schema)
+
+
 def _arrow_type(data_type: str) -> pa.DataType:
     return _ARROW_TYPES.get(data_type) or pa.decimal128(*map(int, re.findall(r"\d+", data_type)))

@@ -17,7 +17,7 @@ from martwright.tables import Table
 from tests.support.building import LONG_AGO, staged
 
 NAMES = [
-    *("Acme", "acme", "Acme ", " Acme", "Café", "Café", "Ромашка", "\U0001f600", "～"),
+    *("Acme", "acme", "Acme ", " Acme", "Café", "Cafe\u0301", "Ромашка", "\U0001f600", "～"),
     *('Say "hi", then', '"', "back\\slash\\", "two\nlines", "two\r\nlines", "#1", "NA", "null", "", " ", None),
 ]
 BAD_INTEGERS = [None, "", " ", "nan", "3.0", "12e2", "1 2", "３", "2147483648", "7\n", "\t7", "+", "0x1F", "1_0"]
@@ -159,7 +159,7 @@ class MessyAgency:
         body = [record[:-1] if self._chance(0.05) else record for record in body]
         match self._random.randrange(16):
             case 0:
-                return self._pick(["", "﻿", "\n\r\n"])
+                return self._pick(["", "\ufeff", "\n\r\n"])
             case 1:
                 header.append(self._pick([header[0], "extra", ""]))
             case 2:
@@ -169,4 +169,4 @@ class MessyAgency:
         for record in (header, *body):
             text.write(ending if self._chance(0.1) else "")
             writer.writerow(record)
-        return self._pick(["", "﻿"]) + text.getvalue().removesuffix(self._pick(["", ending]))
+        return self._pick(["", "\ufeff"]) + text.getvalue().removesuffix(self._pick(["", ending]))
