@@ -7,6 +7,7 @@ from collections.abc import Callable
 from datetime import date
 
 from martwright.cli import commands
+from martwright.plans.compaction import MAX_FOLDERS
 
 AddCommand = Callable[..., ArgumentParser]
 
@@ -49,12 +50,16 @@ def _add_warehouse_runs(add: AddCommand) -> None:
             command.add_argument("--first", default=date.min, **_day("skip files of earlier days"))
             command.add_argument("--last", default=date.max, **_day("skip files of later days"))
 
+    compact = add(commands.compact, parents=[_exclusive_run()])
+    compact.add_argument("--max-folders", type=int, default=MAX_FOLDERS, metavar="N", help="tolerated per month")
+
     stream = add(commands.stream, parents=[_warehouse()])
     stream.add_argument("--job", required=True, choices=commands.STREAMING_JOBS)
     source = stream.add_mutually_exclusive_group(required=True)
     source.add_argument("--landing", metavar="FOLDER", help="watch this folder for Parquet files")
     source.add_argument("--files", metavar="FOLDER", help="for csv_staging: watch this folder for CSV files")
     stream.add_argument("--available-now", action="store_true", help="end once the present files are worked off")
+    stream.add_argument("--every", type=float, default=15, metavar="MINUTES", help="the time between two batches")
     stream.add_argument("--files-per-batch", type=int, metavar="N")
 
 
@@ -93,6 +98,7 @@ def _add_inspections(add: AddCommand) -> None:
     query = add(commands.query, parents=[_location()], formatter_class=RawDescriptionHelpFormatter)
     query.epilog = f"queries:\n{listing}"
     query.add_argument("name", choices=commands.QUERIES, metavar="name", help="one of the queries below")
+    query.add_argument("--date", **_day("the run date or cutoff, for a query that has one"))
     sql = add(commands.sql, parents=[_location()])
     sql.add_argument("statement")
     for command in (query, sql):
@@ -120,7 +126,7 @@ def _location() -> ArgumentParser:
 
 def _add_database(command: ArgumentParser, alternatives) -> None:
     alternatives.add_argument("--database", metavar="URL", help=f"JDBC URL; see also ${commands.PASSWORD_VARIABLE}")
-    command.add_argument("--option", **_pairs("a JDBC option, such as user or driver"))
+    command.add_argument("--option", **_pairs("a JDBC option, such as user"))
     command.add_argument("--connections", type=int, default=8, metavar="N", help="parallel connections per table")
 
 

@@ -20,6 +20,7 @@ from martwright.plans.backfill import run_backfill
 from martwright.plans.bootstrap import create_warehouse, import_tables
 from martwright.plans.catch_up import run_catch_up
 from martwright.plans.client_spend import run_client_spend, run_client_spend_in_database
+from martwright.plans.compaction import run_compaction
 from martwright.plans.corrections import run_corrections
 from martwright.plans.daily import resume_daily, run_daily, run_daily_from_files
 from martwright.plans.serving import serve_marts
@@ -107,7 +108,8 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         arriving = runner.watch_uploads(spark, options.files, options.files_per_batch)
     else:
         raise WarehouseError(f"the job {job.name} reads Parquet, not CSV")
-    runner.start(job, Warehouse(spark, options.warehouse), arriving, options.available_now).awaitTermination()
+    warehouse, interval = Warehouse(spark, options.warehouse), timedelta(minutes=options.every)
+    runner.start(job, warehouse, arriving, options.available_now, interval).awaitTermination()
 
 
 def reload_orders(spark: SparkSession, options: Namespace) -> dict:
@@ -152,6 +154,11 @@ def sample(spark: SparkSession, options: Namespace) -> None:
     samples.write_sample_delivery(spark, options.folder, options.date, options.clients, options.campaigns)
 
 
+def compact(spark: SparkSession, options: Namespace) -> dict:
+    """Gather the many small folders that daily runs and streams leave into one per month."""
+    return run_compaction(Warehouse(spark, options.warehouse), options.max_folders, _policy(options))
+
+
 def status(spark: SparkSession, options: Namespace) -> dict:
     """Show the latest attempts, how far the warehouse is loaded, and the folders that it no longer needs."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -166,7 +173,12 @@ def status(spark: SparkSession, options: Namespace) -> dict:
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a check, report or model, or try a job on a copy. The location is left alone."""
-    _deliver(QUERIES[options.name](spark, options.location), options)
+    function = QUERIES[options.name]
+    parameters = inspect.signature(function).parameters.values()
+    dates = {parameter.name: options.date for parameter in parameters if type(parameter.default) is date}
+    if options.date and not dates:
+        raise WarehouseError(f"{options.name} takes no date")
+    _deliver(function(spark, options.location, **(dates if options.date else {})), options)
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:

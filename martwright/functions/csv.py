@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n|\z))*+"
 _RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
+_TERMINATED_FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
 
 
 def split_records(text: Column) -> Column:
@@ -27,10 +28,21 @@ def split_fields(record: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
 
-    raw_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"((?:{_QUOTED})?+[^,]*+),"), 1)
+    raw_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_TERMINATED_FIELD), 1)
     return F.when(record.contains('"'), F.transform(raw_fields, unquote)).otherwise(F.split(record, ","))
 
 
+def count_fields(record: Column) -> Column:
+    """The number of fields that `split_fields` gives, found without building them."""
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    terminated_fields = F.regexp_count(F.concat(record, F.lit(",")), F.lit(_TERMINATED_FIELD))
+    return F.when(record.contains('"'), terminated_fields).otherwise(commas + 1)
+
+
+def without_carriage_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def without_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
 

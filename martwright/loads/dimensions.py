@@ -20,9 +20,8 @@ from martwright.functions.text import is_too_long, real_date
 from martwright.loads.staged import StagedFiles
 from martwright.operators.constraints import count_if_unique
 from martwright.operators.grouping import latest_per_key
-from martwright.operators.joins import is_versioned
+from martwright.operators.joins import is_versioned, lookup
 from martwright.operators.periods import to_versions
-from martwright.operators.skew import lookup
 from martwright.session import concurrently, gather_counts
 from martwright.storage.warehouse import Transaction
 from martwright.tables import DDS_CAMPAIGNS, DDS_CLIENTS, REJ_CAMPAIGNS, REJ_CLIENTS, STG_CAMPAIGNS, STG_CLIENTS, Table

@@ -27,8 +27,8 @@ _PRECEDENCE = ("days_late", "id")
 
 
 def with_lateness(lines: DataFrame) -> DataFrame:
-    """The lines that name a real date, with it as `report_date` and with the `days_late` of their file."""
-    dated = lines.withColumn("report_date", real_date(F.col("date"))).where("report_date IS NOT NULL")
+    """Add the `report_date` that a line names and the `days_late` of its file. Both are null without a real date."""
+    dated = lines.withColumn("report_date", real_date(F.col("date")))
     return dated.withColumn("days_late", F.datediff("file_date", "report_date"))
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 
 from martwright.errors import MissingInput
 from martwright.operators.constraints import count_if_unique, orphans
-from martwright.operators.skew import lookup
-from martwright.session import concurrently, materialize
+from martwright.operators.joins import lookup
+from martwright.session import gather_counts, materialize
 from martwright.sources.jdbc import Database
 from martwright.storage.warehouse import Warehouse
-from martwright.tables import RAW_CLIENTS, RAW_ORDERS, REJ_ORDERS
+from martwright.tables import RAW_CLIENTS, RAW_ORDERS, REJ_ORDERS, Table
 
 log = logging.getLogger(__name__)
 
@@ -34,23 +34,22 @@ def split_by_known_client(orders: DataFrame, clients: DataFrame) -> tuple[DataFr
 def reload_raw_tables(warehouse: Warehouse, clients: DataFrame, orders: DataFrame) -> dict[str, int]:
     """Replace both raw tables together or not at all, setting aside orders of unknown clients.
 
-    Returns the rows written, by table name. Without a single client the load is refused.
+    Returns the rows written, by table name. A load without a single client, or with a repeated id, is refused.
     """
     accepted, set_aside = split_by_known_client(orders, clients)
-    with warehouse.transaction() as transaction:
 
-        def load_clients() -> int:
-            transaction.overwrite(RAW_CLIENTS, clients)
-            return count_if_unique(transaction.read(RAW_CLIENTS), RAW_CLIENTS)
+    def load(table: Table, rows: DataFrame) -> dict[str, int]:
+        transaction.overwrite(table, rows)
+        return {table.name: count_if_unique(transaction.read(table), table)}
 
+    with warehouse.transaction() as transaction:
         transaction.create(RAW_CLIENTS, RAW_ORDERS)
-        written = concurrently(
+        counts = gather_counts(
             warehouse.spark,
-            load_clients,
-            lambda: transaction.overwrite(RAW_ORDERS, accepted),
-            lambda: transaction.overwrite(REJ_ORDERS, set_aside),
+            lambda: load(RAW_CLIENTS, clients),
+            lambda: load(RAW_ORDERS, accepted),
+            lambda: {REJ_ORDERS.name: transaction.overwrite(REJ_ORDERS, set_aside)},
         )
-    counts = dict(zip((RAW_CLIENTS.name, RAW_ORDERS.name, REJ_ORDERS.name), written, strict=True))
     log.info("raw tables reloaded: %s", counts)
     return counts
 

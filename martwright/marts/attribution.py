@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from martwright.functions.dates import date_literal, month_of
-from martwright.marts.definitions import agency_finance
+from martwright.marts.definitions import agency_finance, client_days
 from martwright.operators.grouping import latest_per_key, sums
 from martwright.operators.joins import join_dimension
 from martwright.operators.periods import to_versions
@@ -23,7 +23,6 @@ def manager_versions(stored_clients: DataFrame, extract_lines: DataFrame) -> Dat
 
 def finance_as_of(facts: DataFrame, campaigns: DataFrame, managers: DataFrame) -> DataFrame:
     """The manager mart by `manager_versions`. A client that is handed over counts for both managers of that month."""
-    owned = join_dimension(facts, campaigns.where("client_id IS NOT NULL"), "campaign_id", ["client_id"])
-    days = owned.groupBy("client_id", "report_date").agg(*sums("cost"))
+    days = client_days(facts, campaigns)
     credited = join_dimension(days, managers, "client_id", ["manager"], as_of="report_date", how="left")
     return agency_finance(credited.groupBy(month_of("report_date"), "manager", "client_id").agg(*sums("cost")))

@@ -6,7 +6,7 @@ of its own. Sums skip nulls, and are null if nothing remains. Every function wor
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -34,7 +34,7 @@ def platform_stats(facts: DataFrame, campaigns: DataFrame) -> DataFrame:
 
     Both means are of the campaigns' own ratios, so a small campaign weighs as much as a large one.
     """
-    placed = join_dimension(facts, campaigns, "campaign_id", ["platform"], as_of="report_date")
+    placed = join_dimension(facts, campaigns, "campaign_id", ["platform"], as_of="report_date", spread_by=["id"])
     operands = placed.selectExpr(
         "report_date",
         "platform",
@@ -54,7 +54,7 @@ def platform_stats(facts: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 def site_reliability(checks: DataFrame, clients: DataFrame, *further_measures: Column) -> DataFrame:
     """Per day and website: mean load time, server errors and status. Clients that share a website merge."""
-    placed = join_dimension(checks, clients, "client_id", ["website"], as_of="check_date")
+    placed = join_dimension(checks, clients, "client_id", ["website"], as_of="check_date", spread_by=["id"])
     return placed.groupBy(F.col("check_date").alias("report_date"), "website").agg(
         rounded_mean("load_time_ms").alias("avg_load_time"),
         F.sum("server_errors").alias("total_errors"),
@@ -63,6 +63,17 @@ def site_reliability(checks: DataFrame, clients: DataFrame, *further_measures: C
     )
 
 
+def with_owner(rows: DataFrame, campaigns: DataFrame, *attributes: str, spread_by: Sequence[str] = ()) -> DataFrame:
+    """The rows whose campaign has a client, with `client_id` and further attributes of the campaign."""
+    owned = campaigns.where("client_id IS NOT NULL")
+    return join_dimension(rows, owned, "campaign_id", ["client_id", *attributes], spread_by=spread_by)
+
+
+def client_days(facts: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The sums per client and day. However many campaigns a client has, it is left with one row a day."""
+    return with_owner(facts, campaigns, spread_by=["id"]).groupBy("client_id", "report_date").agg(*sums(*AD_MEASURES))
+
+
 def campaign_months(facts: DataFrame) -> DataFrame:
     """The sums of all four measures per month and campaign: what monthly figures join, instead of every fact."""
     return facts.groupBy(month_of("report_date"), "campaign_id").agg(*sums(*AD_MEASURES))

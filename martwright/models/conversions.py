@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.models.quality import Measures, record_quality
 from martwright.operators.grouping import sums
-from martwright.operators.skew import lookup
+from martwright.operators.joins import lookup
 from martwright.session import materialize
 from martwright.storage.snapshot import Snapshot
 from martwright.storage.warehouse import Transaction
@@ -50,7 +50,7 @@ def fit(transaction: Transaction, facts: DataFrame, campaigns: DataFrame, client
 
 def predict(model: Snapshot, facts: DataFrame) -> DataFrame:
     """Add `expected_conversions`. A campaign that the model has never heard of converts at the overall rate."""
-    rated = facts.join(model.read(MODEL_CONVERSION_RATES), "campaign_id", "left")
+    rated = lookup(facts, model.read(MODEL_CONVERSION_RATES), ["campaign_id"], spread_by=["id"], how="left")
     rate = F.coalesce("rate", F.lit(model.note(OVERALL_RATE)))
     return rated.withColumn("expected_conversions", F.col("clicks") * rate).drop("rate")
 

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.grouping import sums
-from martwright.operators.joins import join_dimension
-from martwright.operators.skew import lookup
+from martwright.operators.joins import join_dimension, lookup
 from martwright.session import materialize
 
 # Up to this many platforms, their equations are summed in one pass and solved directly.
@@ -22,7 +21,7 @@ def response_curves(facts: DataFrame, campaigns: DataFrame) -> DataFrame:
 
     Its slope is the elasticity: the percent of clicks that one percent more spend brings.
     """
-    placed = join_dimension(_paid(facts), campaigns, "campaign_id", ["platform", "type"])
+    placed = join_dimension(_paid(facts), campaigns, "campaign_id", ["platform", "type"], spread_by=["id"])
     logged = placed.withColumns({"x": F.log("cost"), "y": F.log("clicks")})
     lines = logged.groupBy("platform", "type").agg(
         F.count("*").alias("fact_count"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.errors import ConstraintViolation
+from martwright.operators.joins import join_dimension
 from martwright.tables import Table
 
 
@@ -20,7 +21,9 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def orphans(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """The non-null values of `column` that are no `id` of the parents, each with its `row_count`."""
     wanted = children.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("row_count"))
-    return wanted.join(parents.select(F.col("id").alias(column)), column, "left_anti")
+    # The optimizer might move an anti join below the aggregate, where a hot value is not yet reduced to one row.
+    flagged = join_dimension(wanted, parents, column, ["true AS is_known"], how="left")
+    return flagged.where("is_known IS NULL").drop("is_known")
 
 
 def count_if_unique(rows: DataFrame, table: Table) -> int:

@@ -1,4 +1,4 @@
-"""Joins with null keys, and with dimensions that change over time."""
+"""Joins with hot keys, with null keys, and with dimensions that change over time."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.skew import SALT, hot_key_hashes, fits_broadcast, with_every_salt, with_one_salt
+
 VALIDITY = ("valid_from", "valid_to")
 
 
@@ -22,20 +24,49 @@ def join_dimension(
     attributes: Sequence[str] = (),
     as_of: str | None = None,
     how: str = "inner",
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Give each row the attributes of the dimension row whose `id` equals its column `on`.
 
     In a versioned dimension a row meets the version that was in force on the date in its column `as_of`.
 
-    This is a plain join, which Spark broadcasts if the dimension is small enough. It is meant for rows that are already
-    reduced to about one per id and day or month; for others, see `skew.lookup`.
+    Rows that are not yet reduced to a few per id need `spread_by`, the columns by which those of a hot id are salted.
     """
     versioned = is_versioned(dimension)
     side = dimension.selectExpr("id AS _id", *attributes, *(VALIDITY if versioned else ()))
     condition = f"`{on}` = _id"
     if versioned:
         condition += f" AND valid_from <= `{as_of}` AND (valid_to <= `{as_of}`) IS NOT TRUE"
-    return rows.join(side, F.expr(condition), how).drop("_id", *VALIDITY)
+    if spread_by and not fits_broadcast(side) and (hot := hot_key_hashes(rows, [on])):
+        rows = with_one_salt(rows, [on], hot, spread_by)
+        side = with_every_salt(side, ["_id"], hot).withColumnRenamed(SALT, "_id_salt")
+        condition += f" AND {SALT} = _id_salt"
+    return rows.join(side, F.expr(condition), how).drop("_id", SALT, "_id_salt", *VALIDITY)
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """Join to a table with one row per key, where one key may hold any share of `rows`. Null matches null.
+
+    A table within the session's broadcast limit is broadcast. Beyond it, a first pass finds the hot keys, in `rows` or
+    in a superset `skewed_like` that is cheaper to read. Only they are salted, by the columns `spread_by`.
+    """
+    if fits_broadcast(table):
+        return join_null_safe(rows, F.broadcast(table), key, how)
+    if hot := hot_key_hashes(rows if skewed_like is None else skewed_like, key):
+        rows, table, key = with_one_salt(rows, key, hot, spread_by), with_every_salt(table, key, hot), [*key, SALT]
+    return join_null_safe(rows, table, key, how).drop(SALT)
+
+
+def with_group_minimum(rows: DataFrame, key: Sequence[str], column: str, name: str) -> DataFrame:
+    """Add the least value of `column` in each row's group, as a window would, but without gathering the group."""
+    return lookup(rows, rows.groupBy(*key).agg(F.min(column).alias(name)), key, spread_by=[column])
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

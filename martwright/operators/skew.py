@@ -1,4 +1,4 @@
-"""Joins in which a single key may hold any share of the rows."""
+"""Salting a join in which a single key may hold any share of the rows."""
 
 from __future__ import annotations
 
@@ -7,35 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import join_null_safe
+SALT = "_salt"
+SALT_BUCKETS = 512
 
 # A key is hot if it holds more than one row in this many. There are thus fewer hot keys than this.
 HOT_KEY_LIMIT = 1000
-SALT_BUCKETS = 512
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    key: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-    skewed_like: DataFrame | None = None,
-) -> DataFrame:
-    """Join to a table with one row per key. Null matches null.
-
-    If Spark will broadcast the table, skew does no harm. Otherwise a first pass finds the hot keys, in `rows` or in a
-    superset `skewed_like` that is cheaper to read. Their rows are spread over salt buckets by a hash of `spread_by`,
-    and their table rows are copied to every bucket. Other keys are joined as they are.
-    """
-    hot = [] if _is_broadcast(table) else hot_key_hashes(rows if skewed_like is None else skewed_like, key)
-    if not hot:
-        return join_null_safe(rows, table, key, how)
-    is_hot = F.xxhash64(*key).isin(hot)
-    salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(SALT_BUCKETS))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALT_BUCKETS - 1).otherwise(0)))
-    salted, copies = rows.withColumn("_salt", salt), table.withColumn("_salt", every_salt)
-    return join_null_safe(salted, copies, [*key, "_salt"], how).drop("_salt")
+def fits_broadcast(table: DataFrame) -> bool:
+    """Spark's own test of a join side: its estimated size against the broadcast limit. If so, skew does no harm."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
@@ -45,12 +27,13 @@ def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
     return [key_hash for key_hash, count in leaders if count > max(total / HOT_KEY_LIMIT, SALT_BUCKETS)]
 
 
-def with_group_minimum(rows: DataFrame, key: Sequence[str], column: str, name: str) -> DataFrame:
-    """Add the least value of `column` in each row's group, as a window would, but without gathering the group."""
-    return lookup(rows, rows.groupBy(*key).agg(F.min(column).alias(name)), key, spread_by=[column])
+def with_one_salt(rows: DataFrame, key: Sequence[str], hot: list[int], spread_by: Sequence[str]) -> DataFrame:
+    """For the large side: rows of a hot key are dealt out to the salt buckets by a hash of `spread_by`."""
+    bucket = F.pmod(F.hash(*spread_by), F.lit(SALT_BUCKETS))
+    return rows.withColumn(SALT, F.when(F.xxhash64(*key).isin(hot), bucket).otherwise(0))
 
 
-def _is_broadcast(table: DataFrame) -> bool:
-    """The test that Spark applies to its own joins: the estimated size against autoBroadcastJoinThreshold."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+def with_every_salt(table: DataFrame, key: Sequence[str], hot: list[int]) -> DataFrame:
+    """For the other side, whose key must have the same types: rows of a hot key are copied to every bucket."""
+    last_bucket = F.when(F.xxhash64(*key).isin(hot), SALT_BUCKETS - 1).otherwise(0)
+    return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_bucket)))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from contextlib import nullcontext
 from datetime import date, datetime
 from functools import partial
 
@@ -24,7 +25,7 @@ from martwright.plans.corrections import run_corrections
 from martwright.plans.daily import run_daily, run_daily_from_files
 from martwright.session import concurrently, materialize, scratch_path
 from martwright.sources.catalog import open_tables, read_tables, scratch_warehouse, working_copy
-from martwright.sources.jdbc import embedded_database
+from martwright.sources.jdbc import Database, embedded_database
 from martwright.storage.runs import attempts
 from martwright.storage.snapshot import Snapshot
 from martwright.storage.warehouse import Warehouse
@@ -103,14 +104,17 @@ def client_spend_snapshot_log(
     return client_spend.snapshot_log(warehouse.read(MART_CLIENT_SPEND_REPORT))
 
 
-def client_spend_database_job(spark: SparkSession, location: str) -> DataFrame:
-    """The spend report between database tables, tried in an embedded database. That takes a local session."""
+def client_spend_database_job(spark: SparkSession, location: str, database: Database | None = None) -> DataFrame:
+    """The spend report between database tables, after the raw tables were copied into an empty database.
+
+    Without a `database` an embedded one is used, which only a local session can reach.
+    """
     source = open_tables(spark, location)
-    with embedded_database(spark) as database:
-        database.create(*RAW_TABLES)
-        concurrently(spark, *(partial(database.seed, table, source.read(table)) for table in RAW_TABLES))
-        client_spend.run_client_spend_in_database(database)
-        return materialize(database.read(MART_CLIENT_SPEND_REPORT).drop("generated_at"))
+    with nullcontext(database) if database else embedded_database(spark) as target:
+        target.create(*RAW_TABLES)
+        concurrently(spark, *(partial(target.seed, table, source.read(table)) for table in RAW_TABLES))
+        client_spend.run_client_spend_in_database(target)
+        return materialize(target.read(MART_CLIENT_SPEND_REPORT).drop("generated_at"))
 
 
 def _published_by(

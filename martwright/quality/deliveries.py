@@ -11,8 +11,8 @@ from martwright.functions.text import is_off_date
 from martwright.loads.late_lines import with_lateness
 from martwright.operators.constraints import orphans
 from martwright.operators.grouping import union_all
+from martwright.operators.joins import lookup
 from martwright.operators.ranking import with_running_totals
-from martwright.operators.skew import lookup
 from martwright.session import materialize
 from martwright.storage.snapshot import Snapshot
 from martwright.tables import Table
@@ -80,7 +80,8 @@ def orphan_references(lines: DataFrame, column: str, known_ids: DataFrame) -> Da
 
 def line_lateness(ad_lines: DataFrame) -> DataFrame:
     """How many lines and campaigns come how many days late, and the share of lines that has come by then."""
-    once = with_lateness(ad_lines).select("days_late", "campaign_id", "line_id").distinct()
+    dated = with_lateness(ad_lines).where("days_late IS NOT NULL")
+    once = dated.select("days_late", "campaign_id", "line_id").distinct()
     per_campaign = once.groupBy("days_late", "campaign_id").agg(F.count("*").alias("lines"))
     per_delay = per_campaign.groupBy("days_late").agg(
         F.sum("lines").alias("line_count"), F.count("campaign_id").alias("campaign_count")

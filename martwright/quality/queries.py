@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.loads.dimensions import CAMPAIGNS, CLIENTS, Dimension, rejected_lines
-from martwright.loads.facts import AD_STATS, FEEDS, Feed, unused_lines, winning_facts
+from martwright.loads.facts import AD_STATS, FEEDS, unused_lines, winning_facts
 from martwright.loads.preview import Preview
 from martwright.quality import deliveries, feeds, impact, spelling, stored
 from martwright.quality.deliveries import by_table
@@ -89,26 +89,31 @@ def approx_flooding_campaigns(spark: SparkSession, location: str) -> DataFrame:
 def dim_lines_quarantine(spark: SparkSession, location: str) -> DataFrame:
     """Set aside the lines of the newest extracts that the merges do not use, and list them with their reasons."""
     preview = Preview(open_tables(spark, location), *CAMPAIGNS.inputs)
-    dimensions = CLIENTS, CAMPAIGNS
-    kept = _set_aside(spark, {dimension.rejects: rejected_lines(preview.judged(dimension)) for dimension in dimensions})
-    columns = "line_id", "id", "reason"
-    return by_table({dimension.staging: kept.read(dimension.rejects).select(*columns) for dimension in dimensions})
+    dimensions = {dimension.staging: dimension for dimension in (CLIENTS, CAMPAIGNS)}
+
+    def set_aside(staging: Table) -> DataFrame:
+        dimension = dimensions[staging]
+        transaction.append(dimension.rejects, rejected_lines(preview.judged(dimension)), one_period=True)
+        return transaction.read(dimension.rejects).select("line_id", "id", "reason")
+
+    with scratch_warehouse(spark).transaction() as transaction:
+        return _search_each(spark, dimensions, set_aside)
 
 
 def fact_lines_quarantine(spark: SparkSession, location: str) -> DataFrame:
     """Set aside the advertising and monitoring lines that the loads do not use, and list them with their reasons."""
     preview = Preview(open_tables(spark, location), *CAMPAIGNS.inputs)
+    by_staging = {feed.staging: feed for feed in FEEDS}
 
-    def unused(feed: Feed) -> DataFrame:
-        lines, dimension = preview.source.read(feed.staging), preview.merged(feed.dimension)
-        return unused_lines(feed, lines, winning_facts(feed, lines, dimension), dimension)
-
-    def listed(feed: Feed) -> DataFrame:
-        lines = kept.read(feed.rejects).withColumnRenamed(feed.key, "key_value")
-        return lines.select("line_id", "file_date", "key_value", "reason", "bad_column")
+    def set_aside(staging: Table) -> DataFrame:
+        feed = by_staging[staging]
+        lines, dimension = preview.source.read(staging), preview.merged(feed.dimension)
+        transaction.append(feed.rejects, unused_lines(feed, lines, winning_facts(feed, lines, dimension), dimension))
+        kept = transaction.read(feed.rejects).withColumnRenamed(feed.key, "key_value")
+        return kept.select("line_id", "file_date", "key_value", "reason", "bad_column")
 
-    kept = _set_aside(spark, {feed.rejects: unused(feed) for feed in FEEDS})
-    return by_table({feed.staging: listed(feed) for feed in FEEDS})
+    with scratch_warehouse(spark).transaction() as transaction:
+        return _search_each(spark, by_staging, set_aside)
 
 
 def dim_deactivation_preview(spark: SparkSession, location: str) -> DataFrame:
@@ -177,10 +182,3 @@ def _known_ids(source: Snapshot, dimension: Dimension) -> DataFrame:
 def _unknown_ids(source: Snapshot, table: Table) -> DataFrame:
     column, dimension = _REFERENCES[table]
     return deliveries.orphan_references(source.read(table), column, _known_ids(source, dimension))
-
-
-def _set_aside(spark: SparkSession, rejects: Mapping[Table, DataFrame]) -> Snapshot:
-    """Write rejected lines, with all their fields, to a new warehouse in the shared folder."""
-    with scratch_warehouse(spark).transaction() as transaction:
-        concurrently(spark, *(partial(transaction.overwrite, table, lines) for table, lines in rejects.items()))
-    return transaction

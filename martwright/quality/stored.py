@@ -28,7 +28,7 @@ FUNNEL_RULES = {
 
 def funnel_violations(facts: DataFrame, campaigns: DataFrame) -> DataFrame:
     """One row per advertising fact and rule that it breaks. A comparison with a null breaks none."""
-    dated = join_dimension(facts, campaigns, "campaign_id", ["start_date"], how="left")
+    dated = join_dimension(facts, campaigns, "campaign_id", ["start_date"], how="left", spread_by=["id"])
     verdicts = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in FUNNEL_RULES.items())
     suspects = dated.where(" OR ".join(f"({condition})" for condition in FUNNEL_RULES.values()))
     broken = suspects.selectExpr("report_date", "campaign_id", f"explode(array({verdicts})) AS rule", "cost")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_of
 from martwright.functions.exact import cost_per, money, money_or_zero, sum_or_zero
-from martwright.marts.definitions import AD_MEASURES, campaign_months, site_status
+from martwright.marts.definitions import AD_MEASURES, campaign_months, client_days, site_status, with_owner
 from martwright.operators.grouping import sums
 from martwright.operators.joins import join_dimension
 from martwright.operators.periods import latest_day
@@ -23,16 +23,6 @@ _LEVELS = {
 }
 
 
-def with_owner(rows: DataFrame, campaigns: DataFrame, *attributes: str) -> DataFrame:
-    """The rows whose campaign has a client, with `client_id` and further attributes of the campaign."""
-    return join_dimension(rows, campaigns.where("client_id IS NOT NULL"), "campaign_id", ["client_id", *attributes])
-
-
-def client_days(facts: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """The sums per client and day. However many campaigns a client has, it is left with one row a day."""
-    return with_owner(facts, campaigns).groupBy("client_id", "report_date").agg(*sums(*AD_MEASURES))
-
-
 def month_to_date(facts: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per client and day with facts: the day's spend, and spend, conversions and cost per lead so far that month."""
     so_far = Window.partitionBy("client_id", F.trunc("report_date", "month")).orderBy("report_date")
@@ -155,7 +145,7 @@ def rolling_active_clients(facts: DataFrame, campaigns: DataFrame, days: int = 3
     Each day is reduced to a HyperLogLog sketch, and only sketches are passed on to the days that they count for.
     """
     sketch = F.hll_sketch_agg(F.xxhash64("client_id"), _SKETCH_BITS).alias("clients")
-    daily = with_owner(facts, campaigns, "platform").groupBy("platform", "report_date").agg(sketch)
+    daily = with_owner(facts, campaigns, "platform", spread_by=["id"]).groupBy("platform", "report_date").agg(sketch)
     spread = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     windows = spread.groupBy("platform", F.date_add("report_date", "age").alias("report_date")).agg(
         F.hll_sketch_estimate(F.hll_union_agg("clients")).alias("active_clients"), F.min("age").alias("youngest")

@@ -53,7 +53,8 @@ def monthly_service(checks: DataFrame) -> DataFrame:
 
 def load_time_percentiles(checks: DataFrame, clients: DataFrame) -> DataFrame:
     """Per month and industry, estimates of the median load time and of its 95th and 99th percentile."""
-    timed = join_dimension(checks.where("load_time_ms IS NOT NULL"), clients, "client_id", ["industry"])
+    timed = checks.where("load_time_ms IS NOT NULL")
+    placed = join_dimension(timed, clients, "client_id", ["industry"], spread_by=["id"])
     percentiles = F.percentile_approx("load_time_ms", [0.5, 0.95, 0.99], _PERCENTILE_ACCURACY).alias("p")
-    groups = timed.groupBy(month_of("check_date"), "industry").agg(F.count("*").alias("checks"), percentiles)
+    groups = placed.groupBy(month_of("check_date"), "industry").agg(F.count("*").alias("checks"), percentiles)
     return groups.selectExpr("report_month", "industry", "checks", "p[0] AS p50", "p[1] AS p95", "p[2] AS p99")

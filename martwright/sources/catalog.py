@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.session import scratch_path
@@ -9,6 +11,8 @@ from martwright.storage.snapshot import Segment, Snapshot, describe, table_entry
 from martwright.storage.warehouse import Warehouse
 from martwright.tables import DDS_TABLES, INBOX_FILES, RAW_TABLES, STAGING_TABLES, Table
 
+log = logging.getLogger(__name__)
+
 INPUT_TABLES = (INBOX_FILES, *STAGING_TABLES, *DDS_TABLES, *RAW_TABLES)
 
 
@@ -29,7 +33,9 @@ def read_tables(spark: SparkSession, location: str, *tables: Table) -> list[Data
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """A new, empty warehouse in the shared folder."""
-    return Warehouse(spark, scratch_path(spark, "warehouse"))
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    log.info("tables that this query writes go to %s", warehouse.root)
+    return warehouse
 
 
 def working_copy(source: Snapshot, *tables: Table) -> Warehouse:

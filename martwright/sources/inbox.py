@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.errors import MissingInput
-from martwright.functions.csv import opens_or_closes_quotes, split_fields, split_records, without_byte_order_mark
+from martwright.functions.csv import (
+    count_fields,
+    opens_or_closes_quotes,
+    split_fields,
+    split_records,
+    without_byte_order_mark,
+    without_carriage_return,
+)
 from martwright.session import materialize
 from martwright.sources.extracts import PART_FOLDER_PREFIX, ExtractFolder
 from martwright.storage.files import Files
@@ -32,7 +39,7 @@ class ParsedFiles:
     Attributes:
         outlines: one row per file with its `header`, `record_count`, the number of fields in its `widest` record, and
             its `first_position` and `last_position`. For a file without records the header is null.
-        records: one row per record, headers included, with its `fields` and a `position` that grows through the file.
+        records: one row per record, headers included, with its `text` and a `position` that grows through the file.
     """
 
     outlines: DataFrame
@@ -60,16 +67,15 @@ class PackedInbox:
 
     def parse(self, wanted: Column) -> ParsedFiles:
         files, texts = self._rows.where(wanted), split_records(without_byte_order_mark(F.col("content")))
-        outlines = files.select(*FILE, F.transform(texts, split_fields).alias("records")).selectExpr(
+        outlines = files.withColumn("texts", texts).select(
             *FILE,
-            "get(records, 0) AS header",
-            "bigint(size(records)) AS record_count",
-            "array_max(transform(records, fields -> size(fields))) AS widest",
-            "0L AS first_position",
-            "size(records) - 1L AS last_position",
+            split_fields(F.get("texts", 0)).alias("header"),
+            F.size("texts").alias("record_count"),
+            F.array_max(F.transform("texts", count_fields)).alias("widest"),
+            F.lit(0).alias("first_position"),
+            (F.size("texts") - 1).alias("last_position"),
         )
-        records = files.select(*FILE, F.posexplode(texts).alias("position", "text"))
-        return ParsedFiles(outlines, records.select(*FILE, "position", split_fields(F.col("text")).alias("fields")))
+        return ParsedFiles(outlines, files.select(*FILE, F.posexplode(texts).alias("position", "text")))
 
 
 class FolderInbox:
@@ -92,18 +98,16 @@ class FolderInbox:
 
     def parse(self, wanted: Column) -> ParsedFiles:
         files = self._listing.where(wanted)
-        texts = _rejoin_quoted(self._numbered_lines([uri for (uri,) in files.select("uri").collect()]))
-        split = texts.select("*", F.posexplode(split_records(F.col("text"))).alias("offset", "record"))
-        records = split.select(
-            *FILE, F.expr("position + offset AS position"), split_fields(F.col("record")).alias("fields")
-        )
-        outlines = records.groupBy(*FILE).agg(
-            F.min_by("fields", "position").alias("header"),
+        records = _as_records(self._numbered_lines([uri for (uri,) in files.select("uri").collect()]))
+        sizes = records.groupBy(*FILE).agg(
             F.count("*").alias("record_count"),
-            F.max(F.size("fields")).alias("widest"),
+            F.max(count_fields(F.col("text"))).alias("widest"),
             F.min("position").alias("first_position"),
             F.max("position").alias("last_position"),
         )
+        first = records.withColumnRenamed("position", "first_position")
+        headed = first.join(materialize(sizes), [*FILE, "first_position"])
+        outlines = headed.withColumn("header", split_fields(F.col("text"))).drop("text")
         return ParsedFiles(files.select(*FILE).join(outlines, FILE, "left"), records)
 
     def _numbered_lines(self, uris: Sequence[str]) -> DataFrame:
@@ -163,8 +167,8 @@ def file_identity(uri: Column, root: str) -> list[Column]:
     return [folder.alias("folder"), F.substring_index(relative, "/", -1).alias("file_name")]
 
 
-def _rejoin_quoted(lines: DataFrame) -> DataFrame:
-    """Join the lines that a quoted field ties together, under the position of the first.
+def _as_records(lines: DataFrame) -> DataFrame:
+    """Make a record of every line that is not empty, and of every run of lines that a quoted field ties together.
 
     A line lies inside quotes if an odd number of lines before it opened or closed one. Only blocks in which that can
     happen are shuffled. A quote that is never closed ties nothing together.
@@ -174,11 +178,15 @@ def _rejoin_quoted(lines: DataFrame) -> DataFrame:
     counted = lines.where(~is_plain).withColumn("turns", F.col("earlier_turns") + F.sum("turn").over(in_block))
     counted = counted.withColumn("run", F.expr("(turns + 1) div 2"))
     is_tied = F.expr("(turn = 1 OR turns % 2 = 1) AND run <= file_turns div 2")
-    parts = F.sort_array(F.collect_list(F.struct("position", "text")))
-    runs = counted.where(is_tied).groupBy(*FILE, "run")
-    rejoined = runs.agg(F.min("position").alias("position"), F.array_join(parts["text"], "\n").alias("text"))
-    columns = [*FILE, "position", "text"]
-    return lines.where(is_plain)[columns].union(counted.where(~is_tied)[columns]).union(rejoined[columns])
+
+    single = lines.where(is_plain).unionByName(counted.where(~is_tied).select(*lines.columns))
+    single = single.select(*FILE, "position", without_carriage_return(F.col("text")).alias("text")).where("text <> ''")
+
+    run_text = F.array_join(F.sort_array(F.collect_list(F.struct("position", "text")))["text"], "\n")
+    runs = counted.where(is_tied).groupBy(*FILE, "run").agg(F.min("position").alias("start"), run_text.alias("text"))
+    # Stray quotes may have tied together lines that are records of their own.
+    split = runs.select(*FILE, "start", F.posexplode(split_records(F.col("text"))).alias("offset", "text"))
+    return single.unionByName(split.selectExpr(*FILE, "start + offset AS position", "text"))
 
 
 def _exact_path(uri: str) -> str:

@@ -103,7 +103,7 @@ class Snapshot:
         return rows.where(is_one_of(table.period, periods))
 
     def tables(self) -> list[Table]:
-        """Every table there is, with the columns that it was last written with."""
+        """Every table there is, with all the columns that its rows were written with."""
         entries = ((name.partition("/"), entry) for name, entry in self._entries.items())
         return [
             Table(name, entry["columns"], period=entry["period"])

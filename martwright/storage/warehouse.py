@@ -165,7 +165,8 @@ class Transaction(Snapshot):
         with self._lock:
             self.create(table)
             kept = filter(None, (segment.without(replacing) for segment in self.segments(table)))
-            self._set(table, [*kept, *written])
+            # Rows that stay may have further columns, which the manifest must not forget.
+            self._set(table.extended(**self._entries[table_entry(table)]["columns"]), [*kept, *written])
 
     def _write(self, table: Table, rows: DataFrame, one_period: bool = False) -> tuple[list[Segment], int]:
         return self._warehouse.write_unpublished(table, conform(rows, table, self.write_time), one_period)

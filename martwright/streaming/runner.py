@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,10 +64,17 @@ def watch_uploads(spark: SparkSession, folder: str, files_per_batch: int | None
     return files.select(*file_identity(F.col("_metadata.file_path"), root), F.col("value").alias("content"))
 
 
-def start(job: StreamingJob, warehouse: Warehouse, arriving: DataFrame, available_now: bool = False) -> StreamingQuery:
+def start(
+    job: StreamingJob,
+    warehouse: Warehouse,
+    arriving: DataFrame,
+    available_now: bool = False,
+    interval: timedelta = timedelta(0),
+) -> StreamingQuery:
     """Apply the job to a stream, going on where it last stopped in this warehouse.
 
-    With `available_now` the stream ends once it has worked off the input that is there.
+    With `available_now` the stream ends once it has worked off the input that is there. Otherwise batches start at
+    least `interval` apart. A batch rewrites the days that it touches, so large tables call for few, large batches.
     """
     checkpoint = f"{warehouse.root}/_streams/{job.name}"
     with warehouse.transaction() as transaction:
@@ -74,9 +82,8 @@ def start(job: StreamingJob, warehouse: Warehouse, arriving: DataFrame, availabl
         if transaction.note(job.progress_note) is not None and not warehouse.files.exists(checkpoint):
             raise WarehouseError(f"stream {job.name} has published batches, but its checkpoint {checkpoint} is gone")
         transaction.create(*job.tables)
-    writer = arriving.writeStream.foreachBatch(partial(job.process, warehouse))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
+    trigger = {"availableNow": True} if available_now else {"processingTime": f"{interval.total_seconds()} seconds"}
+    writer = arriving.writeStream.foreachBatch(partial(job.process, warehouse)).trigger(**trigger)
     return writer.start(checkpointLocation=checkpoint)
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from martwright.functions.csv import split_fields, split_records
+from martwright.functions.csv import count_fields, split_fields, split_records
 from martwright.functions.dates import days_in, is_one_of, months_of
 from martwright.functions.draws import Draws
 from martwright.functions.exact import checked_cast, cost_per, mean_of_quotients, rounded_mean
@@ -109,6 +109,8 @@ def test_splitting_csv_undoes_what_a_csv_writer_does(spark):
         csv.writer(text, lineterminator=draw.choice(["\n", "\r\n", "\n\r\n"]), quoting=quoting).writerows(records)
         files[text.getvalue()] = records
     assert applied(spark, F.transform(split_records(F.col("text")), split_fields), files) == files
+    widths = {text: [len(record) for record in records] for text, records in files.items()}
+    assert applied(spark, F.transform(split_records(F.col("text")), count_fields), files) == widths
 
 
 def test_a_very_long_field_is_read_whole(spark):

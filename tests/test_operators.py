@@ -12,11 +12,11 @@ from martwright.errors import ConstraintViolation
 from martwright.operators.components import connected_components
 from martwright.operators.constraints import count_by_period_if_unique, count_if_unique
 from martwright.operators.grouping import latest_per_key
-from martwright.operators.joins import join_dimension, join_null_safe, upsert
+from martwright.operators.joins import join_dimension, join_null_safe, lookup, upsert
 from martwright.operators.periods import to_versions
 from martwright.operators.ranking import exact_medians, with_running_totals, with_standing
 from martwright.operators.sampling import exact_sample
-from martwright.operators.skew import hot_key_hashes, lookup
+from martwright.operators.skew import hot_key_hashes
 from martwright.tables import DDS_CLIENTS, DDS_FACT_ADVERTISING
 from tests.support.building import ad_fact, client, frame
 from tests.support.comparing import rows_of
@@ -43,6 +43,13 @@ def test_lookup_spreads_hot_keys_evenly(spark, as_if_large, skewed):
     assert max(sizes) < 1.3 * 9000 / 8
 
 
+def test_a_dimension_join_spreads_a_hot_id(spark, as_if_large, skewed):
+    dimension = spark.range(9000).selectExpr("id", "-id AS value")
+    joined = join_dimension(skewed, dimension, "key", ["value"], spread_by=["id"])
+    assert rows_of(joined) == rows_of(join_dimension(skewed, dimension, "key", ["value"]))
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 1.3 * 6000 / 8
+
+
 def test_lookup_of_no_rows(spark, as_if_large, skewed):
     assert lookup(skewed.where("id < 0"), spark.range(9).toDF("key"), ["key"], ["id"]).isEmpty()
 

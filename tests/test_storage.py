@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 
 from martwright.errors import ConcurrentChange, ConstraintViolation, MissingTable, RunInProgress
+from martwright.plans.compaction import run_compaction
 from martwright.session import CHECKPOINT_SETTING, concurrently, materialize
 from martwright.sources.catalog import working_copy
 from martwright.storage.runs import LeasePolicy, Run, attempts, exclusive_run
@@ -113,6 +114,18 @@ def test_a_working_copy_leaves_its_source_alone(filled, sales):
     assert rows_of(filled.read(SALES)) == STORED
 
 
+def test_compaction_gathers_crowded_months_and_keeps_every_row_and_column(spark, filled, sales):
+    noted = SALES.extended(note="string")
+    with filled.transaction() as transaction:
+        transaction.replace(noted, frame(spark, noted, [(JAN_1, 9, "late")]), [JAN_1])
+        for table in (SALES, OTHER, OTHER, OTHER):
+            transaction.append(table, sales((JAN_2, 7)))
+    before = filled.snapshot()
+    assert run_compaction(filled, max_folders=2) == {"test_sales": 3, "test_other": 3}
+    assert [len(filled.snapshot().segments(table)) for table in (SALES, OTHER)] == [2, 1]
+    assert rows_of(filled.read(noted)) == rows_of(before.read(noted))
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in materialize(spark.range(9)).inputFiles())
 
