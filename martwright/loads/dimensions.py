@@ -8,9 +8,10 @@ alone. One that only invalid lines name stays as it is, so that a typing error n
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -134,28 +135,20 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
     return judged.join(winners.select("line_id"), "line_id", "left_anti").distinct().fillna({"reason": "superseded"})
 
 
-def load_clients(transaction: Transaction, extract: StagedFiles) -> dict[str, int]:
-    """Merge one client extract into the stored dimension. Returns the rows written, by table name."""
-    judged = judge_clients(extract.lines)
-    _write_merged(transaction, CLIENTS, judged, extract)
-    return account_for_extracts(transaction, CLIENTS, judged, extract.days)
-
-
-def load_dimensions(transaction: Transaction, clients: StagedFiles, campaigns: StagedFiles) -> dict[str, int]:
-    """Merge one extract of each kind, clients first. Returns the rows written, by table name."""
-    judged_clients = judge_clients(clients.lines)
-    _write_merged(transaction, CLIENTS, judged_clients, clients)
-
-    def load_campaigns() -> dict[str, int]:
-        judged = judge_campaigns(campaigns.lines, transaction.read(DDS_CLIENTS))
-        _write_merged(transaction, CAMPAIGNS, judged, campaigns)
-        return account_for_extracts(transaction, CAMPAIGNS, judged, campaigns.days)
-
-    return gather_counts(
-        transaction.spark,
-        lambda: account_for_extracts(transaction, CLIENTS, judged_clients, clients.days),
-        load_campaigns,
-    )
+def load_dimensions(transaction: Transaction, staged: Mapping[Table, StagedFiles]) -> dict[str, int]:
+    """Merge the newest extract of each given staging table, clients first. Returns the rows written, by table name."""
+    follow_ups = []
+    for dimension in (CLIENTS, CAMPAIGNS):
+        if dimension.staging not in staged:
+            continue
+        extract = staged[dimension.staging].newest()
+        if dimension is CLIENTS:
+            judged = judge_clients(extract.lines)
+        else:
+            judged = judge_campaigns(extract.lines, transaction.read(DDS_CLIENTS))
+        transaction.overwrite(dimension.table, merge_extract(dimension, transaction.read(dimension.table), judged))
+        follow_ups.append(partial(account_for_extracts, transaction, dimension, judged, extract.days))
+    return gather_counts(transaction.spark, *follow_ups)
 
 
 def account_for_extracts(
@@ -171,12 +164,6 @@ def account_for_extracts(
     return {dimension.table.name: rows, dimension.rejects.name: rejected}
 
 
-def _write_merged(transaction: Transaction, dimension: Dimension, judged: DataFrame, extract: StagedFiles) -> None:
-    if len(extract.days) > 1:
-        raise ValueError(f"one extract can be merged at a time, not {len(extract.days)}")
-    transaction.overwrite(dimension.table, merge_extract(dimension, transaction.read(dimension.table), judged))
-
-
 def _common_reason(dimension: Dimension) -> Column:
     return F.when(F.col("id").isNull(), "null_id").when(is_too_long(dimension.table.max_lengths), "too_long")
 

@@ -51,7 +51,7 @@ def stage_daily_csv(spark: SparkSession, location: str) -> DataFrame:
 def stage_file_report(spark: SparkSession, location: str) -> DataFrame:
     """Account for every upload: what it holds, whether staging accepts it, and how many rows it gives."""
     report = staging.file_report(open_inbox(spark, location))
-    return scratch_warehouse(spark).publish(staging.OPS_FILE_REPORT, report).select(*report.columns)
+    return scratch_warehouse(spark).publish(staging.OPS_FILE_REPORT, report).drop("part", "reported_at")
 
 
 def missing_input_files(spark: SparkSession, location: str) -> DataFrame:
@@ -63,16 +63,15 @@ def client_dim_merge(spark: SparkSession, location: str) -> DataFrame:
     """The client dimension after the newest extract: inserted, overwritten, reactivated and soft-deleted."""
     source = open_tables(spark, location)
     with working_copy(source, DDS_CLIENTS).transaction() as transaction:
-        dimensions.load_clients(transaction, staged_files(source, STG_CLIENTS)[STG_CLIENTS].newest())
+        dimensions.load_dimensions(transaction, staged_files(source, STG_CLIENTS))
     return transaction.read(DDS_CLIENTS)
 
 
 def campaign_dim_merge(spark: SparkSession, location: str) -> DataFrame:
     """The campaign dimension after the newest extracts. Clients go first, as campaigns must refer to known ones."""
     source = open_tables(spark, location)
-    extracts = staged_files(source, STG_CLIENTS, STG_CAMPAIGNS)
     with working_copy(source, *DIMENSION_TABLES).transaction() as transaction:
-        dimensions.load_dimensions(transaction, extracts[STG_CLIENTS].newest(), extracts[STG_CAMPAIGNS].newest())
+        dimensions.load_dimensions(transaction, staged_files(source, STG_CLIENTS, STG_CAMPAIGNS))
     return transaction.read(DDS_CAMPAIGNS)
 
 

@@ -65,7 +65,7 @@ def _solve_directly(prices: DataFrame, platforms: list[str]) -> DataFrame:
     links = ", ".join(f"sum(int(array_contains(used, {other})) / size(used))" for other in range(len(platforms)))
     equations = sorted(described.groupBy("number").agg(F.expr(f"array({links})"), F.sum("deviation")).collect())
 
-    weights, deviations = (np.array(part) for part in list(zip(*equations))[1:])
+    _, weights, deviations = map(np.array, zip(*equations, strict=True))
     # Scaled by the platforms' sizes, a rare one is solved as precisely as a large one.
     scale = weights.sum(axis=1) ** -0.5
     system = (np.diag(weights.sum(axis=1)) - weights) * np.outer(scale, scale)

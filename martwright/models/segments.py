@@ -40,7 +40,7 @@ def assign_segments(facts: DataFrame, count: int = 6) -> DataFrame:
     def standardised(name: str, mean: float, deviation: float, varies: bool) -> Column:
         return (F.log(name) - mean) / deviation if varies and deviation else F.lit(0.0)
 
-    point = F.array(*(standardised(name, *scale) for name, scale in zip(TRAITS, scales)))
+    point = F.array(*(standardised(name, *scale) for name, scale in zip(TRAITS, scales, strict=True)))
     points = profiles.withColumn("features", array_to_vector(point))
     model = KMeans(k=count, seed=1, maxIter=100, tol=0.02, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

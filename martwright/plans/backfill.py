@@ -7,11 +7,11 @@ from datetime import date
 from martwright.loads.dimensions import load_dimensions
 from martwright.loads.staged import staged_files
 from martwright.loads.staging import DAILY_TABLES, MASTER_TABLES
-from martwright.plans.steps import apply_daily_files, mark_completed, require_inputs
+from martwright.plans.steps import apply_daily_files, mark_completed
 from martwright.storage.runs import DEFAULT_POLICY, LeasePolicy, exclusive_run
 from martwright.storage.snapshot import Snapshot
 from martwright.storage.warehouse import Warehouse
-from martwright.tables import DIMENSION_TABLES, STAGING_TABLES, STG_CAMPAIGNS, STG_CLIENTS, WAREHOUSE_TABLES
+from martwright.tables import DIMENSION_TABLES, STAGING_TABLES, WAREHOUSE_TABLES
 
 
 def run_backfill(
@@ -23,16 +23,16 @@ def run_backfill(
 ) -> dict[str, int]:
     """Merge the newest extracts, replace every day from `first` to `last` that has a file, and rebuild all four marts.
 
-    A day that lacks one kind of file keeps its stored facts of that kind. Everything is published at once. Returns the
-    rows written, by table name and for the facts also by day.
+    A dimension without any staged extract stays as stored, and so do the facts of a day that lacks their kind of file.
+    Everything is published at once. Returns the rows written, by table name and for the facts also by day.
     """
     with exclusive_run(warehouse, "backfill", policy=policy) as run:
         staged = staged_files(source, *STAGING_TABLES)
-        require_inputs(table.name for table in MASTER_TABLES if not staged[table].days)
+        extracts = {table: staged[table] for table in MASTER_TABLES if staged[table].days}
         files = {table: staged[table].between(first, last) for table in DAILY_TABLES}
         with run.transaction() as transaction:
             transaction.create(*WAREHOUSE_TABLES)
-            counts = load_dimensions(transaction, staged[STG_CLIENTS].newest(), staged[STG_CAMPAIGNS].newest())
+            counts = load_dimensions(transaction, extracts)
             dimensions = transaction.read_all(*DIMENSION_TABLES)
             counts |= apply_daily_files(transaction, files, *dimensions, rebuild_marts=True)
             complete_days = set.intersection(*(set(delivered.days) for delivered in files.values()))

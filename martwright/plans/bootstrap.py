@@ -18,7 +18,7 @@ from martwright.tables import DDS_TABLES, RAW_TABLES, WAREHOUSE_TABLES, Table
 def create_warehouse(warehouse: Warehouse) -> None:
     """Create the namespaces and tables that are absent. Existing ones are left alone, so this can be repeated."""
     for table in WAREHOUSE_TABLES:
-        warehouse.files.make_folder(warehouse.folder_of(table))
+        warehouse.files.make_folder(warehouse.path_of(table))
     with warehouse.transaction() as transaction:
         transaction.create(*WAREHOUSE_TABLES)
 
@@ -28,7 +28,7 @@ def import_tables(warehouse: Warehouse, source: Snapshot | Database) -> dict[str
     with warehouse.transaction() as transaction:
 
         def copy(table: Table) -> dict[str, int]:
-            return {} if transaction.segments(table) else {table.name: transaction.append(table, source.read(table))}
+            return {} if transaction.folders(table) else {table.name: transaction.append(table, source.read(table))}
 
         return gather_counts(warehouse.spark, *(partial(copy, table) for table in (*DDS_TABLES, *RAW_TABLES)))
 

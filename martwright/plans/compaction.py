@@ -29,11 +29,11 @@ def run_compaction(
 
 
 def _compact(transaction: Transaction, table: Table, max_folders: int) -> int:
-    segments = transaction.segments(table)
-    if len(segments) <= max_folders:
+    folders = transaction.folders(table)
+    if len(folders) <= max_folders:
         return 0
     if not table.period:
         return transaction.overwrite(table, transaction.read(table).hint("rebalance"))
-    folders = Counter(month for segment in segments for month in months_of(segment.periods or ()))
-    days = days_in(month for month, count in folders.items() if count > max_folders)
+    per_month = Counter(month for folder in folders for month in months_of(folder.periods or ()))
+    days = days_in(month for month, count in per_month.items() if count > max_folders)
     return transaction.replace(table, transaction.read(table, days), days) if days else 0

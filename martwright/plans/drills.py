@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from martwright.errors import ConcurrentChange, RunInProgress, WarehouseError
 from martwright.plans.daily import JOB, resume_daily, run_daily
 from martwright.storage.runs import LeasePolicy, Run
-from martwright.storage.snapshot import Segment, Snapshot
+from martwright.storage.snapshot import Folder, Snapshot
 from martwright.storage.warehouse import Warehouse
 from martwright.tables import DDS_FACT_ADVERTISING, FACT_TABLES, Table
 
@@ -36,7 +36,7 @@ def rehearse_restart(warehouse: Warehouse, source: Snapshot, run_date: date) ->
     before = warehouse.snapshot()
     with _expecting(PlannedStop):
         run_daily(_WatchedWarehouse(warehouse, stop), source, run_date)
-    if any(warehouse.snapshot().segments(table) != before.segments(table) for table in FACT_TABLES):
+    if any(warehouse.snapshot().folders(table) != before.folders(table) for table in FACT_TABLES):
         raise DrillFailed("readers can see facts of the attempt that was stopped")
     resume_daily(Warehouse(warehouse.spark, warehouse.root), run_date)
 
@@ -65,7 +65,7 @@ class _WatchedWarehouse(Warehouse):
         super().__init__(warehouse.spark, warehouse.root)
         self._incident = incident
 
-    def write_unpublished(self, table: Table, rows: DataFrame, one_period: bool) -> tuple[list[Segment], int]:
+    def write_unpublished(self, table: Table, rows: DataFrame, one_period: bool) -> tuple[list[Folder], int]:
         written = super().write_unpublished(table, rows, one_period)
         if table is DDS_FACT_ADVERTISING:
             self._incident()

@@ -6,7 +6,7 @@ The job runs in full on a working copy in the shared folder, and what it publish
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from datetime import date, datetime
 from functools import partial
@@ -33,6 +33,8 @@ from martwright.tables import DDS_TABLES, MART_CLIENT_SPEND_REPORT, RAW_CLIENTS,
 
 log = logging.getLogger(__name__)
 
+Job = Callable[[Warehouse, Snapshot], object]
+
 
 def crm_daily_run(spark: SparkSession, location: str, run_date: date = RUN_DATE) -> DataFrame:
     """What one daily run publishes: the daily marts for the run date, and the monthly marts for its month."""
@@ -68,9 +70,7 @@ def crm_corrections_run(spark: SparkSession, location: str) -> DataFrame:
 
 def overlapping_runs_guard(spark: SparkSession, location: str, run_date: date = RUN_DATE) -> DataFrame:
     """How a dead, a working and a colliding run end, and how many rows each has published to which table."""
-    source = open_tables(spark, location)
-    warehouse = working_copy(source, *DDS_TABLES)
-    drills.rehearse_overlap(warehouse, source, run_date)
+    warehouse = _copy_after(spark, location, partial(drills.rehearse_overlap, run_date=run_date), DDS_TABLES)
     published = F.explode_outer("counts").alias("table_name", "row_count")
     return attempts(warehouse).select("job", "run_date", "outcome", published)
 
@@ -118,16 +118,17 @@ def client_spend_database_job(spark: SparkSession, location: str, database: Data
 
 
 def _published_by(
-    spark: SparkSession,
-    location: str,
-    job: Callable[[Warehouse, Snapshot], object],
-    starting_with: tuple[Table, ...] = DDS_TABLES,
+    spark: SparkSession, location: str, job: Job, starting_with: Sequence[Table] = DDS_TABLES
 ) -> DataFrame:
-    """The marts that the job leaves in a working copy. They are empty if it refuses to run for lack of an input."""
+    return mart_overview(_copy_after(spark, location, job, starting_with).snapshot())
+
+
+def _copy_after(spark: SparkSession, location: str, job: Job, starting_with: Sequence[Table]) -> Warehouse:
+    """A working copy as the job leaves it. That is unchanged if the job refuses to run for lack of an input."""
     source = open_tables(spark, location)
     warehouse = working_copy(source, *starting_with)
     try:
         job(warehouse, source)
     except MissingInput as refusal:
         log.error("the run failed and published nothing: %s", refusal)
-    return mart_overview(warehouse.snapshot())
+    return warehouse

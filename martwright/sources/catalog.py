@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.session import scratch_path
-from martwright.storage.snapshot import Segment, Snapshot, describe, table_entry
+from martwright.storage.snapshot import Folder, Snapshot, describe, table_entry
 from martwright.storage.warehouse import Warehouse
 from martwright.tables import DDS_TABLES, INBOX_FILES, RAW_TABLES, STAGING_TABLES, Table
 
@@ -21,9 +21,12 @@ def open_tables(spark: SparkSession, location: str) -> Snapshot:
     warehouse = Warehouse(spark, location)
     if warehouse.manifest.latest():
         return warehouse.snapshot()
-    paths = {table: f"{warehouse.root}/{table.name}.parquet" for table in INPUT_TABLES}
-    found = {table: path for table, path in paths.items() if warehouse.files.exists(path)}
-    return Snapshot(spark, {table_entry(table): describe(table, [Segment(path)]) for table, path in found.items()})
+    entries = {}
+    for table in INPUT_TABLES:
+        path = f"{warehouse.root}/{table.name}.parquet"
+        if warehouse.files.exists(path):
+            entries[table_entry(table)] = describe(table, [Folder(path)], warehouse.root)
+    return Snapshot(spark, warehouse.root, entries)
 
 
 def read_tables(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:

@@ -26,9 +26,11 @@ from martwright.tables import (
 
 log = logging.getLogger(__name__)
 
-PART_FOLDER_PREFIX = "file="
-
 _EXPORT_PREFIX = "export-"
+_EXTRACT_PREFIX = "file="
+
+# The end of the path of an exported file. The groups are the extract's name and the part's.
+EXPORTED_PART = f"{_EXPORT_PREFIX}[0-9a-f]+/{_EXTRACT_PREFIX}([^/]+)/([^/]+)$"
 
 # RFC 4180. By default Spark would escape with backslashes, trim spaces and write an empty string as two quotes.
 _DIALECT = {
@@ -65,17 +67,18 @@ class ExtractFolder:
         if name in self._extracts():
             log.info("%s exists in %s and is reused", name, self._root)
             return False
-        path = f"{self._new_export()}/{PART_FOLDER_PREFIX}{name}"
-        _as_text(rows, staging).write.csv(path, lineSep="\n", **_DIALECT)
+        path = f"{_new_export()}/{_EXTRACT_PREFIX}{name}"
+        _as_text(rows, staging).write.csv(f"{self._root}/{path}", lineSep="\n", **_DIALECT)
         return self._manifest.update(lambda entries: {name: path, **entries})[name] == path
 
     def write_days(self, staging: Table, rows: DataFrame) -> list[str]:
         """Write one extract for each `date` of the rows, in place of earlier ones. Returns their names."""
-        export = self._new_export()
+        export = _new_export()
         named = _as_text(rows, staging).withColumn("file", F.format_string(f"{kind_of(staging)}_%s.csv", "date"))
-        named.hint("rebalance", "file").write.partitionBy("file").csv(export, lineSep="\n", **_DIALECT)
-        folders = [name for name in self._files.names(export) if name.startswith(PART_FOLDER_PREFIX)]
-        written = {name.removeprefix(PART_FOLDER_PREFIX): f"{export}/{name}" for name in folders}
+        writer = named.hint("rebalance", "file").write.partitionBy("file")
+        writer.csv(f"{self._root}/{export}", lineSep="\n", **_DIALECT)
+        folders = [name for name in self._files.names(f"{self._root}/{export}") if name.startswith(_EXTRACT_PREFIX)]
+        written = {name.removeprefix(_EXTRACT_PREFIX): f"{export}/{name}" for name in folders}
         self._manifest.update(lambda entries: {**entries, **written})
         return list(written)
 
@@ -96,10 +99,8 @@ class ExtractFolder:
     def _extracts(self) -> dict[str, str]:
         """Paths by name: what others have put into the folder, and the current exports."""
         others = (name for name in self._files.names(self._root) if not name.startswith((_EXPORT_PREFIX, "_", ".")))
-        return {**{name: f"{self._root}/{name}" for name in others}, **self._manifest.latest()}
-
-    def _new_export(self) -> str:
-        return f"{self._root}/{_EXPORT_PREFIX}{uuid.uuid4().hex}"
+        relative = {name: name for name in others} | self._manifest.latest()
+        return {name: f"{self._root}/{path}" for name, path in relative.items()}
 
 
 def export_tables(tables: Snapshot, folder: str) -> list[str]:
@@ -113,5 +114,9 @@ def export_tables(tables: Snapshot, folder: str) -> list[str]:
     return written
 
 
+def _new_export() -> str:
+    return f"{_EXPORT_PREFIX}{uuid.uuid4().hex}"
+
+
 def _as_text(rows: DataFrame, staging: Table) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{name}` AS string) AS `{name}`" for name in staging.text_columns))

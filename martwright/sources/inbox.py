@@ -1,6 +1,7 @@
 """Uploaded CSV files, either packed into a table or lying in folders.
 
-Every office uploads into a folder of its own, so a file is identified by `folder` and `file_name`.
+Every office uploads into a folder of its own, so an upload is identified by `folder` and `file_name`. An extract that
+Spark wrote consists of several files, each with a header. They are told apart by `part`, which is otherwise empty.
 """
 
 from __future__ import annotations
@@ -25,11 +26,12 @@ from martwright.functions.csv import (
     without_carriage_return,
 )
 from martwright.session import materialize
-from martwright.sources.extracts import PART_FOLDER_PREFIX, ExtractFolder
+from martwright.sources.extracts import EXPORTED_PART, ExtractFolder
 from martwright.storage.files import Files
 from martwright.tables import INBOX_FILES
 
-FILE = list(INBOX_FILES.key)
+UPLOAD = list(INBOX_FILES.key)
+FILE = [*UPLOAD, "part"]
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ class Inbox(Protocol):
     """A set of uploaded files."""
 
     def files(self) -> DataFrame:
-        """`folder` and `file_name` of every file."""
+        """`folder`, `file_name` and `part` of every file."""
 
     def parse(self, wanted: Column) -> ParsedFiles:
         """The files that meet a condition on `file_name`. Others are not read."""
@@ -60,7 +62,7 @@ class PackedInbox:
     """Files as rows of (`folder`, `file_name`, `content`), the cheap way to keep very many small uploads."""
 
     def __init__(self, rows: DataFrame):
-        self._rows = rows
+        self._rows = rows if "part" in rows.columns else rows.withColumn("part", F.lit(""))
 
     def files(self) -> DataFrame:
         return self._rows.select(*FILE)
@@ -81,8 +83,7 @@ class PackedInbox:
 class FolderInbox:
     """The files below `paths`, with folders named relative to `root`.
 
-    Files are read line by line, so a large one is spread over many tasks even if its fields hold line breaks. An
-    extract that Spark wrote in parts counts as one file per part.
+    Files are read line by line, so a large one is spread over many tasks even if its fields hold line breaks.
     """
 
     def __init__(self, spark: SparkSession, root: str, paths: Sequence[str]):
@@ -157,14 +158,17 @@ def open_inbox(spark: SparkSession, location: str) -> Inbox:
 
 
 def file_identity(uri: Column, root: str) -> list[Column]:
-    """`folder` and `file_name` for the URI of a file below `root`, which is an absolute path."""
+    """`folder`, `file_name` and `part` for the URI of a file below `root`, which is an absolute path."""
+    encoded_path = F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
+    path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
     depth = len(root.split("://")[-1].rstrip("/").split("/"))
-    encoded = F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     relative = F.regexp_replace(path, f"^(?:[^/]*/){{{depth}}}", "")
-    relative = F.regexp_replace(relative, f"(^|/){PART_FOLDER_PREFIX}([^/]+)/([^/]+)$", "$1$3/$2")
-    folder = F.regexp_replace(relative, "(^|/)[^/]+$", "")
-    return [folder.alias("folder"), F.substring_index(relative, "/", -1).alias("file_name")]
+    upload = F.regexp_replace(relative, EXPORTED_PART, "$1")
+    return [
+        F.regexp_replace(upload, "(^|/)[^/]+$", "").alias("folder"),
+        F.substring_index(upload, "/", -1).alias("file_name"),
+        F.regexp_extract(relative, EXPORTED_PART, 2).alias("part"),
+    ]
 
 
 def _as_records(lines: DataFrame) -> DataFrame:

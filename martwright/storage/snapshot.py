@@ -6,24 +6,28 @@ from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.errors import MissingTable
 from martwright.functions.dates import is_one_of
+from martwright.operators.grouping import union_all
 from martwright.storage.manifest import Entries
 from martwright.tables import Table
 
+_TABLES = "tables/"
+_NOTES = "notes/"
+
 
 @dataclass(frozen=True)
-class Segment:
-    """Parquet files that are part of a table.
+class Folder:
+    """A folder of Parquet files that is part of a table.
 
     Attributes:
-        periods: the days or months for which they are current; None if that is not known, as for attached files.
-        replaced: periods that they may still contain, but that a later write has replaced.
+        periods: the days or months for which it is current; None if that is not known, as for attached files.
+        replaced: periods that it may still contain, but that a later write has replaced.
     """
 
     path: str
@@ -37,79 +41,83 @@ class Segment:
         """Whether the files hold no rows of other periods, not even replaced ones."""
         return self.periods is not None and self.periods | self.replaced <= periods
 
-    def without(self, periods: frozenset[date]) -> Segment | None:
+    def without(self, periods: frozenset[date]) -> Folder | None:
         """What is left once `periods` are replaced; None if nothing is."""
         if self.periods is None:
-            return Segment(self.path, None, self.replaced | periods)
+            return Folder(self.path, None, self.replaced | periods)
         left = self.periods - periods
-        return Segment(self.path, left, self.replaced | (self.periods & periods)) if left else None
+        return Folder(self.path, left, self.replaced | (self.periods & periods)) if left else None
 
-    def to_json(self) -> dict[str, Any]:
-        periods = None if self.periods is None else sorted(map(str, self.periods))
-        return {"path": self.path, "periods": periods, "replaced": sorted(map(str, self.replaced))}
+    def to_json(self, root: str) -> dict[str, Any]:
+        """A path below `root` is kept relative to it, so that a warehouse can be copied or moved."""
+        return {
+            "path": self.path.removeprefix(f"{root}/"),
+            "periods": None if self.periods is None else sorted(map(str, self.periods)),
+            "replaced": sorted(map(str, self.replaced)),
+        }
 
     @classmethod
-    def from_json(cls, entry: Mapping[str, Any]) -> Segment:
-        periods = None if entry["periods"] is None else frozenset(map(date.fromisoformat, entry["periods"]))
-        return cls(entry["path"], periods, frozenset(map(date.fromisoformat, entry["replaced"])))
+    def from_json(cls, entry: Mapping[str, Any], root: str) -> Folder:
+        return cls(
+            path=entry["path"] if urlsplit(entry["path"]).scheme else f"{root}/{entry['path']}",
+            periods=None if entry["periods"] is None else frozenset(map(date.fromisoformat, entry["periods"])),
+            replaced=frozenset(map(date.fromisoformat, entry["replaced"])),
+        )
 
 
 class Snapshot:
-    """A set of tables and notes. What it reads does not change, whatever is published afterwards."""
+    """The tables and notes of one manifest. What it reads does not change, whatever is published afterwards."""
 
-    def __init__(self, spark: SparkSession, entries: Entries):
+    def __init__(self, spark: SparkSession, root: str, entries: Entries):
         self.spark = spark
+        self._root = root
         self._entries = entries
 
     def has(self, table: Table) -> bool:
         return table_entry(table) in self._entries
 
+    def tables(self) -> list[Table]:
+        """Every table there is, with all the columns that its rows were written with."""
+        return [
+            Table(name.removeprefix(_TABLES), entry["columns"], period=entry["period"])
+            for name, entry in self._entries.items()
+            if name.startswith(_TABLES)
+        ]
+
     def note(self, name: str, default: Any = None) -> Any:
         """A small value that was published along with the tables, such as how far a job has come."""
         return self._entries.get(note_entry(name), default)
 
-    def segments(self, table: Table) -> list[Segment]:
+    def folders(self, table: Table) -> list[Folder]:
         if not self.has(table):
-            raise MissingTable(f"there is no table {table.name}")
-        return [Segment.from_json(entry) for entry in self._entries[table_entry(table)]["segments"]]
+            raise MissingTable(f"there is no table {table.name} in {self._root}")
+        return [Folder.from_json(entry, self._root) for entry in self._entries[table_entry(table)]["folders"]]
 
     def known_periods(self, table: Table) -> list[date] | None:
         """The days or months that the table has rows for; None if only a scan can tell."""
-        periods = [segment.periods for segment in self.segments(table)]
+        periods = [folder.periods for folder in self.folders(table)]
         return None if None in periods else sorted(frozenset().union(*periods))
 
-    def read_all(self, *tables: Table) -> list[DataFrame]:
-        return [self.read(table) for table in tables]
-
     def read(self, table: Table, periods: Collection[date] | None = None) -> DataFrame:
         """The table under its declared schema, or only the given days or months of it.
 
         Folders that hold none of the wanted periods are not even listed.
         """
-        segments = self.segments(table)
-        if periods is not None:
-            periods = frozenset(periods)
-            segments = [segment for segment in segments if segment.may_hold(periods)]
-        if not segments:
+        wanted = None if periods is None else frozenset(periods)
+        folders = [folder for folder in self.folders(table) if wanted is None or folder.may_hold(wanted)]
+        if not folders:
             return no_rows(self.spark, table)
 
         paths_by_replaced = defaultdict(list)
-        for segment in segments:
-            paths_by_replaced[segment.replaced if periods is None else segment.replaced & periods].append(segment.path)
-        scans = [self._scan(table, paths, replaced) for replaced, paths in paths_by_replaced.items()]
-        rows = reduce(DataFrame.unionByName, scans)
-        if periods is None or all(segment.lies_within(periods) for segment in segments):
+        for folder in folders:
+            paths_by_replaced[folder.replaced if wanted is None else folder.replaced & wanted].append(folder.path)
+        rows = union_all(self._scan(table, paths, replaced) for replaced, paths in paths_by_replaced.items())
+        if wanted is None or all(folder.lies_within(wanted) for folder in folders):
             return rows
-        return rows.where(is_one_of(table.period, periods))
+        return rows.where(is_one_of(table.period, wanted))
 
-    def tables(self) -> list[Table]:
-        """Every table there is, with all the columns that its rows were written with."""
-        entries = ((name.partition("/"), entry) for name, entry in self._entries.items())
-        return [
-            Table(name, entry["columns"], period=entry["period"])
-            for (kind, _, name), entry in entries
-            if kind == "tables"
-        ]
+    def read_all(self, *tables: Table) -> list[DataFrame]:
+        return [self.read(table) for table in tables]
 
     def register_views(self) -> None:
         """Make every table available to `spark.sql` under its name."""
@@ -128,13 +136,14 @@ def no_rows(spark: SparkSession, table: Table) -> DataFrame:
 
 
 def table_entry(table: Table) -> str:
-    return f"tables/{table.name}"
+    return _TABLES + table.name
 
 
 def note_entry(name: str) -> str:
-    return f"notes/{name}"
+    return _NOTES + name
 
 
-def describe(table: Table, segments: Iterable[Segment]) -> dict[str, Any]:
-    """The table's entry in the manifest."""
-    return {"columns": dict(table.columns), "period": table.period, "segments": [part.to_json() for part in segments]}
+def describe(table: Table, folders: Iterable[Folder], root: str) -> dict[str, Any]:
+    """The table's entry in the manifest under `root`."""
+    listed = [folder.to_json(root) for folder in folders]
+    return {"columns": dict(table.columns), "period": table.period, "folders": listed}

@@ -21,8 +21,8 @@ from martwright.functions.dates import utc_now
 from martwright.operators.joins import upsert
 from martwright.storage.files import Files
 from martwright.storage.manifest import Entries, Manifest
-from martwright.storage.snapshot import Segment, Snapshot, describe, note_entry, table_entry
-from martwright.storage.writer import conform, write_segments
+from martwright.storage.snapshot import Folder, Snapshot, describe, note_entry, table_entry
+from martwright.storage.writer import conform, write_folders
 from martwright.tables import Table
 
 ACTIVE_RUN = "active_run"
@@ -40,7 +40,7 @@ class Warehouse:
         self.manifest = Manifest(self.files, self.root)
 
     def snapshot(self) -> Snapshot:
-        return Snapshot(self.spark, self.manifest.latest())
+        return Snapshot(self.spark, self.root, self.manifest.latest())
 
     def read(self, table: Table, periods: Collection[date] | None = None) -> DataFrame:
         """The table as it is published now."""
@@ -62,8 +62,8 @@ class Warehouse:
             transaction.overwrite(table, rows)
         return transaction.read(table)
 
-    def write_unpublished(self, table: Table, rows: DataFrame, one_period: bool) -> tuple[list[Segment], int]:
-        return write_segments(rows, table, f"{self.folder_of(table)}/{uuid.uuid4().hex}", one_period)
+    def write_unpublished(self, table: Table, rows: DataFrame, one_period: bool) -> tuple[list[Folder], int]:
+        return write_folders(rows, table, f"{self.path_of(table)}/{uuid.uuid4().hex}", one_period)
 
     def unused_folders(self) -> list[str]:
         """The tables' folders that the manifest no longer names, for an operator to expire.
@@ -72,12 +72,12 @@ class Warehouse:
         """
         published, unused = self.snapshot(), []
         for table in published.tables():
-            used = [segment.path for segment in published.segments(table)]
-            folders = (f"{self.folder_of(table)}/{name}" for name in self.files.names(self.folder_of(table)))
-            unused += [folder for folder in folders if not any(path.startswith(folder) for path in used)]
+            used = [folder.path for folder in published.folders(table)]
+            writes = (f"{self.path_of(table)}/{name}" for name in self.files.names(self.path_of(table)))
+            unused += [write for write in writes if not any(path.startswith(write) for path in used)]
         return unused
 
-    def folder_of(self, table: Table) -> str:
+    def path_of(self, table: Table) -> str:
         return f"{self.root}/{table.namespace}/{table.name}"
 
 
@@ -89,7 +89,7 @@ class Transaction(Snapshot):
 
     def __init__(self, warehouse: Warehouse, run_id: str | None):
         self._base = warehouse.manifest.latest()
-        super().__init__(warehouse.spark, dict(self._base))
+        super().__init__(warehouse.spark, warehouse.root, dict(self._base))
         self.write_time = utc_now()
         self._warehouse = warehouse
         self._run_id = run_id
@@ -98,11 +98,11 @@ class Transaction(Snapshot):
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent, and leave the others alone."""
         for table in tables:
-            self._entries.setdefault(table_entry(table), describe(table, []))
+            self._entries.setdefault(table_entry(table), describe(table, [], self._root))
 
     def attach(self, table: Table, source: Snapshot) -> None:
         """Let the table consist of the source's files, without copying them. Later changes leave those files alone."""
-        self._set(table, source.segments(table))
+        self._set(table, source.folders(table))
 
     def set_note(self, name: str, value: Any) -> None:
         self._entries[note_entry(name)] = value
@@ -127,7 +127,7 @@ class Transaction(Snapshot):
             return self.overwrite(table, rows)
         periods = frozenset(periods)
         written, count = self._write(table, rows, one_period=len(periods) <= 1)
-        strays = sorted(period for segment in written for period in segment.periods - periods)
+        strays = sorted(period for folder in written for period in folder.periods - periods)
         if strays:
             raise ConstraintViolation(f"{table.name}: rows for {strays[0]}, which is not being replaced")
         self._extend(table, written, replacing=periods)
@@ -158,15 +158,15 @@ class Transaction(Snapshot):
                 raise ConcurrentChange(f"{name} was changed by somebody else")
         return {**latest, **changes}
 
-    def _set(self, table: Table, segments: Iterable[Segment]) -> None:
-        self._entries[table_entry(table)] = describe(table, segments)
+    def _set(self, table: Table, folders: Iterable[Folder]) -> None:
+        self._entries[table_entry(table)] = describe(table, folders, self._root)
 
-    def _extend(self, table: Table, written: list[Segment], replacing: frozenset[date]) -> None:
+    def _extend(self, table: Table, written: list[Folder], replacing: frozenset[date]) -> None:
         with self._lock:
             self.create(table)
-            kept = filter(None, (segment.without(replacing) for segment in self.segments(table)))
+            kept = filter(None, (folder.without(replacing) for folder in self.folders(table)))
             # Rows that stay may have further columns, which the manifest must not forget.
             self._set(table.extended(**self._entries[table_entry(table)]["columns"]), [*kept, *written])
 
-    def _write(self, table: Table, rows: DataFrame, one_period: bool = False) -> tuple[list[Segment], int]:
+    def _write(self, table: Table, rows: DataFrame, one_period: bool = False) -> tuple[list[Folder], int]:
         return self._warehouse.write_unpublished(table, conform(rows, table, self.write_time), one_period)

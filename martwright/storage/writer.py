@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright.errors import ConstraintViolation
 from martwright.functions.dates import months_of, time_literal
 from martwright.functions.exact import checked_cast
-from martwright.storage.snapshot import Segment
+from martwright.storage.snapshot import Folder
 from martwright.tables import Table
 
 
@@ -30,8 +30,8 @@ def conform(rows: DataFrame, table: Table, write_time: datetime) -> DataFrame:
     return rows.select(*(column(name, data_type) for name, data_type in table.columns.items()))
 
 
-def write_segments(rows: DataFrame, table: Table, path: str, one_period: bool) -> tuple[list[Segment], int]:
-    """Write the rows, and return the segments they make up together with their number.
+def write_folders(rows: DataFrame, table: Table, path: str, one_period: bool) -> tuple[list[Folder], int]:
+    """Write the rows, and return the folders they make up together with their number.
 
     Rows of several periods get a folder per month, in which files are clustered and sorted by period. Adaptive
     execution splits large periods and joins small ones, so files come out evenly sized however the rows are spread.
@@ -50,13 +50,13 @@ def write_segments(rows: DataFrame, table: Table, path: str, one_period: bool) -
         raise ConstraintViolation(f"{table.name}: {seen['incomplete']} rows lack a required value")
     periods = frozenset(map(date.fromisoformat, seen["periods"])) if table.period else None
     if by_month:
-        segments = [
-            Segment(f"{path}/month={month}", frozenset(day for day in periods if day.replace(day=1) == month))
+        folders = [
+            Folder(f"{path}/month={month}", frozenset(day for day in periods if day.replace(day=1) == month))
             for month in months_of(periods)
         ]
     else:
-        segments = [Segment(path, periods)] if seen["rows"] else []
-    return segments, seen["rows"]
+        folders = [Folder(path, periods)] if seen["rows"] else []
+    return folders, seen["rows"]
 
 
 def _metrics(table: Table) -> list[Column]:

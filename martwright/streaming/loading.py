@@ -58,9 +58,7 @@ def merge_client_lines(transaction: Transaction, lines: DataFrame) -> None:
     arriving, clients whose lines are yet to come are therefore inactive.
     """
     days = distinct_days(lines, "file_date")
-    if not days:
-        return
-    newest = max(days[-1], date.fromisoformat(transaction.note(_NEWEST_EXTRACT, date.min.isoformat())))
+    newest = max([*days, date.fromisoformat(transaction.note(_NEWEST_EXTRACT, date.min.isoformat()))])
     transaction.set_note(_NEWEST_EXTRACT, newest.isoformat())
 
     judged = judge_clients(lines)

@@ -55,7 +55,7 @@ def watch_parquet(spark: SparkSession, folder: str, table: Table, files_per_batc
 
 
 def watch_uploads(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that land below a folder, as a stream of (`folder`, `file_name`, `content`).
+    """The files that land below a folder, as a stream of rows for a `PackedInbox`.
 
     A file is one row here, which suits the offices' many small uploads. The daily run reads files of any size.
     """

@@ -43,7 +43,7 @@ def test_extracts_insert_overwrite_reactivate_and_soft_delete(given):
     warehouse = working_copy(source, *tables.DIMENSION_TABLES)
     for _ in range(2):
         with warehouse.transaction() as transaction:
-            counts = load_dimensions(transaction, *staged_files(source, *tables.STAGING_TABLES[:2]).values())
+            counts = load_dimensions(transaction, staged_files(source, tables.STG_CLIENTS, tables.STG_CAMPAIGNS))
         assert counts == {"dds_clients": 4, "rej_clients": 3, "dds_campaigns": 2, "rej_campaigns": 2}
         assert rows_of(warehouse.read(tables.DDS_CLIENTS), "id", "name", "is_active", "updated_at") == [
             ("back", None, True, arrival_of(FIRST)),

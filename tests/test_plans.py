@@ -105,6 +105,13 @@ def test_a_backfill_touches_only_its_range_but_rebuilds_all_marts(given):
     assert warehouse.snapshot().known_periods(tables.DM_PLATFORM_STATS) == [date(2026, 1, 5), JAN_30, JAN_31]
 
 
+def test_a_backfill_without_a_client_extract_deactivates_nobody(given):
+    source = given({**agency(), tables.STG_CLIENTS: []})
+    warehouse = working_copy(source, *tables.DDS_TABLES)
+    assert run_backfill(warehouse, source)["dds_fact_advertising"] == 3
+    assert rows_of(warehouse.read(tables.DDS_CLIENTS)) == agency()[tables.DDS_CLIENTS]
+
+
 def test_importing_again_doubles_nothing(given, warehouse):
     source = given(agency())
     for _ in range(2):

@@ -8,9 +8,11 @@ import pytest
 from martwright.errors import MissingInput
 from martwright.loads import queries
 from martwright.loads.staging import MASTER_TABLES, OPS_FILE_REPORT, replace_staging, stage_files
+from martwright.sources.extracts import ExtractFolder
 from martwright.sources.inbox import open_inbox
+from martwright.sources.samples import make_clients, make_site_checks
 from martwright.specifications import specification
-from martwright.tables import INBOX_FILES, STG_CLIENTS
+from martwright.tables import INBOX_FILES, STG_CLIENTS, STG_SITE_MONITORING
 from tests.support.comparing import assert_matches_sql, rows_of, sql_rows
 
 DAY = date(2026, 4, 1)
@@ -62,6 +64,15 @@ def test_line_ids_grow_by_folder_and_from_call_to_call(warehouse, tmp_path):
     assert [key for key, _ in staged_clients(warehouse)] == list("12341234")
 
 
+def test_the_parts_of_an_exported_extract_are_one_upload(spark, tmp_path):
+    extracts, clients = ExtractFolder(spark, str(tmp_path)), make_clients(spark, 9).repartition(3)
+    extracts.write_master(STG_CLIENTS, clients)
+    extracts.write_days(STG_SITE_MONITORING, make_site_checks(clients, DAY))
+    missing = rows_of(queries.missing_input_files(spark, str(tmp_path)))
+    assert missing == [("", DAY, "ad_stats_2026-04-01.csv"), ("", DAY, "campaigns.csv")]
+    assert rows_of(queries.stage_master_csv(spark, str(tmp_path)), "folder", "file_name") == [("", "clients.csv")] * 9
+
+
 def test_replacing_staging_by_nothing(warehouse, tmp_path):
     stage(warehouse, upload(tmp_path / "first", {"clients.csv": "id\n1\n"}))
     stage(warehouse, upload(tmp_path / "second", {"notes.txt": "id\n2\n"}))

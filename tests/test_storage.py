@@ -1,3 +1,4 @@
+import shutil
 import threading
 import time
 from datetime import date, timedelta
@@ -50,7 +51,7 @@ def test_replacing_days_rewrites_no_other_and_may_empty_one(filled, sales):
     assert set(filled.read(SALES, [JAN_2]).inputFiles()) == before
 
 
-def test_reading_a_day_lists_only_the_folder_of_its_month(filled):
+def test_reading_a_day_lists_only_the_path_of_its_month(filled):
     assert all("month=2026-02-01" in path for path in filled.read(SALES, [FEB_1]).inputFiles())
 
 
@@ -114,6 +115,13 @@ def test_a_working_copy_leaves_its_source_alone(filled, sales):
     assert rows_of(filled.read(SALES)) == STORED
 
 
+def test_a_copied_warehouse_uses_its_own_files(spark, filled, tmp_path):
+    copy = Warehouse(spark, str(shutil.copytree(tmp_path / "warehouse", tmp_path / "copy")))
+    assert rows_of(copy.read(SALES)) == STORED
+    assert all("/copy/" in path for path in copy.read(SALES).inputFiles())
+    assert copy.unused_folders() == []
+
+
 def test_compaction_gathers_crowded_months_and_keeps_every_row_and_column(spark, filled, sales):
     noted = SALES.extended(note="string")
     with filled.transaction() as transaction:
@@ -122,7 +130,7 @@ def test_compaction_gathers_crowded_months_and_keeps_every_row_and_column(spark,
             transaction.append(table, sales((JAN_2, 7)))
     before = filled.snapshot()
     assert run_compaction(filled, max_folders=2) == {"test_sales": 3, "test_other": 3}
-    assert [len(filled.snapshot().segments(table)) for table in (SALES, OTHER)] == [2, 1]
+    assert [len(filled.snapshot().folders(table)) for table in (SALES, OTHER)] == [2, 1]
     assert rows_of(filled.read(noted)) == rows_of(before.read(noted))
 
 
