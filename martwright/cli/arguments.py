@@ -38,6 +38,7 @@ def _add_warehouse_runs(add: AddCommand) -> None:
 
     daily = add(commands.daily, parents=[_exclusive_run()])
     daily.add_argument("--date", required=True, **_day("the run date"))
+    daily.add_argument("--strict", action="store_true", help="fail on faulty lines instead of setting them aside")
     source = daily.add_mutually_exclusive_group(required=True)
     source.add_argument("--files", metavar="FOLDER", help="read the CSV files below this folder")
     source.add_argument("--staged", metavar="LOCATION", help="read the staged lines at this location")
@@ -76,7 +77,7 @@ def _add_order_jobs(add: AddCommand) -> None:
 
 
 def _add_transfers(add: AddCommand) -> None:
-    stage = add(commands.stage, parents=[_warehouse()])
+    stage = add(commands.stage, parents=[_exclusive_run()])
     stage.add_argument("--files", required=True, metavar="FOLDER", help="read the CSV files below this folder")
 
     serve = add(commands.serve, parents=[_warehouse()])

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.errors import WarehouseError
 from martwright.loads import queries as load_queries
 from martwright.loads.orders import reload_order_database, reload_raw_tables
-from martwright.loads.staging import replace_staging
 from martwright.marts import queries as mart_queries
 from martwright.models import queries as model_queries
 from martwright.plans import queries as plan_queries
@@ -22,7 +21,7 @@ from martwright.plans.catch_up import run_catch_up
 from martwright.plans.client_spend import run_client_spend, run_client_spend_in_database
 from martwright.plans.compaction import run_compaction
 from martwright.plans.corrections import run_corrections
-from martwright.plans.daily import resume_daily, run_daily, run_daily_from_files
+from martwright.plans.daily import resume_daily, run_daily, run_daily_from_files, stage_all_days
 from martwright.plans.serving import serve_marts
 from martwright.plans.steps import last_completed_date
 from martwright.quality import queries as quality_queries
@@ -31,13 +30,12 @@ from martwright.sources import queries as source_queries
 from martwright.sources import samples
 from martwright.sources.catalog import open_tables, read_tables
 from martwright.sources.extracts import export_tables
-from martwright.sources.inbox import open_inbox
 from martwright.sources.jdbc import Database
 from martwright.storage.runs import LeasePolicy, attempts
 from martwright.storage.warehouse import ACTIVE_RUN, Warehouse
 from martwright.streaming import loading, marts, runner, watching
 from martwright.streaming import queries as streaming_queries
-from martwright.tables import RAW_TABLES, STAGING_TABLES
+from martwright.tables import RAW_TABLES
 
 PASSWORD_VARIABLE = "MARTWRIGHT_DATABASE_PASSWORD"
 
@@ -73,10 +71,10 @@ def daily(spark: SparkSession, options: Namespace) -> dict:
     """Run one day: staging, dimensions, facts and the four marts."""
     warehouse, policy = Warehouse(spark, options.warehouse), _policy(options)
     if options.resume:
-        return resume_daily(warehouse, options.date, policy)
+        return resume_daily(warehouse, options.date, options.strict, policy)
     if options.files:
-        return run_daily_from_files(warehouse, options.files, options.date, policy)
-    return run_daily(warehouse, open_tables(spark, options.staged), options.date, policy)
+        return run_daily_from_files(warehouse, options.files, options.date, options.strict, policy)
+    return run_daily(warehouse, open_tables(spark, options.staged), options.date, options.strict, policy)
 
 
 def backfill(spark: SparkSession, options: Namespace) -> dict:
@@ -135,8 +133,7 @@ def client_spend(spark: SparkSession, options: Namespace) -> dict:
 
 def stage(spark: SparkSession, options: Namespace) -> dict:
     """Replace staging by the CSV files of all days in a folder, for a backfill or for checks."""
-    with Warehouse(spark, options.warehouse).transaction() as transaction:
-        return replace_staging(transaction, open_inbox(spark, options.files), STAGING_TABLES)
+    return stage_all_days(Warehouse(spark, options.warehouse), options.files, _policy(options))
 
 
 def serve(spark: SparkSession, options: Namespace) -> dict:

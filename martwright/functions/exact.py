@@ -41,8 +41,8 @@ def rounded_mean(column: str) -> Column:
 def mean_of_quotients(dividend: str, divisor: str) -> Column:
     """Aggregate: the mean of `dividend / divisor`, two bigint columns, rounded to two decimal places.
 
-    Rows with a null operand are skipped, and no divisor may be zero. Dividing decimals row by row is several times
-    slower, and doubles miss rounding ties. So each quotient is found by long division, as a whole part and two groups
+    Rows with a null operand are skipped, and no divisor may be zero. Dividing decimals row by row takes nearly twice
+    as long, and doubles miss rounding ties. So each quotient is found by long division, as a whole part and two groups
     of seven places, and these are summed as integers. One unit of the last place per row makes up for what is cut off.
     """
     first_rest = f"{dividend} % {divisor} * {10**7}L"

@@ -19,7 +19,7 @@ from martwright.loads.dimensions import CAMPAIGNS, CLIENTS, Dimension, with_know
 from martwright.loads.staged import StagedFiles
 from martwright.operators.constraints import count_by_period_if_unique
 from martwright.operators.grouping import latest_per_key
-from martwright.operators.joins import join_dimension, lookup
+from martwright.operators.joins import join_dimension, lookup, without_ids
 from martwright.operators.periods import distinct_days
 from martwright.session import concurrently, materialize
 from martwright.storage.snapshot import Snapshot
@@ -101,7 +101,7 @@ def judge_lines(feed: Feed, lines: DataFrame, dimension: DataFrame, skewed_like:
 
 def unused_lines(feed: Feed, lines: DataFrame, facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Every line that is behind none of the facts, once. A usable one gets the reason `superseded`."""
-    unused = lines.join(facts.selectExpr("id AS line_id"), "line_id", "left_anti").distinct()
+    unused = without_ids(lines, "line_id", facts).distinct()
     return judge_lines(feed, unused, dimension, skewed_like=lines).fillna({"reason": "superseded"})
 
 

@@ -17,7 +17,7 @@ from martwright.loads.preview import Preview
 from martwright.loads.queries import RUN_DATE
 from martwright.loads.staged import StagedFiles
 from martwright.marts import attribution, definitions, refresh
-from martwright.session import cached, concurrently
+from martwright.session import concurrently, materialize
 from martwright.sources.catalog import open_tables, read_tables, scratch_warehouse
 from martwright.storage.snapshot import Snapshot
 from martwright.storage.warehouse import Warehouse
@@ -120,8 +120,8 @@ def _reloaded_client_months(preview: Preview, files: StagedFiles) -> DataFrame:
 
 
 def _publish_client_kpi(warehouse: Warehouse, client_months: DataFrame, months: Collection[date] | None) -> DataFrame:
-    with warehouse.transaction() as transaction, cached(client_months) as totals:
-        refresh.replace_client_kpi(transaction, totals, months)
+    with warehouse.transaction() as transaction:
+        refresh.replace_client_kpi(transaction, materialize(client_months), months)
     return transaction.read(DM_CLIENT_KPI).drop("updated_at")
 
 

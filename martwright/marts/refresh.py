@@ -18,7 +18,7 @@ from martwright.functions.dates import days_in
 from martwright.loads.facts import AD_STATS, SITE_MONITORING, Feed
 from martwright.marts import definitions
 from martwright.operators.joins import join_null_safe
-from martwright.session import cached, concurrently
+from martwright.session import concurrently, materialize
 from martwright.storage.snapshot import Snapshot
 from martwright.storage.warehouse import Transaction
 from martwright.tables import (
@@ -79,12 +79,12 @@ def refresh_monthly_marts(
 ) -> dict[str, int]:
     """Recompute whole months of both monthly marts, or all with None, reading the facts once."""
     facts = transaction.read(DDS_FACT_ADVERTISING, None if months is None else days_in(months))
-    with cached(definitions.client_months(facts, campaigns, clients, as_of)) as totals:
-        kpi, finance = concurrently(
-            transaction.spark,
-            lambda: replace_client_kpi(transaction, totals, months),
-            lambda: transaction.replace(DM_AGENCY_FINANCE, definitions.agency_finance(totals), months),
-        )
+    totals = materialize(definitions.client_months(facts, campaigns, clients, as_of))
+    kpi, finance = concurrently(
+        transaction.spark,
+        lambda: replace_client_kpi(transaction, totals, months),
+        lambda: transaction.replace(DM_AGENCY_FINANCE, definitions.agency_finance(totals), months),
+    )
     return {DM_CLIENT_KPI.name: kpi, DM_AGENCY_FINANCE.name: finance}
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.skew import SALT, hot_key_hashes, fits_broadcast, with_every_salt, with_one_salt
+from martwright.session import materialize
 
 VALIDITY = ("valid_from", "valid_to")
 
@@ -69,6 +70,20 @@ def with_group_minimum(rows: DataFrame, key: Sequence[str], column: str, name: s
     return lookup(rows, rows.groupBy(*key).agg(F.min(column).alias(name)), key, spread_by=[column])
 
 
+def without_ids(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The rows whose `column`, a bigint that is never null, is no `id` of the other side.
+
+    This is an anti join for ids that lie close together. They are packed as bits, 64 to a row, so that even tens of
+    millions stay within the broadcast limit and `rows` need not be shuffled.
+    """
+    words = ids.groupBy(F.shiftright("id", 6).alias("_word")).agg(F.expr("bit_or(1L << int(id & 63)) AS _bits"))
+    if not fits_broadcast(words):
+        # Spark does not foresee how much the aggregate shrinks, but knows the size of what is written.
+        words = materialize(words)
+    marked = rows.join(words, F.shiftright(column, 6) == F.col("_word"), "left")
+    return marked.where(f"NOT (bit_get(_bits, int(`{column}` & 63)) <=> 1)").drop("_word", "_bits")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null matching null. The key appears once in the result."""
     twins = {name: f"_right_{name}" for name in key}

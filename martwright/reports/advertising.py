@@ -104,6 +104,17 @@ def top_campaigns(facts: DataFrame, campaigns: DataFrame, count: int = 3) -> Dat
     return listed.withColumn("cpl", cost_per(F.col("spend"), F.col("conversions")))
 
 
+def client_concentration(client_months: DataFrame) -> DataFrame:
+    """Per month and manager: the largest paying client, its share, and how many equal clients would be as varied."""
+    paying = client_months.where("cost > 0").withColumn("spend", F.col("cost").cast("double"))
+    return paying.groupBy("report_month", "manager").agg(
+        F.count("*").alias("paying_clients"),
+        F.min_by("client_id", F.struct(-F.col("cost"), "client_id")).alias("top_client_id"),
+        F.expr("max(spend) / sum(spend) AS top_client_share"),
+        F.expr("sum(spend) * sum(spend) / sum(spend * spend) AS effective_clients"),
+    )
+
+
 def campaign_lifetimes(campaigns: DataFrame, facts: DataFrame) -> DataFrame:
     """What every campaign has delivered over its life, including those that never ran."""
     # One number that orders days by cost and then by earliness. A struct would do, but would force a sort.

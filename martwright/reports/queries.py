@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.reports import advertising, identity, orders, sites, spikes
+from martwright.marts.definitions import client_months
+from martwright.reports import advertising, effectiveness, identity, orders, sites, spikes
 from martwright.sources.catalog import read_tables
 from martwright.tables import (
     DDS_CAMPAIGNS,
@@ -36,6 +37,23 @@ def top_campaigns_per_client(spark: SparkSession, location: str) -> DataFrame:
     return advertising.top_campaigns(*read_tables(spark, location, DDS_FACT_ADVERTISING, DDS_CAMPAIGNS))
 
 
+def manager_client_concentration(spark: SparkSession, location: str) -> DataFrame:
+    """How much each manager's monthly turnover hangs on a single client."""
+    months = client_months(*read_tables(spark, location, DDS_FACT_ADVERTISING, DDS_CAMPAIGNS, DDS_CLIENTS))
+    return advertising.client_concentration(months)
+
+
+def campaign_fatigue(spark: SparkSession, location: str) -> DataFrame:
+    """How the click-through rate of campaigns holds up week by week, which tells when to renew the ads."""
+    return effectiveness.campaign_fatigue(*read_tables(spark, location, DDS_FACT_ADVERTISING, DDS_CAMPAIGNS))
+
+
+def conversion_by_load_time(spark: SparkSession, location: str) -> DataFrame:
+    """Conversion rate and cost per lead by how fast the client's site was that day, per industry."""
+    tables = read_tables(spark, location, DDS_FACT_ADVERTISING, DDS_CAMPAIGNS, DDS_FACT_SITE_HEALTH, DDS_CLIENTS)
+    return effectiveness.conversion_by_load_time(*tables)
+
+
 def campaign_lifetime_summary(spark: SparkSession, location: str) -> DataFrame:
     """The lifetime delivery of every campaign."""
     return advertising.campaign_lifetimes(*read_tables(spark, location, DDS_CAMPAIGNS, DDS_FACT_ADVERTISING))

@@ -70,7 +70,7 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, root: str, entries: Entries):
         self.spark = spark
-        self._root = root
+        self.root = root
         self._entries = entries
 
     def has(self, table: Table) -> bool:
@@ -90,8 +90,8 @@ class Snapshot:
 
     def folders(self, table: Table) -> list[Folder]:
         if not self.has(table):
-            raise MissingTable(f"there is no table {table.name} in {self._root}")
-        return [Folder.from_json(entry, self._root) for entry in self._entries[table_entry(table)]["folders"]]
+            raise MissingTable(f"there is no table {table.name} in {self.root}")
+        return [Folder.from_json(entry, self.root) for entry in self._entries[table_entry(table)]["folders"]]
 
     def known_periods(self, table: Table) -> list[date] | None:
         """The days or months that the table has rows for; None if only a scan can tell."""

@@ -98,7 +98,7 @@ class Transaction(Snapshot):
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent, and leave the others alone."""
         for table in tables:
-            self._entries.setdefault(table_entry(table), describe(table, [], self._root))
+            self._entries.setdefault(table_entry(table), describe(table, [], self.root))
 
     def attach(self, table: Table, source: Snapshot) -> None:
         """Let the table consist of the source's files, without copying them. Later changes leave those files alone."""
@@ -148,6 +148,13 @@ class Transaction(Snapshot):
         both = self.read(table, periods).unionByName(conform(rows, table, self.write_time))
         return self.replace(table, resolve(both), periods)
 
+    def read_written(self, table: Table) -> DataFrame:
+        """Only the rows that this transaction has written to the table."""
+        stored = Snapshot(self.spark, self.root, self._base)
+        known = {folder.path for folder in stored.folders(table)} if stored.has(table) else set()
+        written = [folder for folder in self.folders(table) if folder.path not in known]
+        return Snapshot(self.spark, self.root, {table_entry(table): describe(table, written, self.root)}).read(table)
+
     def applied_to(self, latest: Entries) -> Entries:
         """The manifest that publishing leads to. Changes that others made to other tables meanwhile are kept."""
         if self._run_id and (latest.get(note_entry(ACTIVE_RUN)) or {}).get("run_id") != self._run_id:
@@ -159,7 +166,7 @@ class Transaction(Snapshot):
         return {**latest, **changes}
 
     def _set(self, table: Table, folders: Iterable[Folder]) -> None:
-        self._entries[table_entry(table)] = describe(table, folders, self._root)
+        self._entries[table_entry(table)] = describe(table, folders, self.root)
 
     def _extend(self, table: Table, written: list[Folder], replacing: frozenset[date]) -> None:
         with self._lock:

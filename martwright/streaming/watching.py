@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from martwright.functions.text import are_numbers, is_off_date
 from martwright.loads.facts import AD_STATS
 from martwright.marts.definitions import site_status
 from martwright.operators.grouping import latest_per_key, sums
+from martwright.operators.joins import without_ids
 from martwright.operators.periods import distinct_days
-from martwright.session import cached, concurrently
 from martwright.storage.warehouse import Transaction
 from martwright.streaming.runner import StreamingJob
 from martwright.tables import DDS_FACT_SITE_HEALTH, STG_AD_STATS, TIME, Table
@@ -29,7 +31,17 @@ OPS_SITE_ALERTS = Table(
 )
 
 OPS_SEEN_LINES = Table(
-    "ops_seen_lines", {"arrival_date": "date", "line_id": "bigint"}, key=("line_id",), period="arrival_date"
+    "ops_seen_lines",
+    {
+        "line_id": "bigint",
+        "file_date": "date",
+        "arrival_date": "date",
+        "hour_start": TIME,
+        "is_off_date": "boolean",
+        "is_malformed": "boolean",
+    },
+    key=("line_id",),
+    period="arrival_date",
 )
 
 OPS_FEED_HEALTH = Table(
@@ -52,41 +64,38 @@ def status_changes(checks: DataFrame, last_alerts: DataFrame) -> DataFrame:
 
 def raise_site_alerts(transaction: Transaction, checks: DataFrame) -> None:
     """Append an alert for every site that turns from OK to PROBLEM or back. Batches must be whole days, in order."""
-    last_alerts = transaction.read(OPS_LAST_SITE_ALERTS)
-    with cached(status_changes(checks, last_alerts)) as alerts:
-        newest = latest_per_key(last_alerts.unionByName(alerts.drop("days_in_previous")), ["client_id"], ["check_date"])
-        concurrently(
-            transaction.spark,
-            lambda: transaction.append(OPS_SITE_ALERTS, alerts),
-            lambda: transaction.overwrite(OPS_LAST_SITE_ALERTS, newest),
-        )
+    transaction.append(OPS_SITE_ALERTS, status_changes(checks, transaction.read(OPS_LAST_SITE_ALERTS)))
+    newest_wins = partial(latest_per_key, key=["client_id"], order=["check_date"])
+    transaction.merge(OPS_LAST_SITE_ALERTS, transaction.read_written(OPS_SITE_ALERTS), newest_wins, periods=None)
 
 
 def count_arrivals(transaction: Transaction, lines: DataFrame) -> None:
     """Add the lines to the counts of their hour of arrival, each line once.
 
-    Copies of a line share its arrival time, so only the ids seen on the batch's own days have to be consulted.
+    Copies of a line share its arrival time, so only the lines seen on the batch's own days have to be consulted.
     """
     arrivals = lines.select(
         "line_id",
+        "file_date",
         F.expr("date(loaded_at) AS arrival_date"),
         F.expr("CAST(date(loaded_at) AS timestamp_ntz) + make_dt_interval(0, hour(loaded_at)) AS hour_start"),
-        F.lit(1).alias("line_count"),
-        is_off_date().cast("int").alias("off_date_count"),
-        (~are_numbers(AD_STATS.measures)).cast("int").alias("malformed_count"),
-        F.col("file_date").alias("oldest_file_date"),
+        is_off_date().alias("is_off_date"),
+        (~are_numbers(AD_STATS.measures)).alias("is_malformed"),
+    )
+    seen = transaction.read(OPS_SEEN_LINES, distinct_days(arrivals, "arrival_date")).selectExpr("line_id AS id")
+    transaction.append(OPS_SEEN_LINES, without_ids(arrivals, "line_id", seen).distinct())
+    counts = transaction.read_written(OPS_SEEN_LINES).selectExpr(
+        "hour_start",
+        "1L AS line_count",
+        "bigint(is_off_date) AS off_date_count",
+        "bigint(is_malformed) AS malformed_count",
+        "file_date AS oldest_file_date",
     )
+    transaction.merge(OPS_FEED_HEALTH, counts, _add_up_hours, periods=None)
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("hour_start").agg(*sums(*_LINE_COUNTS), F.min("oldest_file_date").alias("oldest_file_date"))
 
-    seen = transaction.read(OPS_SEEN_LINES, distinct_days(arrivals, "arrival_date")).select("line_id")
-    with cached(arrivals.dropDuplicates(["line_id"]).join(seen, "line_id", "left_anti")) as unseen:
-        concurrently(
-            transaction.spark,
-            lambda: transaction.append(OPS_SEEN_LINES, unseen),
-            lambda: transaction.merge(OPS_FEED_HEALTH, unseen, add_up, periods=None),
-        )
+def _add_up_hours(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("hour_start").agg(*sums(*_LINE_COUNTS), F.min("oldest_file_date").alias("oldest_file_date"))
 
 
 SITE_ALERTS = StreamingJob(

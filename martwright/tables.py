@@ -235,6 +235,7 @@ MART_CLIENT_SPEND_REPORT = Table(
 )
 
 STAGING_TABLES = (STG_CLIENTS, STG_CAMPAIGNS, STG_AD_STATS, STG_SITE_MONITORING)
+REJECT_TABLES = (REJ_CLIENTS, REJ_CAMPAIGNS, REJ_AD_STATS, REJ_SITE_MONITORING)
 DIMENSION_TABLES = (DDS_CLIENTS, DDS_CAMPAIGNS)
 FACT_TABLES = (DDS_FACT_ADVERTISING, DDS_FACT_SITE_HEALTH)
 DDS_TABLES = (*DIMENSION_TABLES, *FACT_TABLES)

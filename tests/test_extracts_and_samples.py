@@ -7,15 +7,15 @@ from martwright.errors import MissingInput
 from martwright.sources import queries, samples
 from martwright.sources.extracts import ExtractFolder
 from martwright.tables import DDS_CLIENTS, DDS_FACT_ADVERTISING, STG_AD_STATS, STG_CLIENTS
-from tests.support import messy
 from tests.support.building import ad_fact, client, frame
 from tests.support.comparing import rows_of, sql_rows
+from tests.support.messy import NAMES
 
 FIRST, SECOND = date(2026, 1, 1), date(2026, 1, 2)
 
 
 def test_awkward_names_survive_the_round_trip(spark, tmp_path):
-    names = [*messy.NAMES, "lone\rreturn", "\r", "\n", "\ttab", "\ufeffmark", "nul\0", '""', '\\"', "x" * 50_000]
+    names = [*NAMES, "lone\rreturn", "\r", "\n", "\ttab", "\ufeffmark", "nul\0", '""', '\\"', "x" * 50_000]
     clients = [client(f"#{number:02}", name) for number, name in enumerate(names)]
     extracts = ExtractFolder(spark, str(tmp_path))
     assert extracts.write_master(STG_CLIENTS, frame(spark, DDS_CLIENTS, clients))

@@ -12,7 +12,7 @@ from martwright.errors import ConstraintViolation
 from martwright.operators.components import connected_components
 from martwright.operators.constraints import count_by_period_if_unique, count_if_unique
 from martwright.operators.grouping import latest_per_key
-from martwright.operators.joins import join_dimension, join_null_safe, lookup, upsert
+from martwright.operators.joins import join_dimension, join_null_safe, lookup, upsert, without_ids
 from martwright.operators.periods import to_versions
 from martwright.operators.ranking import exact_medians, with_running_totals, with_standing
 from martwright.operators.sampling import exact_sample
@@ -54,6 +54,15 @@ def test_lookup_of_no_rows(spark, as_if_large, skewed):
     assert lookup(skewed.where("id < 0"), spark.range(9).toDF("key"), ["key"], ["id"]).isEmpty()
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_packed_ids_exclude_exactly_their_rows(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    keys = [-(2**63), *range(-130, 130), 2**40, 2**63 - 2, 2**63 - 1]
+    ids = [keys[0], *random.Random(5).choices(keys, k=200), keys[-1], 999]
+    rows, excluded = frame(spark, {"key": "bigint"}, zip(keys)), frame(spark, {"id": "bigint"}, zip(ids))
+    assert [key for (key,) in rows_of(without_ids(rows, "key", excluded))] == sorted(set(keys) - set(ids))
+
+
 def test_upsert_overwrites_with_nulls_and_matches_null_keys(spark):
     stored = frame(spark, PAIRS, [(None, 1), (1, 1), (2, 1)])
     fresh = frame(spark, PAIRS, [(None, 2), (1, None), (3, 2)])

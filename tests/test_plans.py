@@ -1,11 +1,11 @@
-"""Whole jobs: what holds when they are repeated, refused, interrupted or run in another way."""
+"""Whole jobs: what holds when they are repeated, refused, interrupted or run in another way. All rows are made up."""
 
 from datetime import date
 
 import pytest
 
 from martwright import tables
-from martwright.errors import MissingInput
+from martwright.errors import ConstraintViolation, MissingInput
 from martwright.marts.overview import mart_overview
 from martwright.plans import catch_up
 from martwright.plans.backfill import run_backfill
@@ -76,6 +76,32 @@ def test_a_daily_run_without_one_of_its_inputs_changes_nothing(given, absent):
     assert rows_of(attempts(warehouse), "outcome") == [("failed",), ("failed",)]
 
 
+def test_a_strict_run_refuses_a_campaign_of_an_unknown_client(given):
+    source = given(agency(until=JAN_30))
+    warehouse = working_copy(source, *tables.DDS_TABLES)
+    with pytest.raises(ConstraintViolation, match="unknown_client"):
+        run_daily(warehouse, source, JAN_30, strict=True)
+    assert rows_of(warehouse.read(tables.DDS_CLIENTS)) == agency()[tables.DDS_CLIENTS]
+
+
+def test_a_strict_run_tolerates_orphans_but_no_malformed_line_and_can_be_resumed_leniently(given):
+    contents = agency(until=JAN_30)
+    contents[tables.STG_CAMPAIGNS] = staged(JAN_30, ("a", "c1", "P", "t", "2026-01-01"))
+    contents[tables.STG_SITE_MONITORING] = staged(JAN_30, ("2026-01-30", "c1", "slow", "99", "1"))
+    source = given(contents)
+    warehouse = working_copy(source, *tables.DDS_TABLES)
+    with pytest.raises(ConstraintViolation, match="rej_site_monitoring: 1 faulty"):
+        run_daily(warehouse, source, JAN_30, strict=True)
+    assert rows_of(warehouse.read(tables.DDS_FACT_ADVERTISING, [JAN_30]), "cost") == [(999,)]
+    assert resume_daily(warehouse, JAN_30)["rej_site_monitoring"] == 1
+
+
+def test_a_daily_run_from_the_warehouse_itself_keeps_the_other_staged_days(given):
+    warehouse = working_copy(given(agency()), *tables.STAGING_TABLES)
+    assert run_daily(warehouse, warehouse.snapshot(), JAN_30)["stg_ad_stats"] == 2
+    assert warehouse.read(tables.STG_AD_STATS).count() == 6
+
+
 def test_an_interrupted_catch_up_ends_as_running_day_by_day_would(given, monkeypatch):
     source = given(agency())
     stepwise, caught_up = (working_copy(source, *tables.DDS_TABLES) for _ in range(2))
