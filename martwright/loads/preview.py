@@ -27,23 +27,27 @@ class Preview:
     def judged(self, dimension: Dimension) -> DataFrame:
         """The lines of the newest extract, each with the reason why it is invalid, if it is."""
         lines = self.files[dimension.staging].newest().lines
-        return judge_clients(lines) if dimension is CLIENTS else judge_campaigns(lines, self._merge(CLIENTS))
+        return judge_clients(lines) if dimension is CLIENTS else judge_campaigns(lines, self._ids(CLIENTS))
 
     def merged(self, dimension: Dimension) -> DataFrame:
         """The merged dimension. It is computed once, so that Spark knows its size when it plans joins to it."""
         if dimension not in self._merged:
-            self._merged[dimension] = materialize(self._merge(dimension))
+            stored = self.source.read(dimension.table)
+            self._merged[dimension] = materialize(merge_extract(dimension, stored, self.judged(dimension)))
         return self._merged[dimension]
 
+    def known_ids(self, dimension: Dimension) -> DataFrame:
+        """Only the `id`s of the merged dimension, which are cheaper to find."""
+        return self._merged[dimension].select("id") if dimension in self._merged else materialize(self._ids(dimension))
+
     def delivered_facts(self, feed: Feed, files: StagedFiles) -> DataFrame:
-        return winning_facts(feed, files.lines, self.merged(feed.dimension))
+        return winning_facts(feed, files.lines, self.known_ids(feed.dimension))
 
     def facts(self, feed: Feed, files: StagedFiles, stored_days: Collection[date] | None = None) -> DataFrame:
         """The facts of the files, and the stored facts of all other days, or of the others among `stored_days`."""
         kept = self.source.read(feed.table, stored_days).where(~is_one_of(feed.day, files.days))
         return kept.drop(feed.table.stamp).unionByName(self.delivered_facts(feed, files))
 
-    def _merge(self, dimension: Dimension) -> DataFrame:
-        if dimension in self._merged:
-            return self._merged[dimension]
-        return merge_extract(dimension, self.source.read(dimension.table), self.judged(dimension))
+    def _ids(self, dimension: Dimension) -> DataFrame:
+        valid = self.judged(dimension).where("reason IS NULL")
+        return self.source.read(dimension.table).select("id").union(valid.select("id")).distinct()

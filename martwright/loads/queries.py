@@ -117,7 +117,7 @@ def site_facts_strict_backfill(spark: SparkSession, location: str) -> DataFrame:
     feed = SITE_MONITORING
     preview = Preview(open_tables(spark, location), *feed.inputs)
     with working_copy(preview.source, feed.table).transaction() as transaction:
-        facts.load_days_strictly(transaction, feed, preview.files[feed.staging], preview.merged(CLIENTS))
+        facts.load_days_strictly(transaction, feed, preview.files[feed.staging], preview.known_ids(CLIENTS))
     return transaction.read(feed.table).select(*feed.table.key, *feed.measures)
 
 
@@ -125,7 +125,7 @@ def ad_late_lines_merge(spark: SparkSession, location: str) -> DataFrame:
     """The advertising facts after all staged lines were upserted under their own date, with how late each came."""
     preview = Preview(open_tables(spark, location), *AD_STATS.inputs)
     with working_copy(preview.source, AD_STATS.table).transaction() as transaction:
-        merge_late_lines(transaction, preview.source.read(AD_STATS.staging), preview.merged(CAMPAIGNS))
+        merge_late_lines(transaction, preview.source.read(AD_STATS.staging), preview.known_ids(CAMPAIGNS))
     return transaction.read(FACTS_WITH_LATENESS).drop("id", "created_at")
 
 
@@ -158,5 +158,5 @@ def _facts_after_load(spark: SparkSession, location: str, feed: Feed, run_date:
     preview = Preview(source, *(feed.dimension.inputs if run_date else feed.inputs))
     files = feed.file_of(source, run_date) if run_date else preview.files[feed.staging]
     with working_copy(source, feed.table).transaction() as transaction:
-        facts.load_days(transaction, feed, files, preview.merged(feed.dimension))
+        facts.load_days(transaction, feed, files, preview.known_ids(feed.dimension))
     return transaction.read(feed.table).select(*feed.table.key, *feed.measures)

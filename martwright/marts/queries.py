@@ -103,9 +103,10 @@ def agency_finance_as_of(spark: SparkSession, location: str) -> DataFrame:
     """Turnover and commission after a backfill, credited to the manager who held the client on each day."""
     source = open_tables(spark, location)
     preview = Preview(source, *AD_STATS.inputs)
+    campaigns = preview.merged(CAMPAIGNS)
     facts = preview.facts(AD_STATS, preview.files[AD_STATS.staging])
     managers = attribution.manager_versions(*source.read_all(CLIENTS.table, CLIENTS.staging))
-    return attribution.finance_as_of(facts, preview.merged(CAMPAIGNS), managers)
+    return attribution.finance_as_of(facts, campaigns, managers)
 
 
 def _stored_client_months(source: Snapshot) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.skew import SALT, hot_key_hashes, fits_broadcast, with_every_salt, with_one_salt
+from martwright.operators.skew import SALT, fits_broadcast, hot_key_hashes, with_every_salt, with_one_salt
 from martwright.session import materialize
 
 VALIDITY = ("valid_from", "valid_to")

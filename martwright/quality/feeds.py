@@ -16,6 +16,9 @@ from martwright.session import materialize
 USUAL_FILES = 7
 SHORTFALL_SHARE = 0.5
 
+# A platform with fewer facts than this on a usual day often halves by chance.
+LEAST_USUAL_COUNT = 5
+
 
 def file_arrivals(lines: DataFrame) -> DataFrame:
     """Per `table_name` and `file_date`: when the file came, and whether a later day's had begun before it was in.
@@ -46,5 +49,5 @@ def platform_shortfalls(facts: DataFrame, campaigns: DataFrame, file_days: Seque
     filled = join_null_safe(expected, counts, ["platform", "file_date"], "left").fillna({"fact_count": 0})
     before = Window.partitionBy("platform").orderBy("file_date").rowsBetween(-USUAL_FILES, -1)
     compared = filled.withColumn("usual_count", F.percentile("fact_count", 0.5).over(before))
-    short = compared.where(F.col("fact_count") < SHORTFALL_SHARE * F.col("usual_count"))
+    short = compared.where(f"usual_count >= {LEAST_USUAL_COUNT} AND fact_count < {SHORTFALL_SHARE} * usual_count")
     return short.select("file_date", "platform", "fact_count", "usual_count")

@@ -86,7 +86,7 @@ def load_balance(preview: Preview, feed: Feed) -> DataFrame:
         F.expr("count_if(NOT is_off AND NOT is_sound) AS unsound"),
         F.expr("count_if(NOT is_off AND is_sound) AS sound"),
     )
-    flagged = join_dimension(per_key, preview.merged(feed.dimension), feed.key, ["true AS is_known"], how="left")
+    flagged = join_dimension(per_key, preview.known_ids(feed.dimension), feed.key, ["true AS is_known"], how="left")
     per_file = flagged.groupBy("file_date").agg(
         *sums("staged_rows", "copies", "off_date"),
         F.expr("sum(if(is_known, 0, sound + unsound)) AS orphan"),

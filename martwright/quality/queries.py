@@ -28,6 +28,8 @@ from martwright.tables import (
     Table,
 )
 
+_FEEDS = {feed.staging: feed for feed in FEEDS}
+
 # For each staging table that refers to a dimension: its column, and that dimension.
 _REFERENCES = {STG_CAMPAIGNS: ("client_id", CLIENTS), **{feed.staging: (feed.key, feed.dimension) for feed in FEEDS}}
 
@@ -72,8 +74,8 @@ def staged_file_arrivals(spark: SparkSession, location: str) -> DataFrame:
 def platform_delivery_shortfalls(spark: SparkSession, location: str) -> DataFrame:
     """The advertising files that bring less than half of a platform's usual facts."""
     preview = Preview(open_tables(spark, location), *AD_STATS.inputs)
-    files = preview.files[AD_STATS.staging]
-    return feeds.platform_shortfalls(preview.delivered_facts(AD_STATS, files), preview.merged(CAMPAIGNS), files.days)
+    files, campaigns = preview.files[AD_STATS.staging], preview.merged(CAMPAIGNS)
+    return feeds.platform_shortfalls(preview.delivered_facts(AD_STATS, files), campaigns, files.days)
 
 
 def ad_line_lateness(spark: SparkSession, location: str) -> DataFrame:
@@ -103,17 +105,16 @@ def dim_lines_quarantine(spark: SparkSession, location: str) -> DataFrame:
 def fact_lines_quarantine(spark: SparkSession, location: str) -> DataFrame:
     """Set aside the advertising and monitoring lines that the loads do not use, and list them with their reasons."""
     preview = Preview(open_tables(spark, location), *CAMPAIGNS.inputs)
-    by_staging = {feed.staging: feed for feed in FEEDS}
 
     def set_aside(staging: Table) -> DataFrame:
-        feed = by_staging[staging]
-        lines, dimension = preview.source.read(staging), preview.merged(feed.dimension)
+        feed = _FEEDS[staging]
+        lines, dimension = preview.source.read(staging), preview.known_ids(feed.dimension)
         transaction.append(feed.rejects, unused_lines(feed, lines, winning_facts(feed, lines, dimension), dimension))
         kept = transaction.read(feed.rejects).withColumnRenamed(feed.key, "key_value")
         return kept.select("line_id", "file_date", "key_value", "reason", "bad_column")
 
     with scratch_warehouse(spark).transaction() as transaction:
-        return _search_each(spark, by_staging, set_aside)
+        return _search_each(spark, _FEEDS, set_aside)
 
 
 def dim_deactivation_preview(spark: SparkSession, location: str) -> DataFrame:
@@ -134,7 +135,7 @@ def ad_fact_restatements(spark: SparkSession, location: str) -> DataFrame:
 def fact_load_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """For each daily file, the rows staged against those loaded and dropped."""
     preview = Preview(open_tables(spark, location), *STAGING_TABLES)
-    return by_table({feed.staging: impact.load_balance(preview, feed) for feed in FEEDS})
+    return _search_each(spark, _FEEDS, lambda staging: impact.load_balance(preview, _FEEDS[staging]))
 
 
 def ad_funnel_violations(spark: SparkSession, location: str) -> DataFrame:

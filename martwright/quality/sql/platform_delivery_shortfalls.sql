@@ -9,4 +9,4 @@ FROM (SELECT DISTINCT file_date FROM stg_ad_stats) AS d
 CROSS JOIN (SELECT DISTINCT platform FROM facts) AS p
 LEFT JOIN facts AS f ON f.file_date = d.file_date AND f.platform IS NOT DISTINCT FROM p.platform
 GROUP BY d.file_date, p.platform
-QUALIFY fact_count < usual_count / 2
+QUALIFY usual_count >= 5 AND fact_count < usual_count / 2

@@ -1,4 +1,4 @@
-"""What SQL equality does not cover: estimates, row order, and the ways that only skewed tables take."""
+"""What the comparison on messy tables does not cover: estimates, row order, rare cases and skewed tables."""
 
 from bisect import bisect_left, bisect_right
 from datetime import date, timedelta
@@ -10,7 +10,7 @@ from martwright.quality.deliveries import flooding_keys
 from martwright.quality.queries import approx_flooding_campaigns
 from martwright.reports import queries
 from martwright.specifications import specification
-from tests.support.building import ad_fact, write_tables
+from tests.support.building import ad_fact, campaign, write_tables
 from tests.support.comparing import assert_matches_sql, rows_of, sql_rows
 
 
@@ -73,6 +73,14 @@ def test_the_rating_comes_in_descending_order(spark, small_agency, as_if_large):
     assert ranks == sorted(ranks)
 
 
+def test_every_kind_of_spend_movement(spark, tmp_path):
+    costs = {1: "5", 2: "5", 3: "9", 4: None, 6: "1"}
+    facts = [ad_fact(date(2026, month, 9), "a", cost) for month, cost in costs.items()]
+    location = write_tables(tmp_path, {tables.DDS_FACT_ADVERTISING: facts, tables.DDS_CAMPAIGNS: [campaign("a")]})
+    movements = rows_of(queries.client_spend_movement(spark, location), "report_month", "movement")
+    assert [movement for _, movement in movements] == ["new", "flat", "up", "down", "lost", "returned"]
+
+
 def test_spikes_of_a_campaign_with_many_facts_a_day(spark, tmp_path):
     days = [date(2026, 1, 1) + timedelta(offset) for offset in range(20)]
     usual = [ad_fact(day, "usual", "100" if day.day == 12 else "1.01") for day in days]
