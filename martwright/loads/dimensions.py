@@ -21,7 +21,7 @@ from martwright.functions.text import is_too_long, real_date
 from martwright.loads.staged import StagedFiles
 from martwright.operators.constraints import count_if_unique
 from martwright.operators.grouping import latest_per_key
-from martwright.operators.joins import is_versioned, lookup
+from martwright.operators.joins import is_versioned, lookup, without_ids
 from martwright.operators.periods import to_versions
 from martwright.session import concurrently, gather_counts
 from martwright.storage.warehouse import Transaction
@@ -132,7 +132,8 @@ def versions_during_replay(dimension: Dimension, stored: DataFrame, judged: Data
 def rejected_lines(judged: DataFrame) -> DataFrame:
     """Every judged line that does not win in its extract, once. A valid one gets the reason `superseded`."""
     winners = judged.where("reason IS NULL").groupBy("file_date", "id").agg(F.max("line_id").alias("line_id"))
-    return judged.join(winners.select("line_id"), "line_id", "left_anti").distinct().fillna({"reason": "superseded"})
+    losers = without_ids(judged, "line_id", winners.selectExpr("line_id AS id"))
+    return losers.distinct().fillna({"reason": "superseded"})
 
 
 def load_dimensions(transaction: Transaction, staged: Mapping[Table, StagedFiles]) -> dict[str, int]:

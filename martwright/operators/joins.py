@@ -80,7 +80,7 @@ def without_ids(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     if not fits_broadcast(words):
         # Spark does not foresee how much the aggregate shrinks, but knows the size of what is written.
         words = materialize(words)
-    marked = rows.join(words, F.shiftright(column, 6) == F.col("_word"), "left")
+    marked = lookup(rows.withColumn("_word", F.shiftright(column, 6)), words, ["_word"], spread_by=[column], how="left")
     return marked.where(f"NOT (bit_get(_bits, int(`{column}` & 63)) <=> 1)").drop("_word", "_bits")
 
 

@@ -28,8 +28,12 @@ def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
 
 
 def with_one_salt(rows: DataFrame, key: Sequence[str], hot: list[int], spread_by: Sequence[str]) -> DataFrame:
-    """For the large side: rows of a hot key are dealt out to the salt buckets by a hash of `spread_by`."""
-    bucket = F.pmod(F.hash(*spread_by), F.lit(SALT_BUCKETS))
+    """For the large side: rows of a hot key are dealt out to the salt buckets by a hash of `spread_by`.
+
+    The partition that a row comes from counts too, so that even exact copies are spread. Unlike a random number, it is
+    the same when a task is repeated.
+    """
+    bucket = F.pmod(F.hash(*spread_by, F.spark_partition_id()), F.lit(SALT_BUCKETS))
     return rows.withColumn(SALT, F.when(F.xxhash64(*key).isin(hot), bucket).otherwise(0))
 
 

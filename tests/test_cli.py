@@ -7,6 +7,7 @@ import pytest
 from martwright import tables
 from martwright.cli import BUSY, REFUSED, main
 from martwright.marts.overview import mart_overview
+from martwright.sources.jdbc import embedded_database
 from martwright.storage.runs import exclusive_run
 from martwright.storage.warehouse import Warehouse
 from tests.support.comparing import rows_of
@@ -49,6 +50,36 @@ def test_from_sample_orders_to_the_rating(spark, run, warehouse, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "rating")), "spend_rank") == [(1,), (2,), (3,), (4,), (5,)]
 
 
+def test_moving_in_catching_up_and_serving_dashboards(spark, run, warehouse, messy):
+    assert run("init", warehouse.root, "--source", messy)["dds_clients"] > 0
+    backlog = run("catch-up", warehouse.root, "--staged", messy)
+    assert backlog["run_dates"][0] == "2025-12-22"
+    assert backlog["skipped"]["2025-12-30"] == ["stg_site_monitoring"]
+    assert run("corrections", warehouse.root, "--staged", messy, "--first", "2026-01-01")["dm_platform_stats"] > 0
+    assert "dds_fact_advertising" in run("compact", warehouse.root, "--max-folders", 2)
+    with embedded_database(spark) as database:
+        served = run("serve", warehouse.root, "--database", database.url, "--connections", 2)
+    assert served == {mart.name: warehouse.read(mart).count() for mart in tables.MART_TABLES}
+
+
+def test_orders_in_a_database(spark, run):
+    with embedded_database(spark) as database:
+        assert run("reload-orders", "--sample", 5, 200, "--database", database.url)["raw_orders"] == 200
+        assert run("client-spend", "--database", database.url) == {"rows": 5}
+
+
+def test_a_stream_works_off_what_a_query_has_written(spark, run, warehouse, tmp_path):
+    run("reload-orders", "--sample", 4, 0, "--warehouse", warehouse.root)
+    run("query", warehouse.root, "sample_orders", "--output", tmp_path / "landing")
+    run("stream", warehouse.root, "--job", "client_spend", "--landing", tmp_path / "landing", "--available-now")
+    assert "|20 " in run("sql", warehouse.root, "SELECT sum(order_count) FROM mart_client_spend_totals")
+
+
+def test_a_query_takes_a_date_only_if_it_has_one(run, messy):
+    assert "|2030-05-06|" in run("query", messy, "sample_site_checks", "--date", "2030-05-06")
+    assert main(["query", messy, "platform_stats", "--date", "2030-05-06"]) == REFUSED
+
+
 def test_exit_codes_tell_a_refusal_from_a_busy_warehouse(warehouse, tmp_path):
     command = ["daily", warehouse.root, "--date", "2026-01-08", "--files", str(tmp_path / "nowhere")]
     assert main(command) == REFUSED

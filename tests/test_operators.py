@@ -43,6 +43,12 @@ def test_lookup_spreads_hot_keys_evenly(spark, as_if_large, skewed):
     assert max(sizes) < 1.3 * 9000 / 8
 
 
+def test_lookup_spreads_exact_copies(spark, as_if_large):
+    copies = spark.range(9000, numPartitions=100).selectExpr("id div 9000 AS key")
+    joined = lookup(copies, spark.range(9).toDF("key"), ["key"], ["key"], "left")
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 2 * 9000 / 8
+
+
 def test_a_dimension_join_spreads_a_hot_id(spark, as_if_large, skewed):
     dimension = spark.range(9000).selectExpr("id", "-id AS value")
     joined = join_dimension(skewed, dimension, "key", ["value"], spread_by=["id"])

@@ -159,8 +159,8 @@ def test_a_patient_run_waits_for_its_turn(warehouse):
 
 
 def test_a_living_run_keeps_its_lease(warehouse):
-    with exclusive_run(warehouse, "long", policy=LeasePolicy(lifetime=timedelta(seconds=2))):
-        time.sleep(2.5)
+    with exclusive_run(warehouse, "long", policy=LeasePolicy(lifetime=timedelta(seconds=4))):
+        time.sleep(4.5)
         with pytest.raises(RunInProgress), exclusive_run(warehouse, "second"):
             pass
 
