@@ -87,7 +87,7 @@ def repeated_orders(orders: DataFrame) -> DataFrame:
 def constraint_audit(tables: Snapshot) -> DataFrame:
     """For every declared key, foreign key, required value and length limit, the number of rows that break it.
 
-    The loads never publish such rows, but imported tables come as they are.
+    The daily loads never publish such rows, but imported tables come as they are.
     """
 
     def tally(table: Table, constraint: str, offenders: DataFrame, weight: str = "1") -> DataFrame:

@@ -26,7 +26,7 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One run generates several hundred classes, and streams generate the same ones for every batch.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    # Recording the Python call site of every column expression slows the building of plans down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -1,3 +1,5 @@
+"""Round trips through CSV, and the rules of sample data. The awkward names are made up."""
+
 from collections import Counter
 from datetime import date
 

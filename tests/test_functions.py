@@ -1,3 +1,5 @@
+"""Column expressions against plain Python. The corrupted numbers, dates and CSV texts are made up."""
+
 import csv
 import io
 import math

@@ -1,3 +1,5 @@
+"""The rules of the marts, on a few made-up rows."""
+
 from datetime import date
 from decimal import Decimal
 

@@ -1,3 +1,5 @@
+"""Publishing tables, and the lock on runs."""
+
 import shutil
 import threading
 import time
