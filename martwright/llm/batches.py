@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import slices
+from martwright.llm.arrays import offsets_of, slices
 from martwright.session import scratch_path
 from martwright.storage.files import Files
 
@@ -61,16 +61,24 @@ def computed(function: Callable[..., pa.Array], result_type: str, *columns: Colu
 
 
 def bites(batches: Batches, limit: int = BITE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that their binary columns hold `limit` bytes at most. A larger row stands alone."""
+    """Cut batches so that they hold about `limit` bytes of text at most. A larger row stands alone."""
     for batch in batches:
-        sizes = np.ones(batch.num_rows, np.int64)
-        for column in batch.columns:
-            if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):
-                sizes += pc.binary_length(column).fill_null(0).to_numpy()
-        for part in slices(sizes, limit):
+        for part in slices(sum(map(_sizes, batch.columns)), limit):
             yield batch[part]
 
 
+def _sizes(values: pa.Array) -> np.ndarray:
+    """The bytes of text in each value, also deep inside it. Anything else counts as one."""
+    if values.type in (pa.binary(), pa.large_binary(), pa.string(), pa.large_string()):
+        return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
+    if pa.types.is_struct(values.type):
+        return sum(map(_sizes, values.flatten()))
+    if pa.types.is_list(values.type):
+        bounds = offsets_of(values.value_lengths().fill_null(0).to_numpy())
+        return np.diff(offsets_of(_sizes(values.flatten()))[bounds])
+    return np.ones(len(values), np.int64)
+
+
 def utf8(column: Column | str = "text") -> Column:
     """A text as bytes, with none for null."""
     return F.coalesce(column, F.lit("")).cast("binary")

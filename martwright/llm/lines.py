@@ -54,8 +54,8 @@ def keep_bitmaps(documents: DataFrame, min_documents: int = 2, keep_first: bool
     return by_document.select("doc_id", flips.alias("flips"))
 
 
-def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Every row with only the kept lines in its `text`, and with `n_lines`, as it was, and `n_dropped`.
+def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame, with_counts: bool = True) -> DataFrame:
+    """Every row with only the kept lines in its `text`. The counts are `n_lines`, as it was, and `n_dropped`.
 
     A row without a bitmap keeps its text, also a null one. A null or empty text has one line.
     """
@@ -63,17 +63,18 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     lines, kept = unused_name(), unused_name()
     rows = rows.withColumn(lines, F.split(F.coalesce("text", F.lit("")), "\n"))
     rows = rows.withColumn(kept, F.coalesce(_kept_lines(F.col(lines), F.col(flips)), lines))
-    outcome = {
-        "text": F.when(F.col(flips).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
-        "n_lines": F.size(lines).cast("long"),
-        "n_dropped": (F.size(lines) - F.size(kept)).cast("long"),
-    }
-    return rows.withColumns(outcome).drop(flips, lines, kept)
+    rows = rows.withColumn("text", F.when(F.col(flips).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+    if with_counts:
+        n_lines = F.size(lines).cast("long")
+        rows = rows.withColumns({"n_lines": n_lines, "n_dropped": n_lines - F.size(kept)})
+    return rows.drop(flips, lines, kept)
 
 
-def drop_repeated_lines(documents: DataFrame, min_documents: int = 2, keep_first: bool = True) -> DataFrame:
+def drop_repeated_lines(
+    documents: DataFrame, min_documents: int = 2, keep_first: bool = True, with_counts: bool = True
+) -> DataFrame:
     """The documents with their own `keep_bitmaps` applied."""
-    return apply_bitmaps(documents, keep_bitmaps(documents, min_documents, keep_first))
+    return apply_bitmaps(documents, keep_bitmaps(documents, min_documents, keep_first), with_counts)
 
 
 def _kept_lines(lines: Column, flips: Column) -> Column:

@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from martwright.llm.batches import utf8
 from martwright.llm.decontamination import find_contamination
 from martwright.llm.lines import drop_repeated_lines
+from martwright.llm.ordinal import OrdinalModel
 from martwright.llm.packing import cut_pieces, place_pieces
+from martwright.llm.quality import fit_quality_model, is_selected, score_quality
 from martwright.llm.simhash import near_duplicate_groups
+from martwright.llm.substrings import remove_repeated_passages
 from martwright.llm.token_files import read_token_files, write_token_files
 from martwright.llm.tokenizing import tokenizer_file
+from martwright.llm.urls import ALLOW, BLOCK, ListedRule, judge_urls, mine_rules, weak_labels
 from martwright.session import scratch_path
 
 CORPUS_TOKENIZER = "word_bpe_49k.json"
@@ -26,6 +30,18 @@ SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 BOILERPLATE_DOCUMENTS = 10
 BENCHMARK_WINDOW_WORDS = 10
+PASSAGE_BYTES = 50
+
+TOXIC_GRADE, JUNK_GRADE, CLEAN_GRADE = 0, 1, 2
+
+URL_LIST = (
+    ListedRule(BLOCK, "net", "/"),
+    ListedRule(ALLOW, "example.net", "/en/"),
+    ListedRule(BLOCK, "example.com", "/de/"),
+    ListedRule(ALLOW, "org", "/fr/"),
+)
+# Words that give away a host of the usual kinds of spam. They only label examples, and block nothing by themselves.
+SPAM_HOST_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -44,6 +60,13 @@ def placed_pieces(documents: DataFrame) -> DataFrame:
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
+def quality_model(documents: DataFrame, labels: DataFrame) -> OrdinalModel:
+    """Learn three grades from the flags `toxic` and `quality`. Flags that leave the grade open are not used."""
+    grade = F.when(F.col("toxic") == 1, TOXIC_GRADE).when(F.col("quality") == 0, JUNK_GRADE)
+    grade = grade.when((F.col("toxic") == 0) & (F.col("quality") == 1), CLEAN_GRADE)
+    return fit_quality_model(documents, labels.select("doc_id", grade.alias("grade")))
+
+
 def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
     """Pack all documents into as few sequences of 4,096 tokens as possible."""
     return placed_pieces(read_documents(spark, location))
@@ -55,6 +78,17 @@ def simhash_groups(spark: SparkSession, location: str) -> DataFrame:
     return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
 
 
+def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
+    """Remove every passage of 50 or more bytes that a document with a smaller id has too."""
+    return remove_repeated_passages(read_documents(spark, location), PASSAGE_BYTES).select(
+        "doc_id",
+        F.length(utf8()).cast("long").alias("n_bytes"),
+        (F.length(utf8()) - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def boilerplate_lines(spark: SparkSession, location: str) -> DataFrame:
     """Remove every line that ten or more documents have."""
     cleaned = drop_repeated_lines(read_documents(spark, location), BOILERPLATE_DOCUMENTS, keep_first=False)
@@ -80,3 +114,17 @@ def stored_tokens(spark: SparkSession, location: str) -> DataFrame:
     folder = scratch_path(spark, "tokens")
     write_token_files(read_documents(spark, location), folder, tokenizer_file(CORPUS_TOKENIZER), STORED_END_ID)
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def url_verdicts(spark: SparkSession, location: str) -> DataFrame:
+    """Judge every page's URL by the list, and where the list is silent, by rules mined from weakly labelled URLs."""
+    pages = read_table(spark, location, "pages")
+    return judge_urls(pages, URL_LIST, mine_rules(weak_labels(pages, URL_LIST, SPAM_HOST_WORDS)))
+
+
+def quality_grades(spark: SparkSession, location: str) -> DataFrame:
+    """Grade every document from toxic (0) over junk (1) to clean (2), and keep those that are probably clean."""
+    documents = read_documents(spark, location)
+    scored = score_quality(documents, quality_model(documents, read_table(spark, location, "labels")), CLEAN_GRADE)
+    keep = is_selected(F.col("tail_probability")).alias("keep")
+    return scored.select("doc_id", "expected_grade", "tail_probability", keep)

@@ -7,6 +7,7 @@ the tokenizer only the words that it has not seen lately, which is several times
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
@@ -28,8 +29,15 @@ TEXT_AT_ONCE = 6 << 20
 REMEMBERED_WORDS = 750_000
 _NEW_TEXT_AT_ONCE = 1 << 16
 
+# Words of these letters, ASCII and Latin-1, are normalised letter by letter and go straight to the tokenizer's model.
+_LETTERS = "".join(letter for letter in map(chr, (*range(0x80), *range(0xC0, 0x100))) if letter.isalpha())
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+
 # A tokenizer is used word by word only if that makes no difference to this text.
-_PROBE = "It's  one of the\n tests , isn't it ?! 12 345 \t'll Σ ΟΔΟΣ e\u0301 \u0301a\u00a0 b 漢 字 . . . in the end  "
+_PROBE = (
+    "It's  one of the\n tests , isn't it?! 12 345 \t'll camelCase.\nNext,line\n\nΣ ΟΔΟΣ e\u0301 \u0301a\u00a0 b 漢 字 "
+    f"{_LETTERS} {' '.join(_LETTERS)} a.b c%%% d... . . in the end  "
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -77,32 +85,47 @@ class Encoder:
         self._ids = pa.array([], pa.list_(pa.uint32()))
         self._uses = np.zeros(0, np.int64)
 
-        # A word begins at a space, unless what follows may be more white space or a special token.
-        # 0xC2 and 0xE1 to 0xE3 are the first bytes of the white space beyond ASCII.
         specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        # No cut is made before what may be white space or a special token. 0xC2 and 0xE1 to 0xE3 are the first bytes
+        # of the white space beyond ASCII.
         self._opens_word = np.arange(256) > ord(" ")
         self._opens_word[[0xC2, 0xE1, 0xE2, 0xE3, *(special.encode()[0] for special in specials)]] = False
-        probe = " a ".join([_PROBE, *specials, _PROBE])
-        by_words, _ = self.encode(pa.array([probe.encode()]))
-        if by_words.tolist() != self._tokenizer.encode(probe, add_special_tokens=False).ids:
-            self._opens_word[:], self._capacity = False, 0
+        self._closes_word = np.isin(np.arange(256), list(set(b"!#$%&*,.") - set("".join(specials).encode())))
+        self._spelling = {ord(letter): self._prepared(letter) for letter in _LETTERS}
+        self._spelling[ord(" ")] = self._prepared(" a").removesuffix(self._prepared("a"))
+
+        self._by_words, probe = True, " a ".join([_PROBE, *specials, _PROBE])
+        ids, _ = self.encode(pa.array([probe.encode()]))
+        self._by_words = ids.tolist() == self._tokenizer.encode(probe, add_special_tokens=False).ids
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts end to end, each followed by `end_id` if there is one, and the texts' offsets."""
         data, offsets = flat_bytes(texts)
-        cuts = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        cuts[spaces] = self._opens_word[data[spaces + 1]]
-        cuts[offsets - 1] = False
-        cuts[offsets] = True
-        bounds = np.flatnonzero(cuts)
-
+        bounds = self._word_bounds(data, offsets) if self._by_words else np.unique(offsets)
         lists = self._look_up(binary_array(data, bounds))
         ids, offsets = lists.flatten().to_numpy(), lists.offsets.to_numpy()[np.searchsorted(bounds, offsets)]
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
+    def _prepared(self, text: str) -> str:
+        """A text as the tokenizer's model gets to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+
+    def _word_bounds(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Cut before the space that leads a word, before the punctuation that trails it, and after a lone line feed."""
+        cuts = np.zeros(len(data) + 1, bool)
+        marks = np.flatnonzero(data[1:-1] < ord("0")) + 1
+        before, at, opens = data[marks - 1], data[marks], self._opens_word[data[marks + 1]]
+        after_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+        cuts[marks] = (at == ord(" ")) & opens | self._closes_word[at] & after_letter
+        cuts[marks[(at == ord("\n")) & opens & (before > ord(" ")) & (before < 0x7F)] + 1] = True
+        cuts[offsets - 1] = False
+        cuts[offsets] = True
+        return np.flatnonzero(cuts)
+
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
@@ -118,7 +141,13 @@ class Encoder:
 
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
         texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        plain = [self._by_words and _PLAIN_WORD.fullmatch(text) for text in texts]
+        rest = [text for text, is_plain in zip(texts, plain) if not is_plain]
+        encoded, model = iter(self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)), self._tokenizer.model
+        lists = [
+            [token.id for token in model.tokenize(text.translate(self._spelling))] if is_plain else next(encoded).ids
+            for text, is_plain in zip(texts, plain)
+        ]
         offsets = offsets_of(np.fromiter(map(len, lists), np.int64)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(lists), ID_TYPE))
 
