@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,8 +23,3 @@ class Draws:
     def integer(self, topic: str, low: int, high: int) -> Column:
         """A whole number from `low` to `high`, both included."""
         return low + F.floor(self.uniform(topic) * (high - low + 1))
-
-    def choice(self, topic: str, options: Sequence[str] | Column) -> Column:
-        """One element of a list or of an array column."""
-        options = options if isinstance(options, Column) else F.lit(list(options))
-        return options[F.floor(self.uniform(topic) * F.size(options)).cast("int")]

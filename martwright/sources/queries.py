@@ -53,9 +53,9 @@ def sample_site_checks(spark: SparkSession, location: str, day: date = SAMPLE_DA
 
 
 def sample_campaigns(spark: SparkSession, location: str, per_client: float = 2.5) -> DataFrame:
-    """A plausible campaign extract for the stored clients."""
-    [clients] = read_tables(spark, location, DDS_CLIENTS)
-    return samples.make_campaigns(clients, round(per_client * clients.count()), SAMPLE_DAY)
+    """Plausible new campaigns for the stored clients, on the platforms and in the formats of the stored campaigns."""
+    clients, campaigns = read_tables(spark, location, DDS_CLIENTS, DDS_CAMPAIGNS)
+    return samples.make_campaigns(clients, round(per_client * clients.count()), SAMPLE_DAY, campaigns)
 
 
 def sample_orders(spark: SparkSession, location: str, per_client: float = 5) -> DataFrame:

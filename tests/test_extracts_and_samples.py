@@ -60,12 +60,18 @@ def test_one_sample_check_in_twenty_is_an_incident(spark, large_agency):
     assert 0.03 < symptoms[True, True, True] / len(rows) < 0.07
 
 
-def test_sample_campaigns_have_known_clients_and_fitting_formats(spark, messy):
+def test_sample_campaigns_are_new_and_have_stored_clients_and_formats(spark, messy):
     clients = {key for (key,) in sql_rows(messy, "SELECT id FROM dds_clients")}
     rows = queries.sample_campaigns(spark, messy, per_client=20).collect()
     assert len({row.id for row in rows}) == 20 * len(clients)
     assert {row.client_id for row in rows} == clients
-    assert all(row.type in samples.FORMATS[row.platform] for row in rows)
+    stored = sql_rows(messy, "SELECT id, platform, type FROM dds_campaigns")
+    assert {(row.platform, row.type) for row in rows} == {row[1:] for row in stored if None not in row}
+
+
+def test_sample_campaigns_take_no_stored_id(spark, small_agency):
+    stored = {key for (key,) in sql_rows(small_agency, "SELECT id FROM dds_campaigns")}
+    assert stored.isdisjoint(row.id for row in queries.sample_campaigns(spark, small_agency).collect())
 
 
 def test_sample_orders_have_known_clients(spark, messy):
