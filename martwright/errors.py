@@ -23,3 +23,7 @@ class ConcurrentChange(WarehouseError):
 
 class RunInProgress(WarehouseError):
     """Another run is active in the warehouse."""
+
+
+class NoConvergence(WarehouseError):
+    """An iterative fit stopped making progress before it was precise enough."""

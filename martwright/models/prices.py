@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from martwright.errors import NoConvergence
 from martwright.operators.grouping import sums
 from martwright.operators.joins import join_dimension, lookup
 from martwright.session import materialize
 
-# Up to this many platforms, their equations are summed in one pass and solved directly.
-DIRECT_PLATFORM_LIMIT = 128
-
-_TOLERANCE = 1e-12
+# The fit ends when the platforms' mean residuals have shrunk to this share of what they were.
+_TOLERANCE = 1e-11
 
 
 def response_curves(facts: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -33,19 +31,19 @@ def response_curves(facts: DataFrame, campaigns: DataFrame) -> DataFrame:
     return lines.where("varies").drop("varies")
 
 
-def price_benchmark(facts: DataFrame, campaigns: DataFrame, direct_limit: int = DIRECT_PLATFORM_LIMIT) -> DataFrame:
+def price_benchmark(facts: DataFrame, campaigns: DataFrame, max_steps: int | None = None) -> DataFrame:
     """Each client's cost per click on each platform, and the `expected_cpc` for that client and that platform.
 
     ln(cpc) is fitted by least squares as a client effect plus a platform effect. Given the platform effects, a client's
     is just the mean of what they leave over, so only one equation per platform remains to be solved.
+
+    That takes at most one step per platform, up to rounding. Raises NoConvergence if the fit stalls, or is not done
+    after `max_steps`, by default a little over twice as many.
     """
     totals = _paid(facts).groupBy("campaign_id").agg(*sums("cost", "clicks"))
     placed = campaigns.where("client_id IS NOT NULL AND platform IS NOT NULL")
     cells = join_dimension(totals, placed, "campaign_id", ["client_id", "platform"]).groupBy("client_id", "platform")
-    prices = materialize(cells.agg(F.expr("double(sum(cost)) / sum(clicks) AS cpc"))).withColumn("y", F.log("cpc"))
-
-    platforms = sorted(name for (name,) in prices.select("platform").distinct().limit(direct_limit + 1).collect())
-    fitted = _solve_directly(prices, platforms) if 0 < len(platforms) <= direct_limit else _solve_iteratively(prices)
+    fitted = _with_residuals(cells.agg(F.expr("double(sum(cost)) / sum(clicks) AS cpc")), max_steps)
     return fitted.selectExpr("client_id", "platform", "cpc", "cpc * exp(-residual) AS expected_cpc")
 
 
@@ -53,55 +51,40 @@ def _paid(facts: DataFrame) -> DataFrame:
     return facts.where("cost > 0 AND clicks > 0")
 
 
-def _solve_directly(prices: DataFrame, platforms: list[str]) -> DataFrame:
-    """Add the `residual`. A client has one row per platform at most, so its window is small."""
-    client = Window.partitionBy("client_id")
-    numbered = prices.withColumn("number", F.array_position(F.lit(platforms), F.col("platform")).cast("int") - 1)
-    described = numbered.select(
-        "number",
-        (F.col("y") - F.avg("y").over(client)).alias("deviation"),
-        F.collect_list("number").over(client).alias("used"),
-    )
-    links = ", ".join(f"sum(int(array_contains(used, {other})) / size(used))" for other in range(len(platforms)))
-    equations = sorted(described.groupBy("number").agg(F.expr(f"array({links})"), F.sum("deviation")).collect())
-
-    _, weights, deviations = map(np.array, zip(*equations, strict=True))
-    # Scaled by the platforms' sizes, a rare one is solved as precisely as a large one.
-    scale = weights.sum(axis=1) ** -0.5
-    system = (np.diag(weights.sum(axis=1)) - weights) * np.outer(scale, scale)
-    effects = scale * np.linalg.lstsq(system, scale * deviations, rcond=_TOLERANCE)[0]
-
-    rest = F.col("y") - F.lit(effects.tolist())[F.col("number")]
-    return numbered.withColumn("residual", rest - F.avg(rest).over(client))
-
-
-def _solve_iteratively(prices: DataFrame) -> DataFrame:
-    """Add the `residual`, for any number of platforms: preconditioned conjugate gradients, with vectors as tables."""
-
-    def centred(vector: DataFrame, value: str) -> DataFrame:
-        """The prices with `residual`: an expression over their and the vector's columns, less its client's mean."""
-        rows = lookup(prices, vector, ["platform"], spread_by=["client_id"]).withColumn("value", F.expr(value))
-        means = materialize(rows.groupBy("client_id").agg(F.avg("value").alias("mean")))
-        return lookup(rows, means, ["client_id"], spread_by=["platform"]).withColumn("residual", F.expr("value - mean"))
-
-    def per_platform(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("platform").agg(F.sum("residual").alias(name))
-
-    def total(vector: DataFrame, term: str) -> float:
-        return vector.selectExpr(f"coalesce(sum({term}), 0D)").collect()[0][0]
-
-    sizes = materialize(prices.groupBy("platform").agg(F.count("*").alias("size")))
-    state = sizes.join(per_platform(centred(sizes, "y"), "gap"), "platform")
-    state = materialize(state.selectExpr("*", "0D AS effect", "gap / size AS direction"))
-    error = total(state, "gap * gap / size")
-    enough = max(error, 1.0) * _TOLERANCE**2
-    while error > enough:
-        state = materialize(state.join(per_platform(centred(state, "direction"), "response"), "platform"))
-        step = error / total(state, "direction * response")
-        state = state.withColumns(
-            {"effect": F.col("effect") + step * F.col("direction"), "gap": F.col("gap") - step * F.col("response")}
-        )
-        previous, error = error, total(state, "gap * gap / size")
-        direction = F.col("gap") / F.col("size") + error / previous * F.col("direction")
-        state = state.withColumn("direction", direction).drop("response")
-    return centred(state, "y - effect")
+def _with_residuals(prices: DataFrame, max_steps: int | None) -> DataFrame:
+    """Preconditioned conjugate gradients. The `residual` and the search `direction` are columns of the prices."""
+    rows = materialize(prices.withColumns({"residual": _less_client_mean(F.log("cpc")), "direction": F.lit(0.0)}))
+    means, error, platforms = _platform_means(rows)
+    enough, carried = max(error, 1.0) * _TOLERANCE**2, 0.0
+    for _ in range(2 * platforms + 10 if max_steps is None else max_steps):
+        if error <= enough:
+            break
+        direction = _less_client_mean(F.col("mean")) + carried * F.col("direction")
+        turned = lookup(rows, means, ["platform"], spread_by=["client_id"], row_counts="size")
+        turned = turned.withColumn("direction", direction).drop("mean", "size")
+        rows, curvature, _ = _summed(turned, "pow(direction, 2)")
+        if not curvature > 0:
+            break
+        rows = rows.withColumn("residual", F.col("residual") - error / curvature * F.col("direction"))
+        previous, (means, error, _) = error, _platform_means(rows)
+        carried = error / previous
+    if not error <= enough:
+        raise NoConvergence(f"the fit of {platforms} platform effects stopped at a squared error of {error:.3g}")
+    return rows
+
+
+def _less_client_mean(value: Column) -> Column:
+    """A client has one row per platform at most, so its window is small."""
+    return value - F.avg(value).over(Window.partitionBy("client_id"))
+
+
+def _platform_means(rows: DataFrame) -> tuple[DataFrame, float, int]:
+    means = rows.groupBy("platform").agg(F.avg("residual").alias("mean"), F.count("*").alias("size"))
+    return _summed(means, "size * pow(mean, 2)")
+
+
+def _summed(rows: DataFrame, term: str) -> tuple[DataFrame, float, int]:
+    """The rows once computed, with the sum of an expression over them and their number."""
+    seen = Observation()
+    rows = materialize(rows.observe(seen, F.expr(f"coalesce(sum({term}), 0D) AS total"), F.count("*").alias("rows")))
+    return rows, seen.get["total"], seen.get["rows"]

@@ -7,12 +7,13 @@ import pandas as pd
 import pytest
 
 from martwright import tables
+from martwright.errors import NoConvergence
 from martwright.models import conversions, prices, queries
 from martwright.models.quality import MODEL_QUALITY
 from martwright.sources.catalog import read_tables
 from martwright.specifications import specification
 from martwright.storage.warehouse import Warehouse
-from tests.support.building import ad_fact, site_check, write_tables
+from tests.support.building import ad_fact, campaign, frame, site_check, write_tables
 from tests.support.comparing import assert_same_rows, rows_of, sql_rows
 from tests.support.messy import MessyAgency
 
@@ -123,16 +124,36 @@ def test_equal_campaigns_share_one_segment(spark, tmp_path):
     assert rows_of(segments, "segment") == [(0,)] * 3
 
 
-@pytest.mark.parametrize("direct_limit", [prices.DIRECT_PLATFORM_LIMIT, 1], ids=["direct", "iterative"])
-def test_expected_click_prices_equal_dense_least_squares(spark, messy, direct_limit):
+def assert_least_squares(found: pd.DataFrame) -> None:
+    design = pd.get_dummies(found[["client_id", "platform"]]).to_numpy(float)
+    effects = np.linalg.lstsq(design, np.log(found.cpc))[0]
+    np.testing.assert_allclose(found.expected_cpc, np.exp(design @ effects), rtol=1e-9)
+
+
+def test_expected_click_prices_equal_dense_least_squares(spark, messy):
     facts, campaigns = read_tables(spark, messy, tables.DDS_FACT_ADVERTISING, tables.DDS_CAMPAIGNS)
-    found = prices.price_benchmark(facts, campaigns, direct_limit).toPandas()
+    found = prices.price_benchmark(facts, campaigns).toPandas()
     paid = f"""SELECT client_id, platform, sum(cost)::DOUBLE / sum(clicks) FROM ({specification("campaign_facts")})
         WHERE cost > 0 AND clicks > 0 AND platform IS NOT NULL GROUP BY ALL"""
     assert_same_rows([row[:3] for row in found.itertuples(index=False)], sql_rows(messy, paid))
-    design = pd.get_dummies(found[["client_id", "platform"]]).to_numpy(float)
-    effects = np.linalg.lstsq(design, np.log(found.cpc))[0]
-    np.testing.assert_allclose(found.expected_cpc, np.exp(design @ effects), rtol=1e-9)
+    assert_least_squares(found)
+    with pytest.raises(NoConvergence):
+        prices.price_benchmark(facts, campaigns, max_steps=1)
+
+
+def test_click_prices_of_200_platforms_in_disconnected_groups(spark):
+    draw, usage = np.random.default_rng(1), ((0, 1), (1, 2), (1, 2, 3), (3, 4), (4,))
+    campaigns = [
+        campaign(f"{group}/{number}/{platform}", f"{group}/{number}", f"{group}/{platform}")
+        for group in range(40)
+        for number, platforms in enumerate(usage)
+        for platform in platforms
+    ]
+    facts = [ad_fact(date(2026, 1, 1), key, str(draw.integers(1, 999))) for key, *_ in campaigns]
+    stored = frame(spark, tables.DDS_FACT_ADVERTISING, facts), frame(spark, tables.DDS_CAMPAIGNS, campaigns)
+    found = prices.price_benchmark(*stored).toPandas()
+    assert found.platform.nunique() == 200
+    assert_least_squares(found)
 
 
 @pytest.mark.parametrize(
