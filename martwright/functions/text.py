@@ -47,4 +47,5 @@ def is_off_date() -> Column:
 
 def is_too_long(max_lengths: Mapping[str, int]) -> Column:
     """Whether any of the columns has more code points than its limit. Never null."""
-    return F.expr(" OR ".join(f"(length(`{name}`) > {limit}) IS TRUE" for name, limit in max_lengths.items()))
+    excesses = (f"(length(`{name}`) > {limit}) IS TRUE" for name, limit in max_lengths.items())
+    return F.expr(" OR ".join(excesses) or "false")

@@ -8,7 +8,7 @@ alone. One that only invalid lines name stays as it is, so that a typing error n
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -23,7 +23,7 @@ from martwright.operators.constraints import count_if_unique
 from martwright.operators.grouping import latest_per_key
 from martwright.operators.joins import is_versioned, lookup, without_ids
 from martwright.operators.periods import to_versions
-from martwright.session import concurrently, gather_counts
+from martwright.session import concurrently, gather_counts, materialize
 from martwright.storage.warehouse import Transaction
 from martwright.tables import DDS_CAMPAIGNS, DDS_CLIENTS, REJ_CAMPAIGNS, REJ_CLIENTS, STG_CAMPAIGNS, STG_CLIENTS, Table
 
@@ -54,15 +54,13 @@ CLIENTS = Dimension("clients", STG_CLIENTS, DDS_CLIENTS, REJ_CLIENTS)
 CAMPAIGNS = Dimension("campaigns", STG_CAMPAIGNS, DDS_CAMPAIGNS, REJ_CAMPAIGNS, parent=CLIENTS)
 
 
-def with_known_flag(
-    lines: DataFrame, dimension: DataFrame, on: str, as_of: str = "file_date", skewed_like: DataFrame | None = None
-) -> DataFrame:
+def with_known_flag(lines: DataFrame, dimension: DataFrame, on: str, as_of: str = "file_date") -> DataFrame:
     """Add `is_known` to staged lines: whether the dimension held the id in column `on` on the date in `as_of`."""
     if is_versioned(dimension):
         ids = dimension.groupBy(F.col("id").alias(on)).agg(F.min("valid_from").alias("known_since"))
     else:
         ids = dimension.select(F.col("id").alias(on), date_literal(date.min).alias("known_since"))
-    flagged = lookup(lines, ids, [on], spread_by=["line_id"], how="left", skewed_like=skewed_like)
+    flagged = lookup(lines, ids, [on], spread_by=["line_id"], how="left")
     return flagged.withColumn("is_known", F.expr(f"(known_since <= `{as_of}`) IS TRUE")).drop("known_since")
 
 
@@ -138,6 +136,13 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
 
 def load_dimensions(transaction: Transaction, staged: Mapping[Table, StagedFiles]) -> dict[str, int]:
     """Merge the newest extract of each given staging table, clients first. Returns the rows written, by table name."""
+    return gather_counts(transaction.spark, *merge_dimensions(transaction, staged))
+
+
+def merge_dimensions(
+    transaction: Transaction, staged: Mapping[Table, StagedFiles]
+) -> list[Callable[[], dict[str, int]]]:
+    """Write the merged dimensions, and return the checks that must be carried out before they are published."""
     follow_ups = []
     for dimension in (CLIENTS, CAMPAIGNS):
         if dimension.staging not in staged:
@@ -146,10 +151,15 @@ def load_dimensions(transaction: Transaction, staged: Mapping[Table, StagedFiles
         if dimension is CLIENTS:
             judged = judge_clients(extract.lines)
         else:
-            judged = judge_campaigns(extract.lines, transaction.read(DDS_CLIENTS))
-        transaction.overwrite(dimension.table, merge_extract(dimension, transaction.read(dimension.table), judged))
+            judged = materialize(judge_campaigns(extract.lines, transaction.read(DDS_CLIENTS)))
+        write_dimension(transaction, dimension, merge_extract(dimension, transaction.read(dimension.table), judged))
         follow_ups.append(partial(account_for_extracts, transaction, dimension, judged, extract.days))
-    return gather_counts(transaction.spark, *follow_ups)
+    return follow_ups
+
+
+def write_dimension(transaction: Transaction, dimension: Dimension, merged: DataFrame) -> None:
+    """Over-long lines have been set aside by now. A row that was imported too long must not block every merge."""
+    transaction.overwrite(dimension.table.without_limits(), merged)
 
 
 def account_for_extracts(
@@ -166,7 +176,9 @@ def account_for_extracts(
 
 
 def _common_reason(dimension: Dimension) -> Column:
-    return F.when(F.col("id").isNull(), "null_id").when(is_too_long(dimension.table.max_lengths), "too_long")
+    # An over-long reference names no client, and is reported as that.
+    limits = {name: limit for name, limit in dimension.table.max_lengths.items() if name != "client_id"}
+    return F.when(F.col("id").isNull(), "null_id").when(is_too_long(limits), "too_long")
 
 
 def _typed_attributes(dimension: Dimension) -> list[Column | str]:

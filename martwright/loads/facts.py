@@ -3,25 +3,29 @@
 A line is usable if it carries the date of its own file, names a known campaign or client, active or not, and all its
 measures are well formed. Of several usable lines for one key, the last wins. A file replaces its whole day, so one
 without a usable line leaves the day empty. Every line that is not loaded is kept, with the reason.
+
+The lines are read twice. First they are reduced to one row per day and key, from which the facts come. Those rows also
+tell the few keys that have any other line, and only the lines of those keys are looked at again with their text.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.dates import is_one_of
 from martwright.functions.text import are_numbers, first_malformed, is_off_date
 from martwright.loads.dimensions import CAMPAIGNS, CLIENTS, Dimension, with_known_flag
 from martwright.loads.staged import StagedFiles
 from martwright.operators.constraints import count_by_period_if_unique
-from martwright.operators.grouping import latest_per_key
-from martwright.operators.joins import join_dimension, lookup, without_ids
+from martwright.operators.joins import join_dimension, lookup_few
 from martwright.operators.periods import distinct_days
-from martwright.session import concurrently, materialize
+from martwright.session import gather_counts, materialize
 from martwright.storage.snapshot import Snapshot
 from martwright.storage.warehouse import Transaction
 from martwright.tables import (
@@ -77,61 +81,107 @@ SITE_MONITORING = Feed(STG_SITE_MONITORING, DDS_FACT_SITE_HEALTH, REJ_SITE_MONIT
 FEEDS = (AD_STATS, SITE_MONITORING)
 
 
-def readable_facts(feed: Feed, lines: DataFrame) -> DataFrame:
-    """The well-formed lines that carry the date of their file, typed as facts. A fact's `id` is its `line_id`."""
-    return lines.where(~is_off_date() & are_numbers(feed.measures)).select(
-        F.col("line_id").alias("id"), F.col("file_date").alias(feed.day), feed.key, *feed.typed_measures()
+@dataclass(frozen=True)
+class Delivery:
+    """Some files of a feed, and their `tally`."""
+
+    feed: Feed
+    files: StagedFiles
+    keys: DataFrame
+
+    @classmethod
+    def of(cls, feed: Feed, files: StagedFiles) -> Delivery:
+        """Read the lines once. This needs no dimension, so it can be done while the dimensions are merged."""
+        return cls(feed, files, materialize(tally(feed, files.lines)))
+
+
+def tally(feed: Feed, lines: DataFrame) -> DataFrame:
+    """One row per `file_date` and key, with the `id` and the typed measures of its last readable line, if it has one.
+
+    It also has the key's `line_count`, whether the key `has_others` than that line, and whether its lines of the right
+    date are `repeated` or any is `malformed`. Every task reduces a flooding key to one row before the shuffle.
+    """
+    judged = lines.withColumn("dated", F.when(~is_off_date(), F.col("line_id")))
+    judged = judged.withColumn("readable", F.when(are_numbers(feed.measures), F.col("dated")))
+    typed = judged.select("file_date", feed.key, "line_id", "dated", "readable", *feed.typed_measures())
+    aggregates = (
+        "max(readable) AS id",
+        *(f"max_by(`{name}`, readable) AS `{name}`" for name in feed.measures),
+        "count(1) AS line_count",
+        "min(line_id) < max(line_id) OR count(readable) = 0 AS has_others",
+        "(min(dated) < max(dated)) IS TRUE AS repeated",
+        "count(readable) < count(dated) AS malformed",
     )
+    return typed.groupBy("file_date", feed.key).agg(*map(F.expr, aggregates))
+
+
+def facts_of(feed: Feed, keys: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The facts of a `tally`, one per day and key. A fact's `id` is the `line_id` of the line that delivered it."""
+    facts = keys.where("id IS NOT NULL").select("id", F.col("file_date").alias(feed.day), feed.key, *feed.measures)
+    return join_dimension(facts, dimension, feed.key, as_of=feed.day, how="left_semi")
 
 
 def winning_facts(feed: Feed, lines: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The facts that the lines deliver, one per day and key."""
-    latest = latest_per_key(readable_facts(feed, lines), feed.table.key, ["id"])
-    # The join comes after the aggregate, where a flooding key is down to one row a day.
-    return join_dimension(latest, dimension, feed.key, as_of=feed.day, how="left_semi")
+    """The facts that the lines deliver."""
+    return facts_of(feed, tally(feed, lines), dimension)
 
 
-def judge_lines(feed: Feed, lines: DataFrame, dimension: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+def judge_lines(feed: Feed, lines: DataFrame, dimension: DataFrame) -> DataFrame:
     """Add `reason`, why the line is unusable or null, and for a malformed line the first `bad_column`."""
-    flagged = with_known_flag(lines, dimension, feed.key, skewed_like=skewed_like)
-    judged = flagged.withColumn("reason", F.when(is_off_date(), "off_date").when(~F.col("is_known"), "orphan"))
-    judged = judged.withColumn("bad_column", F.when(F.col("reason").isNull(), first_malformed(feed.measures)))
-    return judged.withColumn("reason", F.expr("if(bad_column IS NULL, reason, 'malformed')")).drop("is_known")
+    return _with_reason(feed, with_known_flag(lines, dimension, feed.key))
 
 
-def unused_lines(feed: Feed, lines: DataFrame, facts: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Every line that is behind none of the facts, once. A usable one gets the reason `superseded`."""
-    unused = without_ids(lines, "line_id", facts).distinct()
-    return judge_lines(feed, unused, dimension, skewed_like=lines).fillna({"reason": "superseded"})
+def unused_lines(delivery: Delivery, dimension: DataFrame, refused: Collection[date] = ()) -> DataFrame:
+    """Every line that is behind no fact, once, also with whether its key is `repeated`.
 
+    A usable one gets the reason `superseded`. Of the files of the `refused` days, no line is behind a fact.
+    """
+    feed, is_refused = delivery.feed, is_one_of("file_date", refused)
+    keys = delivery.keys.withColumnRenamed("id", "winner").drop(*feed.measures)
+    keys = join_dimension(keys, dimension, feed.key, ["true AS is_known"], as_of="file_date", how="left")
+    keys = keys.withColumn("winner", F.when(F.col("is_known") & ~is_refused, F.col("winner")))
+    contested = keys.where("has_others OR winner IS NULL").fillna({"is_known": False}).drop("has_others", "malformed")
+    lines = lookup_few(delivery.files.lines, contested, ["file_date", feed.key], ["line_id"], row_counts="line_count")
+    return _with_reason(feed, lines.where("NOT (line_id <=> winner)").distinct()).fillna({"reason": "superseded"})
 
-def replace_days(transaction: Transaction, feed: Feed, files: StagedFiles, dimension: DataFrame) -> None:
-    """Write the facts of the files in place of their days. `account_for_days` must follow before publishing."""
-    transaction.replace(feed.table, winning_facts(feed, files.lines, dimension), files.days)
 
+def replace_days(transaction: Transaction, delivery: Delivery, dimension: DataFrame) -> None:
+    """Write the facts of the files in place of their days."""
+    transaction.replace(delivery.feed.table, facts_of(delivery.feed, delivery.keys, dimension), delivery.files.days)
 
-def account_for_days(transaction: Transaction, feed: Feed, files: StagedFiles, dimension: DataFrame) -> dict[str, int]:
-    """Check the key of the replaced days, and keep the lines that were not loaded.
 
-    Returns the rows written by table name, and the facts of each day under `<table name>/<day>`.
-    """
-    facts = transaction.read(feed.table, files.days)
-    loaded, rejected = concurrently(
-        transaction.spark,
-        lambda: count_by_period_if_unique(facts, feed.table),
-        lambda: transaction.replace(feed.rejects, unused_lines(feed, files.lines, facts, dimension), files.days),
-    )
-    per_day = {f"{feed.table.name}/{day}": loaded.get(day, 0) for day in files.days}
+def count_facts(transaction: Transaction, delivery: Delivery) -> dict[str, int]:
+    """Check the key of the replaced days, and count their facts: by table name, and by `<table name>/<day>`."""
+    table, days = delivery.feed.table, delivery.files.days
+    loaded = count_by_period_if_unique(transaction.read(table, days), table)
+    per_day = {f"{table.name}/{day}": loaded.get(day, 0) for day in days}
     for name, count in per_day.items():
         log.log(logging.INFO if count else logging.WARNING, "%s: %d rows loaded", name, count)
-    log.info("%s: %d lines were not loaded", feed.staging.name, rejected)
-    return {feed.table.name: sum(loaded.values()), feed.rejects.name: rejected, **per_day}
+    return {table.name: sum(loaded.values()), **per_day}
+
+
+def keep_unused_lines(transaction: Transaction, delivery: Delivery, dimension: DataFrame) -> dict[str, int]:
+    """Write the lines that are not loaded in place of the earlier rejects of their days. Returns their number."""
+    rejected = transaction.replace(delivery.feed.rejects, unused_lines(delivery, dimension), delivery.files.days)
+    log.info("%s: %d lines were not loaded", delivery.feed.staging.name, rejected)
+    return {delivery.feed.rejects.name: rejected}
 
 
 def load_days(transaction: Transaction, feed: Feed, files: StagedFiles, dimension: DataFrame) -> dict[str, int]:
-    """Replace the days of the files, however many, and no others."""
-    replace_days(transaction, feed, files, dimension)
-    return account_for_days(transaction, feed, files, dimension)
+    """Replace the days of the files, however many, and no others. Returns the rows written."""
+    return load_delivery(transaction, Delivery.of(feed, files), dimension)
+
+
+def load_delivery(
+    transaction: Transaction, delivery: Delivery, dimension: DataFrame, *then: Callable[[], Mapping[str, int]]
+) -> dict[str, int]:
+    """As `load_days`. The actions of `then` start as soon as the facts are written, and add their counts."""
+
+    def facts() -> dict[str, int]:
+        replace_days(transaction, delivery, dimension)
+        return gather_counts(transaction.spark, lambda: count_facts(transaction, delivery), *then)
+
+    return gather_counts(transaction.spark, facts, lambda: keep_unused_lines(transaction, delivery, dimension))
 
 
 def load_days_strictly(transaction: Transaction, feed: Feed, files: StagedFiles, dimension: DataFrame) -> list[date]:
@@ -141,20 +191,24 @@ def load_days_strictly(transaction: Transaction, feed: Feed, files: StagedFiles,
     file, and its day stays as stored. Those lines are kept as `malformed` and `repeated_key`, and the blameless lines
     of a refused file as `file_refused`. Returns the refused days.
     """
-    per_key = files.lines.where(~is_off_date()).groupBy("file_date", feed.key)
-    faults = per_key.agg(
-        F.expr("min(line_id) < max(line_id) AS is_repeated"), F.bool_and(are_numbers(feed.measures)).alias("is_sound")
-    ).where("is_repeated OR NOT is_sound")
-    faults = materialize(join_dimension(faults, dimension, feed.key, as_of="file_date", how="left_semi"))
+    delivery = Delivery.of(feed, files)
+    faults = delivery.keys.where("repeated OR malformed")
+    faults = join_dimension(faults, dimension, feed.key, as_of="file_date", how="left_semi")
     refused = distinct_days(faults, "file_date")
 
-    accepted = files.only(set(files.days) - set(refused))
-    replace_days(transaction, feed, accepted, dimension)
-    unused = unused_lines(feed, files.lines, transaction.read(feed.table, accepted.days), dimension)
-    reason = "CASE WHEN reason <> 'superseded' THEN reason WHEN is_repeated THEN 'repeated_key' ELSE 'file_refused' END"
-    explained = lookup(unused, faults, ["file_date", feed.key], spread_by=["line_id"], how="left")
-    transaction.replace(feed.rejects, explained.withColumn("reason", F.expr(reason)), files.days)
+    accepted = set(files.days) - set(refused)
+    keys = delivery.keys.where(is_one_of("file_date", accepted))
+    replace_days(transaction, Delivery(feed, files.only(accepted), keys), dimension)
+    reason = "CASE WHEN reason <> 'superseded' THEN reason WHEN repeated THEN 'repeated_key' ELSE 'file_refused' END"
+    explained = unused_lines(delivery, dimension, refused).withColumn("reason", F.expr(reason))
+    transaction.replace(feed.rejects, explained, files.days)
     if refused:
         days = ", ".join(map(str, refused))
         log.warning("%s: refused the files of %s; see %s", feed.staging.name, days, feed.rejects.name)
     return refused
+
+
+def _with_reason(feed: Feed, flagged: DataFrame) -> DataFrame:
+    judged = flagged.withColumn("reason", F.when(is_off_date(), "off_date").when(~F.col("is_known"), "orphan"))
+    judged = judged.withColumn("bad_column", F.when(F.col("reason").isNull(), first_malformed(feed.measures)))
+    return judged.withColumn("reason", F.expr("if(bad_column IS NULL, reason, 'malformed')")).drop("is_known")

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from martwright.loads import dimensions, facts, history, staging
 from martwright.loads.dimensions import CAMPAIGNS, CLIENTS
-from martwright.loads.facts import AD_STATS, SITE_MONITORING, Feed
+from martwright.loads.facts import AD_STATS, SITE_MONITORING, Delivery, Feed
 from martwright.loads.late_lines import FACTS_WITH_LATENESS, merge_late_lines
 from martwright.loads.orders import reload_raw_tables
 from martwright.loads.preview import Preview
 from martwright.loads.staged import staged_files
 from martwright.operators.grouping import union_all
 from martwright.operators.joins import lookup
+from martwright.session import concurrently
 from martwright.sources.catalog import open_tables, read_tables, scratch_warehouse, working_copy
 from martwright.sources.extracts import kind_of
 from martwright.sources.inbox import open_inbox
@@ -157,6 +158,7 @@ def _facts_after_load(spark: SparkSession, location: str, feed: Feed, run_date:
     source = open_tables(spark, location)
     preview = Preview(source, *(feed.dimension.inputs if run_date else feed.inputs))
     files = feed.file_of(source, run_date) if run_date else preview.files[feed.staging]
+    delivery, ids = concurrently(spark, lambda: Delivery.of(feed, files), lambda: preview.known_ids(feed.dimension))
     with working_copy(source, feed.table).transaction() as transaction:
-        facts.load_days(transaction, feed, files, preview.known_ids(feed.dimension))
+        facts.load_delivery(transaction, delivery, ids)
     return transaction.read(feed.table).select(*feed.table.key, *feed.measures)

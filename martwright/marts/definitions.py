@@ -29,12 +29,14 @@ def site_status(server_errors: Column) -> Column:
     return F.when(server_errors > 0, "PROBLEM").otherwise("OK")
 
 
-def platform_stats(facts: DataFrame, campaigns: DataFrame) -> DataFrame:
+def platform_stats(facts: DataFrame, campaigns: DataFrame, *, keyed: bool = False) -> DataFrame:
     """Per day and platform: mean click-through rate in percent, mean cost per click, and clicks.
 
-    Both means are of the campaigns' own ratios, so a small campaign weighs as much as a large one.
+    Both means are of the campaigns' own ratios, so a small campaign weighs as much as a large one. Facts that are known
+    to be `keyed`, one per day and campaign, have no hot key to look for.
     """
-    placed = join_dimension(facts, campaigns, "campaign_id", ["platform"], as_of="report_date", spread_by=["id"])
+    spread_by = () if keyed else ["id"]
+    placed = join_dimension(facts, campaigns, "campaign_id", ["platform"], as_of="report_date", spread_by=spread_by)
     operands = placed.selectExpr(
         "report_date",
         "platform",
@@ -52,14 +54,15 @@ def platform_stats(facts: DataFrame, campaigns: DataFrame) -> DataFrame:
     return means.withColumns({name: checked_cast(F.col(name), "decimal(10,2)") for name in ("avg_ctr", "avg_cpc")})
 
 
-def site_reliability(checks: DataFrame, clients: DataFrame, *further_measures: Column) -> DataFrame:
+def site_reliability(checks: DataFrame, clients: DataFrame, *measures: Column, keyed: bool = False) -> DataFrame:
     """Per day and website: mean load time, server errors and status. Clients that share a website merge."""
-    placed = join_dimension(checks, clients, "client_id", ["website"], as_of="check_date", spread_by=["id"])
+    spread_by = () if keyed else ["id"]
+    placed = join_dimension(checks, clients, "client_id", ["website"], as_of="check_date", spread_by=spread_by)
     return placed.groupBy(F.col("check_date").alias("report_date"), "website").agg(
         rounded_mean("load_time_ms").alias("avg_load_time"),
         F.sum("server_errors").alias("total_errors"),
         site_status(F.sum("server_errors")).alias("status"),
-        *further_measures,
+        *measures,
     )
 
 

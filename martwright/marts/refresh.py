@@ -18,11 +18,12 @@ from martwright.functions.dates import days_in
 from martwright.loads.facts import AD_STATS, SITE_MONITORING, Feed
 from martwright.marts import definitions
 from martwright.operators.joins import join_null_safe
-from martwright.session import concurrently, materialize
+from martwright.session import concurrently, gather_counts, materialize
 from martwright.storage.snapshot import Snapshot
 from martwright.storage.warehouse import Transaction
 from martwright.tables import (
     DDS_FACT_ADVERTISING,
+    DIMENSION_TABLES,
     DM_AGENCY_FINANCE,
     DM_CLIENT_KPI,
     DM_PLATFORM_STATS,
@@ -54,7 +55,7 @@ class DailyMart:
 
     table: Table
     feed: Feed
-    compute: Callable[[DataFrame, DataFrame], DataFrame]
+    compute: Callable[..., DataFrame]
 
 
 PLATFORM_MART = DailyMart(DM_PLATFORM_STATS, AD_STATS, definitions.platform_stats)
@@ -62,14 +63,28 @@ SITE_MART = DailyMart(DM_SITE_RELIABILITY, SITE_MONITORING, definitions.site_rel
 
 
 def refresh_daily_mart(
-    transaction: Transaction, mart: DailyMart, dimension: DataFrame, days: Collection[date] | None
+    transaction: Transaction, mart: DailyMart, dimension: DataFrame, days: Collection[date] | None, keyed: bool = False
 ) -> dict[str, int]:
-    """Recompute the given days from the facts and upsert them. With None, the mart is built afresh for all days."""
-    fresh = mart.compute(transaction.read(mart.feed.table, days), dimension)
+    """Recompute the given days from the facts and upsert them. With None, the mart is built afresh for all days.
+
+    `keyed` says that a load has just left those days with one fact per key.
+    """
+    fresh = mart.compute(transaction.read(mart.feed.table, days), dimension, keyed=keyed)
     written = transaction.overwrite(mart.table, fresh) if days is None else transaction.upsert(mart.table, fresh, days)
     return {mart.table.name: written}
 
 
+def rebuild_marts(transaction: Transaction) -> dict[str, int]:
+    """Build all four marts afresh from the stored facts and dimensions."""
+    clients, campaigns = transaction.read_all(*DIMENSION_TABLES)
+    return gather_counts(
+        transaction.spark,
+        lambda: refresh_daily_mart(transaction, PLATFORM_MART, campaigns, None),
+        lambda: refresh_daily_mart(transaction, SITE_MART, clients, None),
+        lambda: refresh_monthly_marts(transaction, campaigns, clients, None),
+    )
+
+
 def refresh_monthly_marts(
     transaction: Transaction,
     campaigns: DataFrame,

@@ -4,14 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.skew import SALT, fits_broadcast, hot_key_hashes, with_every_salt, with_one_salt
+from martwright.operators.skew import (
+    SALT,
+    fits_broadcast,
+    heaviest_key_hashes,
+    hot_key_hashes,
+    with_every_salt,
+    with_one_salt,
+)
 from martwright.session import materialize
 
 VALIDITY = ("valid_from", "valid_to")
 
+# The most 64-bit words in a filter of keys, which is thus 8 MB at most.
+KEY_FILTER_WORDS = 1 << 20
+
 
 def is_versioned(dimension: DataFrame) -> bool:
     """Whether the dimension has a row per version, with `valid_from` and an exclusive `valid_to`, null if open."""
@@ -51,20 +61,41 @@ def lookup(
     key: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    skewed_like: DataFrame | None = None,
+    row_counts: str | None = None,
 ) -> DataFrame:
     """Join to a table with one row per key, where one key may hold any share of `rows`. Null matches null.
 
-    A table within the session's broadcast limit is broadcast. Beyond it, a first pass finds the hot keys, in `rows` or
-    in a superset `skewed_like` that is cheaper to read. Only they are salted, by the columns `spread_by`.
+    A table within the session's broadcast limit is broadcast. Beyond it the hot keys are salted, by the columns
+    `spread_by`. A first pass over `rows` finds them, unless the table's column `row_counts` says how many each key has.
     """
     if fits_broadcast(table):
         return join_null_safe(rows, F.broadcast(table), key, how)
-    if hot := hot_key_hashes(rows if skewed_like is None else skewed_like, key):
+    if hot := heaviest_key_hashes(table, key, row_counts) if row_counts else hot_key_hashes(rows, key):
         rows, table, key = with_one_salt(rows, key, hot, spread_by), with_every_salt(table, key, hot), [*key, SALT]
     return join_null_safe(rows, table, key, how).drop(SALT)
 
 
+def lookup_few(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str], row_counts: str
+) -> DataFrame:
+    """An inner `lookup` in which most rows find nothing. Those are dropped where they are read, not shuffled first."""
+    table = materialize(table)
+    if not fits_broadcast(table):
+        rows = rows.where(_may_be_in(table, key))
+    return lookup(rows, table, key, spread_by, row_counts=row_counts)
+
+
+def _may_be_in(table: DataFrame, key: Sequence[str]) -> Column:
+    """A Bloom filter of the table's keys, each of which sets three bits of one word. If overfull, it passes more."""
+    size, key_hash = min(table.count() // 4 + 1, KEY_FILTER_WORDS), f"xxhash64({', '.join(key)})"
+    word = F.expr(f"int(pmod({key_hash} >> 18, {size}))")
+    bits = F.expr(" | ".join(f"1L << int({key_hash} >> {shift} & 63)" for shift in (0, 6, 12)))
+    blank = table.sparkSession.range(size).selectExpr("int(id) AS word", "0L AS bits")
+    words = blank.union(table.select(word, bits)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    in_order = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+    return F.get(in_order, word).bitwiseAND(bits) == bits
+
+
 def with_group_minimum(rows: DataFrame, key: Sequence[str], column: str, name: str) -> DataFrame:
     """Add the least value of `column` in each row's group, as a window would, but without gathering the group."""
     return lookup(rows, rows.groupBy(*key).agg(F.min(column).alias(name)), key, spread_by=[column])

@@ -27,6 +27,12 @@ def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
     return [key_hash for key_hash, count in leaders if count > max(total / HOT_KEY_LIMIT, SALT_BUCKETS)]
 
 
+def heaviest_key_hashes(table: DataFrame, key: Sequence[str], row_counts: str) -> list[int]:
+    """As `hot_key_hashes`, but without a pass over the rows, for a table that has counted them by key already."""
+    heavy = table.where(F.col(row_counts) > SALT_BUCKETS).orderBy(F.desc(row_counts)).limit(HOT_KEY_LIMIT)
+    return [key_hash for (key_hash,) in heavy.select(F.xxhash64(*key)).collect()]
+
+
 def with_one_salt(rows: DataFrame, key: Sequence[str], hot: list[int], spread_by: Sequence[str]) -> DataFrame:
     """For the large side: rows of a hot key are dealt out to the salt buckets by a hash of `spread_by`.
 

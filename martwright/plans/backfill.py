@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
-from martwright.loads.dimensions import load_dimensions
+from martwright.loads.dimensions import merge_dimensions
 from martwright.loads.staged import staged_files
 from martwright.loads.staging import DAILY_TABLES, MASTER_TABLES
-from martwright.plans.steps import apply_daily_files, mark_completed
+from martwright.plans.steps import apply_daily_files, mark_completed, read_deliveries
+from martwright.session import concurrently, gather_counts
 from martwright.storage.runs import DEFAULT_POLICY, LeasePolicy, exclusive_run
 from martwright.storage.snapshot import Snapshot
 from martwright.storage.warehouse import Warehouse
@@ -26,15 +28,19 @@ def run_backfill(
     A dimension without any staged extract stays as stored, and so do the facts of a day that lacks their kind of file.
     Everything is published at once. Returns the rows written, by table name and for the facts also by day.
     """
+    spark = warehouse.spark
     with exclusive_run(warehouse, "backfill", policy=policy) as run:
         staged = staged_files(source, *STAGING_TABLES)
         extracts = {table: staged[table] for table in MASTER_TABLES if staged[table].days}
         files = {table: staged[table].between(first, last) for table in DAILY_TABLES}
         with run.transaction() as transaction:
             transaction.create(*WAREHOUSE_TABLES)
-            counts = load_dimensions(transaction, extracts)
+            checks, deliveries = concurrently(
+                spark, lambda: merge_dimensions(transaction, extracts), lambda: read_deliveries(spark, files)
+            )
             dimensions = transaction.read_all(*DIMENSION_TABLES)
-            counts |= apply_daily_files(transaction, files, *dimensions, rebuild_marts=True)
+            load = partial(apply_daily_files, transaction, deliveries, *dimensions, rebuild_marts=True)
+            counts = gather_counts(spark, *checks, load)
             complete_days = set.intersection(*(set(delivered.days) for delivered in files.values()))
             if complete_days:
                 mark_completed(transaction, max(complete_days))

@@ -28,7 +28,9 @@ def import_tables(warehouse: Warehouse, source: Snapshot | Database) -> dict[str
     with warehouse.transaction() as transaction:
 
         def copy(table: Table) -> dict[str, int]:
-            return {} if transaction.folders(table) else {table.name: transaction.append(table, source.read(table))}
+            if transaction.folders(table):
+                return {}
+            return {table.name: transaction.append(table.without_limits(), source.read(table))}
 
         return gather_counts(warehouse.spark, *(partial(copy, table) for table in (*DDS_TABLES, *RAW_TABLES)))
 

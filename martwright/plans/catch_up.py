@@ -14,21 +14,22 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import date_array, is_one_of
+from martwright.functions.dates import date_array, is_one_of, months_of
 from martwright.loads import dimensions
 from martwright.loads.dimensions import CAMPAIGNS, CLIENTS, Dimension
 from martwright.loads.staged import StagedFiles, staged_files
 from martwright.loads.staging import DAILY_TABLES, MASTER_TABLES
-from martwright.plans.steps import apply_daily_files, last_completed_date, mark_completed
-from martwright.session import gather_counts, materialize
+from martwright.plans.steps import apply_daily_files, last_completed_date, mark_completed, read_deliveries
+from martwright.session import concurrently, gather_counts, materialize
 from martwright.storage.runs import DEFAULT_POLICY, LeasePolicy, exclusive_run
 from martwright.storage.snapshot import Snapshot
 from martwright.storage.warehouse import Transaction, Warehouse
-from martwright.tables import STAGING_TABLES, WAREHOUSE_TABLES, Table
+from martwright.tables import DM_AGENCY_FINANCE, DM_CLIENT_KPI, STAGING_TABLES, WAREHOUSE_TABLES, Table
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +44,13 @@ class Backlog:
     skipped: dict[date, list[str]]
 
 
+class _Replay(NamedTuple):
+    """A dimension's versions over some run dates, and the action that writes the state in which they leave it."""
+
+    versions: DataFrame
+    write_final_state: Callable[[], dict[str, int]]
+
+
 def find_backlog(staged: Staged, after: date | None) -> Backlog:
     """A day can be run if it has both daily files, and an extract of each kind that is not younger than it."""
     delivered = [day for table in DAILY_TABLES for day in staged[table].days]
@@ -66,7 +74,7 @@ def run_catch_up(
     """Run every day of `source` that lies after the warehouse's last completed one, and return which those were.
 
     Days are published in groups of `days_per_commit`. After a failure, calling again goes on with the first group that
-    is not published.
+    is not published. The counts that the run records are those of all its groups together.
     """
     with exclusive_run(warehouse, "catch_up", policy=policy) as run:
         staged = staged_files(source, *STAGING_TABLES)
@@ -79,21 +87,35 @@ def run_catch_up(
             with run.transaction() as transaction:
                 counts = _run_days(transaction, staged, run_dates)
                 mark_completed(transaction, run_dates[-1])
+            if run.counts:
+                so_far = [day for day in backlog.run_dates if day <= run_dates[-1]]
+                counts = {name: run.counts.get(name, 0) + count for name, count in counts.items()}
+                counts |= _recount(transaction, staged, so_far)
             run.counts.update(counts)
     return backlog
 
 
+def _recount(tables: Snapshot, staged: Staged, run_dates: Sequence[date]) -> dict[str, int]:
+    """Count the tables in which a group writes again what an earlier one wrote, so that sums would be off."""
+    periods = dict.fromkeys((DM_CLIENT_KPI, DM_AGENCY_FINANCE), months_of(run_dates))
+    for dimension in (CLIENTS, CAMPAIGNS):
+        periods |= {dimension.table: None, dimension.rejects: _steps_by_extract(dimension, staged, run_dates)}
+    return {table.name: tables.read(table, days).count() for table, days in periods.items()}
+
+
 def _run_days(transaction: Transaction, staged: Staged, run_dates: Sequence[date]) -> dict[str, int]:
-    clients, write_clients = _replay(transaction, CLIENTS, staged, run_dates, dimensions.judge_clients)
-    judge_campaigns = partial(dimensions.judge_campaigns, clients=clients, as_of="applied_on")
-    campaigns, write_campaigns = _replay(transaction, CAMPAIGNS, staged, run_dates, judge_campaigns)
-    files = {table: staged[table].only(run_dates) for table in DAILY_TABLES}
-    return gather_counts(
-        transaction.spark,
-        write_clients,
-        write_campaigns,
-        lambda: apply_daily_files(transaction, files, clients, campaigns),
-    )
+    def replay_both() -> tuple[_Replay, _Replay]:
+        clients = _replay(transaction, CLIENTS, staged, run_dates, dimensions.judge_clients)
+
+        def judge_campaigns(lines: DataFrame) -> DataFrame:
+            return materialize(dimensions.judge_campaigns(lines, clients.versions, as_of="applied_on"))
+
+        return clients, _replay(transaction, CAMPAIGNS, staged, run_dates, judge_campaigns)
+
+    spark, files = transaction.spark, {table: staged[table].only(run_dates) for table in DAILY_TABLES}
+    (clients, campaigns), deliveries = concurrently(spark, replay_both, lambda: read_deliveries(spark, files))
+    load = partial(apply_daily_files, transaction, deliveries, clients.versions, campaigns.versions)
+    return gather_counts(spark, clients.write_final_state, campaigns.write_final_state, load)
 
 
 def _replay(
@@ -102,8 +124,7 @@ def _replay(
     staged: Staged,
     run_dates: Sequence[date],
     judge: Callable[[DataFrame], DataFrame],
-) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
-    """The dimension's versions over the run dates, and the action that writes its final state."""
+) -> _Replay:
     steps = _steps_by_extract(dimension, staged, run_dates)
     extracts = staged[dimension.staging].only(steps)
     applied_on = F.map_from_arrays(date_array(steps), F.array(*map(date_array, steps.values())))[F.col("file_date")]
@@ -112,11 +133,12 @@ def _replay(
 
     def write_final_state() -> dict[str, int]:
         all_steps = sorted(day for days in steps.values() for day in days)
-        transaction.overwrite(dimension.table, dimensions.replay_extracts(dimension, stored, judged, all_steps))
+        final_state = dimensions.replay_extracts(dimension, stored, judged, all_steps)
+        dimensions.write_dimension(transaction, dimension, final_state)
         last_verdicts = judged.where(is_one_of("applied_on", (days[-1] for days in steps.values())))
         return dimensions.account_for_extracts(transaction, dimension, last_verdicts, extracts.days)
 
-    return materialize(dimensions.versions_during_replay(dimension, stored, judged)), write_final_state
+    return _Replay(materialize(dimensions.versions_during_replay(dimension, stored, judged)), write_final_state)
 
 
 def _steps_by_extract(dimension: Dimension, staged: Staged, run_dates: Sequence[date]) -> dict[date, list[date]]:

@@ -18,4 +18,4 @@ WITH run AS (
 ), dds_clients AS (FROM dds_clients LIMIT 0), dds_campaigns AS (FROM dds_campaigns LIMIT 0),
     dds_fact_advertising AS (FROM dds_fact_advertising LIMIT 0),
     dds_fact_site_health AS (FROM dds_fact_site_health LIMIT 0)
-SELECT * FROM {daily_run_marts}
+SELECT * FROM {marts_of_day}

@@ -1,7 +1,4 @@
--- What a run for the day in the table run publishes.
-WITH ad_days AS (FROM run), site_days AS (FROM run), facts AS {reloaded_ad_facts}, checks AS {reloaded_site_facts},
-    campaigns AS {campaign_dim_merge}, clients AS {client_dim_merge}
-SELECT marts.* FROM {mart_overview} AS marts, run
-WHERE period = CASE WHEN mart IN ('client_kpi', 'agency_finance') THEN date_trunc('month', day) ELSE day END
-    AND EXISTS (FROM stg_clients) AND day IN (SELECT file_date FROM stg_ad_stats)
+-- What a run from staged lines publishes: nothing, unless each of its four inputs has a line.
+SELECT marts.* FROM {marts_of_day} AS marts, run
+WHERE EXISTS (FROM stg_clients) AND day IN (SELECT file_date FROM stg_ad_stats)
     AND EXISTS (FROM stg_campaigns) AND day IN (SELECT file_date FROM stg_site_monitoring)

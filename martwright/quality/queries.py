@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.loads.dimensions import CAMPAIGNS, CLIENTS, Dimension, rejected_lines
-from martwright.loads.facts import AD_STATS, FEEDS, unused_lines, winning_facts
+from martwright.loads.facts import AD_STATS, FEEDS, Delivery, keep_unused_lines
 from martwright.loads.preview import Preview
 from martwright.quality import deliveries, feeds, impact, spelling, stored
 from martwright.quality.deliveries import by_table
@@ -104,12 +104,11 @@ def dim_lines_quarantine(spark: SparkSession, location: str) -> DataFrame:
 
 def fact_lines_quarantine(spark: SparkSession, location: str) -> DataFrame:
     """Set aside the advertising and monitoring lines that the loads do not use, and list them with their reasons."""
-    preview = Preview(open_tables(spark, location), *CAMPAIGNS.inputs)
+    preview = Preview(open_tables(spark, location), *CAMPAIGNS.inputs, *_FEEDS)
 
     def set_aside(staging: Table) -> DataFrame:
         feed = _FEEDS[staging]
-        lines, dimension = preview.source.read(staging), preview.known_ids(feed.dimension)
-        transaction.append(feed.rejects, unused_lines(feed, lines, winning_facts(feed, lines, dimension), dimension))
+        keep_unused_lines(transaction, Delivery.of(feed, preview.files[staging]), preview.known_ids(feed.dimension))
         kept = transaction.read(feed.rejects).withColumnRenamed(feed.key, "key_value")
         return kept.select("line_id", "file_date", "key_value", "reason", "bad_column")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from fnmatch import fnmatchcase
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.storage.files import Files
-from martwright.storage.manifest import Manifest
+from martwright.storage.manifest import MANIFEST_FOLDER, Manifest
 from martwright.storage.snapshot import Snapshot, no_rows
 from martwright.tables import (
     DDS_CAMPAIGNS,
@@ -27,10 +28,11 @@ from martwright.tables import (
 log = logging.getLogger(__name__)
 
 _EXPORT_PREFIX = "export-"
+_EXPORT = f"{_EXPORT_PREFIX}[0-9a-f]{{32}}"
 _EXTRACT_PREFIX = "file="
 
 # The end of the path of an exported file. The groups are the extract's name and the part's.
-EXPORTED_PART = f"{_EXPORT_PREFIX}[0-9a-f]+/{_EXTRACT_PREFIX}([^/]+)/([^/]+)$"
+EXPORTED_PART = f"{_EXPORT}/{_EXTRACT_PREFIX}([^/]+)/([^/]+)$"
 
 # RFC 4180. By default Spark would escape with backslashes, trim spaces and write an empty string as two quotes.
 _DIALECT = {
@@ -98,7 +100,7 @@ class ExtractFolder:
 
     def _extracts(self) -> dict[str, str]:
         """Paths by name: what others have put into the folder, and the current exports."""
-        others = (name for name in self._files.names(self._root) if not name.startswith((_EXPORT_PREFIX, "_", ".")))
+        others = (name for name in self._files.names(self._root) if not _is_own(name))
         relative = {name: name for name in others} | self._manifest.latest()
         return {name: f"{self._root}/{path}" for name, path in relative.items()}
 
@@ -114,6 +116,10 @@ def export_tables(tables: Snapshot, folder: str) -> list[str]:
     return written
 
 
+def _is_own(name: str) -> bool:
+    return name == MANIFEST_FOLDER or bool(re.fullmatch(_EXPORT, name))
+
+
 def _new_export() -> str:
     return f"{_EXPORT_PREFIX}{uuid.uuid4().hex}"
 

@@ -7,10 +7,9 @@ Spark wrote consists of several files, each with a header. They are told apart b
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,14 +24,18 @@ from martwright.functions.csv import (
     without_byte_order_mark,
     without_carriage_return,
 )
+from martwright.operators.joins import lookup
 from martwright.session import materialize
 from martwright.sources.extracts import EXPORTED_PART, ExtractFolder
-from martwright.storage.files import Files
+from martwright.storage.files import Files, literal_pattern, path_of_uri
 from martwright.tables import INBOX_FILES
 
 UPLOAD = list(INBOX_FILES.key)
 FILE = [*UPLOAD, "part"]
 
+# The names that Spark passes over when it lists a folder. It does read a folder of such a name that is named to it.
+HIDDEN_NAMES = "[_.]*"
+
 
 @dataclass(frozen=True)
 class ParsedFiles:
@@ -41,11 +44,12 @@ class ParsedFiles:
     Attributes:
         outlines: one row per file with its `header`, `record_count`, the number of fields in its `widest` record, and
             its `first_position` and `last_position`. For a file without records the header is null.
-        records: one row per record, headers included, with its `text` and a `position` that grows through the file.
+        records_of: for rows of some of the files, one row per record, headers included, with the file's columns, the
+            record's `text`, and a `position` that grows through the file.
     """
 
     outlines: DataFrame
-    records: DataFrame
+    records_of: Callable[[DataFrame], DataFrame]
 
 
 class Inbox(Protocol):
@@ -55,7 +59,7 @@ class Inbox(Protocol):
         """`folder`, `file_name` and `part` of every file."""
 
     def parse(self, wanted: Column) -> ParsedFiles:
-        """The files that meet a condition on `file_name`. Others are not read."""
+        """Split the files that meet a condition on `file_name`, once. Others are not read."""
 
 
 class PackedInbox:
@@ -69,55 +73,80 @@ class PackedInbox:
 
     def parse(self, wanted: Column) -> ParsedFiles:
         files, texts = self._rows.where(wanted), split_records(without_byte_order_mark(F.col("content")))
-        outlines = files.withColumn("texts", texts).select(
+        split = files.withColumn("texts", texts).select(
             *FILE,
             split_fields(F.get("texts", 0)).alias("header"),
             F.size("texts").alias("record_count"),
             F.array_max(F.transform("texts", count_fields)).alias("widest"),
             F.lit(0).alias("first_position"),
             (F.size("texts") - 1).alias("last_position"),
+            "texts",
         )
-        return ParsedFiles(outlines, files.select(*FILE, F.posexplode(texts).alias("position", "text")))
+        split = materialize(split)
+
+        def records_of(chosen: DataFrame) -> DataFrame:
+            whole = split.select(*FILE, "texts").join(chosen, FILE)
+            return whole.select(*chosen.columns, F.posexplode("texts").alias("position", "text"))
+
+        return ParsedFiles(split.drop("texts"), records_of)
 
 
 class FolderInbox:
-    """The files below `paths`, with folders named relative to `root`.
+    """Files on disk: a `listing` of their `uri`, `folder`, `file_name` and `part`, and patterns that cover them.
 
     Files are read line by line, so a large one is spread over many tasks even if its fields hold line breaks.
     """
 
-    def __init__(self, spark: SparkSession, root: str, paths: Sequence[str]):
-        self._spark = spark
-        self._root = root
+    def __init__(self, listing: DataFrame, patterns: Sequence[str]):
+        self._listing = listing
+        self._lines = _read_lines(listing.sparkSession, patterns)
+
+    @classmethod
+    def below(cls, spark: SparkSession, root: str, paths: Sequence[str]) -> FolderInbox:
+        """All files at or below `paths`, whatever their names, with folders named relative to `root`."""
+        patterns, hidden_files = [literal_pattern(path) for path in paths], []
+        for uri, is_folder in list(_hidden_entries(Files(spark, root), patterns)):
+            if is_folder:
+                patterns.append(literal_pattern(path_of_uri(uri)))
+            elif not uri.endswith("/_SUCCESS"):
+                hidden_files.append(uri)
         # A scan skips empty files, so the files are taken from the listing that Spark makes for it.
-        listed = spark.read.text(list(paths), recursiveFileLookup=True).inputFiles()
-        uris = spark.createDataFrame(pa.table({"uri": pa.array(listed, pa.string())}))
-        self._listing = uris.select("uri", *file_identity(F.col("uri"), self._root))
+        uris = pa.array(_read_lines(spark, patterns).inputFiles() + hidden_files, pa.string())
+        listing = spark.createDataFrame(pa.table({"uri": uris}))
+        return cls(listing.select("uri", *file_identity(F.col("uri"), root)), patterns)
+
+    @classmethod
+    def of_batch(cls, listing: DataFrame) -> FolderInbox:
+        """The files of one batch of a stream, whose size the stream limits."""
+        listing = materialize(listing)
+        return cls(listing, [literal_pattern(path_of_uri(uri)) for (uri,) in listing.select("uri").collect()])
 
     def files(self) -> DataFrame:
         return self._listing.select(*FILE)
 
     def parse(self, wanted: Column) -> ParsedFiles:
-        files = self._listing.where(wanted)
-        records = _as_records(self._numbered_lines([uri for (uri,) in files.select("uri").collect()]))
-        sizes = records.groupBy(*FILE).agg(
+        records = materialize(_as_records(self._numbered_lines(wanted)))
+        outlines = records.groupBy(*FILE).agg(
+            split_fields(F.min_by("text", "position")).alias("header"),
             F.count("*").alias("record_count"),
             F.max(count_fields(F.col("text"))).alias("widest"),
             F.min("position").alias("first_position"),
             F.max("position").alias("last_position"),
         )
-        first = records.withColumnRenamed("position", "first_position")
-        headed = first.join(materialize(sizes), [*FILE, "first_position"])
-        outlines = headed.withColumn("header", split_fields(F.col("text"))).drop("text")
-        return ParsedFiles(files.select(*FILE).join(outlines, FILE, "left"), records)
 
-    def _numbered_lines(self, uris: Sequence[str]) -> DataFrame:
+        def records_of(chosen: DataFrame) -> DataFrame:
+            return lookup(records, materialize(chosen), FILE, spread_by=["position"], row_counts="record_count")
+
+        return ParsedFiles(self.files().where(wanted).join(outlines, FILE, "left"), records_of)
+
+    def _numbered_lines(self, wanted: Column) -> DataFrame:
         """Every line with its number in the file as `position`, and a `turn` of 1 if it opens or closes a quote.
 
         A task reads a block of a file from top to bottom, so a line's number follows from its place in that order and
         from the sizes of the blocks before. The lines are read only once, as another scan might cut other blocks.
         """
-        text = self._spark.read.text([_exact_path(uri) for uri in uris], lineSep="\n")
+        _, file_name, _ = file_identity(F.col("_metadata.file_path"), root="")
+        text = self._lines.select("value", "_metadata", file_name).where(wanted)
         lines = materialize(
             text.select(
                 F.col("_metadata.file_path").alias("uri"),
@@ -132,9 +161,10 @@ class FolderInbox:
         )
         in_file = Window.partitionBy("uri")
         so_far = in_file.orderBy("block")
-        blocks = sizes.select(
-            "*",
-            *file_identity(F.col("uri"), self._root),
+        identities = self._listing.select(_decoded_path(F.col("uri")).alias("path"), *FILE)
+        blocks = sizes.join(identities, _decoded_path(F.col("uri")) == F.col("path")).select(
+            *sizes.columns,
+            *FILE,
             (F.sum("lines").over(so_far) - F.col("lines")).alias("earlier_lines"),
             (F.sum("block_turns").over(so_far) - F.col("block_turns")).alias("earlier_turns"),
             F.sum("block_turns").over(in_file).alias("file_turns"),
@@ -154,15 +184,13 @@ def open_inbox(spark: SparkSession, location: str) -> Inbox:
     packed = f"{root}/{INBOX_FILES.name}.parquet"
     if files.exists(packed):
         return PackedInbox(spark.read.schema(INBOX_FILES.ddl).parquet(packed))
-    return FolderInbox(spark, root, ExtractFolder(spark, root).current_paths())
+    return FolderInbox.below(spark, root, ExtractFolder(spark, root).current_paths())
 
 
 def file_identity(uri: Column, root: str) -> list[Column]:
     """`folder`, `file_name` and `part` for the URI of a file below `root`, which is an absolute path."""
-    encoded_path = F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
     depth = len(root.split("://")[-1].rstrip("/").split("/"))
-    relative = F.regexp_replace(path, f"^(?:[^/]*/){{{depth}}}", "")
+    relative = F.regexp_replace(_decoded_path(uri), f"^(?:[^/]*/){{{depth}}}", "")
     upload = F.regexp_replace(relative, EXPORTED_PART, "$1")
     return [
         F.regexp_replace(upload, "(^|/)[^/]+$", "").alias("folder"),
@@ -171,6 +199,23 @@ def file_identity(uri: Column, root: str) -> list[Column]:
     ]
 
 
+def _decoded_path(uri: Column) -> Column:
+    encoded = F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
+def _read_lines(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+    return spark.read.text(list(patterns), lineSep="\n", recursiveFileLookup=True)
+
+
+def _hidden_entries(files: Files, patterns: Sequence[str]) -> Iterator[tuple[str, bool]]:
+    """What has a hidden name at any depth below the patterns. Exports are Spark's own, and hide no upload."""
+    for level in (pattern for pattern in patterns if not re.search(EXPORTED_PART, f"{pattern}/*")):
+        while files.has_match(f"{level}/*"):
+            yield from files.matching(f"{level}/{HIDDEN_NAMES}")
+            level += "/*"
+
+
 def _as_records(lines: DataFrame) -> DataFrame:
     """Make a record of every line that is not empty, and of every run of lines that a quoted field ties together.
 
@@ -180,20 +225,13 @@ def _as_records(lines: DataFrame) -> DataFrame:
     is_plain = F.expr("block_turns = 0 AND earlier_turns % 2 = 0")
     in_block = Window.partitionBy("uri", "block").orderBy("position")
     counted = lines.where(~is_plain).withColumn("turns", F.col("earlier_turns") + F.sum("turn").over(in_block))
-    counted = counted.withColumn("run", F.expr("(turns + 1) div 2"))
-    is_tied = F.expr("(turn = 1 OR turns % 2 = 1) AND run <= file_turns div 2")
-
-    single = lines.where(is_plain).unionByName(counted.where(~is_tied).select(*lines.columns))
-    single = single.select(*FILE, "position", without_carriage_return(F.col("text")).alias("text")).where("text <> ''")
-
+    is_tied = "(turn = 1 OR turns % 2 = 1) AND (turns + 1) div 2 <= file_turns div 2"
+    # A line that is tied to no other is a run of its own.
+    counted = counted.withColumn("run", F.expr(f"if({is_tied}, (turns + 1) div 2, -1 - position)"))
     run_text = F.array_join(F.sort_array(F.collect_list(F.struct("position", "text")))["text"], "\n")
-    runs = counted.where(is_tied).groupBy(*FILE, "run").agg(F.min("position").alias("start"), run_text.alias("text"))
+    runs = counted.groupBy(*FILE, "run").agg(F.min("position").alias("start"), run_text.alias("text"))
     # Stray quotes may have tied together lines that are records of their own.
     split = runs.select(*FILE, "start", F.posexplode(split_records(F.col("text"))).alias("offset", "text"))
-    return single.unionByName(split.selectExpr(*FILE, "start + offset AS position", "text"))
-
 
-def _exact_path(uri: str) -> str:
-    """The path that makes a reader take just that file, although readers treat paths as glob patterns."""
-    parts = urlsplit(uri)
-    return f"{parts.scheme}://{parts.netloc}" + re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(parts.path))
+    plain = lines.where(is_plain).select(*FILE, "position", without_carriage_return(F.col("text")).alias("text"))
+    return plain.where("text <> ''").unionByName(split.selectExpr(*FILE, "start + offset AS position", "text"))

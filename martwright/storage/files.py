@@ -2,9 +2,22 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """What makes a reader take just that path, although readers treat paths as glob patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def path_of_uri(uri: str) -> str:
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+
+
 class Files:
     """The file system that holds `location`."""
 
@@ -27,6 +40,14 @@ class Files:
         statuses = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
         return sorted(status.getPath().getName() for status in statuses)
 
+    def matching(self, pattern: str) -> list[tuple[str, bool]]:
+        """The URIs that fit a glob pattern, each with whether it is a folder."""
+        statuses = self._system.globStatus(self._path(pattern)) or []
+        return [(status.getPath().toUri().toString(), status.isDirectory()) for status in statuses]
+
+    def has_match(self, pattern: str) -> bool:
+        return bool(self._system.globStatus(self._path(pattern)))
+
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 

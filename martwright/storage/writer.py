@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -46,8 +47,7 @@ def write_folders(rows: DataFrame, table: Table, path: str, one_period: bool) ->
         rows.observe(observation, *_metrics(table)).write.parquet(path)
 
     seen = observation.get
-    if seen["incomplete"]:
-        raise ConstraintViolation(f"{table.name}: {seen['incomplete']} rows lack a required value")
+    refuse_violations(table, seen)
     periods = frozenset(map(date.fromisoformat, seen["periods"])) if table.period else None
     if by_month:
         folders = [
@@ -59,11 +59,24 @@ def write_folders(rows: DataFrame, table: Table, path: str, one_period: bool) ->
     return folders, seen["rows"]
 
 
-def _metrics(table: Table) -> list[Column]:
-    """What a write finds out about its rows on the way, without a second pass."""
+def violation_counts(table: Table) -> list[Column]:
+    """Aggregates that count the rows without a required value, and those with too long a text."""
     required = dict.fromkeys(filter(None, (*table.required, table.period)))
     incomplete = " OR ".join(f"`{name}` IS NULL" for name in required) or "false"
-    metrics = ["count(1) AS rows", f"count_if({incomplete}) AS incomplete"]
-    if table.period:
-        metrics.append(f"CAST(collect_set(`{table.period}`) AS array<string>) AS periods")
-    return [F.expr(metric) for metric in metrics]
+    too_long = (f"count_if(length(`{name}`) > {limit}) AS `long_{name}`" for name, limit in table.max_lengths.items())
+    return [F.expr(count) for count in (f"count_if({incomplete}) AS incomplete", *too_long)]
+
+
+def refuse_violations(table: Table, counts: Mapping[str, int]) -> None:
+    """Raise ConstraintViolation unless all `violation_counts` are zero."""
+    if counts["incomplete"]:
+        raise ConstraintViolation(f"{table.name}: {counts['incomplete']} rows lack a required value")
+    for name, limit in table.max_lengths.items():
+        if too_long := counts[f"long_{name}"]:
+            raise ConstraintViolation(f"{table.name}: {name} has more than {limit} characters in {too_long} rows")
+
+
+def _metrics(table: Table) -> list[Column]:
+    """What a write finds out about its rows on the way, without a second pass."""
+    periods = [F.collect_set(table.period).cast("array<string>").alias("periods")] if table.period else []
+    return [F.count("*").alias("rows"), *violation_counts(table), *periods]

@@ -12,43 +12,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_literal, is_one_of
-from martwright.loads.dimensions import CLIENTS, judge_clients, with_known_flag
-from martwright.loads.facts import AD_STATS, judge_lines, readable_facts
+from martwright.loads.dimensions import CLIENTS, judge_clients
+from martwright.loads.facts import AD_STATS, judge_lines
 from martwright.loads.staging import DAILY_TABLES, OPS_FILE_REPORT, stage_files
 from martwright.operators.grouping import latest_per_key
 from martwright.operators.periods import distinct_days
-from martwright.session import concurrently
-from martwright.sources.inbox import PackedInbox
+from martwright.session import concurrently, materialize
+from martwright.sources.inbox import FolderInbox, PackedInbox
 from martwright.storage.warehouse import Transaction
 from martwright.streaming.runner import StreamingJob
 from martwright.tables import DDS_CAMPAIGNS, DDS_CLIENTS, INBOX_FILES, REJ_CLIENTS, STG_CLIENTS
 
 # The client dimension, remembering which line each row came from. Both columns are null for a row from before.
-CLIENTS_WITH_SOURCE = DDS_CLIENTS.extended(source_date="date", source_line="bigint")
+CLIENTS_WITH_SOURCE = DDS_CLIENTS.extended(source_date="date", source_line="bigint").without_limits()
 
 _NEWEST_EXTRACT = "streams/newest_client_extract"
 
 
 def stage_uploads(transaction: Transaction, files: DataFrame) -> None:
     """Append the records of the daily files to staging. Refused files are reported and do not stop the stream."""
-    stage_files(transaction, PackedInbox(files), DAILY_TABLES)
+    inbox = PackedInbox(files) if "content" in files.columns else FolderInbox.of_batch(files)
+    stage_files(transaction, inbox, DAILY_TABLES)
 
 
 def upsert_ad_facts(transaction: Transaction, lines: DataFrame) -> list[date]:
-    """Upsert the usable lines and keep the others. Returns the days that the lines are for."""
-    days, campaigns = distinct_days(lines, "file_date"), transaction.read(DDS_CAMPAIGNS)
+    """Upsert the usable lines and keep the others. Returns the days whose facts have changed.
 
-    def upsert_facts() -> None:
-        known = with_known_flag(lines, campaigns, AD_STATS.key).where("is_known")
-        last_line_wins = partial(latest_per_key, key=AD_STATS.table.key, order=["id"])
-        transaction.merge(AD_STATS.table, readable_facts(AD_STATS, known), last_line_wins, days)
+    The batch is judged once, and a day is rewritten only if it gains a winning line. New rejects are appended.
+    """
+    judged = materialize(judge_lines(AD_STATS, lines, transaction.read(DDS_CAMPAIGNS)))
+    days, key = distinct_days(judged, "file_date"), list(AD_STATS.table.key)
+
+    def upsert_facts() -> list[date]:
+        identity = F.col("line_id").alias("id"), F.col("file_date").alias(AD_STATS.day), AD_STATS.key
+        last_line_wins = partial(latest_per_key, key=key, order=["id"])
+        facts = last_line_wins(judged.where("reason IS NULL").select(*identity, *AD_STATS.typed_measures()))
+        stored = transaction.read(AD_STATS.table, days).select(*key, F.col("id").alias("stored_id"))
+        changed = distinct_days(facts.join(stored, key, "left").where("(id <= stored_id) IS NOT TRUE"), AD_STATS.day)
+        if changed:
+            transaction.merge(AD_STATS.table, facts.where(is_one_of(AD_STATS.day, changed)), last_line_wins, changed)
+        return changed
 
     def keep_unusable_lines() -> None:
-        unusable = judge_lines(AD_STATS, lines, campaigns).where("reason IS NOT NULL")
-        transaction.merge(AD_STATS.rejects, unusable, DataFrame.distinct, days)
+        kept = transaction.read(AD_STATS.rejects, days).select("line_id")
+        unusable = judged.where("reason IS NOT NULL").distinct()
+        transaction.append(AD_STATS.rejects, unusable.join(kept, "line_id", "left_anti"))
 
-    concurrently(transaction.spark, upsert_facts, keep_unusable_lines)
-    return days
+    return concurrently(transaction.spark, upsert_facts, keep_unusable_lines)[0]
 
 
 def merge_client_lines(transaction: Transaction, lines: DataFrame) -> None:

@@ -41,8 +41,8 @@ MART_CLIENT_SPEND_TOTALS = Table(
 
 def update_platform_stats(transaction: Transaction, lines: DataFrame) -> None:
     """Upsert the facts and recompute their days, so that a superseded line leaves no trace in the means."""
-    days = upsert_ad_facts(transaction, lines)
-    refresh_daily_mart(transaction, PLATFORM_MART, transaction.read(DDS_CAMPAIGNS), days)
+    if days := upsert_ad_facts(transaction, lines):
+        refresh_daily_mart(transaction, PLATFORM_MART, transaction.read(DDS_CAMPAIGNS), days, keyed=True)
 
 
 def update_agency_finance(transaction: Transaction, facts: DataFrame) -> None:

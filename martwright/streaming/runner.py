@@ -19,13 +19,21 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from martwright.errors import WarehouseError
 from martwright.session import concurrently, scratch_path
-from martwright.sources.inbox import file_identity
-from martwright.storage.files import Files
+from martwright.sources.inbox import HIDDEN_NAMES, file_identity
+from martwright.storage.files import Files, literal_pattern
 from martwright.storage.warehouse import Transaction, Warehouse
 from martwright.tables import Table
 
 log = logging.getLogger(__name__)
 
+# Spark would skip files that were modified a week before the newest one, but moving a file keeps its old time.
+MAX_FILE_AGE = "365000d"
+
+UPLOADS_PER_BATCH = 10_000
+HIDDEN_FOLDER_DEPTH = 4
+
+_LISTED_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 @dataclass(frozen=True)
 class StreamingJob:
@@ -55,13 +63,15 @@ def watch_parquet(spark: SparkSession, folder: str, table: Table, files_per_batc
 
 
 def watch_uploads(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that land below a folder, as a stream of rows for a `PackedInbox`.
+    """The files that land below a folder, as a stream of rows for a `FolderInbox`. Their content is not read yet.
 
-    A file is one row here, which suits the offices' many small uploads. The daily run reads files of any size.
+    Folders whose names begin with `_` or `.` are watched too, down to `HIDDEN_FOLDER_DEPTH` levels.
     """
     root = Files(spark, folder).absolute(folder)
-    files = _file_source(spark, files_per_batch).text(root, wholetext=True)
-    return files.select(*file_identity(F.col("_metadata.file_path"), root), F.col("value").alias("content"))
+    hidden = ("*/" * depth + HIDDEN_NAMES for depth in range(1, HIDDEN_FOLDER_DEPTH))
+    source = _file_source(spark, files_per_batch or UPLOADS_PER_BATCH).format("binaryFile").schema(_LISTED_FILE)
+    files, uri = source.load(f"{literal_pattern(root)}/{{*,{','.join(hidden)}}}"), F.col("_metadata.file_path")
+    return files.select(uri.alias("uri"), *file_identity(uri, root))
 
 
 def start(
@@ -110,5 +120,5 @@ def replay(job: StreamingJob, warehouse: Warehouse, batches: Sequence[DataFrame]
 
 
 def _file_source(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=MAX_FILE_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -21,6 +21,9 @@ from dataclasses import dataclass, field, replace
 MONEY = "decimal(18,2)"
 TIME = "timestamp_ntz"
 
+# The length limits of the marts' text columns.
+_MART_LENGTHS = {"platform": 50, "website": 255, "status": 20, "client_name": 255, "industry": 100, "manager": 100}
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -61,6 +64,15 @@ class Table:
     def unstamped_columns(self) -> list[str]:
         return [name for name in self.columns if name != self.stamp]
 
+    @property
+    def keys(self) -> list[tuple[str, ...]]:
+        """Every set of columns that no two rows share: the key, and a required `id` beside it."""
+        return list(dict.fromkeys(filter(None, [("id",) if "id" in self.required else (), self.key])))
+
+    def without_limits(self) -> Table:
+        """The same table for rows that must be taken as they are, however long their texts."""
+        return replace(self, max_lengths={})
+
     def extended(self, **columns: str) -> Table:
         """The same table with further columns, which read as null from rows that were written without them."""
         return replace(self, columns={**self.columns, **columns})
@@ -77,7 +89,8 @@ def _rejects_of(staging: Table, **verdict: str) -> Table:
 
 
 def _mart(name: str, key: tuple[str, ...], **columns: str) -> Table:
-    return Table(name, {**columns, "updated_at": TIME}, key=key, period=key[0], stamp="updated_at")
+    limits = {column: _MART_LENGTHS[column] for column, data_type in columns.items() if data_type == "string"}
+    return Table(name, {**columns, "updated_at": TIME}, key, key[0], key[:1], stamp="updated_at", max_lengths=limits)
 
 
 INBOX_FILES = Table(
@@ -95,6 +108,7 @@ REJ_CLIENTS = _rejects_of(STG_CLIENTS, reason="string")
 REJ_CAMPAIGNS = _rejects_of(STG_CAMPAIGNS, reason="string")
 REJ_AD_STATS = _rejects_of(STG_AD_STATS, reason="string", bad_column="string")
 REJ_SITE_MONITORING = _rejects_of(STG_SITE_MONITORING, reason="string", bad_column="string")
+REJ_LATE_LINES = replace(REJ_AD_STATS, name="rej_late_lines")
 
 DDS_CLIENTS = Table(
     "dds_clients",
@@ -129,7 +143,7 @@ DDS_CAMPAIGNS = Table(
     required=("id", "is_active"),
     stamp="updated_at",
     defaults={"is_active": "true"},
-    max_lengths={"id": 50, "platform": 50, "type": 50},
+    max_lengths={"id": 50, "client_id": 50, "platform": 50, "type": 50},
 )
 
 # In both fact tables, `id` is the line_id of the staged line that delivered the row. Imported rows keep their own.
@@ -150,6 +164,7 @@ DDS_FACT_ADVERTISING = Table(
     required=("id", "report_date", "campaign_id"),
     stamp="created_at",
     defaults=dict.fromkeys(("impressions", "clicks", "cost", "conversions"), "0"),
+    max_lengths={"campaign_id": 50},
 )
 
 DDS_FACT_SITE_HEALTH = Table(
@@ -167,6 +182,7 @@ DDS_FACT_SITE_HEALTH = Table(
     period="check_date",
     required=("id", "check_date", "client_id"),
     stamp="created_at",
+    max_lengths={"client_id": 50},
 )
 
 DM_PLATFORM_STATS = _mart(
@@ -232,6 +248,7 @@ MART_CLIENT_SPEND_REPORT = Table(
     {"client_name": "string", "total_spent": MONEY, "generated_at": TIME},
     key=("generated_at", "client_name"),
     stamp="generated_at",
+    max_lengths={"client_name": 100},
 )
 
 STAGING_TABLES = (STG_CLIENTS, STG_CAMPAIGNS, STG_AD_STATS, STG_SITE_MONITORING)

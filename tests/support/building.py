@@ -49,6 +49,14 @@ def write_tables(folder: Path, contents: Mapping[Table, Iterable[Sequence]]) ->
     return str(folder)
 
 
+def upload(root: Path, files: dict[str, str]) -> str:
+    """Write texts by relative path, and return the folder."""
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content.encode())
+    return str(root)
+
+
 def staged(file_date: date, *records: Sequence[str | None]) -> list[tuple]:
     """The records as the lines of one file, in their order."""
     line_ids = count(file_date.toordinal() * 10**6)

@@ -6,14 +6,7 @@ from martwright.cli.commands import QUERIES
 from martwright.specifications import specification
 from martwright.storage.warehouse import Warehouse
 from tests.support.comparing import assert_matches_sql
-
-
-def lose_executor(spark) -> None:
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached_id in list(context.getPersistentRDDs()):
-        environment.blockManager().master().removeRdd(cached_id, True)
+from tests.support.faults import lose_executor
 
 
 @pytest.mark.parametrize("name", ["client_spend_rating", "ad_line_lateness", "client_identity_groups"])

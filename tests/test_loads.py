@@ -133,4 +133,6 @@ def test_raw_tables_are_replaced_together_or_not_at_all(spark, warehouse):
         reload_raw_tables(warehouse, clients.limit(0), orders)
     with pytest.raises(ConstraintViolation):
         reload_raw_tables(warehouse, clients.union(clients), orders.limit(1))
+    with pytest.raises(ConstraintViolation, match="more than 100 characters"):
+        reload_raw_tables(warehouse, frame(spark, tables.RAW_CLIENTS, [(1, "n" * 101, None)]), orders)
     assert warehouse.manifest.latest() == published

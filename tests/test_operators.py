@@ -12,7 +12,7 @@ from martwright.errors import ConstraintViolation
 from martwright.operators.components import connected_components
 from martwright.operators.constraints import count_by_period_if_unique, count_if_unique
 from martwright.operators.grouping import latest_per_key
-from martwright.operators.joins import join_dimension, join_null_safe, lookup, upsert, without_ids
+from martwright.operators.joins import join_dimension, join_null_safe, lookup, lookup_few, upsert, without_ids
 from martwright.operators.periods import to_versions
 from martwright.operators.ranking import exact_medians, with_running_totals, with_standing
 from martwright.operators.sampling import exact_sample
@@ -162,3 +162,13 @@ def test_key_checks_refuse_repeated_keys(spark):
     assert count_by_period_if_unique(facts, DDS_FACT_ADVERTISING) == {day: 2}
     with pytest.raises(ConstraintViolation):
         count_by_period_if_unique(facts.union(facts), DDS_FACT_ADVERTISING)
+
+
+def test_rows_that_find_nothing_are_dropped_before_the_shuffle(spark, as_if_large, capsys):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, NULL, id) AS key")
+    table = frame(spark, {"key": "bigint", "size": "bigint"}, [(None, 10_000), (7, 1), (-1, 0)])
+    found = lookup_few(rows, table, ["key"], ["id"], row_counts="size")
+    assert [key for (key,) in rows_of(found, "id")] == sorted([7, *range(0, 30_000, 3)])
+    assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2500
+    found.explain()
+    assert "Subquery" in capsys.readouterr().out

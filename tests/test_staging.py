@@ -1,7 +1,6 @@
 """Staging files that lie in folders. All files are made up, the broken ones too."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -13,18 +12,12 @@ from martwright.sources.inbox import open_inbox
 from martwright.sources.samples import make_clients, make_site_checks
 from martwright.specifications import specification
 from martwright.tables import INBOX_FILES, STG_CLIENTS, STG_SITE_MONITORING
+from tests.support.building import upload
 from tests.support.comparing import assert_matches_sql, rows_of, sql_rows
 
 DAY = date(2026, 4, 1)
 
 
-def upload(root: Path, files: dict[str, str]) -> str:
-    for name, content in files.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(content.encode())
-    return str(root)
-
-
 def stage(warehouse, folder: str, how=replace_staging) -> dict[str, int]:
     with warehouse.transaction() as transaction:
         return how(transaction, open_inbox(warehouse.spark, folder), MASTER_TABLES, DAY)
@@ -82,3 +75,15 @@ def test_replacing_staging_by_nothing(warehouse, tmp_path):
 def test_a_missing_folder_is_refused(spark, tmp_path):
     with pytest.raises(MissingInput):
         open_inbox(spark, str(tmp_path / "nowhere"))
+
+
+@pytest.mark.parametrize("has_exports", [False, True])
+def test_no_office_is_dropped_for_its_name(spark, warehouse, tmp_path, has_exports):
+    offices = [".old", "_hq", "_hq/_archive", "export-desk", "north", "north/_annex"]
+    files = {f"{office}/clients.csv": "id\n1" for office in offices}
+    folder = upload(tmp_path / "in", files | {"north/_notes.txt": ""})
+    if has_exports:
+        ExtractFolder(spark, folder).write_days(STG_SITE_MONITORING, make_site_checks(make_clients(spark, 1), DAY))
+    assert stage(warehouse, folder)["stg_clients"] == len(offices)
+    report = rows_of(queries.stage_file_report(spark, folder).where("folder <> ''"), "status", "folder")
+    assert report == [("ignored", "north"), *(("staged", office) for office in offices)]

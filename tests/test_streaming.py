@@ -1,5 +1,7 @@
 """Streams under copies, late arrivals and failures. All lines and files are made up."""
 
+import os
+import time
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -83,3 +85,23 @@ def test_csv_files_in_a_watched_folder_are_staged_once(spark, warehouse, tmp_pat
     assert rows_of(warehouse.read(tables.STG_AD_STATS), "file_date", "campaign_id", "cost") == [(FIRST, "a\nb", "1.50")]
     report = rows_of(warehouse.read(OPS_FILE_REPORT), "folder", "status")
     assert report == [("north office", "staged"), ("south", "bad_header")]
+
+
+def test_a_file_is_streamed_once_whatever_its_age_and_its_office(spark, warehouse, tmp_path):
+    arriving = watch_uploads(spark, str(tmp_path / "uploads"))
+    for office, days_old in (("north", 0), ("_hq", 30), ("north/_annex", 2)):
+        path = tmp_path / "uploads" / office / "ad_stats_2026-01-01.csv"
+        path.parent.mkdir(parents=True)
+        path.write_text(f"campaign_id\n{office}\n")
+        os.utime(path, (0, time.time() - days_old * 86400))
+        start(loading.CSV_STAGING, warehouse, arriving, available_now=True).awaitTermination()
+    assert rows_of(warehouse.read(tables.STG_AD_STATS), "campaign_id") == [("_hq",), ("north",), ("north/_annex",)]
+
+
+def test_a_batch_rewrites_only_the_days_that_gain_a_winner(spark, warehouse):
+    warehouse.publish(tables.DDS_CAMPAIGNS, frame(spark, tables.DDS_CAMPAIGNS, [campaign("a")]))
+    first, second = (staged(day, *((str(day), "a", "1", n, "1", "0") for n in "12")) for day in (FIRST, SECOND))
+    with warehouse.transaction() as transaction:
+        transaction.create(*loading.AD_FACTS.tables)
+        for lines, changed in (([first[1], second[0]], [FIRST, SECOND]), ([*first, second[1]], [SECOND])):
+            assert loading.upsert_ad_facts(transaction, frame(spark, tables.STG_AD_STATS, lines)) == changed
