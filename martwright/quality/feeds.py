@@ -12,12 +12,12 @@ from martwright.functions.dates import date_array
 from martwright.operators.joins import join_dimension, join_null_safe
 from martwright.session import materialize
 
-# A file is compared with this many files before it, and falls short below this share of their median.
+# A file is compared with this many earlier ones that did deliver, and falls short below this share of their median.
 USUAL_FILES = 7
 SHORTFALL_SHARE = 0.5
 
-# A platform with fewer facts than this on a usual day often halves by chance.
-LEAST_USUAL_COUNT = 5
+# A small count often halves by chance. A dip is significant from this many standard deviations of a Poisson count on.
+SIGNIFICANT_DEVIATIONS = 2
 
 
 def file_arrivals(lines: DataFrame) -> DataFrame:
@@ -40,14 +40,17 @@ def file_arrivals(lines: DataFrame) -> DataFrame:
 def platform_shortfalls(facts: DataFrame, campaigns: DataFrame, file_days: Sequence[date]) -> DataFrame:
     """The files that deliver far fewer facts for a platform than the files before, or none at all.
 
-    The daily mart keeps a vanished platform's old row, so a broken exporter would not show there.
+    The daily mart keeps a vanished platform's old row, so a broken exporter would not show there. Files without
+    the platform do not lower its usual count, so an outage is reported for as long as it lasts.
     """
     placed = join_dimension(facts, campaigns, "campaign_id", ["platform"])
     per_file = placed.groupBy("platform", F.col("report_date").alias("file_date"))
-    counts = materialize(per_file.agg(F.count("*").alias("fact_count")))
+    by_day = Window.partitionBy("platform").orderBy("file_date")
+    recent_median = F.percentile("fact_count", 0.5).over(by_day.rowsBetween(1 - USUAL_FILES, 0))
+    counts = materialize(per_file.agg(F.count("*").alias("fact_count")).withColumn("recent_median", recent_median))
     expected = counts.select("platform").distinct().withColumn("file_date", F.explode(date_array(file_days)))
     filled = join_null_safe(expected, counts, ["platform", "file_date"], "left").fillna({"fact_count": 0})
-    before = Window.partitionBy("platform").orderBy("file_date").rowsBetween(-USUAL_FILES, -1)
-    compared = filled.withColumn("usual_count", F.percentile("fact_count", 0.5).over(before))
-    short = compared.where(f"usual_count >= {LEAST_USUAL_COUNT} AND fact_count < {SHORTFALL_SHARE} * usual_count")
-    return short.select("file_date", "platform", "fact_count", "usual_count")
+    usual = F.last("recent_median", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    short = filled.withColumn("usual_count", usual).where(f"fact_count < {SHORTFALL_SHARE} * usual_count")
+    significant = f"usual_count - fact_count >= {SIGNIFICANT_DEVIATIONS} * sqrt(usual_count) AS is_significant"
+    return short.selectExpr("file_date", "platform", "fact_count", "usual_count", significant)

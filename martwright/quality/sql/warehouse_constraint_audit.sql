@@ -1,40 +1,81 @@
-WITH verdicts AS (
-    SELECT 'dds_clients' AS table_name, count(*) OVER (PARTITION BY id) > 1 AS unique_key,
-        id IS NULL OR is_active IS NULL AS not_null,
-        length(id) > 50 OR length(name) > 255 OR length(website) > 255
-            OR length(industry) > 100 OR length(manager) > 100 AS max_length,
-        false AS foreign_key
-    FROM dds_clients
-    UNION ALL
-    SELECT 'dds_campaigns', count(*) OVER (PARTITION BY id) > 1, id IS NULL OR is_active IS NULL,
-        length(id) > 50 OR length(platform) > 50 OR length(type) > 50,
-        client_id IS NOT NULL AND client_id NOT IN (SELECT id FROM dds_clients)
-    FROM dds_campaigns
-    UNION ALL
-    SELECT 'dds_fact_advertising', count(*) OVER (PARTITION BY report_date, campaign_id) > 1,
-        id IS NULL OR report_date IS NULL OR campaign_id IS NULL, false,
-        campaign_id NOT IN (SELECT id FROM dds_campaigns)
-    FROM dds_fact_advertising
-    UNION ALL
-    SELECT 'dds_fact_site_health', count(*) OVER (PARTITION BY check_date, client_id) > 1,
-        id IS NULL OR check_date IS NULL OR client_id IS NULL, false, client_id NOT IN (SELECT id FROM dds_clients)
-    FROM dds_fact_site_health
-    UNION ALL
-    SELECT 'raw_clients', count(*) OVER (PARTITION BY id) > 1, id IS NULL, length(name) > 100, false FROM raw_clients
-    UNION ALL
-    SELECT 'raw_orders', count(*) OVER (PARTITION BY id) > 1, id IS NULL, false,
-        client_id IS NOT NULL AND client_id NOT IN (SELECT id FROM raw_clients)
-    FROM raw_orders
-), declared (table_name, constraint_name) AS (
-    SELECT 'dds_clients', unnest(['unique_key', 'not_null', 'max_length'])
-    UNION ALL SELECT 'dds_campaigns', unnest(['unique_key', 'not_null', 'max_length', 'foreign_key'])
-    UNION ALL SELECT 'dds_fact_advertising', unnest(['unique_key', 'not_null', 'foreign_key'])
-    UNION ALL SELECT 'dds_fact_site_health', unnest(['unique_key', 'not_null', 'foreign_key'])
-    UNION ALL SELECT 'raw_clients', unnest(['unique_key', 'not_null', 'max_length'])
-    UNION ALL SELECT 'raw_orders', unnest(['unique_key', 'not_null', 'foreign_key'])
+WITH audits (table_name, findings) AS (
+    SELECT 'stg_clients', [
+        ('not_null', 'line_id', count(*) - count(line_id)), ('not_null', 'file_date', count(*) - count(file_date))
+    ] FROM stg_clients
+    UNION ALL
+    SELECT 'stg_campaigns', [
+        ('not_null', 'line_id', count(*) - count(line_id)), ('not_null', 'file_date', count(*) - count(file_date))
+    ] FROM stg_campaigns
+    UNION ALL
+    SELECT 'stg_ad_stats', [
+        ('not_null', 'line_id', count(*) - count(line_id)), ('not_null', 'file_date', count(*) - count(file_date))
+    ] FROM stg_ad_stats
+    UNION ALL
+    SELECT 'stg_site_monitoring', [
+        ('not_null', 'line_id', count(*) - count(line_id)), ('not_null', 'file_date', count(*) - count(file_date))
+    ] FROM stg_site_monitoring
+    UNION ALL
+    SELECT 'dds_clients', [
+        ('not_null', 'id', count(*) - count(id)),
+        ('not_null', 'is_active', count(*) - count(is_active)),
+        ('max_length', 'id', count(*) FILTER (length(id) > 50)),
+        ('max_length', 'name', count(*) FILTER (length(name) > 255)),
+        ('max_length', 'website', count(*) FILTER (length(website) > 255)),
+        ('max_length', 'industry', count(*) FILTER (length(industry) > 100)),
+        ('max_length', 'manager', count(*) FILTER (length(manager) > 100)),
+        ('unique_key', 'id', count(*) FILTER (same_id > 1))
+    ] FROM (SELECT *, count(*) OVER (PARTITION BY id) AS same_id FROM dds_clients)
+    UNION ALL
+    SELECT 'dds_campaigns', [
+        ('not_null', 'id', count(*) - count(id)),
+        ('not_null', 'is_active', count(*) - count(is_active)),
+        ('max_length', 'id', count(*) FILTER (length(id) > 50)),
+        ('max_length', 'client_id', count(*) FILTER (length(client_id) > 50)),
+        ('max_length', 'platform', count(*) FILTER (length(platform) > 50)),
+        ('max_length', 'type', count(*) FILTER (length(type) > 50)),
+        ('unique_key', 'id', count(*) FILTER (same_id > 1)),
+        ('foreign_key', 'client_id', count(client_id) FILTER (client_id NOT IN (SELECT id FROM dds_clients)))
+    ] FROM (SELECT *, count(*) OVER (PARTITION BY id) AS same_id FROM dds_campaigns)
+    UNION ALL
+    SELECT 'dds_fact_advertising', [
+        ('not_null', 'id', count(*) - count(id)),
+        ('not_null', 'report_date', count(*) - count(report_date)),
+        ('not_null', 'campaign_id', count(*) - count(campaign_id)),
+        ('max_length', 'campaign_id', count(*) FILTER (length(campaign_id) > 50)),
+        ('unique_key', 'id', count(*) FILTER (same_id > 1)),
+        ('unique_key', 'report_date, campaign_id', count(*) FILTER (same_key > 1)),
+        ('foreign_key', 'campaign_id', count(*) FILTER (campaign_id NOT IN (SELECT id FROM dds_campaigns)))
+    ] FROM (
+        SELECT *, count(*) OVER (PARTITION BY id) AS same_id,
+            count(*) OVER (PARTITION BY report_date, campaign_id) AS same_key
+        FROM dds_fact_advertising
+    )
+    UNION ALL
+    SELECT 'dds_fact_site_health', [
+        ('not_null', 'id', count(*) - count(id)),
+        ('not_null', 'check_date', count(*) - count(check_date)),
+        ('not_null', 'client_id', count(*) - count(client_id)),
+        ('max_length', 'client_id', count(*) FILTER (length(client_id) > 50)),
+        ('unique_key', 'id', count(*) FILTER (same_id > 1)),
+        ('unique_key', 'check_date, client_id', count(*) FILTER (same_key > 1)),
+        ('foreign_key', 'client_id', count(*) FILTER (client_id NOT IN (SELECT id FROM dds_clients)))
+    ] FROM (
+        SELECT *, count(*) OVER (PARTITION BY id) AS same_id,
+            count(*) OVER (PARTITION BY check_date, client_id) AS same_key
+        FROM dds_fact_site_health
+    )
+    UNION ALL
+    SELECT 'raw_clients', [
+        ('not_null', 'id', count(*) - count(id)),
+        ('max_length', 'name', count(*) FILTER (length(name) > 100)),
+        ('unique_key', 'id', count(*) FILTER (same_id > 1))
+    ] FROM (SELECT *, count(*) OVER (PARTITION BY id) AS same_id FROM raw_clients)
+    UNION ALL
+    SELECT 'raw_orders', [
+        ('not_null', 'id', count(*) - count(id)),
+        ('unique_key', 'id', count(*) FILTER (same_id > 1)),
+        ('foreign_key', 'client_id', count(client_id) FILTER (client_id NOT IN (SELECT id FROM raw_clients)))
+    ] FROM (SELECT *, count(*) OVER (PARTITION BY id) AS same_id FROM raw_orders)
 )
-SELECT table_name, constraint_name, count(*) FILTER (is_broken) AS violations
-FROM declared LEFT JOIN (
-    FROM verdicts UNPIVOT (is_broken FOR constraint_name IN (unique_key, not_null, max_length, foreign_key))
-) USING (table_name, constraint_name)
-GROUP BY table_name, constraint_name
+SELECT table_name, finding[1] AS constraint_name, finding[2] AS "columns", finding[3] AS violations
+FROM (SELECT table_name, unnest(findings) AS finding FROM audits)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.exact import money, money_or_zero
-from martwright.functions.text import is_too_long
 from martwright.marts import definitions
 from martwright.operators.constraints import orphans, repeated_keys
 from martwright.operators.grouping import union_all
@@ -14,7 +15,7 @@ from martwright.operators.joins import join_dimension
 from martwright.operators.periods import latest_day
 from martwright.session import materialize
 from martwright.storage.snapshot import Snapshot
-from martwright.tables import DDS_TABLES, FOREIGN_KEYS, RAW_TABLES, Table
+from martwright.tables import FOREIGN_KEYS, WAREHOUSE_TABLES, Table
 
 FUNNEL_RULES = {
     "null_measure": "impressions IS NULL OR clicks IS NULL OR cost IS NULL OR conversions IS NULL",
@@ -85,23 +86,26 @@ def repeated_orders(orders: DataFrame) -> DataFrame:
 
 
 def constraint_audit(tables: Snapshot) -> DataFrame:
-    """For every declared key, foreign key, required value and length limit, the number of rows that break it.
+    """One row for each declared key, foreign key, required value and length limit of every table that is there.
 
-    The daily loads never publish such rows, but imported tables come as they are.
+    It names the `columns` of the constraint, and counts the rows that break it. The daily loads never publish such
+    rows, but imported tables come as they are.
     """
-
-    def tally(table: Table, constraint: str, offenders: DataFrame, weight: str = "1") -> DataFrame:
-        labels = f"'{table.name}' AS table_name", f"'{constraint}' AS constraint_name"
-        return offenders.selectExpr(*labels, f"coalesce(sum({weight}), 0) AS violations")
-
-    findings = []
-    for table in (*DDS_TABLES, *RAW_TABLES):
-        rows = tables.read(table)
-        findings.append(tally(table, "unique_key", repeated_keys(rows, table.key), "row_count"))
-        findings.append(tally(table, "not_null", rows.where(" OR ".join(f"{name} IS NULL" for name in table.required))))
-        if table.max_lengths:
-            findings.append(tally(table, "max_length", rows.where(is_too_long(table.max_lengths))))
-        if table in FOREIGN_KEYS:
-            column, parent = FOREIGN_KEYS[table]
-            findings.append(tally(table, "foreign_key", orphans(rows, column, tables.read(parent)), "row_count"))
-    return union_all(findings)
+    return union_all(found for table in WAREHOUSE_TABLES if tables.has(table) for found in _audits(tables, table))
+
+
+def _audits(tables: Snapshot, table: Table) -> Iterator[DataFrame]:
+    def tally(rows: DataFrame, counts: Mapping[tuple[str, str], str]) -> DataFrame:
+        findings = (f"'{table.name}', '{kind}', '{columns}', n[{at}]" for at, (kind, columns) in enumerate(counts))
+        unpivot = f"stack({len(counts)}, {', '.join(findings)}) AS (table_name, constraint_name, columns, violations)"
+        return rows.selectExpr(f"array({', '.join(counts.values())}) AS n").selectExpr(unpivot)
+
+    rows, offending_rows = tables.read(table), "coalesce(sum(row_count), 0)"
+    nulls = {("not_null", name): f"count_if({name} IS NULL)" for name in table.required}
+    lengths = {("max_length", name): f"count_if(length({name}) > {limit})" for name, limit in table.max_lengths.items()}
+    yield tally(rows, nulls | lengths)
+    for key in table.keys:
+        yield tally(repeated_keys(rows, key), {("unique_key", ", ".join(key)): offending_rows})
+    column, parent = FOREIGN_KEYS.get(table, (None, None))
+    if parent and tables.has(parent):
+        yield tally(orphans(rows, column, tables.read(parent)), {("foreign_key", column): offending_rows})

@@ -6,7 +6,7 @@ from decimal import Decimal
 from martwright import tables
 from martwright.quality import queries
 from martwright.specifications import specification
-from tests.support.building import ad_fact, arrival_of, campaign, client, staged, write_tables
+from tests.support.building import ad_fact, arrival_of, campaign, client, frame, staged, write_tables
 from tests.support.comparing import assert_matches_sql, rows_of
 
 DAYS = FIRST, SECOND, THIRD = [date(2026, 1, day) for day in (1, 2, 3)]
@@ -27,14 +27,38 @@ def test_a_misspelled_id_is_matched_with_the_plainest_known_one(spark, tmp_path)
     assert_matches_sql(suggestions, location, specification("orphan_id_suggestions"))
 
 
-def test_a_vanished_platform_is_reported_unless_it_is_tiny(spark, tmp_path):
-    large = [f"large {number}" for number in range(6)]
-    contents = {
-        tables.DDS_CAMPAIGNS: [*map(campaign, large), campaign("tiny", platform="Niche")],
-        tables.STG_AD_STATS: [*ad_lines(FIRST, *large, "tiny"), *ad_lines(SECOND, *large), *ad_lines(THIRD, "tiny")],
+def test_a_vanished_platform_of_any_size_is_reported_on_every_day_of_its_outage(spark, tmp_path):
+    large, days = [f"large {number}" for number in range(6)], [FIRST + timedelta(offset) for offset in range(12)]
+    lines = [line for day in days[1:-1] for line in ad_lines(day, "steady")]
+    lines += [line for day in (days[0], days[-1]) for line in ad_lines(day, *large, "tiny", "steady")]
+    campaigns = [*map(campaign, large), campaign("tiny", platform="Niche"), campaign("steady", platform=None)]
+    location = write_tables(tmp_path, {tables.DDS_CAMPAIGNS: campaigns, tables.STG_AD_STATS: lines})
+    outages = [("Niche", 0, 1.0, False), ("Search", 0, 6.0, True)]
+    expected = [(day, *outage) for day in days[1:-1] for outage in outages]
+    assert rows_of(queries.platform_delivery_shortfalls(spark, location)) == expected
+
+
+def test_the_audit_finds_each_planted_fault_under_its_own_constraint(spark, warehouse):
+    fact = ad_fact(FIRST, "a", "1")
+    planted = {
+        tables.DDS_CLIENTS: [client("c1", name="n" * 256), client("c1", manager="m" * 100)],
+        tables.DDS_CAMPAIGNS: [campaign("a", "nobody"), campaign("b", None), (*campaign("c")[:5], None, None)],
+        tables.DDS_FACT_ADVERTISING: [fact, (fact[0], SECOND, *fact[2:]), *(ad_fact(THIRD, "b", n) for n in "123")],
+        tables.DM_AGENCY_FINANCE: [(FIRST, None, 1, None, None, None)] * 2,
     }
-    shortfalls = queries.platform_delivery_shortfalls(spark, write_tables(tmp_path, contents))
-    assert rows_of(shortfalls) == [(THIRD, "Search", 0, 6.0)]
+    for table, rows in planted.items():
+        warehouse.publish(tables.Table(table.name, table.columns), frame(spark, table, rows))
+    audit = rows_of(queries.warehouse_constraint_audit(spark, warehouse.root))
+    assert len({row[:3] for row in audit}) == len(audit) == 8 + 8 + 7 + 3
+    assert [row for row in audit if row[3]] == [
+        ("dds_campaigns", "foreign_key", "client_id", 1),
+        ("dds_campaigns", "not_null", "is_active", 1),
+        ("dds_clients", "max_length", "name", 1),
+        ("dds_clients", "unique_key", "id", 2),
+        ("dds_fact_advertising", "unique_key", "id", 2),
+        ("dds_fact_advertising", "unique_key", "report_date, campaign_id", 3),
+        ("dm_agency_finance", "unique_key", "report_month, manager", 2),
+    ]
 
 
 def test_a_late_file_is_overdue_and_overtaken(spark, tmp_path):
