@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import months_of
-from martwright.functions.text import are_numbers, real_date
+from martwright.functions.dates import is_one_of, months_of
+from martwright.functions.text import are_numbers, first_malformed, real_date
+from martwright.loads.dimensions import with_known_flag
 from martwright.loads.facts import AD_STATS
 from martwright.operators.grouping import latest_per_key
 from martwright.operators.joins import join_dimension
@@ -32,6 +34,23 @@ def with_lateness(lines: DataFrame) -> DataFrame:
     return dated.withColumn("days_late", F.datediff("file_date", "report_date"))
 
 
+def judge_late_lines(lines: DataFrame, campaigns: DataFrame, loaded_days: Collection[date]) -> DataFrame:
+    """Add `reason`, why an off-date line cannot correct the facts or null, and for a malformed one its `bad_column`.
+
+    A sound line for a day that is not loaded is `waiting`.
+    """
+    reason = (
+        F.when(F.col("report_date").isNull(), "bad_date")
+        .when(F.col("days_late") < 0, "future_date")
+        .when(~F.col("is_known"), "orphan")
+        .when(~are_numbers(AD_STATS.measures), "malformed")
+        .when(~is_one_of("report_date", loaded_days), "waiting")
+    )
+    judged = with_lateness(with_known_flag(lines, campaigns, AD_STATS.key)).withColumn("reason", reason)
+    bad_column = F.when(F.col("reason") == "malformed", first_malformed(AD_STATS.measures))
+    return judged.select(*lines.columns, "reason", bad_column.alias("bad_column"))
+
+
 def latest_facts(lines: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per day and campaign, the last readable line of the newest file. Lines dated ahead of their file do not count."""
     readable = with_lateness(lines).where((F.col("days_late") >= 0) & are_numbers(AD_STATS.measures))

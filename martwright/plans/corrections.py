@@ -6,14 +6,16 @@ from datetime import date
 
 from martwright.functions.dates import months_of
 from martwright.functions.text import is_off_date
-from martwright.loads.late_lines import merge_late_lines
+from martwright.loads.late_lines import FACTS_WITH_LATENESS, judge_late_lines, merge_late_lines
 from martwright.loads.staged import staged_files
 from martwright.marts.refresh import PLATFORM_MART, refresh_daily_mart, refresh_monthly_marts
-from martwright.session import gather_counts
+from martwright.operators.joins import without_ids
+from martwright.operators.periods import distinct_days
+from martwright.session import gather_counts, materialize
 from martwright.storage.runs import DEFAULT_POLICY, LeasePolicy, exclusive_run
 from martwright.storage.snapshot import Snapshot
 from martwright.storage.warehouse import Warehouse
-from martwright.tables import DIMENSION_TABLES, STG_AD_STATS, WAREHOUSE_TABLES
+from martwright.tables import DIMENSION_TABLES, REJ_LATE_LINES, STG_AD_STATS, WAREHOUSE_TABLES
 
 
 def run_corrections(
@@ -23,20 +25,34 @@ def run_corrections(
     last: date = date.max,
     policy: LeasePolicy = DEFAULT_POLICY,
 ) -> dict[str, int]:
-    """Upsert the late lines in the files of `first` to `last`, and refresh the marts of the days that they speak of.
+    """Upsert the late lines in the files of `first` to `last` into loaded days, and refresh the marts of those days.
 
-    The dimensions stay as stored. Facts and marts are published together. Returns the mart rows written, by table name.
+    A day is loaded if it has facts. Late lines alone would make only a fraction of any other day, so those are kept as
+    `waiting`, and a later run merges them once their day is there. Every other late line that is not behind a fact is
+    kept with its reason too. Reloading a day discards its corrections, until this job is run again.
+
+    The dimensions stay as stored. Everything is published together. Returns the rows written, by table name.
     """
     with exclusive_run(warehouse, "corrections", policy=policy) as run:
-        late = staged_files(source, STG_AD_STATS)[STG_AD_STATS].between(first, last).lines.where(is_off_date())
+        files = staged_files(source, STG_AD_STATS)[STG_AD_STATS].between(first, last)
         with run.transaction() as transaction:
             transaction.create(*WAREHOUSE_TABLES)
             clients, campaigns = transaction.read_all(*DIMENSION_TABLES)
-            days = merge_late_lines(transaction, late, campaigns)
+            late = files.lines.where(is_off_date())
+            judged = materialize(judge_late_lines(late, campaigns, _loaded_days(transaction)))
+            days = merge_late_lines(transaction, judged.where("reason IS NULL"), campaigns)
+            merged = transaction.read(FACTS_WITH_LATENESS, days).where("days_late > 0")
+            unused = without_ids(judged, "line_id", merged).distinct().fillna({"reason": "superseded"})
             counts = gather_counts(
                 warehouse.spark,
                 lambda: refresh_daily_mart(transaction, PLATFORM_MART, campaigns, days),
                 lambda: refresh_monthly_marts(transaction, campaigns, clients, months_of(days)),
+                lambda: {REJ_LATE_LINES.name: transaction.replace(REJ_LATE_LINES, unused, files.days)},
             )
         run.counts.update(counts)
     return run.counts
+
+
+def _loaded_days(tables: Snapshot) -> list[date]:
+    known = tables.known_periods(FACTS_WITH_LATENESS)
+    return distinct_days(tables.read(FACTS_WITH_LATENESS), "report_date") if known is None else known

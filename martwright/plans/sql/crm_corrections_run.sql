@@ -1,6 +1,7 @@
 WITH late AS (
     SELECT own_date AS report_date, campaign_id, impressions, clicks, cost, conversions FROM {typed_ad_lines}
     WHERE own_date < file_date AND malformed_column IS NULL AND campaign_id IN (SELECT id FROM dds_campaigns)
+        AND own_date IN (SELECT report_date FROM dds_fact_advertising)
     QUALIFY row_number() OVER (PARTITION BY own_date, campaign_id ORDER BY file_date DESC, line_id DESC) = 1
 ), facts AS (
     SELECT late.* FROM late LEFT JOIN dds_fact_advertising USING (report_date, campaign_id)
