@@ -35,6 +35,7 @@ def _add_warehouse_runs(add: AddCommand) -> None:
     source = init.add_mutually_exclusive_group()
     source.add_argument("--source", metavar="LOCATION", help="import the tables at this location")
     _add_database(init, source)
+    init.add_argument("--catalog", metavar="NAMESPACE", help="from now on, keep views of the marts in this namespace")
 
     daily = add(commands.daily, parents=[_exclusive_run()])
     daily.add_argument("--date", required=True, **_day("the run date"))
@@ -79,6 +80,7 @@ def _add_order_jobs(add: AddCommand) -> None:
 def _add_transfers(add: AddCommand) -> None:
     stage = add(commands.stage, parents=[_exclusive_run()])
     stage.add_argument("--files", required=True, metavar="FOLDER", help="read the CSV files below this folder")
+    stage.add_argument("--extract-date", **_day("from when the extracts hold; by default the first day with a file"))
 
     serve = add(commands.serve, parents=[_warehouse()])
     _add_database(serve, serve.add_mutually_exclusive_group(required=True))

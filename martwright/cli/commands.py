@@ -22,7 +22,7 @@ from martwright.plans.client_spend import run_client_spend, run_client_spend_in_
 from martwright.plans.compaction import run_compaction
 from martwright.plans.corrections import run_corrections
 from martwright.plans.daily import resume_daily, run_daily, run_daily_from_files, stage_all_days
-from martwright.plans.serving import serve_marts
+from martwright.plans.serving import expose_marts, serve_marts
 from martwright.plans.steps import last_completed_date
 from martwright.quality import queries as quality_queries
 from martwright.reports import queries as report_queries
@@ -62,6 +62,8 @@ def init(spark: SparkSession, options: Namespace) -> dict:
     """Create the tables that are absent, and optionally fill the empty ones from a location or a database."""
     warehouse = Warehouse(spark, options.warehouse)
     create_warehouse(warehouse)
+    if options.catalog:
+        expose_marts(warehouse, options.catalog)
     if options.database:
         return import_tables(warehouse, _database(spark, options))
     return import_tables(warehouse, open_tables(spark, options.source)) if options.source else {}
@@ -132,8 +134,8 @@ def client_spend(spark: SparkSession, options: Namespace) -> dict:
 
 
 def stage(spark: SparkSession, options: Namespace) -> dict:
-    """Replace staging by the CSV files of all days in a folder, for a backfill or for checks."""
-    return stage_all_days(Warehouse(spark, options.warehouse), options.files, _policy(options))
+    """Replace staging by the CSV files of all days in a folder, for a backfill, a catch-up or checks."""
+    return stage_all_days(Warehouse(spark, options.warehouse), options.files, options.extract_date, _policy(options))
 
 
 def serve(spark: SparkSession, options: Namespace) -> dict:

@@ -6,8 +6,8 @@ The job runs in full on a working copy in the shared folder, and what it publish
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date, datetime
 from functools import partial
 
@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.errors import MissingInput
-from martwright.functions.dates import date_literal
+from martwright.functions.dates import date_literal, is_one_of
 from martwright.loads.queries import RUN_DATE
-from martwright.marts.overview import mart_overview
-from martwright.plans import bootstrap, client_spend, drills
+from martwright.marts.overview import as_overview, mart_overview
+from martwright.marts.refresh import rebuild_marts
+from martwright.operators.grouping import union_all
+from martwright.plans import bootstrap, client_spend, drills, serving
 from martwright.plans.backfill import run_backfill
 from martwright.plans.catch_up import run_catch_up
 from martwright.plans.corrections import run_corrections
@@ -29,7 +31,16 @@ from martwright.sources.jdbc import Database, embedded_database
 from martwright.storage.runs import attempts
 from martwright.storage.snapshot import Snapshot
 from martwright.storage.warehouse import Warehouse
-from martwright.tables import DDS_TABLES, MART_CLIENT_SPEND_REPORT, RAW_CLIENTS, RAW_ORDERS, RAW_TABLES, Table
+from martwright.tables import (
+    DDS_TABLES,
+    MART_CLIENT_SPEND_REPORT,
+    MART_TABLES,
+    MONEY,
+    RAW_CLIENTS,
+    RAW_ORDERS,
+    RAW_TABLES,
+    Table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -42,10 +53,10 @@ def crm_daily_run(spark: SparkSession, location: str, run_date: date = RUN_DATE)
 
 
 def crm_first_run_from_csv(spark: SparkSession, location: str, run_date: date = date(2026, 4, 1)) -> DataFrame:
-    """What the very first run publishes, from the uploaded CSV files into an empty warehouse."""
-    return _published_by(
-        spark, location, lambda warehouse, _: run_daily_from_files(warehouse, location, run_date), starting_with=()
-    )
+    """What the very first run publishes, from CSV files into an empty warehouse. Fails if a kind is missing."""
+    warehouse = scratch_warehouse(spark)
+    run_daily_from_files(warehouse, location, run_date)
+    return mart_overview(warehouse.snapshot())
 
 
 def crm_daily_restart(spark: SparkSession, location: str, run_date: date = date(2025, 12, 23)) -> DataFrame:
@@ -70,7 +81,7 @@ def crm_corrections_run(spark: SparkSession, location: str) -> DataFrame:
 
 def overlapping_runs_guard(spark: SparkSession, location: str, run_date: date = RUN_DATE) -> DataFrame:
     """How a dead, a working and a colliding run end, and how many rows each has published to which table."""
-    warehouse = _copy_after(spark, location, partial(drills.rehearse_overlap, run_date=run_date), DDS_TABLES)
+    warehouse = _copy_after(spark, location, partial(drills.rehearse_overlap, run_date=run_date))
     published = F.explode_outer("counts").alias("table_name", "row_count")
     return attempts(warehouse).select("job", "run_date", "outcome", published)
 
@@ -110,25 +121,70 @@ def client_spend_database_job(spark: SparkSession, location: str, database: Data
     Without a `database` an embedded one is used, which only a local session can reach.
     """
     source = open_tables(spark, location)
-    with nullcontext(database) if database else embedded_database(spark) as target:
-        target.create(*RAW_TABLES)
+    with _given_or_embedded(spark, database) as target:
+        target.create(*RAW_TABLES, references=False)
         concurrently(spark, *(partial(target.seed, table, source.read(table)) for table in RAW_TABLES))
         client_spend.run_client_spend_in_database(target)
         return materialize(target.read(MART_CLIENT_SPEND_REPORT).drop("generated_at"))
 
 
-def _published_by(
-    spark: SparkSession, location: str, job: Job, starting_with: Sequence[Table] = DDS_TABLES
+def marts_database_export(
+    spark: SparkSession, location: str, run_date: date = RUN_DATE, database: Database | None = None
 ) -> DataFrame:
-    return mart_overview(_copy_after(spark, location, job, starting_with).snapshot())
+    """The marts in a database after a full export, a daily run, and the export of what that run has refreshed."""
+    source = open_tables(spark, location)
+    warehouse = working_copy(source, *DDS_TABLES)
+    with warehouse.transaction() as transaction:
+        rebuild_marts(transaction)
+    with _given_or_embedded(spark, database) as target:
+        serving.serve_marts(warehouse.snapshot(), target)
+        days = [run_date] if _succeeds(partial(run_daily, run_date=run_date), warehouse, source) else []
+        serving.serve_marts(warehouse.snapshot(), target, days)
+
+        def read_back(mart: Table) -> DataFrame:
+            exported = is_one_of("period", serving.refreshed_periods(mart, days))
+            return as_overview(mart, target.read(mart)).withColumn("exported", exported)
+
+        return materialize(union_all(map(read_back, MART_TABLES)))
+
+
+def warehouse_database_load(spark: SparkSession, location: str, database: Database | None = None) -> DataFrame:
+    """The rows, with their money or uptime, that a database with keys and limits takes and refuses per table."""
+    tables = (*DDS_TABLES, *RAW_TABLES)
+    warehouse = working_copy(open_tables(spark, location), *tables)
+    with _given_or_embedded(spark, database) as target:
+        serving.load_database(warehouse, target)
+
+        def outcomes(table: Table) -> DataFrame:
+            rows = target.read(table).withColumn("outcome", F.lit(serving.LOADED))
+            rows = rows.unionByName(warehouse.read(serving.unloaded(table)))
+            amount = next((name for name, data_type in table.columns.items() if "decimal" in data_type), "NULL")
+            return rows.selectExpr(f"'{table.name}' AS table_name", "outcome", f"CAST({amount} AS {MONEY}) AS amount")
+
+        per_outcome = union_all(map(outcomes, tables)).groupBy("table_name", "outcome")
+        return materialize(per_outcome.agg(F.count("*").alias("row_count"), F.sum("amount").alias("total")))
 
 
-def _copy_after(spark: SparkSession, location: str, job: Job, starting_with: Sequence[Table]) -> Warehouse:
+def _given_or_embedded(spark: SparkSession, database: Database | None) -> AbstractContextManager[Database]:
+    return nullcontext(database) if database else embedded_database(spark)
+
+
+def _published_by(spark: SparkSession, location: str, job: Job) -> DataFrame:
+    return mart_overview(_copy_after(spark, location, job).snapshot())
+
+
+def _copy_after(spark: SparkSession, location: str, job: Job) -> Warehouse:
     """A working copy as the job leaves it. That is unchanged if the job refuses to run for lack of an input."""
     source = open_tables(spark, location)
-    warehouse = working_copy(source, *starting_with)
+    warehouse = working_copy(source, *DDS_TABLES)
+    _succeeds(job, warehouse, source)
+    return warehouse
+
+
+def _succeeds(job: Job, warehouse: Warehouse, source: Snapshot) -> bool:
     try:
         job(warehouse, source)
     except MissingInput as refusal:
         log.error("the run failed and published nothing: %s", refusal)
-    return warehouse
+        return False
+    return True

@@ -22,6 +22,7 @@ from martwright.operators.joins import upsert
 from martwright.storage.files import Files
 from martwright.storage.manifest import Entries, Manifest
 from martwright.storage.snapshot import Folder, Snapshot, describe, note_entry, table_entry
+from martwright.storage.views import CATALOG_NAMESPACE, refresh_views
 from martwright.storage.writer import conform, write_folders
 from martwright.tables import Table
 
@@ -54,7 +55,8 @@ class Warehouse:
         """
         transaction = Transaction(self, run_id)
         yield transaction
-        self.manifest.update(transaction.applied_to)
+        if note_entry(CATALOG_NAMESPACE) in self.manifest.update(transaction.applied_to):
+            refresh_views(self.snapshot())
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Overwrite one table in a transaction of its own, and return it as published."""

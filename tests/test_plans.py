@@ -1,6 +1,7 @@
 """Whole jobs: what holds when they are repeated, refused, interrupted or run in another way. All rows are made up."""
 
-from datetime import date
+from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
 
@@ -10,12 +11,14 @@ from martwright.marts.overview import mart_overview
 from martwright.plans import catch_up
 from martwright.plans.backfill import run_backfill
 from martwright.plans.bootstrap import create_warehouse, import_tables
+from martwright.plans.corrections import run_corrections
 from martwright.plans.daily import resume_daily, run_daily
 from martwright.plans.queries import overlapping_runs_guard
+from martwright.plans.serving import expose_marts
 from martwright.plans.steps import last_completed_date
 from martwright.sources.catalog import working_copy
 from martwright.storage.runs import attempts
-from tests.support.building import ad_fact, campaign, client, staged
+from tests.support.building import ad_fact, campaign, client, frame, staged
 from tests.support.comparing import rows_of
 
 DAYS = JAN_30, JAN_31, FEB_2 = date(2026, 1, 30), date(2026, 1, 31), date(2026, 2, 2)
@@ -138,12 +141,13 @@ def test_a_backfill_without_a_client_extract_deactivates_nobody(given):
     assert rows_of(warehouse.read(tables.DDS_CLIENTS)) == agency()[tables.DDS_CLIENTS]
 
 
-def test_importing_again_doubles_nothing(given, warehouse):
-    source = given(agency())
+def test_importing_takes_rows_as_they_are_and_doubles_nothing(given, warehouse):
+    source = given({**agency(), tables.RAW_CLIENTS: [(1, "n" * 300, None)]})
     for _ in range(2):
         create_warehouse(warehouse)
         import_tables(warehouse, source)
     assert rows_of(warehouse.read(tables.DDS_FACT_ADVERTISING)) == rows_of(source.read(tables.DDS_FACT_ADVERTISING))
+    assert rows_of(warehouse.read(tables.RAW_CLIENTS)) == [(1, "n" * 300, None)]
     assert len(warehouse.snapshot().tables()) == 15
 
 
@@ -151,3 +155,55 @@ def test_of_three_overlapping_runs_only_one_publishes(spark, messy):
     outcomes = rows_of(overlapping_runs_guard(spark, messy), "outcome", "table_name")
     published = {(outcome, table_name is not None) for outcome, table_name in outcomes}
     assert published == {("abandoned", False), ("refused", False), ("succeeded", True)}
+
+
+def test_a_catch_up_of_100_days_records_the_counts_of_all_of_them(given, warehouse):
+    days = [JAN_30 + timedelta(offset) for offset in range(100)]
+    ads = [line for day in days for line in staged(day, *((str(day), key, *"1111") for key in "az"))]
+    checks = [line for day in days for line in staged(day, (str(day), "c1", *"111"))]
+    contents = agency(until=JAN_30) | {tables.STG_AD_STATS: ads, tables.STG_SITE_MONITORING: checks}
+    catch_up.run_catch_up(warehouse, given(contents))
+    counts = attempts(warehouse).first().counts
+    expected = {"dds_fact_advertising": 100, "rej_ad_stats": 100, "dm_platform_stats": 100, "dm_client_kpi": 5}
+    assert counts.items() >= (expected | {"dds_clients": 1, "rej_campaigns": 1}).items()
+
+
+def test_corrections_reach_only_loaded_days_and_account_for_every_other_line(given):
+    late = [
+        ("2026-01-05", "a", "10", "2", "7", "1"),
+        ("2026-01-05", "a", "10", "2", "8", "1"),
+        ("2026-02-01", "a", "10", "2", "500", "1"),
+        ("2026-01-05", "nobody", "10", "2", "1", "1"),
+        ("2026-01-05", "a", "10", "two", "1", "1"),
+        ("2026-02-03", "a", "10", "2", "1", "1"),
+        ("yesterday", "a", "10", "2", "1", "1"),
+        ("2026-02-02", "a", "10", "2", "1", "1"),
+    ]
+    source = given({**agency(), tables.STG_AD_STATS: 2 * staged(FEB_2, *late)})
+    warehouse, january = working_copy(source, *tables.DDS_TABLES), date(2026, 1, 1)
+    for _ in range(2):
+        run_corrections(warehouse, source)
+        assert rows_of(mart_overview(warehouse.snapshot())) == [
+            ("agency_finance", january, "Kim", None, 1, 1007, Decimal("100.70")),
+            ("client_kpi", january, "Acme", "Retail", 1007, 2, Decimal("503.50")),
+            ("platform_stats", date(2026, 1, 5), "Search", None, 20, 4, 2),
+        ]
+        reasons = [reason for _, reason in rows_of(warehouse.read(tables.REJ_LATE_LINES), "line_id", "reason")]
+        assert reasons == ["superseded", "waiting", "orphan", "malformed", "future_date", "bad_date"]
+
+
+def test_catalog_views_show_the_last_successful_write_to_another_session(spark, warehouse):
+    def replace(platform: str, *days: date) -> None:
+        rows = frame(spark, tables.DM_PLATFORM_STATS, [(day, platform, None, None, 1, None) for day in days])
+        with warehouse.transaction() as transaction:
+            transaction.replace(tables.DM_PLATFORM_STATS, rows, days)
+
+    expose_marts(warehouse, "shown")
+    reader = spark.newSession()
+    assert dict(reader.table("shown.client_kpi").dtypes) == tables.DM_CLIENT_KPI.columns
+    replace("old", *DAYS)
+    replace("new", JAN_31)
+    with pytest.raises(ConstraintViolation):
+        replace("p" * 51, FEB_2)
+    seen = rows_of(reader.table("shown.platform_stats"), "report_date", "platform")
+    assert seen == [(JAN_30, "old"), (JAN_31, "new"), (FEB_2, "old")]
