@@ -55,6 +55,16 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         begin = end
 
 
+def sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of non-negative keys, and the keys in it. Sorting keys with their positions beats `argsort`."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(keys, kind="stable")
+        return order, keys[order]
+    packed = np.sort(keys << bits | np.arange(len(keys)))
+    return packed & (1 << bits) - 1, packed >> bits
+
+
 def is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
     """Whether each value occurs in a sorted array."""
     if not len(ascending):

@@ -1,6 +1,7 @@
 """Grouping very many small records by bucket, where a Spark row for each would cost several times their size.
 
 Records are NumPy structured arrays with a field `bucket`. Those of one batch and bucket travel as one compressed row.
+A last field named `text` may hold bytes.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import changes
+from martwright.llm.arrays import changes, sorted_with_order
 from martwright.llm.batches import Batches, map_batches
 
 BLOCKS = "bucket long, records binary"
@@ -31,6 +32,7 @@ class Exchange:
 
     def __init__(self, record_type: np.dtype, buckets: int, fan_out: int = FAN_OUT):
         self.record_type = record_type
+        self._number_bytes = record_type.fields["text"][1] if "text" in record_type.names else record_type.itemsize
         self._strides = [1]
         while self._strides[0] * fan_out < buckets:
             self._strides.insert(0, self._strides[0] * fan_out)
@@ -44,7 +46,7 @@ class Exchange:
 
     def send(self, records: np.ndarray) -> pa.RecordBatch:
         """The rows of `BLOCKS` that a task emits for some records."""
-        return _blocks(records, self._strides[0])
+        return self._blocks(records, self._strides[0])
 
     def receive(self, blocks: DataFrame, function: Callable[[np.ndarray], Batches], schema: str) -> DataFrame:
         """Apply `function` to all records of each bucket that has any. Their order is not defined."""
@@ -56,7 +58,7 @@ class Exchange:
         return map_batches(grouped, lambda rows: (out for held in self._gather(rows) for out in function(held)), schema)
 
     def _divided(self, batches: Batches, stride: int) -> Iterator[pa.RecordBatch]:
-        return (_blocks(records, stride) for records in self._gather(batches, _REGROUPED_BYTES))
+        return (self._blocks(records, stride) for records in self._gather(batches, _REGROUPED_BYTES))
 
     def _gather(self, batches: Batches, limit: float = np.inf) -> Iterator[np.ndarray]:
         held, size, current = [], 0, None
@@ -71,18 +73,24 @@ class Exchange:
         if held:
             yield self._joined(held)
 
+    def _blocks(self, records: np.ndarray, stride: int) -> pa.RecordBatch:
+        """The first bytes of all numbers, then their second bytes and so on compress far better than whole records."""
+        groups, rows = records["bucket"] // stride, records.view(np.uint8).reshape(-1, records.itemsize)
+        order, groups = sorted_with_order(groups.astype(np.int64))
+        begins, compress, blocks = np.flatnonzero(changes(groups)), zstandard.ZstdCompressor(level=1).compress, []
+        for begin, end in pairwise([*begins, len(records)]):
+            numbers, text = np.hsplit(rows.take(order[begin:end], axis=0), [self._number_bytes])
+            blocks.append(compress(np.ascontiguousarray(numbers.T).tobytes() + np.ascontiguousarray(text).tobytes()))
+        return pa.record_batch({"bucket": groups[begins], "records": pa.array(blocks, pa.binary())})
+
     def _joined(self, blocks: list[bytes]) -> np.ndarray:
         """The records of some decompressed blocks. The list is emptied to free their memory."""
-        planes = np.hstack([np.frombuffer(block, np.uint8).reshape(self.record_type.itemsize, -1) for block in blocks])
-        blocks.clear()
-        return np.ascontiguousarray(planes.T).view(self.record_type).ravel()
-
-
-def _blocks(records: np.ndarray, stride: int) -> pa.RecordBatch:
-    """The first bytes of all records, then their second bytes and so on compress far better than whole records."""
-    order = np.argsort(records["bucket"] // stride, kind="stable")
-    groups = records["bucket"][order].astype(np.int64) // stride
-    rows = records.view(np.uint8).reshape(-1, records.itemsize)
-    begins, compress = np.flatnonzero(changes(groups)), zstandard.ZstdCompressor(level=1).compress
-    blocks = [compress(rows[order[begin:end]].T.tobytes()) for begin, end in pairwise([*begins, len(records)])]
-    return pa.record_batch({"bucket": groups[begins], "records": pa.array(blocks, pa.binary())})
+        size, split = self.record_type.itemsize, self._number_bytes
+        rows, begin = np.empty((sum(map(len, blocks)) // size, size), np.uint8), 0
+        while blocks:
+            block = np.frombuffer(blocks.pop(), np.uint8)
+            count = len(block) // size
+            rows[begin : begin + count, :split] = block[: count * split].reshape(split, count).T
+            rows[begin : begin + count, split:] = block[count * split :].reshape(count, size - split)
+            begin += count
+        return rows.view(self.record_type).ravel()

@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from martwright.llm.arrays import changes, offsets_of
+from martwright.llm.arrays import changes, offsets_of, sorted_with_order
 
 # A byte b is the symbol b + 1. Indexed strings end in the least symbol, and patterns in one that no string has.
 _STRING_END, _PATTERN_END, _SYMBOLS = 0, 257, 258
@@ -26,12 +26,12 @@ class RunIndex:
         remaining = lengths.astype(np.int32)[:, None] - np.arange(symbols.shape[1], dtype=np.int32)
         text, owners = symbols[remaining >= 0], np.repeat(collections, lengths + 1)
         ranks = _suffix_ranks(text, remaining[remaining >= 0])
-        suffixes, _ = _sorted_with_order(owners * (ranks.max() + 1) + ranks)
+        suffixes, _ = sorted_with_order(owners * (ranks.max() + 1) + ranks)
 
         # The transform, with an alphabet of its own for each collection.
         letters = owners[suffixes] * _SYMBOLS + text[suffixes - 1]
         first_rows = np.flatnonzero(changes(letters))
-        order, run_letters = _sorted_with_order(letters[first_rows])
+        order, run_letters = sorted_with_order(letters[first_rows])
         first_rows, sizes = first_rows[order], np.diff(first_rows, append=len(text))[order]
 
         self.size, self.runs = len(text), len(sizes)
@@ -43,8 +43,10 @@ class RunIndex:
         self._last_samples = np.append(suffixes[first_rows + sizes - 1], 0)
         self._text = text
 
-    def matching_statistics(self, patterns: np.ndarray, lengths: np.ndarray, collections: np.ndarray) -> np.ndarray:
-        """For each position of each pattern: how many bytes from there on occur in a string of its collection.
+    def matching_statistics(
+        self, patterns: np.ndarray, lengths: np.ndarray, collections: np.ndarray, limit: int
+    ) -> np.ndarray:
+        """For each position of each pattern: how many bytes from there on, up to `limit`, its collection has.
 
         Patterns are streamed from their ends. While the transform has the next byte in the current row, the match
         grows by an LF step. Otherwise the best match is at the end of the nearest run of that byte, above or below.
@@ -63,14 +65,15 @@ class RunIndex:
 
             missed = (self._letters[runs] != letters) | (into_run >= self._sizes[runs])
             active, letters, above = active[missed], letters[missed], runs[missed]
-            rest = symbols[active, column + 1 :]
+            rest = symbols[active, column + 1 : column + 1 + limit]
+            rest[:, -1] = _PATTERN_END
             up, down = (
                 (self._letters[run] == letters) * ((from_sample[samples[run], : rest.shape[1]] == rest).argmin(1) + 1)
                 for run, samples in ((above, self._last_samples), (above + 1, self._first_samples))
             )
             statistics[column, active] = np.maximum(up, down)
             rows[active] = np.minimum(self._targets[above + 1] - (up > down), self.size - 1)
-        return statistics[:-1].T
+        return np.minimum(statistics[:-1].T, limit)
 
 
 def _symbols(strings: np.ndarray, lengths: np.ndarray, end: int) -> np.ndarray:
@@ -89,17 +92,7 @@ def _suffix_ranks(text: np.ndarray, remaining: np.ndarray) -> np.ndarray:
         for skip in range(depth, fields * depth, depth):
             keys <<= bits
             keys[:-skip] |= ranks[skip:] * (remaining[:-skip] > skip)
-        order, keys = _sorted_with_order(keys)
+        order, keys = sorted_with_order(keys)
         ranks[order] = np.cumsum(changes(keys)) - 1
         depth *= fields
     return ranks
-
-
-def _sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The stable order of non-negative keys, and the keys in it. Sorting keys with their positions beats `argsort`."""
-    bits = len(keys).bit_length()
-    if int(keys.max()).bit_length() + bits > 63:
-        order = np.argsort(keys, kind="stable")
-        return order, keys[order]
-    packed = np.sort(keys << bits | np.arange(len(keys)))
-    return packed & (1 << bits) - 1, packed >> bits

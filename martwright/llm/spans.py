@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 SPANS = "array<struct<start: int, end: int>>"
 
 
-def span_lists(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """A list of spans for each stretch between two offsets."""
-    spans = pa.StructArray.from_arrays([starts.astype(np.int32), ends.astype(np.int32)], ["start", "end"])
+def span_lists(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray, **further: np.ndarray) -> pa.Array:
+    """A list of spans, which may have further fields, for each stretch between two offsets."""
+    fields = {"start": starts.astype(np.int32), "end": ends.astype(np.int32), **further}
+    spans = pa.StructArray.from_arrays(list(fields.values()), list(fields))
     return pa.ListArray.from_arrays(offsets.astype(np.int32), spans)
 
 

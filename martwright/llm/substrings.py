@@ -1,17 +1,17 @@
 """Removing long passages that an earlier document has as well, exactly and down to the byte.
 
-A *window* is a string of `min_bytes` bytes. Its *anchor* is the least hash among its substrings of about half that
-length, so equal windows have equal anchors. Neighbouring windows mostly share an anchor, and together form a *segment*.
-This divides one index of the corpus into independent small ones:
+A *window* is a string of `min_bytes` bytes, and equal windows have the same anchor (see `anchors`). That divides one
+index of the corpus into many small ones that tasks can build on their own:
 
-1. Anchors are counted, without their text. Those that occur once, the great majority, cannot be part of a match.
-2. The segments of the other anchors are grouped by anchor. There, later documents are streamed against a run-length
-   compressed Burrows-Wheeler index of earlier ones, and matching statistics of `min_bytes` or more mark a window.
+1. Anchors are shuffled without their text. Those that occur once cannot be part of a match. Each of the others gets a
+   *home*: the stretch of the first document that has it. Anchors that follow each other mostly have the same home.
+2. Documents send the passages around their shared anchors to those homes. There, later documents are streamed against a
+   run-length compressed Burrows-Wheeler index of earlier ones, and matching statistics of `min_bytes` mark a window.
 3. The marks are merged into spans for each document.
 
-Hashes only decide where bytes meet, so a collision costs time but changes no result. Two things keep every group small.
-Copies of a segment beyond its first two documents are marked before they are shuffled. And the segments of a very
-frequent anchor are broken up into single windows, each with the hash of all its bytes as its anchor.
+Hashes only decide where bytes meet, so a collision costs time but changes no result. Two things keep every home small.
+Copies of a passage beyond its first two documents are marked without a search, if possible before they are shuffled.
+And a very frequent anchor has no home: each of its windows goes to a place that depends on all its bytes.
 """
 
 from __future__ import annotations
@@ -24,63 +24,60 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.llm.anchors import segments_of
 from martwright.llm.arrays import (
-    GOLDEN,
     changes,
     dense_ranks,
-    eight_bytes_at,
     expand,
     is_among,
     merge_spans,
     mix,
     offsets_of,
     slices,
+    sorted_with_order,
 )
-from martwright.llm.batches import Batches, bites, flat_bytes, map_batches, utf8, with_result
+from martwright.llm.batches import BITE_BYTES, Batches, bites, flat_bytes, map_batches, utf8, with_result
 from martwright.llm.buckets import BLOCKS, Exchange
 from martwright.llm.run_index import RunIndex
 from martwright.llm.spans import SPANS, span_lists, without_spans
-from martwright.session import materialize
 
 # The anchors of this much text make one bucket, which a task holds in memory.
-BUCKET_TEXT_BYTES = 4 << 20
+BUCKET_TEXT_BYTES = 8 << 20
+HOME_BYTES = 1024
 
-# An anchor is hot if it occurs more often than this, and more than once in every so many anchors of the corpus.
-HOT_OCCURRENCES = 2048
-HOT_ANCHOR_LIMIT = 1 << 24
+# An anchor is hot if it occurs more often than this. The hottest are known from a sample before any is shuffled, and
+# that list is broadcast: at most `HOT_ANCHOR_LIMIT` numbers. The others show when they are counted.
+HOT_OCCURRENCES = 16_384
+HOT_ANCHOR_LIMIT = 1 << 20
+SAMPLED_ONE_IN = 64
 
-_HASHED_AT_ONCE = 1 << 15
-_INDEXED_AT_ONCE = 1 << 13
-_SPANS_BY_DOCUMENT = f"doc_id long, spans {SPANS}"
+_HOT = -1
+_INDEXED_BYTES = 1 << 20
 
 
 def repeated_spans(documents: DataFrame, min_bytes: int = 50, hot_occurrences: int = HOT_OCCURRENCES) -> DataFrame:
-    """`doc_id` and `spans` of each document that has any: the longest runs of UTF-8 bytes that are covered by a string
-    of `min_bytes` bytes which a document with a smaller id has too.
+    """`doc_id` and `spans` of each document that has UTF-8 bytes to lose, as the longest runs of such bytes.
 
-    Matches never cross documents, and a repeat within one document is none. Null and short texts have no spans. Rows
-    without an id take no part. Rows that share an id are copies of one document, and do not match each other.
+    A byte goes if it lies in a string of `min_bytes` bytes that a document with a smaller id has too. Matches never
+    cross documents, and a repeat within one document is none. Null and short texts have no spans. Rows without an id
+    take no part. Rows that share an id are copies of one document, and do not match each other.
     """
     if min_bytes < 1:
         raise ValueError("a match must have at least one byte")
     spark = documents.sparkSession
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), utf8().alias("text"))
     [(size,)] = texts.select(F.coalesce(F.sum(F.length("text")), F.lit(0))).collect()
-    buckets = max(size // BUCKET_TEXT_BYTES, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    search = _Search(min_bytes, buckets, max(hot_occurrences, size // HOT_ANCHOR_LIMIT))
-
-    anchors = map_batches(texts, search.send_anchors, BLOCKS)
-    shared = materialize(search.anchors.receive(anchors, search.find_shared, f"{BLOCKS}, hot long"))
-    # There is at most one anchor to a byte, so fewer than `HOT_ANCHOR_LIMIT` can be hot.
-    hot = spark.sparkContext.broadcast(np.sort(shared.select("hot").dropna().toArrow()["hot"].to_numpy()))
-    suspects = search.spans.receive(shared.drop("hot").dropna(), _spans_by_document, _SPANS_BY_DOCUMENT)
+    search = _Search(min_bytes, max(size // BUCKET_TEXT_BYTES, 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    hot = spark.sparkContext.broadcast(_hottest_anchors(texts, min_bytes, hot_occurrences))
 
+    anchors = map_batches(texts, lambda batches: search.send_anchors(batches, hot.value), BLOCKS)
+    shared = search.places.receive(anchors, lambda records: search.assign_homes(records, hot_occurrences), BLOCKS)
+    wanted = "doc_id long, passages array<struct<start: int, end: int, home: long>>"
     # This join has the same left side as the one that applies the spans, so Spark shuffles the texts once for both.
-    rows, name = with_result(documents, suspects, "spans")
-    passages = rows.select(F.col("doc_id").cast("long"), F.when(F.col(name).isNotNull(), utf8()).alias("text"), name)
-    segments = map_batches(passages, lambda batches: search.send_segments(batches, hot.value), BLOCKS)
-    marks = search.segments.receive(segments, search.find_matches, BLOCKS)
-    return search.spans.receive(marks, _spans_by_document, _SPANS_BY_DOCUMENT)
+    rows, name = with_result(documents, search.places.receive(shared, _passages_by_document, wanted), "passages")
+    rows = rows.select(F.col("doc_id").cast("long"), F.when(F.col(name).isNotNull(), utf8()).alias("text"), name)
+    marks = search.rows.receive(map_batches(rows, search.send_passages, BLOCKS), search.find_matches, BLOCKS)
+    return search.places.receive(marks, _spans_by_document, f"doc_id long, spans {SPANS}")
 
 
 def remove_repeated_passages(documents: DataFrame, min_bytes: int = 50) -> DataFrame:
@@ -93,182 +90,174 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 50) -> DataF
     return rows.withColumns({"removed": spans, "kept": without_spans(utf8(), spans)}).drop(name)
 
 
+def _hottest_anchors(texts: DataFrame, window: int, hot_occurrences: int) -> np.ndarray:
+    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in bites(batches):
+            counted = np.unique(segments_of(*flat_bytes(batch["text"]), window).anchors, return_counts=True)
+            yield pa.record_batch([column.view(np.int64) for column in counted], names=["anchor", "uses"])
+
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED_ONE_IN)) == 0)
+    uses = map_batches(sample, count, "anchor long, uses long").groupBy("anchor").agg(F.sum("uses").alias("uses"))
+    hottest = uses.where(F.col("uses") > hot_occurrences / SAMPLED_ONE_IN).orderBy(F.desc("uses"))
+    return np.sort(hottest.limit(HOT_ANCHOR_LIMIT).toArrow()["anchor"].to_numpy().view(np.uint64))
+
+
 class _Search:
-    """The steps that tasks carry out, and the records that pass between them."""
-
-    def __init__(self, min_bytes: int, buckets: int, hot_occurrences: int):
-        self._window, self._buckets, self._hot_occurrences = min_bytes, buckets, hot_occurrences
-        self._gram = min(min_bytes, 8 * max(1, round(min_bytes / 14)))
-        self._grams_per_window = min_bytes - self._gram + 1
-        self._width = -(-(min_bytes + self._grams_per_window - 1) // 8) * 8
-
-        place = [("bucket", "<u4"), ("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4")]
-        self.spans = Exchange(np.dtype(place), buckets)
-        # A key is a bucket and 32 more bits. `copies` is 0 in a record whose anchor is known to be shared.
-        self.anchors = Exchange(np.dtype([*place, ("key", "<i8"), ("copies", "<i4")]), buckets)
-        # `marked` is set in a record that is known to match, and that therefore travels without its text.
-        self.segments = Exchange(
-            np.dtype([*place, ("key", "<i8"), ("marked", "?"), ("text", "u1", self._width)]), buckets
-        )
-
-    def send_anchors(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """One record of each anchor of a batch goes to be counted. Its repeats go to any bucket, to be passed on."""
+    """The steps that tasks carry out, and the records that pass between them.
+
+    A *place* is some bytes of a document with a `key`: an anchor, or a home. A *row* is a place with its text, cut to a
+    fixed width. One that is `marked` is known to match, and travels without its text.
+    """
+
+    def __init__(self, window: int, buckets: int):
+        self._window, self._buckets, self._width = window, buckets, 8 * (window * 5 // 8 + 1)
+        self._windows_per_row = self._width - window + 1
+        place = [("bucket", "<u4"), ("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4"), ("key", "<i8")]
+        self.places = Exchange(np.dtype(place), buckets)
+        self.rows = Exchange(np.dtype([*place, ("marked", "?"), ("text", "u1", self._width)]), buckets)
+
+    def send_anchors(self, batches: Batches, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Send each segment's place to the bucket of its anchor. Those of hot anchors just pass through any bucket."""
         for batch in bites(batches):
-            owners, starts, lengths, keys = self._segments(*flat_bytes(batch["text"]))
-            _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
-            doc_ids = batch["doc_id"].to_numpy()[owners]
-            copies = np.zeros(len(keys), np.int32)
-            copies[firsts] = counts
-            records = self.anchors.records(
-                bucket=keys >> 32, doc_id=doc_ids, start=starts, length=lengths, key=keys, copies=copies
-            )
-            yield self.anchors.send(np.concatenate([records[copies > 0], self._merged(records[copies == 0], self.anchors)]))
-
-    def find_shared(self, anchors: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """The places of a bucket's anchors that occur more than once, and in rows of their own the hot ones' keys."""
-        keys, numbers = np.unique(anchors["key"], return_inverse=True)
-        occurrences = np.bincount(numbers, anchors["copies"])
-        shared = anchors[(occurrences[numbers] > 1) | (anchors["copies"] == 0)]
-        blocks = self.spans.send(self._merged(shared, self.spans))
-        yield blocks.append_column("hot", pa.nulls(blocks.num_rows, pa.int64()))
-        hot = keys[occurrences > self._hot_occurrences]
-        yield pa.record_batch({**{field.name: pa.nulls(len(hot), field.type) for field in blocks.schema}, "hot": hot})
-
-    def send_segments(self, batches: Batches, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Cut the suspect spans of documents into segments, and send each to the bucket of its anchor."""
-        for batch in bites((batch.drop_null() for batch in batches), 2 * BUCKET_TEXT_BYTES):
+            owners, starts, lengths, anchors = segments_of(*flat_bytes(batch["text"]), self._window)
+            doc_ids, keys, is_hot = batch["doc_id"].to_numpy()[owners], self._keys(anchors), is_among(anchors, hot)
+            buckets, keys = np.where(is_hot, self._buckets_of(doc_ids), keys >> 32), np.where(is_hot, _HOT, keys)
+            places = self.places.records(bucket=buckets, doc_id=doc_ids, start=starts, length=lengths, key=keys)
+            yield self.places.send(places)
+
+    def assign_homes(self, places: np.ndarray, hot_occurrences: int) -> Iterator[pa.RecordBatch]:
+        """Send the places of a bucket's shared anchors back to their documents, each with its home."""
+        order, anchors = sorted_with_order(np.where(places["key"] == _HOT, 1 << 32, places["key"] & 0xFFFFFFFF))
+        counts = np.diff(np.flatnonzero(changes(anchors)), append=len(anchors))
+        shared = places.take(order[np.repeat(counts > 1, counts) | (anchors == 1 << 32)])
+        if len(shared):
+            begins = np.flatnonzero(changes(shared["key"]))
+            counts = np.diff(begins, append=len(shared))
+            first_ids = np.minimum.reduceat(shared["doc_id"], begins)
+            starts = np.where(shared["doc_id"] == np.repeat(first_ids, counts), shared["start"], np.iinfo("i4").max)
+            homes = self._keys(mix(mix(first_ids).view(np.int64) + np.minimum.reduceat(starts, begins) // HOME_BYTES))
+            homes[(counts > hot_occurrences) | (shared["key"][begins] == _HOT)] = _HOT
+            shared["key"], shared["bucket"] = np.repeat(homes, counts), self._buckets_of(shared["doc_id"])
+            yield self.places.send(shared)
+
+    def send_passages(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """Send the passages of documents to their homes, as rows."""
+        for batch in bites((batch.drop_null() for batch in batches), 2 * BITE_BYTES):
             data, offsets = flat_bytes(batch["text"])
-            documents, _ = expand(batch.column(2).value_lengths().to_numpy())
-            sizes = np.diff(offsets)[documents]
-            starts, ends = (np.minimum(bounds.to_numpy(), sizes) for bounds in batch.column(2).flatten().flatten())
-            doc_ids = batch["doc_id"].to_numpy()[documents]
-            for part in slices(ends - starts, BUCKET_TEXT_BYTES // 4):
-                bounds = zip(offsets[documents[part]] + starts[part], offsets[documents[part]] + ends[part])
-                passages = np.concatenate([data[begin:end] for begin, end in bounds])
-                within = offsets_of(ends[part] - starts[part])
-                owners, places, lengths, keys = self._segments(passages, within)
-                segments = self.segments.records(
-                    bucket=keys >> 32,
-                    doc_id=doc_ids[part][owners],
-                    start=starts[part][owners] + places,
-                    length=lengths,
-                    key=keys,
-                    text=self._rows(passages, within[owners] + places, lengths),
-                )
-                yield from map(self.segments.send, self._thinned(segments, hot))
+            owners, _ = expand(batch.column(2).value_lengths().to_numpy())
+            starts, ends, homes = (field.to_numpy() for field in batch.column(2).flatten().flatten())
+            doc_ids, lengths = batch["doc_id"].to_numpy()[owners], np.minimum(ends, np.diff(offsets)[owners]) - starts
+            places = self.places.records(bucket=homes >> 32, doc_id=doc_ids, start=starts, length=lengths, key=homes)
+            for rows in self._cut(places, data, offsets[owners] + starts):
+                yield self.rows.send(self._thinned(rows[rows["key"] != _HOT]))
+                yield from map(self.rows.send, self._scattered(rows[rows["key"] == _HOT]))
 
     def find_matches(self, records: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """The windows in a bucket that an earlier document has."""
-        segments, copies = _without_late_copies(records[~records["marked"]])
-        segments = segments[np.lexsort([segments["doc_id"], segments["key"]])]
-        edges = np.diff(self._matched_windows(segments).view(np.int8), axis=1, prepend=0, append=0)
+        """Tell documents which of their windows in a bucket an earlier document has."""
+        rows, copies = _without_late_copies(records[~records["marked"]])
+        rows = rows.take(np.lexsort([rows["doc_id"], rows["key"]]))
+        edges = np.diff(np.pad(self._matched_windows(rows), ((0, 0), (1, 1))).view(np.int8), axis=1)
         (owners, firsts), (_, ends) = np.nonzero(edges > 0), np.nonzero(edges < 0)
-        matches = segments[owners]
+        matches = rows.take(owners)
         matches["start"], matches["length"] = matches["start"] + firsts, ends - firsts + self._window - 1
-        yield self.spans.send(self._merged(np.concatenate([matches, copies, records[records["marked"]]]), self.spans))
+        marks = [self._merged(found, self.places) for found in (matches, copies, records[records["marked"]])]
+        yield self.places.send(np.concatenate(marks))
 
-    def _matched_windows(self, segments: np.ndarray) -> np.ndarray:
-        """Which windows of each segment an earlier document has. The segments are sorted by anchor and document.
+    def _matched_windows(self, rows: np.ndarray) -> np.ndarray:
+        """Which windows of each row an earlier document has. The rows are sorted by home and document.
 
-        The documents of an anchor meet as in a merge sort: in blocks of 2, 4, 8 and so on, the later half of a block
-        is streamed against an index of the earlier half. A segment that has matched whole has nothing new to offer.
+        The documents of a home meet as in a merge sort: in blocks of 2, 4, 8 and so on, the later half of a block is
+        streamed against an index of the earlier half. A row that has matched whole has nothing new to offer.
         """
-        new_anchor = changes(segments["key"])
-        anchors, turns = np.cumsum(new_anchor), dense_ranks(new_anchor, segments["doc_id"])
-        texts, lengths = segments["text"], segments["length"]
-        matched = np.zeros((len(segments), self._grams_per_window), bool)
+        new_home, texts, lengths = changes(rows["key"]), rows["text"], rows["length"]
+        homes, turns = np.cumsum(new_home), dense_ranks(new_home, rows["doc_id"])
+        matched, open_rows = np.zeros((len(rows), self._windows_per_row), bool), np.arange(len(rows))
         for level in range(int(turns.max(initial=0)).bit_length()):
-            rows = np.flatnonzero(matched.sum(axis=1) <= lengths - self._window)
-            blocks, later = np.cumsum(changes(anchors[rows], turns[rows] >> level + 1)) - 1, turns[rows] >> level & 1
-            sizes, later_sizes = np.bincount(blocks), np.bincount(blocks, later)
+            open_rows = open_rows[np.count_nonzero(matched[open_rows], axis=1) <= lengths[open_rows] - self._window]
+            blocks = np.cumsum(changes(homes[open_rows], turns[open_rows] >> level + 1)) - 1
+            sizes, later_sizes = np.bincount(blocks), np.bincount(blocks, turns[open_rows] >> level & 1)
             two_sided = (0 < later_sizes) & (later_sizes < sizes)
-            rows, later, sizes = rows[two_sided[blocks]], later[two_sided[blocks]] == 1, sizes[two_sided]
+            meeting, sizes = open_rows[two_sided[blocks]], sizes[two_sided]
             offsets = offsets_of(sizes)
-            for part in slices(sizes, _INDEXED_AT_ONCE):
-                members, streamed = (values[offsets[part.start] : offsets[part.stop]] for values in (rows, later))
-                collections, _ = expand(sizes[part])
-                old, new = members[~streamed], members[streamed]
-                index = RunIndex(texts[old], lengths[old], collections[~streamed])
-                statistics = index.matching_statistics(texts[new], lengths[new], collections[streamed])
-                matched[new] |= statistics[:, : self._grams_per_window] >= self._window
+            for part in slices(sizes, _INDEXED_BYTES // self._width):
+                members, (collections, _) = meeting[offsets[part.start] : offsets[part.stop]], expand(sizes[part])
+                is_later = turns[members] >> level & 1 == 1
+                earlier, later = members[~is_later], members[is_later]
+                index = RunIndex(texts[earlier], lengths[earlier], collections[~is_later])
+                longest = index.matching_statistics(texts[later], lengths[later], collections[is_later], self._window)
+                matched[later] |= longest[:, : self._windows_per_row] == self._window
         return matched
 
-    def _segments(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The segments of texts that lie end to end: the number of the text, the start there, the length, the key."""
-        parts = (data[at : at + _HASHED_AT_ONCE + self._window - 1] for at in range(0, len(data), _HASHED_AT_ONCE))
-        anchors = np.concatenate([np.zeros(0, np.uint64), *(self._anchors(part) for part in parts)])
-        limits = np.maximum(offsets[1:] - self._window + 1, offsets[:-1])
-        cuts = np.zeros(len(data) + 1, bool)
-        cuts[: len(anchors)] = changes(anchors)
-        cuts[offsets], cuts[limits] = True, True
-        bounds = np.flatnonzero(cuts)
-        owners = np.repeat(np.arange(len(limits)), np.diff(np.searchsorted(bounds, offsets)))
-        windows = np.diff(bounds) * (bounds[:-1] < limits[owners])
-
-        # In periodic text an anchor recurs without a break, and its windows are cut into several segments.
-        runs, turns = expand(-(-windows // self._grams_per_window))
-        skipped = turns * self._grams_per_window
-        firsts, lengths = bounds[runs] + skipped, np.minimum(windows[runs] - skipped, self._grams_per_window)
-        return owners[runs], firsts - offsets[owners[runs]], lengths + self._window - 1, self._keys(anchors[firsts])
-
-    def _anchors(self, data: np.ndarray) -> np.ndarray:
-        """The anchor of each window of some bytes."""
-        if len(data) < self._window:
-            return np.zeros(0, np.uint64)
-        eights, count = eight_bytes_at(data) << np.uint64(8 * max(0, 8 - self._gram)), len(data) - self._gram + 1
-        hashes = np.zeros(count, np.uint64)
-        for skip in range(0, self._gram, 8):
-            hashes ^= (hashes >> 32) ^ eights[skip : skip + count]
-            hashes *= GOLDEN
-        reach = 1
-        while step := min(reach, self._grams_per_window - reach):
-            hashes, reach = np.minimum(hashes[:-step], hashes[step:]), reach + step
-        return hashes
-
-    def _keys(self, hashes: np.ndarray) -> np.ndarray:
-        return (mix(hashes) % np.uint64(self._buckets << 32)).view(np.int64)
-
-    def _rows(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Stretches of bytes as the rows of a matrix, padded with zeros."""
-        rows = sliding_window_view(np.pad(data, (0, self._width)), self._width)[starts]
-        return rows * (np.arange(self._width, dtype=np.int32) < lengths.astype(np.int32)[:, None])
-
-    def _thinned(self, segments: np.ndarray, hot: np.ndarray) -> Iterator[np.ndarray]:
-        """Records for the segments, such that no anchor gets many of them."""
-        segments, copies = _without_late_copies(segments)
-        is_hot = is_among(segments["key"], hot)
-        yield np.concatenate([segments[~is_hot], self._merged(copies, self.segments, marked=True)])
-
-        crowded = segments[is_hot]
-        for part in slices(crowded["length"], BUCKET_TEXT_BYTES // 16):
-            owners, skips = expand(crowded["length"][part] - self._window + 1)
-            windows = crowded[part][owners]
-            windows["start"], windows["length"] = windows["start"] + skips, self._window
-            windows["text"] = self._rows(crowded["text"][part].ravel(), owners * self._width + skips, windows["length"])
-            windows["key"] = self._keys(_hash_rows(windows["text"]))
-            windows["bucket"] = windows["key"] >> 32
-            windows, copies = _without_late_copies(windows)
-            yield np.concatenate([windows, self._merged(copies, self.segments, marked=True)])
+    def _cut(self, places: np.ndarray, data: np.ndarray, positions: np.ndarray, step: int = 0) -> Iterator[np.ndarray]:
+        """Rows of `step` windows, by default as many as fit, that cover places whose bytes lie at `positions`."""
+        step, views = step or self._windows_per_row, sliding_window_view(np.pad(data, (0, self._width)), self._width)
+        counts = -(-np.maximum(places["length"] - self._window + 1, 0) // step)
+        for part in slices(counts, 4 * BITE_BYTES // self._width):
+            owners, turns = expand(counts[part])
+            whole, skips = places[part].take(owners), turns * step
+            lengths = np.minimum(whole["length"] - skips, step + self._window - 1).astype(np.int32)
+            text = views[positions[part][owners] + skips] * (np.arange(self._width, dtype=np.int32) < lengths[:, None])
+            kept = {name: whole[name] for name in ("bucket", "doc_id", "key")}
+            yield self.rows.records(**kept, start=whole["start"] + skips, length=lengths, text=text)
+
+    def _scattered(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """Break rows of hot anchors up into single windows. Going by way of segments drops most copies cheaply."""
+        data, offsets = self._texts(rows)
+        owners, starts, lengths, _ = segments_of(data, offsets, self._window)
+        doc_ids, own_starts = rows["doc_id"][owners], rows["start"][owners] + starts
+        places = self.places.records(bucket=np.zeros(len(owners)), doc_id=doc_ids, start=own_starts, length=lengths)
+        for segments in map(self._thinned, self._cut(places, data, offsets[owners] + starts)):
+            yield segments[segments["marked"]]
+            segments = segments[~segments["marked"]]
+            text, bounds = self._texts(segments)
+            for windows in self._cut(segments, text, bounds[:-1], step=1):
+                windows["key"] = self._keys(_hash_rows(windows["text"][:, : -(-self._window // 8) * 8]))
+                windows["bucket"] = windows["key"] >> 32
+                yield self._thinned(windows)
+
+    def _texts(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return rows["text"][np.arange(self._width) < rows["length"][:, None]], offsets_of(rows["length"])
+
+    def _thinned(self, rows: np.ndarray) -> np.ndarray:
+        rows, copies = _without_late_copies(rows)
+        return np.concatenate([rows, self._merged(copies, self.rows, marked=True)])
 
     def _merged(self, places: np.ndarray, exchange: Exchange, **fields: int) -> np.ndarray:
-        """Records for the union of some places, each addressed to a bucket that depends on its document alone."""
+        """Records for the union of some places, addressed to the buckets of their documents."""
         doc_ids, starts, ends = merge_spans(places["doc_id"], places["start"], places["start"] + places["length"])
-        buckets = mix(doc_ids) % self._buckets
+        buckets = self._buckets_of(doc_ids)
         return exchange.records(bucket=buckets, doc_id=doc_ids, start=starts, length=ends - starts, **fields)
 
+    def _keys(self, hashes: np.ndarray) -> np.ndarray:
+        """A bucket, and 32 more bits below it."""
+        return (hashes % np.uint64(self._buckets << 32)).view(np.int64)
+
+    def _buckets_of(self, doc_ids: np.ndarray) -> np.ndarray:
+        return self._keys(mix(doc_ids)) >> 32
 
-def _hash_rows(rows: np.ndarray) -> np.ndarray:
-    eights = np.ascontiguousarray(rows).view("<u8")
+
+def _hash_rows(texts: np.ndarray) -> np.ndarray:
+    eights = np.ascontiguousarray(texts).view("<u8")
     return mix(eights + mix(np.arange(eights.shape[1]))).sum(axis=1)
 
 
-def _without_late_copies(segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Part segments into those to be searched, and those that two earlier documents have byte for byte."""
-    order = np.lexsort([segments["doc_id"], _hash_rows(segments["text"])])
-    texts = segments["text"][order].view("<u8")
-    late = np.empty(len(segments), bool)
-    late[order] = dense_ranks(changes(segments["length"][order], *texts.T), segments["doc_id"][order]) >= 2
-    return segments[~late], segments[late]
+def _without_late_copies(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Part rows into those to be searched, and those that two earlier documents have sent home byte for byte."""
+    rows = rows.take(np.lexsort([rows["doc_id"], _hash_rows(rows["text"]) + mix(rows["key"])]))
+    differs, eights = changes(rows["key"], rows["length"]), rows["text"].view("<u8")
+    differs[1:] |= (eights[1:] != eights[:-1]).any(axis=1)
+    late = dense_ranks(differs, rows["doc_id"]) >= 2
+    return rows[~late], rows[late]
+
+
+def _passages_by_document(places: np.ndarray) -> Iterator[pa.RecordBatch]:
+    places = places.take(np.lexsort([places["key"], places["doc_id"]]))
+    is_new = changes(places["doc_id"], places["key"])
+    numbers, starts, ends = merge_spans(np.cumsum(is_new) - 1, places["start"], places["start"] + places["length"])
+    doc_ids, homes = (places[name][is_new][numbers] for name in ("doc_id", "key"))
+    firsts = np.flatnonzero(changes(doc_ids))
+    passages = span_lists(np.append(firsts, len(ends)), starts, ends, home=homes)
+    yield pa.record_batch({"doc_id": doc_ids[firsts], "passages": passages})
 
 
 def _spans_by_document(places: np.ndarray) -> Iterator[pa.RecordBatch]:

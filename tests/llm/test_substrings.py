@@ -49,14 +49,14 @@ def repetitive_corpus(seed: int) -> list[tuple[int, str | None]]:
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(STRINGS, STRINGS)
-def test_matching_statistics_are_the_longest_matches_within_a_collection(strings, patterns):
-    found = RunIndex(*as_matrix(strings)).matching_statistics(*as_matrix(patterns))
+@given(STRINGS, STRINGS, st.integers(1, 25))
+def test_matching_statistics_are_the_longest_matches_within_a_collection(strings, patterns, limit):
+    found = RunIndex(*as_matrix(strings)).matching_statistics(*as_matrix(patterns), limit)
     for row, (collection, pattern) in zip(found, patterns):
         indexed = "|".join(text for owner, text in strings if owner == collection)
         ends = range(len(pattern) + 1)
         expected = [max(end - at for end in ends if pattern[at:end] in indexed) for at in range(len(pattern))]
-        assert row[: len(pattern)].tolist() == expected
+        assert row[: len(pattern)].tolist() == [min(length, limit) for length in expected]
 
 
 def test_copies_add_no_runs_to_the_index():
@@ -73,7 +73,7 @@ def test_spans_equal_brute_force(corpus, size, hot_occurrences):
 
 def test_odd_rows_and_clashing_columns(corpus):
     passage = "x" * 24 + "0123456789" + "y" * 15
-    rows = [(1, passage + "é"), (1, passage + "é"), (None, passage + "é"), (2, f"<{passage}è>"), (3, None), (4, passage)]
+    rows = [*[(1, passage + "é")] * 2, (None, passage + "é"), (2, f"<{passage}è>"), (3, None), (4, passage)]
     result = remove_repeated_passages(with_extras(corpus(rows), "spans", "kept", "bucket")).collect()
     assert sorted((row.doc_id or 0, bytes(row.kept), list(map(tuple, row.removed))) for row in result) == [
         (0, f"{passage}é".encode(), []),
