@@ -13,8 +13,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Standard errors by which a feature must shift the mean grade to get any weight.
+# A feature gets weight only for what it shifts beyond this many standard errors, and as if it had some more rows.
 _CHANCE = 1.0
+_PRIOR_ROWS = 5
 
 _MEMORY = 8
 _TOLERANCE = 1e-4
@@ -61,9 +62,9 @@ def fit_ordinal(features: list[SparseRows], grades: np.ndarray, width: int, ridg
     if len(levels) < 2:
         return OrdinalModel(levels, np.zeros(0), np.zeros(width, np.float32))
     cuts = np.cumsum([len(block.offsets) - 1 for block in features])[:-1]
-    scales = _relevance(features, np.split((ranks - ranks.mean()) / ranks.std(), cuts), width)
-    used = np.flatnonzero(scales)
-    features = [_restricted(block, scales, np.cumsum(scales > 0, dtype=np.int32) - 1) for block in features]
+    scales = _relevance(features, np.split(ranks, cuts), width)
+    used = np.union1d(np.flatnonzero(scales), [0])
+    features = [_restricted(block, scales, used) for block in features]
 
     def thresholds(parameters: np.ndarray) -> np.ndarray:
         return parameters[len(used)] + np.append(0, np.cumsum(np.exp(parameters[len(used) + 1 :])))
@@ -80,7 +81,7 @@ def fit_ordinal(features: list[SparseRows], grades: np.ndarray, width: int, ridg
         by_weight = sum(block.column_sums(part, len(used)) for block, part in zip(features, residuals))
         by_threshold = np.bincount(ranks, too_low + too_narrow)[1:] - np.bincount(ranks, too_high + too_narrow)[:-1]
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(parameters[len(used) + 1 :]))
-        return surprise.sum() + ridge / 2 * weights @ weights, np.append(by_weight + ridge * weights, by_gap)
+        return surprise.sum() + ridge / 2 * _dot(weights, weights), np.append(by_weight + ridge * weights, by_gap)
 
     fitted = _minimize(loss, np.zeros(len(used) + len(levels) - 1), steps)
     weights = np.zeros(width, np.float32)
@@ -92,22 +93,33 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def _relevance(features: list[SparseRows], deviations: list[np.ndarray], width: int) -> np.ndarray:
-    """How far the mean grade of the rows with a feature lies from that of all rows, beyond what chance explains."""
-    rows, sums = np.zeros(width), np.zeros(width)
-    for block, part in zip(features, deviations):
-        np.add.at(rows, block.columns, 1.0)
-        np.add.at(sums, block.columns, np.repeat(part, np.diff(block.offsets)))
-    return np.maximum(np.abs(sums) - _CHANCE * np.sqrt(rows), 0) / (rows + 5)
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Without BLAS, whose threads crawl on a machine where Spark keeps the cores busy."""
+    return np.einsum("i,i", left, right)
 
 
-def _restricted(block: SparseRows, scales: np.ndarray, numbers: np.ndarray) -> SparseRows:
-    """Only the features that have a scale, scaled and renumbered. A row's first entry stays, so that none is empty."""
+def _relevance(features: list[SparseRows], ranks: list[np.ndarray], width: int) -> np.ndarray:
+    """How far each feature shifts its rows to one side of some threshold, beyond what chance explains."""
+
+    def rows_with_feature(highest_rank: int) -> np.ndarray:
+        chosen = (np.repeat(part <= highest_rank, np.diff(block.offsets)) for block, part in zip(features, ranks))
+        return sum(np.bincount(block.columns[entries], minlength=width) for block, entries in zip(features, chosen))
+
+    sizes = np.bincount(np.concatenate(ranks))
+    rows, shift = rows_with_feature(len(sizes)), np.zeros(width)
+    for rank, share in enumerate(np.cumsum(sizes)[:-1] / sizes.sum()):
+        shift = np.maximum(shift, np.abs(rows_with_feature(rank) - share * rows) / np.sqrt(share * (1 - share)))
+    return np.maximum(shift - _CHANCE * np.sqrt(rows), 0) / (rows + _PRIOR_ROWS)
+
+
+def _restricted(block: SparseRows, scales: np.ndarray, used: np.ndarray) -> SparseRows:
+    """Only the used features, scaled and renumbered. A row's first entry stays, if only as a zero, so none is empty."""
+    numbers = np.zeros(len(scales), np.int32)
+    numbers[used] = np.arange(len(used))
     kept = scales[block.columns] > 0
     kept[block.offsets[:-1]] = True
-    columns = block.columns[kept]
-    offsets = np.append(0, np.cumsum(kept))[block.offsets]
-    return SparseRows(offsets, np.maximum(numbers[columns], 0), (block.values[kept] * scales[columns]).astype("f4"))
+    columns, offsets = block.columns[kept], np.append(0, np.cumsum(kept))[block.offsets]
+    return SparseRows(offsets, numbers[columns], (block.values[kept] * scales[columns]).astype(np.float32))
 
 
 def _minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int) -> np.ndarray:
@@ -117,21 +129,21 @@ def _minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.
     for _ in range(steps):
         direction, shares = -slope, []
         for moved, turned in reversed(history):
-            shares.append(moved @ direction / (moved @ turned))
+            shares.append(_dot(moved, direction) / _dot(moved, turned))
             direction = direction - shares[-1] * turned
         moved, turned = history[-1] if history else (slope, slope * (1 + np.linalg.norm(slope)))
-        direction = direction * (moved @ turned) / (turned @ turned or 1)
+        direction = direction * _dot(moved, turned) / (_dot(turned, turned) or 1)
         for (moved, turned), share in zip(history, reversed(shares)):
-            direction = direction + (share - turned @ direction / (moved @ turned)) * moved
+            direction = direction + (share - _dot(turned, direction) / _dot(moved, turned)) * moved
 
         for moved in (direction / 2**halvings for halvings in range(20)):
             with np.errstate(all="ignore"):
                 new_value, new_slope = loss(point + moved)
-            if new_value <= value + 1e-4 * slope @ moved:
+            if new_value <= value + 1e-4 * _dot(slope, moved):
                 break
         else:
             return point
-        if moved @ (new_slope - slope) > 0:
+        if _dot(moved, new_slope - slope) > 0:
             history.append((moved, new_slope - slope))
         point, gain, value, slope = point + moved, value - new_value, new_value, new_slope
         if gain < _TOLERANCE * value:

@@ -1,8 +1,8 @@
 """Learning graded quality ratings from hashed text, and scoring a corpus with them.
 
 The features of a text are its words and its traits: the shapes of its words, by the kinds of characters and the
-punctuation in them, how repetitive it is, and how short. Spark computes them. The model is fitted on a bounded sample of
-the rated documents and has a fixed size, so scoring is one scan without a shuffle.
+punctuation in them, how repetitive it is, and how short. Spark computes them. The model is fitted on a bounded sample
+of the rated documents and has a fixed size, so scoring is one scan without a shuffle.
 """
 
 from __future__ import annotations
@@ -94,7 +94,7 @@ def text_features(texts: pa.Array) -> SparseRows:
     """The hashed features of UTF-8 texts.
 
     A word has the square root of its share of the text as its value, so that a few telling words still count in a long
-    text. A trait sets one feature for each of the `_STEPS` that its share reaches, so that "mostly" differs from "once".
+    text. A trait sets one feature for each of the `_STEPS` that its share reaches, to tell "mostly" from "once".
     """
     data, offsets = flat_bytes(texts)
     everyone = np.arange(len(texts))
@@ -154,6 +154,7 @@ def _scores(documents: DataFrame, model: OrdinalModel, min_grade: float) -> Colu
         fitted = shared.value
         at_least = fitted.at_least(text_features(texts))
         tail = np.pad(at_least, ((0, 0), (0, 1)))[:, np.searchsorted(fitted.grades, min_grade)]
-        return pa.StructArray.from_arrays([fitted.expected_grade(at_least), tail], ["expected_grade", "tail_probability"])
+        scores = [fitted.expected_grade(at_least), tail]
+        return pa.StructArray.from_arrays(scores, ["expected_grade", "tail_probability"])
 
     return computed(score, _SCORES, utf8())
