@@ -59,8 +59,8 @@ def compare_fingerprints(old: Column | str, new: Column | str) -> Column:
 def compare_versions(rows: DataFrame, old: str, new: str, name: str, cells: int = CELLS) -> DataFrame:
     """Add a struct `name` that compares the texts in the columns `old` and `new`.
 
-    It has both fingerprints, the digests of the `removed` and the `added` paragraphs, the number of `shared` ones, their
-    share of all paragraphs as `likeness` (1 if there are none), and the size of table, `cells`, that it took.
+    It has both fingerprints, the digests of the `removed` and the `added` paragraphs, the number of `shared` ones,
+    their share of all paragraphs as `likeness` (1 if there are none), and the size of table, `cells`, that it took.
     """
     _check(cells)
     result_type = f"struct<old_fingerprint: binary, new_fingerprint: binary, {_DIFFERENCE}, cells: long>"

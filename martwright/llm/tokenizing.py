@@ -80,7 +80,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = literal_specials
-        self._capacity = capacity
+        self._capacity = 0
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
         self._uses = np.zeros(0, np.int64)
@@ -97,6 +97,8 @@ class Encoder:
         self._by_words, probe = True, " a ".join([_PROBE, *specials, _PROBE])
         ids, _ = self.encode(pa.array([probe.encode()]))
         self._by_words = ids.tolist() == self._tokenizer.encode(probe, add_special_tokens=False).ids
+        # Nothing is remembered from the probe, whose ids may have been wrong.
+        self._capacity = capacity
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts end to end, each followed by `end_id` if there is one, and the texts' offsets."""

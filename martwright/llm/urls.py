@@ -157,7 +157,8 @@ def _part(url: Column | str, group: int) -> Column:
 def _minimal(rules: DataFrame) -> DataFrame:
     """The rules of which no proper subset is a rule."""
     subset = F.expr("filter(tokens, (token, place) -> bit_get(choice, place) = 1)").alias("part")
-    choices = rules.where("size(tokens) > 1").withColumn("choice", F.expr("explode(sequence(1, (1 << size(tokens)) - 2))"))
+    choice = F.expr("explode(sequence(1, (1 << size(tokens)) - 2))")
+    choices = rules.where("size(tokens) > 1").withColumn("choice", choice)
     covered = choices.select("tokens", subset).join(rules.selectExpr("tokens AS part"), "part")
     return rules.join(covered.select("tokens"), "tokens", "left_anti")
 
@@ -165,5 +166,5 @@ def _minimal(rules: DataFrame) -> DataFrame:
 def _rarest_first(rules: DataFrame, counts: DataFrame) -> DataFrame:
     frequencies = counts.where("size(tokens) = 1").selectExpr("tokens[0] AS token", "urls")
     weighed = rules.withColumn("token", F.explode("tokens")).join(frequencies, "token")
-    ordered = weighed.groupBy(*rules.columns).agg(F.sort_array(F.collect_list(F.struct("urls", "token"))).alias("by_use"))
-    return ordered.selectExpr("by_use.token AS tokens", "confidence", "support")
+    by_use = F.sort_array(F.collect_list(F.struct("urls", "token"))).alias("by_use")
+    return weighed.groupBy(*rules.columns).agg(by_use).selectExpr("by_use.token AS tokens", "confidence", "support")
