@@ -72,10 +72,17 @@ def empty(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def small_agency() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def data_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large_agency() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def small_agency(data_folder) -> str:
+    return str(data_folder / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_agency(data_folder) -> str:
+    return str(data_folder / "sf0.1")
