@@ -10,8 +10,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from martwright.sources.catalog import INPUT_TABLES
-
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -25,11 +23,10 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 
 def connect(location: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with a view for each input table at the location."""
+    """DuckDB with a view for each table at the location."""
     connection = duckdb.connect()
-    for table in INPUT_TABLES:
-        path = Path(location) / f"{table.name}.parquet"
-        connection.execute(f"CREATE VIEW {table.name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(location).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
