@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import io
+import os
+import re
 import uuid
 import weakref
 import zipfile
@@ -28,19 +30,22 @@ _supplied = weakref.WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library without its being installed there, by way of the shared folder."""
-    if spark.sparkContext in _supplied:
-        return
-    package, content = Path(__file__).parents[1], io.BytesIO()
+    """Let tasks import this library even where it is not installed. A cluster gets it from the shared folder."""
+    context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
     # A library that is not a folder came as an archive, by `--py-files`, and executors have it already.
-    if package.is_dir():
+    if context in _supplied or not package.is_dir():
+        return
+    if re.fullmatch(r"local(\[.*\])?", context.master):
+        paths = str(package.parent), context.environment.get("PYTHONPATH")
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
+    else:
+        content, path = io.BytesIO(), scratch_path(spark, "library") + ".zip"
         with zipfile.ZipFile(content, "w") as archive:
             for source in package.rglob("*.py"):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = scratch_path(spark, "library") + ".zip"
         Files(spark, path).write_bytes(path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
+        context.addPyFile(path)
+    _supplied.add(context)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:

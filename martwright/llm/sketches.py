@@ -130,19 +130,19 @@ def _peel(old: np.ndarray, new: np.ndarray) -> tuple[_Entries, np.ndarray]:
     tables = np.zeros_like(old)
     tables["count"] = old["count"] - new["count"]
     tables["checksum"], tables["digest"] = old["checksum"] ^ new["checksum"], old["digest"] ^ new["digest"]
-    rounds = []
-    # Each round empties a cell of every table that is not stuck.
+    peeled = []
+    # Each pass empties a cell of every table that is not stuck.
     for _ in range(tables.shape[1]):
         owners, places = np.nonzero(np.abs(tables["count"]) == 1)
         lone = tables[owners, places]
         pure = _Entries(owners, lone["digest"], lone["count"]).where(_checksums(lone["digest"]) == lone["checksum"])
         pure = pure.where(np.lexsort([pure.digests, pure.owners]))
-        rounds.append(pure := pure.where(changes(pure.owners, pure.digests)))
+        peeled.append(pure := pure.where(changes(pure.owners, pure.digests)))
         if not len(pure.owners):
             break
         _toggle(tables, pure._replace(signs=-pure.signs))
     solved = ~tables.view(np.uint64).any(axis=1)
-    found = _Entries(*map(np.concatenate, zip(*rounds)))
+    found = _Entries(*map(np.concatenate, zip(*peeled)))
     return found.where(solved[found.owners]), solved
 
 

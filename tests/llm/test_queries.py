@@ -5,16 +5,16 @@ from __future__ import annotations
 import zlib
 from itertools import accumulate
 
-import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from martwright.llm import queries
+from martwright.llm.__main__ import main
 from martwright.llm.quality import is_selected, score_quality
 from martwright.specifications import specification
-from tests.support.comparing import in_order, rows_of
+from tests.support.comparing import assert_matches_sql, rows_of, sql_rows
 from tests.support.faults import lose_executor
 
 
@@ -23,15 +23,9 @@ def location(data_folder) -> str:
     return str(data_folder / "sf0.001")
 
 
-def sql_rows(location: str, statement: str) -> list[tuple]:
-    with duckdb.connect() as connection:
-        for table in ("documents", "benchmark", "pages"):
-            connection.execute(f"CREATE VIEW {table} AS FROM '{location}/{table}.parquet'")
-        return in_order(connection.execute(statement).fetchall())
-
-
 def ids_by_document(location: str, path: str, end_id: int) -> dict[int, np.ndarray]:
-    tokenizer, texts = Tokenizer.from_file(path), sql_rows(location, "SELECT doc_id, coalesce(text, '') FROM documents")
+    tokenizer = Tokenizer.from_file(path)
+    texts = sql_rows(location, "SELECT doc_id, coalesce(text, '') FROM documents ORDER BY doc_id")
     encoded = {doc_id: tokenizer.encode(text, add_special_tokens=False).ids for doc_id, text in texts}
     return {doc_id: np.array([*ids, end_id], "<u4") for doc_id, ids in encoded.items()}
 
@@ -40,13 +34,12 @@ def ids_by_document(location: str, path: str, end_id: int) -> dict[int, np.ndarr
 def test_against_sql_after_losing_an_executor(spark, location, name):
     result = getattr(queries, name)(spark, location)
     lose_executor(spark)
-    assert rows_of(result) == sql_rows(location, specification(name))
+    assert_matches_sql(result, location, specification(name))
 
 
 def test_listed_verdicts_against_sql(spark, location):
     verdicts = queries.url_verdicts(spark, location).withColumn("verdict", F.expr("if(rule IS NULL, NULL, verdict)"))
-    found = rows_of(verdicts, "page_id", "host", "path", "rule", "verdict")
-    assert found == sql_rows(location, specification("listed_url_verdicts"))
+    assert_matches_sql(verdicts.drop("mined_rule", "confidence"), location, specification("listed_url_verdicts"))
 
 
 def test_packed_pieces_have_the_tokenizers_ids(spark, location, word_tokenizer):
@@ -61,11 +54,12 @@ def test_packed_pieces_have_the_tokenizers_ids(spark, location, word_tokenizer):
     assert len(set(rows_of(placed, "sequence_id"))) <= sum(piece[3] for piece in expected) // 4096 + 2
 
 
-def test_stored_tokens_have_the_tokenizers_ids(spark, location, word_tokenizer):
+def test_tokens_stored_from_the_command_line_have_the_tokenizers_ids(spark, location, word_tokenizer, tmp_path):
     documents = ids_by_document(location, word_tokenizer, 2)
     starts = accumulate(map(len, documents.values()), initial=0)
     expected = [(doc_id, start, len(ids), zlib.crc32(ids)) for (doc_id, ids), start in zip(documents.items(), starts)]
-    assert rows_of(queries.stored_tokens(spark, location)) == expected
+    main(["stored_tokens", location, f"{tmp_path}/report"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/report")) == expected
 
 
 def test_the_quality_model_on_held_out_labels(spark, large_agency):
