@@ -26,17 +26,22 @@ class Segments(NamedTuple):
 
 def segments_of(data: np.ndarray, offsets: np.ndarray, window: int) -> Segments:
     """The segments of texts that lie end to end. Every window within a text belongs to exactly one."""
-    parts = (data[at : at + _HASHED_AT_ONCE + window - 1] for at in range(0, len(data) - window + 1, _HASHED_AT_ONCE))
-    anchors = np.concatenate([np.zeros(0, np.uint64), *(_anchors(part, window) for part in parts)])
+    places, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for at in range(0, len(data) - window + 1, _HASHED_AT_ONCE):
+        by_window = _anchors(data[at : at + _HASHED_AT_ONCE + window - 1], window)
+        places.append(at + np.flatnonzero(changes(by_window)))
+        anchors.append(by_window[places[-1] - at])
+    places, anchors = np.concatenate(places), np.concatenate(anchors)
+
+    # Windows that start at or after a text's limit reach into the next text.
     limits = np.maximum(offsets[1:] - window + 1, offsets[:-1])
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[: len(anchors)] = changes(anchors)
-    cuts[offsets], cuts[limits] = True, True
-    bounds = np.flatnonzero(cuts)
+    bounds = np.sort(np.concatenate([places, offsets, limits]))
+    bounds = bounds[changes(bounds)]
     owners = np.repeat(np.arange(len(limits)), np.diff(np.searchsorted(bounds, offsets)))
     within = np.flatnonzero(bounds[:-1] < limits[owners])
     owners, firsts = owners[within], bounds[within]
-    return Segments(owners, firsts - offsets[owners], bounds[within + 1] - firsts + window - 1, mix(anchors[firsts]))
+    anchors = mix(anchors[np.searchsorted(places, firsts, "right") - 1])
+    return Segments(owners, firsts - offsets[owners], bounds[within + 1] - firsts + window - 1, anchors)
 
 
 def _anchors(data: np.ndarray, window: int) -> np.ndarray:

@@ -104,6 +104,11 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return values.cast(pa.binary())
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, but with the value computed once per row. Inside a lambda, Spark would do so for every element."""
+    return F.transform(F.array(value), lambda element: use(element))[0]
+
+
 def unused_name() -> str:
     """A name for a working column that none of the caller's columns has."""
     return f"_{uuid.uuid4().hex}"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from martwright.llm.arrays import changes, expand
-from martwright.llm.batches import Batches, bites, map_batches, unused_name, utf8, with_result
+from martwright.llm.batches import Batches, bites, map_batches, once, unused_name, utf8, with_result
 from martwright.session import checkpoint, materialize
 
 # `high` and `low` are the halves of a line's 128-bit hash.
@@ -62,8 +62,9 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame, with_counts: bool =
     rows, flips = with_result(documents, bitmaps, "flips")
     lines, kept = unused_name(), unused_name()
     rows = rows.withColumn(lines, F.split(F.coalesce("text", F.lit("")), "\n"))
-    rows = rows.withColumn(kept, F.coalesce(_kept_lines(F.col(lines), F.col(flips)), lines))
-    rows = rows.withColumn("text", F.when(F.col(flips).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+    untouched = F.col(flips).isNull()
+    rows = rows.withColumn(kept, F.when(untouched, F.col(lines)).otherwise(_kept_lines(F.col(lines), F.col(flips))))
+    rows = rows.withColumn("text", F.when(untouched, F.col("text")).otherwise(F.array_join(kept, "\n")))
     if with_counts:
         n_lines = F.size(lines).cast("long")
         rows = rows.withColumns({"n_lines": n_lines, "n_dropped": n_lines - F.size(kept)})
@@ -78,10 +79,10 @@ def drop_repeated_lines(
 
 
 def _kept_lines(lines: Column, flips: Column) -> Column:
-    bounds = F.concat(F.array(F.lit(0)), flips, F.array(F.size(lines)))
-    begins, ends = F.filter(bounds, lambda _, at: at % 2 == 0), F.filter(bounds, lambda _, at: at % 2 == 1)
-    runs = F.zip_with(begins, ends, lambda begin, end: F.slice(lines, begin + 1, F.greatest(end - begin, F.lit(0))))
-    return F.flatten(runs)
+    starts, ends = F.array_prepend(flips, 0), F.array_append(flips, F.size(lines))
+    lengths = F.zip_with(starts, ends, lambda start, end: end - start)
+    bits = F.flatten(F.transform(lengths, lambda length, run: F.array_repeat(run % 2 == 0, length)))
+    return once(bits, lambda keep: F.filter(lines, lambda _, number: keep[number]))
 
 
 def _hash_lines(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import offsets_of
-from martwright.llm.batches import computed, unused_name
+from martwright.llm.batches import computed, once, unused_name
 from martwright.llm.patterns import Pattern, plan_sequences
 from martwright.llm.tokenizing import ID_TYPE, token_ids
 from martwright.session import materialize
@@ -34,9 +34,12 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, sequence_
     text gives the end id alone. Every row is cut on its own, also one whose id is null or repeated.
     """
     size = sequence_length * ID_TYPE.itemsize
+
+    def parts(ids: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(ids), F.lit(size)), lambda at: F.substring(ids, at, size))
+
     encoded = documents.select("doc_id", token_ids("text", tokenizer_path, end_id).alias("whole"))
-    parts = F.transform(F.sequence(F.lit(1), F.length("whole"), F.lit(size)), lambda at: F.substring("whole", at, size))
-    return encoded.select("doc_id", F.posexplode_outer(parts).alias("piece", "ids")).select(
+    return encoded.select("doc_id", F.posexplode_outer(once(F.col("whole"), parts)).alias("piece", "ids")).select(
         "doc_id",
         "piece",
         (F.col("piece").cast("long") * sequence_length).alias("start"),

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from martwright.llm.batches import once
+
 SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -26,5 +28,4 @@ def without_spans(data: Column, spans: Column) -> Column:
         parts = F.zip_with(begins, ends, lambda begin, end: F.substring(whole, begin + 1, end - begin).cast("string"))
         return F.array_join(parts, "").cast("binary")
 
-    # As the element of an array, `data` is computed once and not again for every span.
-    return F.transform(F.array(data), remainder)[0]
+    return once(data, remainder)

@@ -13,6 +13,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.llm.batches import once
+from martwright.operators.joins import join_null_safe
 from martwright.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -72,9 +74,8 @@ def listed_rule(url: Column | str, rules: Sequence[ListedRule]) -> Column:
         )
         return F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
-    # As the element of an array, the URL is taken apart once and not again for every rule.
     parts = F.struct(F.concat(F.lit("."), host_of(url)).alias("host"), path_of(url).alias("path"))
-    return F.transform(F.array(parts), first_fitting)[0]
+    return once(parts, first_fitting)
 
 
 def weak_labels(pages: DataFrame, rules: Sequence[ListedRule], host_words: Sequence[str]) -> DataFrame:
@@ -128,15 +129,15 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     rules are indexed under their first token and looked up by every token of the URL. Spark broadcasts the index while
     it is small, and otherwise joins by shuffle.
 
-    A null URL is allowed. Rows that agree in `page_id` and `url` give one row.
+    A null URL is allowed. Every row is judged, also a repeated one or one without an id.
     """
-    urls = pages.select("page_id", "url", tokens_of("url").alias("present"))
-    postings = urls.withColumn("token", F.explode_outer("present"))
+    urls, page = pages.select("page_id", "url", F.xxhash64("url").alias("url_hash")), ["page_id", "url_hash"]
+    postings = urls.select(*page, tokens_of("url").alias("present")).withColumn("token", F.explode_outer("present"))
     index = mined.select(F.col("tokens")[0].alias("key"), "tokens", "confidence", "support")
     fits = F.expr("token = key AND size(array_except(tokens, present)) = 0")
     strength = F.struct("confidence", "support", F.array_join(F.sort_array("tokens"), " ").alias("tokens"))
-    best = F.max(F.when(F.col("key").isNotNull(), strength)).alias("mined")
-    matched = postings.join(index, fits, "left").groupBy("page_id", "url").agg(best)
+    strongest = postings.join(index, fits).groupBy(*page).agg(F.max(strength).alias("mined"))
+    matched = join_null_safe(urls, strongest, page, "left")
 
     fallback = F.when(F.col("mined").isNotNull(), BLOCK).otherwise(ALLOW)
     return matched.withColumn("listed", listed_rule("url", listed)).select(

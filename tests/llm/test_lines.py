@@ -40,6 +40,12 @@ def test_a_bitmap_holds_only_where_it_flips(corpus):
     assert rows_of(keep_bitmaps(corpus(rows))) == [(2, [0, 2, 100_002, 100_003])]
 
 
+def test_a_very_long_text_that_loses_every_other_line(corpus):
+    lines = [str(number) for number in range(150_000)]
+    cleaned = drop_repeated_lines(corpus([(1, "menu"), (2, "\nmenu\n".join(lines))]))
+    assert rows_of(cleaned, "doc_id", "text") == [(1, "menu"), (2, "\n".join(lines))]
+
+
 def test_odd_rows_and_clashing_columns(corpus):
     rows = with_extras(corpus([(1, "a\nb"), (1, "a\nb"), (None, "a\nb"), (2, "b")]), "flips", "position", "n_lines")
     result = drop_repeated_lines(rows)

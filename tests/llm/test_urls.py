@@ -65,7 +65,7 @@ def test_the_longest_listed_rule_decides(spark, no_rules):
     }
     pages = with_extras(frame(spark, [*enumerate(cases)] * 2, PAGES), "host", "tokens", "verdict", "key")
     found = rows_of(judge_urls(pages, LIST, no_rules), "page_id", "host", "path", "rule", "verdict")
-    assert found == [(number, *expected) for number, expected in enumerate(cases.values())]
+    assert found == [(number, *expected) for number, expected in enumerate(cases.values()) for _ in range(2)]
 
 
 def test_the_list_overrides_a_mined_rule(spark):
