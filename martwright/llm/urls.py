@@ -5,6 +5,7 @@ Everything here is built-in Spark expressions and MLlib's FP-growth.
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -14,13 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.batches import once
-from martwright.operators.joins import join_null_safe
+from martwright.operators.joins import join_null_safe, lookup
 from martwright.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# The item that stands for a URL's label in its basket. Every token has a colon, so none can be mistaken for it.
-_BLOCKED = "blocked"
+# FP-growth lists all 2^n subsets of a frequent basket. One with more tokens than this is given to it in small subsets.
+_WHOLE_BASKET_TOKENS = 10
 
 
 class ListedRule(NamedTuple):
@@ -91,52 +92,47 @@ def mine_rules(
     min_confidence: float = 0.98,
     min_count: int = 10,
     max_rule_tokens: int = 3,
-    basket_tokens: int = 12,
 ) -> DataFrame:
     """Combinations of `tokens` that mark a `url` as `blocked`, with their `confidence` and `support`.
 
     A rule must hold for `min_support` of all labelled rows, and for `min_count` rows. It is pruned if a part of it is a
     rule already. Its tokens are listed with the rarest first.
 
-    All labelled rows are mined. As n tokens have 2^n combinations, a row puts at most `basket_tokens` into its basket,
-    those of its host first. There are thus fewer than 2^`basket_tokens` / `min_support` rules, however large the input.
+    Every token of every labelled row counts. Single tokens are simply counted. FP-growth finds the frequent
+    combinations of the others in blocked URLs, and these are then counted in all URLs.
 
     Rows with a null label are ignored, a null URL has no tokens, and repeated rows count each. No labels give no rules.
     """
-    label = F.when(F.col("blocked"), F.array(F.lit(_BLOCKED))).otherwise(F.array())
-    items = F.concat(F.slice(tokens_of("url"), 1, basket_tokens), label)
-    baskets = materialize(labelled.where("blocked IS NOT NULL").select(items.alias("items")))
-    total = baskets.count()
-    if total < max(min_count, 1):
-        return labelled.sparkSession.createDataFrame([], "tokens array<string>, confidence double, support double")
-
-    model = FPGrowth(minSupport=max(min_support, (min_count - 0.5) / total)).fit(baskets)
-    tokens = F.sort_array(F.array_remove("items", _BLOCKED)).alias("tokens")
-    itemsets = model.freqItemsets.select(tokens, F.array_contains("items", _BLOCKED).alias("blocked"), "freq")
-    counts = materialize(
-        itemsets.where(F.size("tokens").between(1, max_rule_tokens))
-        .groupBy("tokens")
-        .agg(F.max("freq").alias("urls"), F.max(F.when(F.col("blocked"), F.col("freq"))).alias("blocked_urls"))
-    )
-    rules = counts.selectExpr("tokens", "blocked_urls / urls AS confidence", f"blocked_urls / {total} AS support")
-    return materialize(_rarest_first(_minimal(rules.where(F.col("confidence") >= min_confidence)), counts))
+    urls = labelled.where("blocked IS NOT NULL").select(tokens_of("url").alias("present"), "blocked")
+    urls = materialize(urls.withColumn("row", F.monotonically_increasing_id()))
+    total = urls.count()
+    least = max(math.ceil(min_support * total), min_count, 1)
+
+    def measured(matches: DataFrame, key: str) -> DataFrame:
+        counts = matches.groupBy(key).agg(F.count("*").alias("urls"), F.count_if("blocked").alias("hits"))
+        measures = {"confidence": F.col("hits") / F.col("urls"), "support": F.col("hits") / total}
+        return materialize(counts.where(F.col("hits") >= least).withColumns(measures))
+
+    is_rule, columns = F.col("confidence") >= min_confidence, ("tokens", "confidence", "support")
+    postings = urls.select("row", "blocked", F.explode("present").alias("token"))
+    singles = measured(postings, "token")
+    candidates = _frequent_combinations(postings.where("blocked"), singles.where(~is_rule), least, max_rule_tokens)
+    combined = _minimal(measured(_matches(urls, candidates), "tokens").where(is_rule))
+    alone = singles.where(is_rule).withColumn("tokens", F.array("token"))
+    return materialize(alone.select(*columns).union(combined.select(*columns)))
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
     """The `verdict` on each page's `url`: that of its listed `rule`, else block if a mined rule fits, else allow.
 
-    Also returns `page_id`, `host`, `path`, and the most confident `mined_rule` that fits, with its `confidence`. Mined
-    rules are indexed under their first token and looked up by every token of the URL. Spark broadcasts the index while
-    it is small, and otherwise joins by shuffle.
+    Also returns `page_id`, `host`, `path`, and the most confident `mined_rule` that fits, with its `confidence`.
 
     A null URL is allowed. Every row is judged, also a repeated one or one without an id.
     """
     urls, page = pages.select("page_id", "url", F.xxhash64("url").alias("url_hash")), ["page_id", "url_hash"]
-    postings = urls.select(*page, tokens_of("url").alias("present")).withColumn("token", F.explode_outer("present"))
-    index = mined.select(F.col("tokens")[0].alias("key"), "tokens", "confidence", "support")
-    fits = F.expr("token = key AND size(array_except(tokens, present)) = 0")
+    matches = _matches(urls.select(*page, tokens_of("url").alias("present")), mined)
     strength = F.struct("confidence", "support", F.array_join(F.sort_array("tokens"), " ").alias("tokens"))
-    strongest = postings.join(index, fits).groupBy(*page).agg(F.max(strength).alias("mined"))
+    strongest = matches.groupBy(*page).agg(F.max(strength).alias("mined"))
     matched = join_null_safe(urls, strongest, page, "left")
 
     fallback = F.when(F.col("mined").isNotNull(), BLOCK).otherwise(ALLOW)
@@ -155,6 +151,34 @@ def _part(url: Column | str, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"://([^/?#]*)([^?#]*)([^#]*)", group)
 
 
+def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each URL with each rule whose `tokens` are all `present` in it.
+
+    Rules are indexed under their first token, and looked up by every token of the URL. Spark broadcasts the index while
+    it is small, and otherwise joins by a shuffle in which it splits frequent tokens.
+    """
+    fits = F.expr("token = tokens[0] AND forall(tokens, wanted -> array_contains(present, wanted))")
+    return urls.withColumn("token", F.explode_outer("present")).join(rules, fits)
+
+
+def _frequent_combinations(postings: DataFrame, tokens: DataFrame, least: int, most_tokens: int) -> DataFrame:
+    """The sets of several `tokens` that `least` rows have, and maybe some more, each with its rarest token first."""
+    ranked = tokens.select("token", F.struct("urls", "token").alias("item"))
+    baskets = lookup(postings, ranked, ["token"], spread_by=["row"]).groupBy("row")
+    baskets = baskets.agg(F.collect_list("item").alias("rest"))
+    is_short = F.size("rest") <= max(_WHOLE_BASKET_TOKENS, most_tokens)
+    subsets = baskets.where(~is_short).withColumn("items", F.array().cast(baskets.schema["rest"].dataType))
+    for _ in range(most_tokens):
+        subsets = subsets.select("items", "rest", F.posexplode("rest").alias("at", "item"))
+        subsets = subsets.selectExpr("array_append(items, item) AS items", "slice(rest, at + 2, size(rest)) AS rest")
+    baskets = materialize(subsets.select("items").union(baskets.where(is_short).select("rest")))
+
+    share = (least - 0.5) / max(baskets.count(), 0.5)
+    itemsets = FPGrowth(minSupport=share).fit(baskets).freqItemsets if share < 1 else baskets.limit(0)
+    wanted = itemsets.where(F.size("items").between(2, most_tokens))
+    return materialize(wanted.selectExpr("sort_array(items).token AS tokens"))
+
+
 def _minimal(rules: DataFrame) -> DataFrame:
     """The rules of which no proper subset is a rule."""
     subset = F.expr("filter(tokens, (token, place) -> bit_get(choice, place) = 1)").alias("part")
@@ -162,10 +186,3 @@ def _minimal(rules: DataFrame) -> DataFrame:
     choices = rules.where("size(tokens) > 1").withColumn("choice", choice)
     covered = choices.select("tokens", subset).join(rules.selectExpr("tokens AS part"), "part")
     return rules.join(covered.select("tokens"), "tokens", "left_anti")
-
-
-def _rarest_first(rules: DataFrame, counts: DataFrame) -> DataFrame:
-    frequencies = counts.where("size(tokens) = 1").selectExpr("tokens[0] AS token", "urls")
-    weighed = rules.withColumn("token", F.explode("tokens")).join(frequencies, "token")
-    by_use = F.sort_array(F.collect_list(F.struct("urls", "token"))).alias("by_use")
-    return weighed.groupBy(*rules.columns).agg(by_use).selectExpr("by_use.token AS tokens", "confidence", "support")

@@ -52,6 +52,12 @@ def test_mined_rules_equal_brute_force_and_judge_held_out_urls(spark):
     assert blocked == [spam for _, spam in held_out]
 
 
+def test_a_rule_at_the_end_of_a_long_and_frequent_url_is_found(spark):
+    long = "http://x.test/" + "/".join("w" * length for length in range(30))
+    urls = [(f"{long}/free/pills", True), (f"{long}/free", False), (f"{long}/pills", False)] * 10
+    assert rows_of(mine_rules(frame(spark, urls, LABELLED))) == [(["path:free", "path:pills"], 1.0, 1 / 3)]
+
+
 def test_the_longest_listed_rule_decides(spark, no_rules):
     cases = {
         "HTTP://A.Shop.NET/en/X?q=/de#top": ("a.shop.net", "/en/X", "shop.net/en/", ALLOW),
