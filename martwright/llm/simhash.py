@@ -87,7 +87,7 @@ def group_fingerprints(fingerprints: DataFrame, max_distance: int, segments: int
     rows = materialize(fingerprints.select("doc_id", "fingerprint").where("doc_id IS NOT NULL"))
     nodes = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     layout = _layout(segments, max_distance) if segments else _best_layout(nodes.count(), max_distance)
-    roots = connected_components(_links(_tiles(nodes, layout), layout, max_distance))
+    roots = connected_components(_links(*_tiles(nodes, layout), layout, max_distance))
     components = nodes.join(roots, "node", "left").selectExpr("fingerprint", "coalesce(root, node) AS component_id")
     return lookup(rows, components, ["fingerprint"], spread_by=["doc_id"])
 
@@ -137,33 +137,39 @@ def _best_layout(count: int, max_distance: int) -> list[_Segment]:
     return min((_layout(segments, max_distance) for segments in range(2, max(2, max_distance // 2 + 1) + 1)), key=work)
 
 
-def _tiles(nodes: DataFrame, layout: list[_Segment]) -> DataFrame:
-    """The tables: each cell's members in tiles of about `TILE_SIZE`, with the bits that all and any of them have."""
+def _tiles(nodes: DataFrame, layout: list[_Segment]) -> tuple[DataFrame, DataFrame]:
+    """The tables, and the number of `tiles` of each cell that has several.
+
+    A tile has about `TILE_SIZE` members of its cell at most, and the bits that all and that any of them have.
+    """
     entries = nodes.withColumn("cell", F.explode(F.array(*(segment.cell for segment in layout))))
     crowded = entries.groupBy("cell").agg(F.ceil(F.count("*") / TILE_SIZE).alias("tiles")).where("tiles > 1")
-    entries = lookup(entries, materialize(crowded), ["cell"], spread_by=["fingerprint"], how="left")
+    crowded = materialize(crowded)
+    entries = lookup(entries, crowded, ["cell"], spread_by=["fingerprint"], how="left")
     tile = F.pmod(F.xxhash64("fingerprint"), F.coalesce("tiles", F.lit(1)))
-    return materialize(
-        entries.groupBy("cell", tile.alias("tile")).agg(
-            F.collect_list(F.struct("fingerprint", F.col("node").cast("long").alias("node"))).alias("members"),
-            F.bit_and("fingerprint").alias("in_all"),
-            F.bit_or("fingerprint").alias("in_any"),
-        )
+    tiles = entries.groupBy("cell", tile.alias("tile")).agg(
+        F.collect_list(F.struct("fingerprint", F.col("node").cast("long").alias("node"))).alias("members"),
+        F.bit_and("fingerprint").alias("in_all"),
+        F.bit_or("fingerprint").alias("in_any"),
     )
+    return materialize(tiles), crowded
 
 
-def _links(tiles: DataFrame, layout: list[_Segment], max_distance: int) -> DataFrame:
+def _links(tiles: DataFrame, crowded: DataFrame, layout: list[_Segment], max_distance: int) -> DataFrame:
     """Edges that connect exactly what the links between the members of the tiles connect."""
     ball = F.coalesce(*(F.when(F.shiftright("cell", 32) == segment.shift, segment.ball) for segment in layout))
     probes = tiles.withColumn("flips", F.explode(ball)).withColumn("target", F.expr("cell ^ flips"))
     # Of two cells that find each other, only the greater one looks.
     probes = probes.where("target < cell OR flips = 0 AND (size(members) > 1 OR tile > 0)")
+    # A probe goes to each tile of its target on its own, so that no task gets a whole crowded cell.
+    probes = lookup(probes, crowded.withColumnRenamed("cell", "target"), ["target"], ["cell", "tile"], how="left")
+    probes = probes.withColumn("target_tile", F.expr("explode(sequence(0L, coalesce(tiles, 1) - 1))"))
     # Bits that all members of one tile have and none of the other's rule most pairs of tiles out at once.
     meets = f"""
-        probe.target = found.cell AND (probe.flips <> 0 OR probe.tile >= found.tile)
+        probe.target = found.cell AND probe.target_tile = found.tile
+        AND (probe.flips <> 0 OR probe.tile >= probe.target_tile)
         AND bit_count(probe.in_all & ~found.in_any | found.in_all & ~probe.in_any) <= {max_distance}"""
     matches = probes.alias("probe").join(tiles.alias("found"), F.expr(meets))
-    matches = matches.repartition("probe.cell", "probe.tile", "found.cell", "found.tile")
     matches = matches.selectExpr("probe.members AS probing", "found.members AS found")
     edges = map_batches(matches, lambda rows: _forests(_verified(rows, max_distance)), "node long, other long")
     # Merging the forests of several tasks saves passes over all edges later.
