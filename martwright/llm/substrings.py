@@ -42,7 +42,7 @@ from martwright.llm.run_index import RunIndex
 from martwright.llm.spans import SPANS, span_lists, without_spans
 
 # The anchors of this much text make one bucket, which a task holds in memory.
-BUCKET_TEXT_BYTES = 8 << 20
+BUCKET_TEXT_BYTES = 6 << 20
 HOME_BYTES = 1024
 
 # An anchor is hot if it occurs more often than this. The hottest are known from a sample before any is shuffled, and
@@ -67,7 +67,7 @@ def repeated_spans(documents: DataFrame, min_bytes: int = 50, hot_occurrences: i
     spark = documents.sparkSession
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), utf8().alias("text"))
     [(size,)] = texts.select(F.coalesce(F.sum(F.length("text")), F.lit(0))).collect()
-    search = _Search(min_bytes, max(size // BUCKET_TEXT_BYTES, 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    search = _Search(min_bytes, max(size // BUCKET_TEXT_BYTES, 2 * spark.sparkContext.defaultParallelism))
     hot = spark.sparkContext.broadcast(_hottest_anchors(texts, min_bytes, hot_occurrences))
 
     anchors = map_batches(texts, lambda batches: search.send_anchors(batches, hot.value), BLOCKS)
