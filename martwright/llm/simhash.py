@@ -173,7 +173,7 @@ def _links(tiles: DataFrame, crowded: DataFrame, layout: list[_Segment], max_dis
     matches = matches.selectExpr("probe.members AS probing", "found.members AS found")
     edges = map_batches(matches, lambda rows: _forests(_verified(rows, max_distance)), "node long, other long")
     # Merging the forests of several tasks saves passes over all edges later.
-    return map_batches(edges.repartition("other"), lambda rows: _forests(map(_as_edges, rows)), "node long, other long")
+    return map_batches(edges.repartition("node"), lambda rows: _forests(map(_as_edges, rows)), "node long, other long")
 
 
 def _as_edges(batch: pa.RecordBatch) -> np.ndarray:
