@@ -32,6 +32,8 @@ def segments_of(data: np.ndarray, offsets: np.ndarray, window: int) -> Segments:
         places.append(at + np.flatnonzero(changes(by_window)))
         anchors.append(by_window[places[-1] - at])
     places, anchors = np.concatenate(places), np.concatenate(anchors)
+    is_new = changes(anchors)
+    places, anchors = places[is_new], anchors[is_new]
 
     # Windows that start at or after a text's limit reach into the next text.
     limits = np.maximum(offsets[1:] - window + 1, offsets[:-1])

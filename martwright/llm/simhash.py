@@ -33,6 +33,7 @@ TILE_SIZE = 256
 
 _SHINGLES_AT_ONCE = 1 << 15
 _PAIRS_AT_ONCE = 1 << 19
+_EDGES = "node long, other long"
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -171,9 +172,10 @@ def _links(tiles: DataFrame, crowded: DataFrame, layout: list[_Segment], max_dis
         AND bit_count(probe.in_all & ~found.in_any | found.in_all & ~probe.in_any) <= {max_distance}"""
     matches = probes.alias("probe").join(tiles.alias("found"), F.expr(meets))
     matches = matches.selectExpr("probe.members AS probing", "found.members AS found")
-    edges = map_batches(matches, lambda rows: _forests(_verified(rows, max_distance)), "node long, other long")
+    # Which forest a task makes depends on the order of its rows. Once written, it stays the same through any retry.
+    edges = materialize(map_batches(matches, lambda rows: _forests(_verified(rows, max_distance)), _EDGES))
     # Merging the forests of several tasks saves passes over all edges later.
-    return map_batches(edges.repartition("node"), lambda rows: _forests(map(_as_edges, rows)), "node long, other long")
+    return materialize(map_batches(edges.repartition("node"), lambda rows: _forests(map(_as_edges, rows)), _EDGES))
 
 
 def _as_edges(batch: pa.RecordBatch) -> np.ndarray:
