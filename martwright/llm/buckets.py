@@ -1,12 +1,12 @@
 """Grouping very many small records by bucket, where a Spark row for each would cost several times their size.
 
-Records are NumPy structured arrays with a field `bucket`. Those of one batch and bucket travel as one compressed row.
-A last field named `text` may hold bytes.
+Records are NumPy structured arrays with a field `bucket`. A last field named `text` may hold bytes. A task
+collects some megabytes of records, and those of each bucket then travel as one compressed row, a *block*.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -19,19 +19,19 @@ from pyspark.sql import functions as F
 from martwright.llm.arrays import changes, sorted_with_order
 from martwright.llm.batches import Batches, map_batches
 
-BLOCKS = "bucket long, records binary"
+# One shuffle deals records out to this many buckets at most, so that blocks stay large. More buckets take more steps.
+FAN_OUT = 16_384
 
-# One shuffle deals a batch out to this many buckets at most, so that blocks stay large. More buckets take more steps.
-FAN_OUT = 2048
+_COLLECTED_BYTES = 24 << 20
 
-_REGROUPED_BYTES = 16 << 20
+Producer = Callable[[Batches], Iterable[np.ndarray]]
 
 
 class Exchange:
     """The shuffle of one type of records into `buckets` groups."""
 
     def __init__(self, record_type: np.dtype, buckets: int, fan_out: int = FAN_OUT):
-        self.record_type = record_type
+        self.record_type, self._buckets = record_type, buckets
         self._number_bytes = record_type.fields["text"][1] if "text" in record_type.names else record_type.itemsize
         self._strides = [1]
         while self._strides[0] * fan_out < buckets:
@@ -44,23 +44,20 @@ class Exchange:
             records[name] = values
         return records
 
-    def send(self, records: np.ndarray) -> pa.RecordBatch:
-        """The rows of `BLOCKS` that a task emits for some records."""
-        return self._blocks(records, self._strides[0])
-
-    def receive(self, blocks: DataFrame, function: Callable[[np.ndarray], Batches], schema: str) -> DataFrame:
-        """Apply `function` to all records of each bucket that has any. Their order is not defined."""
-        for stride in self._strides[1:]:
+    def shuffle(self, rows: DataFrame, produce: Producer) -> DataFrame:
+        """Bring the records that `produce` makes of each partition together by bucket, for `groups` to read."""
+        for stride in self._strides[:-1]:
             # A group that is only to be divided further need not be in one task.
-            spread = blocks.repartition("bucket", F.pmod(F.crc32("records"), F.lit(stride * 64)))
-            blocks = map_batches(spread.sortWithinPartitions("bucket"), partial(self._divided, stride=stride), BLOCKS)
-        grouped = blocks.repartition("bucket").sortWithinPartitions("bucket")
-        return map_batches(grouped, lambda rows: (out for held in self._gather(rows) for out in function(held)), schema)
-
-    def _divided(self, batches: Batches, stride: int) -> Iterator[pa.RecordBatch]:
-        return (self._blocks(records, stride) for records in self._gather(batches, _REGROUPED_BYTES))
-
-    def _gather(self, batches: Batches, limit: float = np.inf) -> Iterator[np.ndarray]:
+            blocks = self._dealt(rows, produce, stride).withColumn("salt", F.spark_partition_id() % stride)
+            rows = blocks.repartition("bucket", "salt").sortWithinPartitions("bucket")
+            produce = partial(self.groups, limit=_COLLECTED_BYTES)
+        # A partition gets only a few buckets. Dealt out in turn they fill the partitions evenly, as a hash would not.
+        partitions = min(self._buckets, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        blocks = self._dealt(rows, produce, stride=1).repartitionById(partitions, F.col("bucket").cast("int"))
+        return blocks.sortWithinPartitions("bucket")
+
+    def groups(self, batches: Batches, limit: float = np.inf) -> Iterator[np.ndarray]:
+        """All records of each bucket in a shuffled partition, in no defined order, or pieces of about `limit` bytes."""
         held, size, current = [], 0, None
         decompress = zstandard.ZstdDecompressor().decompress
         for batch in batches:
@@ -73,6 +70,19 @@ class Exchange:
         if held:
             yield self._joined(held)
 
+    def _dealt(self, rows: DataFrame, produce: Producer, stride: int) -> DataFrame:
+        def deal(batches: Batches) -> Iterator[pa.RecordBatch]:
+            held, size = [], 0
+            for records in produce(batches):
+                held.append(records)
+                if (size := size + records.nbytes) > _COLLECTED_BYTES:
+                    yield self._blocks(np.concatenate(held), stride)
+                    held, size = [], 0
+            if size:
+                yield self._blocks(np.concatenate(held), stride)
+
+        return map_batches(rows, deal, "bucket long, records binary")
+
     def _blocks(self, records: np.ndarray, stride: int) -> pa.RecordBatch:
         """The first bytes of all numbers, then their second bytes and so on compress far better than whole records."""
         groups, rows = records["bucket"] // stride, records.view(np.uint8).reshape(-1, records.itemsize)

@@ -37,7 +37,7 @@ from martwright.llm.arrays import (
     sorted_with_order,
 )
 from martwright.llm.batches import BITE_BYTES, Batches, bites, flat_bytes, map_batches, utf8, with_result
-from martwright.llm.buckets import BLOCKS, Exchange
+from martwright.llm.buckets import Exchange
 from martwright.llm.run_index import RunIndex
 from martwright.llm.spans import SPANS, span_lists, without_spans
 
@@ -53,6 +53,8 @@ SAMPLED_ONE_IN = 64
 
 _HOT = -1
 _INDEXED_BYTES = 1 << 20
+_PASSAGES = "doc_id long, passages array<struct<start: int, end: int, home: long>>"
+_MARKS = f"doc_id long, spans {SPANS}"
 
 
 def repeated_spans(documents: DataFrame, min_bytes: int = 50, hot_occurrences: int = HOT_OCCURRENCES) -> DataFrame:
@@ -67,17 +69,21 @@ def repeated_spans(documents: DataFrame, min_bytes: int = 50, hot_occurrences: i
     spark = documents.sparkSession
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), utf8().alias("text"))
     [(size,)] = texts.select(F.coalesce(F.sum(F.length("text")), F.lit(0))).collect()
-    search = _Search(min_bytes, max(size // BUCKET_TEXT_BYTES, 2 * spark.sparkContext.defaultParallelism))
+    buckets = max(size // BUCKET_TEXT_BYTES, spark.sparkContext.defaultParallelism)
+    search = _Search(min_bytes, buckets, hot_occurrences)
     hot = spark.sparkContext.broadcast(_hottest_anchors(texts, min_bytes, hot_occurrences))
+    places, rows = search.places, search.rows
 
-    anchors = map_batches(texts, lambda batches: search.send_anchors(batches, hot.value), BLOCKS)
-    shared = search.places.receive(anchors, lambda records: search.assign_homes(records, hot_occurrences), BLOCKS)
-    wanted = "doc_id long, passages array<struct<start: int, end: int, home: long>>"
+    anchors = places.shuffle(texts, lambda batches: search.anchored(batches, hot.value))
+    shared = places.shuffle(anchors, lambda batches: map(search.with_homes, places.groups(batches)))
+    passages = map_batches(shared, lambda batches: map(_passages_by_document, places.groups(batches)), _PASSAGES)
     # This join has the same left side as the one that applies the spans, so Spark shuffles the texts once for both.
-    rows, name = with_result(documents, search.places.receive(shared, _passages_by_document, wanted), "passages")
-    rows = rows.select(F.col("doc_id").cast("long"), F.when(F.col(name).isNotNull(), utf8()).alias("text"), name)
-    marks = search.rows.receive(map_batches(rows, search.send_passages, BLOCKS), search.find_matches, BLOCKS)
-    return search.places.receive(marks, _spans_by_document, f"doc_id long, spans {SPANS}")
+    asked, name = with_result(documents, passages, "passages")
+    asked = asked.select(F.col("doc_id").cast("long"), F.when(F.col(name).isNotNull(), utf8()).alias("text"), name)
+    # Which copies are marked early depends on the order of the documents, which a retry must find the same.
+    homes = rows.shuffle(asked.sortWithinPartitions("doc_id"), search.passage_rows)
+    marks = places.shuffle(homes, lambda batches: map(search.matches, rows.groups(batches)))
+    return map_batches(marks, lambda batches: map(_spans_by_document, places.groups(batches)), _MARKS)
 
 
 def remove_repeated_passages(documents: DataFrame, min_bytes: int = 50) -> DataFrame:
@@ -109,24 +115,23 @@ class _Search:
     fixed width. One that is `marked` is known to match, and travels without its text.
     """
 
-    def __init__(self, window: int, buckets: int):
+    def __init__(self, window: int, buckets: int, hot_occurrences: int):
         self._window, self._buckets, self._width = window, buckets, 8 * (window * 5 // 8 + 1)
-        self._windows_per_row = self._width - window + 1
+        self._windows_per_row, self._hot_occurrences = self._width - window + 1, hot_occurrences
         place = [("bucket", "<u4"), ("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4"), ("key", "<i8")]
         self.places = Exchange(np.dtype(place), buckets)
         self.rows = Exchange(np.dtype([*place, ("marked", "?"), ("text", "u1", self._width)]), buckets)
 
-    def send_anchors(self, batches: Batches, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Send each segment's place to the bucket of its anchor. Those of hot anchors just pass through any bucket."""
+    def anchored(self, batches: Batches, hot: np.ndarray) -> Iterator[np.ndarray]:
+        """Each segment's place, for the bucket of its anchor. Those of hot anchors just pass through any bucket."""
         for batch in bites(batches):
             owners, starts, lengths, anchors = segments_of(*flat_bytes(batch["text"]), self._window)
             doc_ids, keys, is_hot = batch["doc_id"].to_numpy()[owners], self._keys(anchors), is_among(anchors, hot)
             buckets, keys = np.where(is_hot, self._buckets_of(doc_ids), keys >> 32), np.where(is_hot, _HOT, keys)
-            places = self.places.records(bucket=buckets, doc_id=doc_ids, start=starts, length=lengths, key=keys)
-            yield self.places.send(places)
+            yield self.places.records(bucket=buckets, doc_id=doc_ids, start=starts, length=lengths, key=keys)
 
-    def assign_homes(self, places: np.ndarray, hot_occurrences: int) -> Iterator[pa.RecordBatch]:
-        """Send the places of a bucket's shared anchors back to their documents, each with its home."""
+    def with_homes(self, places: np.ndarray) -> np.ndarray:
+        """The places of a bucket's shared anchors, each with its home, for the buckets of their documents."""
         order, anchors = sorted_with_order(np.where(places["key"] == _HOT, 1 << 32, places["key"] & 0xFFFFFFFF))
         counts = np.diff(np.flatnonzero(changes(anchors)), append=len(anchors))
         shared = places.take(order[np.repeat(counts > 1, counts) | (anchors == 1 << 32)])
@@ -136,12 +141,12 @@ class _Search:
             first_ids = np.minimum.reduceat(shared["doc_id"], begins)
             starts = np.where(shared["doc_id"] == np.repeat(first_ids, counts), shared["start"], np.iinfo("i4").max)
             homes = self._keys(mix(mix(first_ids).view(np.int64) + np.minimum.reduceat(starts, begins) // HOME_BYTES))
-            homes[(counts > hot_occurrences) | (shared["key"][begins] == _HOT)] = _HOT
+            homes[(counts > self._hot_occurrences) | (shared["key"][begins] == _HOT)] = _HOT
             shared["key"], shared["bucket"] = np.repeat(homes, counts), self._buckets_of(shared["doc_id"])
-            yield self.places.send(shared)
+        return shared
 
-    def send_passages(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """Send the passages of documents to their homes, as rows."""
+    def passage_rows(self, batches: Batches) -> Iterator[np.ndarray]:
+        """The passages of documents as rows, for the buckets of their homes."""
         for batch in bites((batch.drop_null() for batch in batches), 2 * BITE_BYTES):
             data, offsets = flat_bytes(batch["text"])
             owners, _ = expand(batch.column(2).value_lengths().to_numpy())
@@ -149,11 +154,11 @@ class _Search:
             doc_ids, lengths = batch["doc_id"].to_numpy()[owners], np.minimum(ends, np.diff(offsets)[owners]) - starts
             places = self.places.records(bucket=homes >> 32, doc_id=doc_ids, start=starts, length=lengths, key=homes)
             for rows in self._cut(places, data, offsets[owners] + starts):
-                yield self.rows.send(self._thinned(rows[rows["key"] != _HOT]))
-                yield from map(self.rows.send, self._scattered(rows[rows["key"] == _HOT]))
+                yield self._thinned(rows[rows["key"] != _HOT])
+                yield from self._scattered(rows[rows["key"] == _HOT])
 
-    def find_matches(self, records: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Tell documents which of their windows in a bucket an earlier document has."""
+    def matches(self, records: np.ndarray) -> np.ndarray:
+        """The places in a bucket of rows that an earlier document has, for the buckets of their documents."""
         rows, copies = _without_late_copies(records[~records["marked"]])
         rows = rows.take(np.lexsort([rows["doc_id"], rows["key"]]))
         edges = np.diff(np.pad(self._matched_windows(rows), ((0, 0), (1, 1))).view(np.int8), axis=1)
@@ -161,7 +166,7 @@ class _Search:
         matches = rows.take(owners)
         matches["start"], matches["length"] = matches["start"] + firsts, ends - firsts + self._window - 1
         marks = [self._merged(found, self.places) for found in (matches, copies, records[records["marked"]])]
-        yield self.places.send(np.concatenate(marks))
+        return np.concatenate(marks)
 
     def _matched_windows(self, rows: np.ndarray) -> np.ndarray:
         """Which windows of each row an earlier document has. The rows are sorted by home and document.
@@ -250,17 +255,17 @@ def _without_late_copies(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows[~late], rows[late]
 
 
-def _passages_by_document(places: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _passages_by_document(places: np.ndarray) -> pa.RecordBatch:
     places = places.take(np.lexsort([places["key"], places["doc_id"]]))
     is_new = changes(places["doc_id"], places["key"])
     numbers, starts, ends = merge_spans(np.cumsum(is_new) - 1, places["start"], places["start"] + places["length"])
     doc_ids, homes = (places[name][is_new][numbers] for name in ("doc_id", "key"))
     firsts = np.flatnonzero(changes(doc_ids))
     passages = span_lists(np.append(firsts, len(ends)), starts, ends, home=homes)
-    yield pa.record_batch({"doc_id": doc_ids[firsts], "passages": passages})
+    return pa.record_batch({"doc_id": doc_ids[firsts], "passages": passages})
 
 
-def _spans_by_document(places: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _spans_by_document(places: np.ndarray) -> pa.RecordBatch:
     doc_ids, starts, ends = merge_spans(places["doc_id"], places["start"], places["start"] + places["length"])
     firsts = np.flatnonzero(changes(doc_ids))
-    yield pa.record_batch({"doc_id": doc_ids[firsts], "spans": span_lists(np.append(firsts, len(ends)), starts, ends)})
+    return pa.record_batch({"doc_id": doc_ids[firsts], "spans": span_lists(np.append(firsts, len(ends)), starts, ends)})

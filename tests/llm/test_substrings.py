@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from martwright.llm.batches import map_batches
-from martwright.llm.buckets import BLOCKS, Exchange
+from martwright.llm.buckets import Exchange
 from martwright.llm.run_index import RunIndex
 from martwright.llm.substrings import remove_repeated_passages, repeated_spans
 from tests.llm.support import ODD_TEXTS, prose, with_extras
@@ -93,12 +93,13 @@ def test_no_documents(corpus):
 def test_an_exchange_in_several_steps_brings_each_bucket_together(spark):
     exchange = Exchange(np.dtype([("bucket", "<u4"), ("value", "<i8")]), buckets=50, fan_out=4)
 
-    def send(batches):
+    def produce(batches):
         for values in (batch["id"].to_numpy() for batch in batches):
-            yield exchange.send(exchange.records(bucket=values % 50, value=values))
+            yield exchange.records(bucket=values % 50, value=values)
 
-    def summarize(records):
-        yield pa.record_batch({"values": [sorted(records["value"].tolist())]})
+    def summarize(batches):
+        for records in exchange.groups(batches):
+            yield pa.record_batch({"values": [sorted(records["value"].tolist())]})
 
-    groups = exchange.receive(map_batches(spark.range(1000), send, BLOCKS), summarize, "values array<long>")
+    groups = map_batches(exchange.shuffle(spark.range(1000), produce), summarize, "values array<long>")
     assert sorted(row["values"] for row in groups.collect()) == [list(range(start, 1000, 50)) for start in range(50)]
