@@ -103,16 +103,18 @@ def tally(feed: Feed, lines: DataFrame) -> DataFrame:
     """
     judged = lines.withColumn("dated", F.when(~is_off_date(), F.col("line_id")))
     judged = judged.withColumn("readable", F.when(are_numbers(feed.measures), F.col("dated")))
-    typed = judged.select("file_date", feed.key, "line_id", "dated", "readable", *feed.typed_measures())
+    # A cast that fails is slow, so only readable lines are typed.
+    is_readable = F.col("readable").isNotNull()
+    typed = {name: F.when(is_readable, F.col(name).try_cast(data_type)) for name, data_type in feed.measures.items()}
     aggregates = (
         "max(readable) AS id",
-        *(f"max_by(`{name}`, readable) AS `{name}`" for name in feed.measures),
+        *(f"max_by(`{name}`, readable) AS `{name}`" for name in typed),
         "count(1) AS line_count",
         "min(line_id) < max(line_id) OR count(readable) = 0 AS has_others",
         "(min(dated) < max(dated)) IS TRUE AS repeated",
         "count(readable) < count(dated) AS malformed",
     )
-    return typed.groupBy("file_date", feed.key).agg(*map(F.expr, aggregates))
+    return judged.withColumns(typed).groupBy("file_date", feed.key).agg(*map(F.expr, aggregates))
 
 
 def facts_of(feed: Feed, keys: DataFrame, dimension: DataFrame) -> DataFrame:
