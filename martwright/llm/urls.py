@@ -117,7 +117,7 @@ def mine_rules(
     postings = urls.select("row", "blocked", F.explode("present").alias("token"))
     singles = measured(postings, "token")
     candidates = _frequent_combinations(postings.where("blocked"), singles.where(~is_rule), least, max_rule_tokens)
-    combined = _minimal(measured(_matches(urls, candidates), "tokens").where(is_rule))
+    combined = _minimal(measured(_matches(postings, ["row", "blocked"], candidates), "tokens").where(is_rule))
     alone = singles.where(is_rule).withColumn("tokens", F.array("token"))
     return materialize(alone.select(*columns).union(combined.select(*columns)))
 
@@ -130,7 +130,7 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     A null URL is allowed. Every row is judged, also a repeated one or one without an id.
     """
     urls, page = pages.select("page_id", "url", F.xxhash64("url").alias("url_hash")), ["page_id", "url_hash"]
-    matches = _matches(urls.select(*page, tokens_of("url").alias("present")), mined)
+    matches = _matches(urls.select(*page, F.explode(tokens_of("url")).alias("token")), page, mined)
     strength = F.struct("confidence", "support", F.array_join(F.sort_array("tokens"), " ").alias("tokens"))
     strongest = matches.groupBy(*page).agg(F.max(strength).alias("mined"))
     matched = join_null_safe(urls, strongest, page, "left")
@@ -151,14 +151,16 @@ def _part(url: Column | str, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"://([^/?#]*)([^?#]*)([^#]*)", group)
 
 
-def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each URL with each rule whose `tokens` are all `present` in it.
+def _matches(postings: DataFrame, url_key: Sequence[str], rules: DataFrame) -> DataFrame:
+    """From a row for each URL and `token`: each URL with each rule whose `tokens` it all has.
 
-    Rules are indexed under their first token, and looked up by every token of the URL. Spark broadcasts the index while
-    it is small, and otherwise joins by a shuffle in which it splits frequent tokens.
+    A URL is first reduced to the tokens that any rule has. Each of those then looks up the rules that are indexed under
+    it. Spark broadcasts the index while it is small, and otherwise joins by a shuffle that splits frequent tokens.
     """
-    fits = F.expr("token = tokens[0] AND forall(tokens, wanted -> array_contains(present, wanted))")
-    return urls.withColumn("token", F.explode_outer("present")).join(rules, fits)
+    vocabulary = materialize(rules.select(F.explode("tokens").alias("token")).distinct())
+    urls = lookup(postings, vocabulary, ["token"], spread_by=url_key).groupBy(*url_key)
+    probes = urls.agg(F.collect_set("token").alias("present")).withColumn("token", F.explode("present"))
+    return probes.join(rules, F.expr("token = tokens[0] AND forall(tokens, wanted -> array_contains(present, wanted))"))
 
 
 def _frequent_combinations(postings: DataFrame, tokens: DataFrame, least: int, most_tokens: int) -> DataFrame:

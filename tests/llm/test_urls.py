@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 
@@ -45,7 +45,7 @@ def test_mined_rules_equal_brute_force_and_judge_held_out_urls(spark):
     assert {frozenset(tokens): tuple(measures) for tokens, *measures in mined.collect()} == expected
     assert set(expected) == {frozenset({"host:win"}), frozenset({"path:free", "path:pills"})}
 
-    long_path = "/".join("w" * length for length in range(500))
+    long_path = "/".join(map("".join, permutations("stuvwxyz")))
     held_out = [*labelled_urls(2, 200), (f"http://x.test/{long_path}/pills_FREE", True)]
     verdicts = judge_urls(frame(spark, enumerate(url for url, _ in held_out), PAGES), [], mined)
     blocked = [verdict == BLOCK for _, verdict in rows_of(verdicts, "page_id", "verdict")]
