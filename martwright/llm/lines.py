@@ -18,6 +18,7 @@ from xxhash import xxh3_128_digest
 
 from martwright.llm.arrays import changes, expand
 from martwright.llm.batches import Batches, bites, map_batches, once, unused_name, utf8, with_result
+from martwright.llm.identity import under_own_ids
 from martwright.session import checkpoint, materialize
 
 # `high` and `low` are the halves of a line's 128-bit hash.
@@ -36,7 +37,8 @@ def keep_bitmaps(documents: DataFrame, min_documents: int = 2, keep_first: bool
 
     The bitmap is run-length coded: it starts with "keep", and `flips` lists the line numbers, from 0, where it changes.
 
-    Rows without an id take no part. Rows that share an id are copies of one document, and count once.
+    Rows without an id take no part. Rows that share an id are taken for copies of one document: they count once, and
+    have one bitmap.
     """
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), utf8().alias("text"))
     occurrences = materialize(map_batches(texts, _hash_lines, _OCCURRENCES))
@@ -74,8 +76,13 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame, with_counts: bool =
 def drop_repeated_lines(
     documents: DataFrame, min_documents: int = 2, keep_first: bool = True, with_counts: bool = True
 ) -> DataFrame:
-    """The documents with their own `keep_bitmaps` applied."""
-    return apply_bitmaps(documents, keep_bitmaps(documents, min_documents, keep_first), with_counts)
+    """The documents with their own `keep_bitmaps` applied.
+
+    Repeated rows count once and all lose the same lines. Different texts that share an id are different documents.
+    """
+    return under_own_ids(
+        documents, lambda rows: apply_bitmaps(rows, keep_bitmaps(rows, min_documents, keep_first), with_counts)
+    )
 
 
 def _kept_lines(lines: Column, flips: Column) -> Column:

@@ -38,6 +38,7 @@ from martwright.llm.arrays import (
 )
 from martwright.llm.batches import BITE_BYTES, Batches, bites, flat_bytes, map_batches, utf8, with_result
 from martwright.llm.buckets import Exchange
+from martwright.llm.identity import under_own_ids
 from martwright.llm.run_index import RunIndex
 from martwright.llm.spans import SPANS, span_lists, without_spans
 
@@ -62,7 +63,7 @@ def repeated_spans(documents: DataFrame, min_bytes: int = 50, hot_occurrences: i
 
     A byte goes if it lies in a string of `min_bytes` bytes that a document with a smaller id has too. Matches never
     cross documents, and a repeat within one document is none. Null and short texts have no spans. Rows without an id
-    take no part. Rows that share an id are copies of one document, and do not match each other.
+    take no part. Rows that share an id are taken for copies of one document, and do not match each other.
     """
     if min_bytes < 1:
         raise ValueError("a match must have at least one byte")
@@ -89,11 +90,16 @@ def repeated_spans(documents: DataFrame, min_bytes: int = 50, hot_occurrences: i
 def remove_repeated_passages(documents: DataFrame, min_bytes: int = 50) -> DataFrame:
     """Every row with `removed`, its `repeated_spans` or an empty list, and `kept`, the bytes that remain.
 
-    `kept` is binary, as a span may begin or end inside a character.
+    `kept` is binary, as a span may begin or end inside a character. Repeated rows all lose the same bytes. Different
+    texts that share an id are different documents, of which the one with the lesser SHA-256 digest is the earlier.
     """
-    rows, name = with_result(documents, repeated_spans(documents, min_bytes), "spans")
-    spans = F.coalesce(name, F.array().cast(SPANS))
-    return rows.withColumns({"removed": spans, "kept": without_spans(utf8(), spans)}).drop(name)
+
+    def remove(distinct: DataFrame) -> DataFrame:
+        rows, name = with_result(distinct, repeated_spans(distinct, min_bytes), "spans")
+        spans = F.coalesce(name, F.array().cast(SPANS))
+        return rows.withColumns({"removed": spans, "kept": without_spans(utf8(), spans)}).drop(name)
+
+    return under_own_ids(documents, remove)
 
 
 def _hottest_anchors(texts: DataFrame, window: int, hot_occurrences: int) -> np.ndarray:

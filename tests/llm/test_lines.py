@@ -53,5 +53,14 @@ def test_odd_rows_and_clashing_columns(corpus):
     assert result.columns == [*rows.columns, "n_dropped"]
 
 
+def test_different_texts_that_share_an_id_lose_their_own_lines(corpus, as_if_large):
+    texts = [(1, "menu\nfirst"), (1, "menu\nfirst"), (1, "second\nmenu"), (None, "menu"), (1, None), (2, "third")]
+    rows = with_extras(corpus(texts), "digest", "number", "row")
+    result = drop_repeated_lines(rows, keep_first=False, with_counts=False)
+    expected = [(None, "menu"), (1, None), (1, "first"), (1, "first"), (1, "second"), (2, "third")]
+    assert rows_of(result) == [(*row, "digest", "number", "row") for row in expected]
+    assert result.dtypes == rows.dtypes
+
+
 def test_no_documents(corpus):
     assert rows_of(drop_repeated_lines(corpus([]))) == []

@@ -86,6 +86,13 @@ def test_odd_rows_and_clashing_columns(corpus):
     assert {(row.spans, row.bucket) for row in result} == {("spans", "bucket")}
 
 
+def test_different_texts_that_share_an_id_lose_their_own_bytes(corpus):
+    passage, other = (prose(random.Random(seed), 30) for seed in (1, 2))
+    result = remove_repeated_passages(corpus([(1, passage), (2, f"<{passage}>"), (2, other), (3, f"[{other}]")]))
+    found = sorted((row.doc_id, bytes(row.kept).decode()) for row in result.collect())
+    assert found == [(1, passage), (2, "<>"), (2, other), (3, "[]")]
+
+
 def test_no_documents(corpus):
     assert remove_repeated_passages(corpus([])).collect() == []
 
