@@ -2,7 +2,7 @@
 
 Each stage is a function of the session, the documents that the stage before kept, and the folder of tables. All but the
 last return the columns of the documents. Null texts are empty, and so fall at the first stage. Rows without an id fall
-at the third. Repeated rows stay or go together, further columns are handed on, and no documents give no pieces.
+at the third, which also leaves one of repeated rows. Further columns are handed on, and no documents give no pieces.
 """
 
 from __future__ import annotations

@@ -23,8 +23,9 @@ from xxhash import xxh64_intdigest
 
 from martwright.llm.arrays import expand, slices
 from martwright.llm.batches import Batches, computed, map_batches, unused_name, utf8
+from martwright.llm.identity import repeated_ids
 from martwright.operators.components import connected_components
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, with_group_minimum
 from martwright.session import materialize
 
 BITS = 64
@@ -62,19 +63,26 @@ def fingerprint_of(text: Column | str, shingle_words: int) -> Column:
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """For every row its `doc_id`, `fingerprint` and `component_id`, as `group_fingerprints` defines it."""
-    fingerprints = documents.select("doc_id", fingerprint_of("text", shingle_words).alias("fingerprint"))
-    return group_fingerprints(fingerprints, max_distance)
+    """For every row its `doc_id`, `fingerprint` and `component_id`, as `group_fingerprints` defines it.
+
+    A null text is empty, so all texts without words are in one group.
+    """
+    return group_fingerprints(_fingerprints(documents, shingle_words), max_distance)
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """The document with the least id of every group, with all its columns.
+    """Exactly one row of every group, the one with the least id, with all its columns.
 
-    Rows without an id go. Rows that share an id stay or go together.
+    Rows without an id go. Rows that share an id are grouped by their own texts. If several of them lead one group, as
+    repeated rows do, the one with the least fingerprint and then the least JSON form stays.
     """
-    groups, key = near_duplicate_groups(documents, shingle_words, max_distance), unused_name()
-    leaders = groups.where("doc_id = component_id").select(F.col("doc_id").alias(key))
-    return documents.join(leaders, F.col("doc_id") == F.col(key), "left_semi")
+    rows, key = materialize(_fingerprints(documents, shingle_words)), unused_name()
+    first = F.min(F.struct("doc_id", "fingerprint")).alias("first")
+    leaders = _rooted(rows, max_distance).groupBy("root").agg(first).select("first.*")
+    leaders = materialize(leaders.join(repeated_ids(rows), "doc_id", "left"))
+    sole, tied = leaders.where("count IS NULL"), leaders.where("count IS NOT NULL")
+    kept = documents.join(sole.select(F.col("doc_id").alias(key)), F.col("doc_id") == F.col(key), "left_semi")
+    return kept if tied.isEmpty() else kept.union(_one_row_each(documents, tied, shingle_words))
 
 
 def group_fingerprints(fingerprints: DataFrame, max_distance: int, segments: int | None = None) -> DataFrame:
@@ -83,14 +91,35 @@ def group_fingerprints(fingerprints: DataFrame, max_distance: int, segments: int
     Fingerprints link if they differ in at most `max_distance` bits. The number of `segments` changes the work but not
     the result, and is by default the best for the number of fingerprints.
 
-    Rows without an id are left out. Repeated rows are returned as often as they came.
+    Rows with a null are left out. Repeated rows are returned as often as they came. A shared id is no link.
     """
-    rows = materialize(fingerprints.select("doc_id", "fingerprint").where("doc_id IS NOT NULL"))
-    nodes = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    rows = materialize(fingerprints.select("doc_id", "fingerprint")).dropna()
+    components = with_group_minimum(materialize(_rooted(rows, max_distance, segments)), ["root"], "doc_id", "least")
+    components = materialize(components.selectExpr("fingerprint", "least AS component_id", "copies"))
+    return lookup(rows, components, ["fingerprint"], spread_by=["doc_id"], row_counts="copies").drop("copies")
+
+
+def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
+    named = documents.where("doc_id IS NOT NULL")
+    return named.select("doc_id", fingerprint_of("text", shingle_words).alias("fingerprint"))
+
+
+def _rooted(rows: DataFrame, max_distance: int, segments: int | None = None) -> DataFrame:
+    """Each different `fingerprint` with its least `doc_id`, its `copies`, and its group's least fingerprint, `root`."""
+    nodes = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
     layout = _layout(segments, max_distance) if segments else _best_layout(nodes.count(), max_distance)
-    roots = connected_components(_links(*_tiles(nodes, layout), layout, max_distance))
-    components = nodes.join(roots, "node", "left").selectExpr("fingerprint", "coalesce(root, node) AS component_id")
-    return lookup(rows, components, ["fingerprint"], spread_by=["doc_id"])
+    roots = connected_components(_links(*_tiles(nodes.select("fingerprint"), layout), layout, max_distance))
+    rooted = nodes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def _one_row_each(documents: DataFrame, leaders: DataFrame, shingle_words: int) -> DataFrame:
+    """One row for each leader whose id is repeated. Only the rows of these ids are fingerprinted again."""
+    rows, key = documents.select("doc_id", F.struct("*").alias("row")), ["doc_id", "fingerprint"]
+    rows = lookup(rows, leaders.select("doc_id", "count").distinct(), ["doc_id"], ["row.text"], row_counts="count")
+    rows = rows.withColumn("fingerprint", fingerprint_of("row.text", shingle_words))
+    firsts = rows.groupBy(*key).agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return firsts.join(leaders.select(*key), key).select("row.*")
 
 
 @dataclass(frozen=True)
@@ -149,7 +178,7 @@ def _tiles(nodes: DataFrame, layout: list[_Segment]) -> tuple[DataFrame, DataFra
     entries = lookup(entries, crowded, ["cell"], spread_by=["fingerprint"], how="left")
     tile = F.pmod(F.xxhash64("fingerprint"), F.coalesce("tiles", F.lit(1)))
     tiles = entries.groupBy("cell", tile.alias("tile")).agg(
-        F.collect_list(F.struct("fingerprint", F.col("node").cast("long").alias("node"))).alias("members"),
+        F.collect_list("fingerprint").alias("members"),
         F.bit_and("fingerprint").alias("in_all"),
         F.bit_or("fingerprint").alias("in_any"),
     )
@@ -183,17 +212,16 @@ def _as_edges(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _verified(batches: Batches, max_distance: int) -> Iterator[np.ndarray]:
-    """The links between the members of pairs of tiles, as two rows of nodes."""
+    """The links between the members of pairs of tiles, as two rows of fingerprints."""
     for batch in batches:
         heights, widths = (column.value_lengths().to_numpy().astype(np.int64) for column in batch.columns)
         for part in slices(heights * widths, _PAIRS_AT_ONCE):
-            probing, found = (column[part].flatten() for column in batch.columns)
+            probing, found = (column[part].flatten().to_numpy() for column in batch.columns)
             pairs, _ = expand(heights[part])
             left, right = expand(widths[part][pairs])
             right += (np.cumsum(widths[part]) - widths[part])[pairs][left]
-            differing = probing.field("fingerprint").to_numpy()[left] ^ found.field("fingerprint").to_numpy()[right]
-            close = np.bitwise_count(differing.view(np.uint64)) <= max_distance
-            yield np.stack([probing.field("node").take(left[close]), found.field("node").take(right[close])])
+            close = np.bitwise_count((probing[left] ^ found[right]).view(np.uint64)) <= max_distance
+            yield np.stack([probing[left[close]], found[right[close]]])
 
 
 def _forests(parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:

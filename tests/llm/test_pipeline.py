@@ -44,7 +44,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tables):
     kept = [{doc_id for (doc_id,) in rows_of(docs, "doc_id")} - set(clean) for docs in stages[1:]]
     assert kept == [{None, 300, 301}, {None, 300, 301}, {301}, set(), set()]
     assert all(docs.dtypes == stages[0].dtypes for docs in stages[:-1])
-    expected = sorted((doc_id, text, len(text)) for doc_id, text in [*clean.items(), (2, clean[2])])
+    expected = [(doc_id, text, len(text)) for doc_id, text in clean.items()]
     assert rows_of(stages[-2], "doc_id", "text", "n_chars") == expected
     assert rows_of(stages[-1], "doc_id") == [row[:1] for row in expected]
 

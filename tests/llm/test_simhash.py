@@ -59,7 +59,16 @@ def test_one_document_of_each_group_stays(corpus):
     groups = rows_of(near_duplicate_groups(documents), "doc_id", "component_id")
     assert groups == [(3, 3), (4, 4), (4, 4), (5, 3), (6, 6), (7, 6)]
     kept = rows_of(drop_near_duplicates(documents), "doc_id", "fingerprint")
-    assert kept == [(doc_id, "fingerprint") for doc_id in (3, 4, 4, 6)]
+    assert kept == [(doc_id, "fingerprint") for doc_id in (3, 4, 6)]
+
+
+def test_a_shared_id_links_no_texts(corpus, as_if_large):
+    first, second, third = (prose(random.Random(seed), 3000) for seed in (1, 2, 3))
+    rows = [(0, first + " end"), (1, first), (1, second), (1, third), *[(1, third + " ")] * 3, (2, second)]
+    documents = with_extras(corpus(rows), "row", "count")
+    assert set(rows_of(near_duplicate_groups(documents), "doc_id", "component_id")) == {(0, 0), (1, 0), (1, 1), (2, 1)}
+    kept = rows_of(drop_near_duplicates(documents))
+    assert kept == sorted((*row, "row", "count") for row in (rows[0], rows[2], rows[4]))
 
 
 def test_no_documents(corpus):
