@@ -6,23 +6,24 @@ Every hit of a hash is verified word for word. A benchmark too large for one bro
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import GOLDEN, expand, hash_stretches, is_among, merge_spans, stretches
-from martwright.llm.batches import computed, flat_bytes, unused_name, utf8
+from martwright.llm.arrays import GOLDEN, changes, expand, hash_stretches, merge_spans, stretches
+from martwright.llm.batches import binary_array, computed, flat_bytes, unused_name, utf8
 from martwright.llm.spans import SPANS, span_lists, without_spans
 from martwright.session import materialize
 
 FINDINGS = f"struct<n_words: long, n_hit: long, spans: {SPANS}, item_ids: array<string>>"
 
-# A slice of this many bytes of benchmark text takes some tens of times as much memory in each Python worker.
-SLICE_BYTES = 4 << 20
+# A slice of this many bytes of benchmark text takes about six times as much memory in each Python worker.
+SLICE_BYTES = 32 << 20
 
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
@@ -96,7 +97,7 @@ class _Words:
         self.counts = np.diff(np.searchsorted(self.starts, self.offsets))
         self.owners = np.repeat(np.arange(len(texts)), self.counts)
         self._hashes = hash_stretches(data, self.starts, self.ends)
-        self._bytes = data.tobytes()
+        self._data = data
 
     def window_hashes(self, longest: int) -> Iterator[tuple[int, np.ndarray]]:
         """Each length up to `longest`, with the hash of that many words from every word on, even across texts."""
@@ -105,56 +106,89 @@ class _Words:
             yield length, hashes
             hashes = hashes[:-1] * GOLDEN + self._hashes[length:]
 
-    def spelled(self, first: int, length: int) -> bytes:
-        bounds = zip(self.starts[first : first + length].tolist(), self.ends[first : first + length].tolist())
-        return b" ".join([self._bytes[start:end] for start, end in bounds])
+    def spelled(self, numbers: np.ndarray) -> pa.Array:
+        """The words that have these numbers."""
+        return self._words_and_gaps.take(2 * numbers)
+
+    @cached_property
+    def _words_and_gaps(self) -> pa.Array:
+        return binary_array(self._data, np.append(np.column_stack([self.starts, self.ends]), len(self._data)))
 
 
 class _WindowSet:
-    """The windows of some benchmark items: hashes to scan with, and their words and items to verify with."""
+    """The different windows of some benchmark items: hashes to scan with, and their words and items to verify with.
+
+    It consists of a few flat arrays. A window is a place in the items' words, and a word is a place in a vocabulary.
+    """
 
     def __init__(self, items: pa.Table, window_words: int):
-        words, item_ids = _Words(items["text"].combine_chunks()), items["item_id"].to_pylist()
-        lengths = np.minimum(words.counts, window_words)
-        self.items: dict[bytes, list[str | None]] = {}
-        self._hashes: dict[int, np.ndarray] = {}
+        words = _Words(items["text"].combine_chunks())
+        coded = words.spelled(np.arange(len(words.starts))).dictionary_encode()
+        self._vocabulary, self._words = coded.dictionary, coded.indices.to_numpy()
+        self._item_ids = items["item_id"].combine_chunks()
+
+        item_lengths = np.minimum(words.counts, window_words)
+        self._used_lengths = set(item_lengths.tolist())
+        found = []
         for length, hashes in words.window_hashes(window_words):
             owners = words.owners[: len(hashes)]
-            firsts = np.flatnonzero((lengths[owners] == length) & (owners == words.owners[length - 1 :]))
-            for first in firsts.tolist():
-                self.items.setdefault(words.spelled(first, length), []).append(item_ids[owners[first]])
-            if len(firsts):
-                self._hashes[length] = np.unique(hashes[firsts])
+            firsts = np.flatnonzero((item_lengths[owners] == length) & (owners == words.owners[length - 1 :]))
+            found.append((hashes[firsts], firsts.astype(np.int32)))
+        hashes, firsts = map(np.concatenate, zip(*found))
+        order = np.argsort(hashes)
+        hashes, firsts = hashes[order], firsts[order]
+        owners = words.owners[firsts].astype(np.int32)
+        lengths = item_lengths.astype(np.min_scalar_type(window_words))[owners]
+
+        is_new = changes(hashes, lengths)
+        for skip in range(window_words):
+            is_new |= changes(self._words[firsts + np.minimum(skip, lengths - 1)])
+        self._hashes, self._firsts, self._lengths = hashes[is_new], firsts[is_new], lengths[is_new]
+        self._items = pa.ListArray.from_arrays(np.append(np.flatnonzero(is_new), len(is_new)).astype(np.int32), owners)
 
         # A table of the hashes' leading bits turns nearly all windows away without a search.
-        self._shift = 64 - (16 * len(self.items) + 1).bit_length()
+        self._shift = 64 - max(20, (8 * len(self._hashes)).bit_length())
         self._occupied = np.zeros(1 << 64 - self._shift, bool)
-        for hashes in self._hashes.values():
-            self._occupied[hashes >> self._shift] = True
+        self._occupied[self._hashes >> self._shift] = True
 
-    def occurrences(self, words: _Words) -> Iterator[tuple[int, int, bytes]]:
-        """The first word, the last word and the spelling of every occurrence of a window."""
-        for length, hashes in words.window_hashes(max(self._hashes, default=0)):
-            if length in self._hashes:
+    def occurrences(self, words: _Words) -> np.ndarray:
+        """Three rows: the first word, the last word and the number of the window, for every occurrence of one."""
+        found = [np.zeros((3, 0), np.int64)]
+        for length, hashes in words.window_hashes(max(self._used_lengths, default=0)):
+            if length in self._used_lengths:
                 firsts = np.flatnonzero(self._occupied[(hashes >> self._shift).view(np.int64)])
-                firsts = firsts[is_among(hashes[firsts], self._hashes[length])]
-                for first in firsts[words.owners[firsts] == words.owners[firsts + length - 1]].tolist():
-                    if (window := words.spelled(first, length)) in self.items:
-                        yield first, first + length - 1, window
+                firsts = firsts[words.owners[firsts] == words.owners[firsts + length - 1]]
+                firsts = firsts[np.argsort(hashes[firsts])]
+                begins, ends = (np.searchsorted(self._hashes, hashes[firsts], side) for side in ("left", "right"))
+                suspects, turns = expand(ends - begins)
+                firsts, windows = self._verified(words, firsts[suspects], begins[suspects] + turns, length)
+                found.append(np.stack([firsts, firsts + length - 1, windows]))
+        return np.hstack(found)
+
+    def item_ids(self, windows: np.ndarray) -> list[str]:
+        """The ids of the items that have any of these different windows."""
+        return self._item_ids.take(self._items.take(windows).flatten().unique()).drop_null().to_pylist()
+
+    def _verified(
+        self, words: _Words, firsts: np.ndarray, windows: np.ndarray, length: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        same = self._lengths[windows] == length
+        for skip in range(length if same.any() else 0):
+            expected = self._vocabulary.take(self._words.take(self._firsts[windows] + skip, mode="clip"))
+            same &= pc.equal(words.spelled(firsts + skip), expected).to_numpy(zero_copy_only=False)
+        return firsts[same], windows[same]
 
 
 def _findings(words: _Words, windows: _WindowSet, earlier: pa.StructArray) -> pa.StructArray:
     """What the windows hit in some texts, together with what `earlier` slices of the benchmark hit."""
-    hits, found = [], defaultdict(set)
-    for first, last, window in windows.occurrences(words):
-        hits.append((first, last))
-        found[words.owners[first]].add(window)
-    firsts, lasts = np.array(hits, np.int64).reshape(-1, 2).T
+    firsts, lasts, numbers = windows.occurrences(words)
 
     _, _, old_spans, old_items = earlier.flatten()
     item_ids = [ids or [] for ids in old_items.to_pylist()]
-    for owner, spellings in found.items():
-        item_ids[owner] = sorted(set(item_ids[owner]).union(*map(windows.items.get, spellings)) - {None})
+    quoting, numbers = np.divmod(np.unique(words.owners[firsts] << 32 | numbers), 1 << 32)
+    begins = np.flatnonzero(changes(quoting))
+    for owner, quoted in zip(quoting[begins], np.split(numbers, begins[1:])):
+        item_ids[owner] = sorted({*item_ids[owner], *windows.item_ids(quoted)})
 
     old_owners, _ = expand(old_spans.value_lengths().fill_null(0).to_numpy())
     old_starts, old_ends = (bounds.to_numpy() for bounds in old_spans.flatten().flatten())

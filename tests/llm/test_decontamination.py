@@ -50,8 +50,19 @@ def test_findings_equal_brute_force_in_one_broadcast_or_in_slices(spark, corpus,
 
 def test_a_collision_of_hashes_is_no_hit(monkeypatch):
     monkeypatch.setattr(decontamination, "hash_stretches", lambda data, starts, ends: np.zeros(len(starts), np.uint64))
-    windows = decontamination._WindowSet(pa.table({"item_id": ["1"], "text": [b"a b"]}), 10)
-    assert list(windows.occurrences(decontamination._Words(pa.array([b"x y A, b"])))) == [(2, 3, b"a b")]
+    items = {"1": b"a b", "2": b"b a", "3": b"A b", "4": b"a b c", "5": b"z"}
+    windows = decontamination._WindowSet(pa.table({"item_id": list(items), "text": list(items.values())}), 10)
+    firsts, lasts, numbers = windows.occurrences(decontamination._Words(pa.array([b"x y A, b"])))
+    assert set(zip(firsts, lasts)) == {(2, 3)}
+    assert sorted(windows.item_ids(numbers)) == ["1", "3"]
+
+
+def test_a_preamble_that_all_items_share_names_each_of_them_once(spark, corpus):
+    preamble = "which of the following is the best answer to the question"
+    items = [(number, f"{preamble} q{number}") for number in range(3000)]
+    found = find_contamination(corpus([(1, f"{preamble}? " * 2000)]), frame(spark, items, ITEMS))
+    [(n_hit, item_ids)] = rows_of(found, "contamination.n_hit", "contamination.item_ids")
+    assert (n_hit, item_ids) == (11 * 2000, sorted(map(str, range(3000))))
 
 
 def test_spans_or_documents_go_and_odd_rows_stay(spark, corpus):
