@@ -167,8 +167,10 @@ def _frequent_combinations(postings: DataFrame, tokens: DataFrame, least: int, m
     """The sets of several `tokens` that `least` rows have, and maybe some more, each with its rarest token first."""
     ranked = tokens.select("token", F.struct("urls", "token").alias("item"))
     baskets = lookup(postings, ranked, ["token"], spread_by=["row"]).groupBy("row")
-    baskets = baskets.agg(F.collect_list("item").alias("rest"))
-    is_short = F.size("rest") <= max(_WHOLE_BASKET_TOKENS, most_tokens)
+    baskets = materialize(baskets.agg(F.collect_list("item").alias("rest")).select("rest"))
+    short_size = max(_WHOLE_BASKET_TOKENS, most_tokens)
+    baskets, least = _crediting_longest(baskets, least, short_size)
+    is_short = F.size("rest") <= short_size
     subsets = baskets.where(~is_short).withColumn("items", F.array().cast(baskets.schema["rest"].dataType))
     for _ in range(most_tokens):
         subsets = subsets.select("items", "rest", F.posexplode("rest").alias("at", "item"))
@@ -181,6 +183,22 @@ def _frequent_combinations(postings: DataFrame, tokens: DataFrame, least: int, m
     return materialize(wanted.selectExpr("sort_array(items).token AS tokens"))
 
 
+def _crediting_longest(baskets: DataFrame, least: int, short_size: int) -> tuple[DataFrame, int]:
+    """The baskets without the few longest, and how many of these a set must be in if all the longest have it too.
+
+    That loses no frequent set, and the subsets of a freak URL with thousands of tokens are never listed. One row is
+    collected for each size of basket, and no basket has more than the frequent tokens.
+    """
+    sizes = baskets.groupBy(F.size("rest").alias("size")).count().where(F.col("size") > short_size)
+    credited, limit = 0, short_size
+    for size, count in sorted(sizes.collect(), reverse=True):
+        if credited + count > least // 2:
+            limit = size
+            break
+        credited += count
+    return baskets.where(F.size("rest") <= limit), least - credited
+
+
 def _minimal(rules: DataFrame) -> DataFrame:
     """The rules of which no proper subset is a rule."""
     subset = F.expr("filter(tokens, (token, place) -> bit_get(choice, place) = 1)").alias("part")

@@ -58,6 +58,14 @@ def test_a_rule_at_the_end_of_a_long_and_frequent_url_is_found(spark):
     assert rows_of(mine_rules(frame(spark, urls, LABELLED))) == [(["path:free", "path:pills"], 1.0, 1 / 3)]
 
 
+def test_a_freak_url_with_thousands_of_frequent_tokens_counts_like_any_other(spark):
+    words = list(map("".join, permutations("stuvwxyz", 4)))
+    urls = [(f"://x/{word}", blocked) for word in (*words, "free", "pills") for blocked in (True, False)] * 4
+    urls += [("://x/free/pills", True)] * 3 + [(f"://x/{'/'.join(words)}/free/pills", True)]
+    mined = mine_rules(frame(spark, urls, LABELLED), min_support=0, min_count=4)
+    assert rows_of(mined) == [(["path:free", "path:pills"], 1.0, 4 / len(urls))]
+
+
 def test_the_longest_listed_rule_decides(spark, no_rules):
     cases = {
         "HTTP://A.Shop.NET/en/X?q=/de#top": ("a.shop.net", "/en/X", "shop.net/en/", ALLOW),
