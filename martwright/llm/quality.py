@@ -45,26 +45,28 @@ def fit_quality_model(
     """Fit the numeric `grade` that `ratings` gives to a `doc_id`. Higher is better.
 
     The model learns from whole texts, in a sample that a hash of the ids picks: at most `max_examples` documents, and
-    at most `max_bytes` of text. This bounds what is collected.
+    at most `max_bytes` of text. This bounds what is collected. Texts that would each take over a hundredth of those
+    bytes are drawn last, so that they cannot crowd the others out.
 
-    Ratings with a null, or without a document, are ignored. A document with several gets the lowest, and repeated
-    documents count once. If only one grade occurs, the model gives it to every text. If none does, it knows no grades.
+    Ratings with a null, or without a document, are ignored. A document with several gets the lowest. Rows that share
+    an id count once, with the least of their texts. If only one grade occurs, the model gives it to every text. If
+    none does, it knows no grades.
     """
     rated = ratings.select("doc_id", "grade").dropna().groupBy("doc_id").agg(F.min("grade").alias("grade"))
     draw = [F.xxhash64("doc_id"), "doc_id"]
     chosen = rated.join(documents.select("doc_id"), "doc_id", "left_semi").orderBy(*draw).limit(max_examples)
     texts = documents.select("doc_id", utf8().alias("text")).join(F.broadcast(chosen), "doc_id")
     texts = texts.select(F.col("doc_id").cast("long"), F.col("grade").cast("double"), "text")
+    texts = texts.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
     schema = "doc_id long, grade double, size long, columns array<int>, values array<float>"
     examples = materialize(map_batches(texts, _examples, schema))
 
-    sizes = examples.groupBy("doc_id").agg(F.sum("size").alias("size")).orderBy(*draw).limit(max_examples)
-    fitting = sizes.withColumn("size", F.sum("size").over(Window.orderBy(*draw))).where(F.col("size") <= max_bytes)
-    sample = examples.join(F.broadcast(fitting.select("doc_id")), "doc_id").toArrow()
-    order = np.lexsort([sample["size"], sample["doc_id"]])
-    order = order[changes(sample["doc_id"].to_numpy()[order])]
-    blocks = [_rows(block) for block in sample.take(order).to_batches(2048) if len(block)]
-    return fit_ordinal(blocks, sample["grade"].to_numpy()[order], 1 << FEATURE_BITS, ridge, steps)
+    turn = [F.col("size") > max_bytes // 100, *draw]
+    sizes = examples.select("doc_id", "size").orderBy(*turn).limit(max_examples)
+    fitting = sizes.withColumn("total", F.sum("size").over(Window.orderBy(*turn))).where(F.col("total") <= max_bytes)
+    sample = examples.join(F.broadcast(fitting.select("doc_id")), "doc_id").toArrow().sort_by("doc_id")
+    blocks = [_rows(block) for block in sample.to_batches(2048) if len(block)]
+    return fit_ordinal(blocks, sample["grade"].to_numpy(), 1 << FEATURE_BITS, ridge, steps)
 
 
 def score_quality(documents: DataFrame, model: OrdinalModel, min_grade: float) -> DataFrame:

@@ -55,6 +55,12 @@ def test_the_sample_is_bounded(spark, corpus, bound):
     assert len(fit_quality_model(documents, ratings, **bound).grades) == 4
 
 
+def test_huge_and_repeated_documents_do_not_crowd_the_others_out_of_the_sample(spark, corpus):
+    rows = [(n, "ten bytes." if n % 2 else "long " * 500) for n in range(30)] + [(1, "ten bytes.")] * 500
+    model = fit_quality_model(corpus(rows), frame(spark, enumerate(range(30)), RATINGS), max_bytes=2000)
+    assert model.grades.tolist() == list(range(1, 30, 2))
+
+
 def test_one_grade_no_grade_and_no_documents(spark, corpus):
     documents = corpus([(1, "text"), (2, None)])
     same, ignorant = (fit_quality_model(documents, frame(spark, rows, RATINGS)) for rows in ([(1, 2), (2, 2)], []))
