@@ -1,8 +1,8 @@
 """Learning graded quality ratings from hashed text, and scoring a corpus with them.
 
-The features of a text are its words and its traits: the shapes of its words, by the kinds of characters and the
-punctuation in them, how repetitive it is, and how short. Spark computes them. The model is fitted on a bounded sample
-of the rated documents and has a fixed size, so scoring is one scan without a shuffle.
+The features of a text are its words, their stems, and its traits: the shapes of its words, by the kinds of characters
+and the punctuation in them, how repetitive it is, and how short. Spark computes them. The model is fitted on a bounded
+sample of the rated documents and has a fixed size, so scoring is one scan without a shuffle.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from martwright.session import materialize
 
 FEATURE_BITS = 20
 
+# A word's stem is its first bytes. It lets forms that no rated text has count like those that one has.
+_STEM_BYTES = 6
+
 # The first features are kept for traits, so that no rare word is taken for one.
 _TRAIT_FEATURES = 1 << 16
 _TRAIT_VALUE = 0.1
@@ -95,16 +98,17 @@ def select_by_quality(
 def text_features(texts: pa.Array) -> SparseRows:
     """The hashed features of UTF-8 texts.
 
-    A word has the square root of its share of the text as its value, so that a few telling words still count in a long
-    text. A trait sets one feature for each of the `_STEPS` that its share reaches, to tell "mostly" from "once".
+    A word or stem has the square root of its share of the text as its value, so that a few telling ones still count in
+    a long text. A trait sets one feature for each of the `_STEPS` that its share reaches, to tell "mostly" from "once".
     """
     data, offsets = flat_bytes(texts)
     everyone = np.arange(len(texts))
 
     starts, ends = stretches(_IS_LETTER.take(data), offsets)
-    hashes = hash_stretches(_LOWER_CASE.take(data), starts, ends) % ((1 << FEATURE_BITS) - _TRAIT_FEATURES)
-    sizes = np.diff(np.searchsorted(starts, offsets))
-    word_owners, words, word_shares = _shares(sizes, hashes.view(np.int64))
+    lowered, sizes = _LOWER_CASE.take(data), np.diff(np.searchsorted(starts, offsets))
+    word_owners, words, word_shares = _shares(sizes, _word_columns(hash_stretches(lowered, starts, ends)))
+    stem_hashes = mix(hash_stretches(lowered, starts, np.minimum(ends, starts + _STEM_BYTES)))
+    stem_owners, stems, stem_shares = _shares(sizes, _word_columns(stem_hashes))
 
     starts, _ = stretches(data > ord(" "), offsets)
     kinds = np.bitwise_or.reduceat(_KIND_BITS.take(data), starts) if len(starts) else starts
@@ -119,11 +123,15 @@ def text_features(texts: pa.Array) -> SparseRows:
     reached, steps = np.nonzero(np.concatenate([shape_shares, *measures])[:, None] >= _STEPS)
     trait_columns = (mix(traits[reached] * len(_STEPS) + steps) % _TRAIT_FEATURES).view(np.int64)
 
-    owners = np.append(trait_owners[reached], word_owners)
+    owners = np.concatenate([trait_owners[reached], word_owners, stem_owners])
     order = np.argsort(owners, kind="stable")
-    columns = np.append(trait_columns, _TRAIT_FEATURES + words).astype(np.int32)
-    values = np.append(np.full(len(reached), _TRAIT_VALUE), np.sqrt(word_shares)).astype(np.float32)
-    return SparseRows(offsets_of(np.bincount(owners)), columns[order], values[order])
+    columns = np.concatenate([trait_columns, words, stems]).astype(np.int32)
+    values = np.concatenate([np.full(len(reached), _TRAIT_VALUE), np.sqrt(word_shares), np.sqrt(stem_shares)])
+    return SparseRows(offsets_of(np.bincount(owners)), columns[order], values.astype(np.float32)[order])
+
+
+def _word_columns(hashes: np.ndarray) -> np.ndarray:
+    return _TRAIT_FEATURES + (hashes % ((1 << FEATURE_BITS) - _TRAIT_FEATURES)).view(np.int64)
 
 
 def _shares(sizes: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

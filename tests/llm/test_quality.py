@@ -49,6 +49,14 @@ def test_held_out_texts_get_their_grades_and_odd_rows_a_score(spark, corpus):
     assert kept & set(range(len(held_out) + 5)) == {doc_id for doc_id, (_, grade) in enumerate(held_out) if grade == 4}
 
 
+def test_an_unseen_form_of_a_telling_word_counts(spark, corpus):
+    generator, endings = random.Random(4), ("s", "ted", "tery", "tish", "ty")
+    texts = [prose(generator, 40) + f" nitwit{generator.choice(endings)}" * (n % 2) for n in range(200)]
+    model = fit_quality_model(corpus(enumerate(texts)), frame(spark, [(n, 1 - n % 2) for n in range(200)], RATINGS))
+    plain = prose(generator, 40)
+    assert rows_of(select_by_quality(corpus([(1, plain), (2, f"{plain} Nitwitdom")]), model, 1), "doc_id") == [(1,)]
+
+
 @pytest.mark.parametrize("bound", [{"max_examples": 4}, {"max_bytes": 45}])
 def test_the_sample_is_bounded(spark, corpus, bound):
     documents, ratings = corpus((n, "ten bytes.") for n in range(30)), frame(spark, enumerate(range(30)), RATINGS)
