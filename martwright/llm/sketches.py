@@ -5,7 +5,8 @@ table of the digests of a text's paragraphs. Subtracting two tables cancels what
 The rest is peeled off cell by cell, and if the table proves too small for that, a larger one is made.
 
 A paragraph is a line without the ASCII white space at its ends, unless nothing is left of it. Repeats count once, and
-order does not matter. A null text is empty. Every row is handled on its own, so there is no shuffle and no id.
+order does not matter. A null text is empty. Versions that lie in one row are compared without a shuffle. Of versions
+in two corpora, the fingerprints meet in place of the texts.
 """
 
 from __future__ import annotations
@@ -15,11 +16,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from martwright.llm.arrays import changes, expand, mix, offsets_of
 from martwright.llm.batches import binary_array, computed, flat_bytes, utf8
+from martwright.operators.grouping import union_all
+from martwright.operators.joins import lookup_few
+from martwright.session import materialize
 
 # A cell holds how many digests fell into it, and the exclusive or of their checksums and of themselves.
 CELL = np.dtype([("count", "<i4"), ("checksum", "<u4"), ("digest", "<u8")])
@@ -28,6 +34,9 @@ CELL = np.dtype([("count", "<i4"), ("checksum", "<u4"), ("digest", "<u8")])
 PARTS = 3
 CELLS = 24
 
+# Another attempt on two corpora costs several jobs, so their tables grow by this much at once.
+_GROWTH = 8
+
 _DIFFERENCE = "removed: array<long>, added: array<long>, shared: long, likeness: double"
 
 
@@ -38,22 +47,36 @@ def fingerprint(text: Column | str, cells: int = CELLS) -> Column:
 
 
 def compare_fingerprints(old: Column | str, new: Column | str) -> Column:
-    """What two stored fingerprints of one size tell without the texts: `removed`, `added`, `shared` and `likeness`.
+    """What two stored fingerprints tell without the texts: `removed`, `added`, `shared` and `likeness`.
 
-    The result is null if the texts differ by more than the tables can tell, or if a fingerprint is null.
+    The result is null if the texts differ by more than the tables can tell, if the two tables differ in size, or if
+    one is null.
     """
+    return computed(_compare_stored, f"struct<{_DIFFERENCE}>", old, new)
 
-    def compare(*stored: pa.Array) -> pa.Array:
-        present = np.logical_and(*(side.is_valid() for side in stored))
-        size = len(stored[0].filter(present)[0].as_py()) // CELL.itemsize if present.any() else CELLS
-        before, after = (flat_bytes(side.filter(present))[0].view(CELL).reshape(-1, size) for side in stored)
-        found, solved = _peel(before, after)
-        told = present.copy()
-        told[present] = solved
-        differences = pa.RecordBatch.from_pydict(_described(found, before)).to_struct_array()
-        return differences.take(pa.array(np.cumsum(present) - 1, mask=~told))
 
-    return computed(compare, f"struct<{_DIFFERENCE}>", old, new)
+def compare_corpora(old: DataFrame, new: DataFrame, cells: int = CELLS) -> DataFrame:
+    """For each `doc_id` of two versions of a corpus: `removed`, `added`, `shared`, `likeness` and `cells`.
+
+    See `compare_versions` for their meaning. Only the documents whose tables did not peel get larger ones.
+
+    A document that one version lacks is empty there. Rows without an id are left out. Of rows that share an id, the
+    one whose text has the least hash stands for all.
+    """
+    _check(cells)
+    versions = [side.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text") for side in (old, new)]
+    solved = []
+    while True:
+        before, after = (_fingerprints(side, name, cells) for side, name in zip(versions, ("old", "new")))
+        blank = F.repeat(F.lit("\0"), cells * CELL.itemsize).cast("binary")
+        difference = compare_fingerprints(F.coalesce("old", blank), F.coalesce("new", blank)).alias("difference")
+        attempt = materialize(before.join(after, "doc_id", "full").select("doc_id", difference))
+        solved.append(attempt.dropna().selectExpr("doc_id", "difference.*", f"{cells}L AS cells"))
+        waiting = attempt.where("difference IS NULL").selectExpr("doc_id", "1 AS rows")
+        if waiting.isEmpty():
+            return union_all(solved)
+        left = (lookup_few(side, waiting, ["doc_id"], spread_by=["text"], row_counts="rows") for side in versions)
+        versions, cells = [materialize(side.drop("rows")) for side in left], cells * _GROWTH
 
 
 def compare_versions(rows: DataFrame, old: str, new: str, name: str, cells: int = CELLS) -> DataFrame:
@@ -88,6 +111,24 @@ def _check(cells: int) -> None:
         raise ValueError(f"the number of cells must be a positive multiple of {PARTS}")
 
 
+def _fingerprints(documents: DataFrame, name: str, cells: int) -> DataFrame:
+    tables = documents.select("doc_id", fingerprint("text", cells).alias(name), F.xxhash64(utf8()).alias("draw"))
+    return tables.groupBy("doc_id").agg(F.min_by(name, "draw").alias(name))
+
+
+def _compare_stored(old: pa.Array, new: pa.Array) -> pa.StructArray:
+    old_sizes, new_sizes = (pc.binary_length(side).fill_null(0).to_numpy() for side in (old, new))
+    sizes = np.where((old_sizes == new_sizes) & (old_sizes % (PARTS * CELL.itemsize) == 0), old_sizes, 0)
+    differences, places = [], np.full(len(sizes), -1)
+    for size in np.unique(sizes[sizes > 0]).tolist() or [CELLS * CELL.itemsize]:
+        rows, cells = np.flatnonzero(sizes == size), size // CELL.itemsize
+        before, after = (flat_bytes(side.take(rows))[0].view(CELL).reshape(-1, cells) for side in (old, new))
+        found, solved = _peel(before, after)
+        places[rows[solved]] = sum(map(len, differences)) + np.flatnonzero(solved)
+        differences.append(pa.RecordBatch.from_pydict(_described(found, before)).to_struct_array())
+    return pa.concat_arrays(differences).take(pa.array(places, mask=places < 0))
+
+
 def _paragraphs(texts: pa.Array) -> list[set[int]]:
     lines = (filter(None, map(bytes.strip, text.split(b"\n"))) for text in texts.to_pylist())
     return [set(map(xxh3_64_intdigest, paragraphs)) for paragraphs in lines]

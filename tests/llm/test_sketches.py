@@ -5,8 +5,16 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.llm.sketches import CELLS, compare_fingerprints, compare_versions, fingerprint, paragraph_digest
+from martwright.llm.sketches import (
+    CELLS,
+    compare_corpora,
+    compare_fingerprints,
+    compare_versions,
+    fingerprint,
+    paragraph_digest,
+)
 from tests.llm.support import ODD_TEXTS, frame, prose, with_extras
+from tests.support.comparing import rows_of
 
 VERSIONS = "old string, new string"
 
@@ -42,7 +50,30 @@ def test_stored_fingerprints_reveal_a_small_edit_of_a_long_text_but_not_a_rewrit
     assert rewrite is None and lost is None
 
 
-def test_no_rows_and_a_size_that_cannot_be(spark):
+def test_stored_fingerprints_of_several_sizes(spark):
+    rows = frame(spark, [(1, 24, 24), (2, 48, 48), (3, 24, 48), (4, 24, 24)], "id int, old int, new int").coalesce(1)
+    old, new = (
+        F.when(F.col(side) == 24, fingerprint(F.lit(text), 24)).otherwise(fingerprint(F.lit(text), 48))
+        for side, text in (("old", "a\nb"), ("new", "a"))
+    )
+    found = rows_of(rows.select("id", compare_fingerprints(old, new)["likeness"].alias("likeness")))
+    assert found == [(1, 0.5), (2, 0.5), (3, None), (4, 0.5)]
+
+
+def test_two_corpora_are_compared_with_tables_as_large_as_each_document_needs(corpus, as_if_large):
+    long = "\n".join(f"paragraph {number}" for number in range(40))
+    old = {**dict(enumerate(ODD_TEXTS)), 20: long, 21: long, 22: "gone"}
+    new = {**dict(enumerate(ODD_TEXTS[::-1])), 20: long + "\nmore", 21: long.upper(), 23: "new"}
+    sides = (with_extras(corpus([*side.items(), *side.items(), (None, "x")]), "old", "rows") for side in (old, new))
+    found = rows_of(compare_corpora(*sides), "doc_id", "removed", "added", "cells")
+    assert [row[0] for row in found] == sorted({*old, *new})
+    for doc_id, removed, added, cells in found:
+        before, after = digests(old.get(doc_id)), digests(new.get(doc_id))
+        assert (removed, added, cells > CELLS) == (sorted(before - after), sorted(after - before), doc_id == 21)
+
+
+def test_no_rows_and_a_size_that_cannot_be(spark, corpus):
+    assert compare_corpora(corpus([]), corpus([])).collect() == []
     assert compare_versions(frame(spark, [], VERSIONS), "old", "new", "change").collect() == []
     with pytest.raises(ValueError, match="multiple"):
         fingerprint("old", cells=10)
