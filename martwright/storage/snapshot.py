@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Set
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
@@ -34,7 +33,7 @@ class Folder:
     periods: frozenset[date] | None = None
     replaced: frozenset[date] = frozenset()
 
-    def may_hold(self, periods: frozenset[date]) -> bool:
+    def may_hold(self, periods: Set[date]) -> bool:
         return bool(periods - self.replaced if self.periods is None else periods & self.periods)
 
     def lies_within(self, periods: frozenset[date]) -> bool:
@@ -108,10 +107,7 @@ class Snapshot:
         if not folders:
             return no_rows(self.spark, table)
 
-        paths_by_replaced = defaultdict(list)
-        for folder in folders:
-            paths_by_replaced[folder.replaced if wanted is None else folder.replaced & wanted].append(folder.path)
-        rows = union_all(self._scan(table, paths, replaced) for replaced, paths in paths_by_replaced.items())
+        rows = union_all(self._scan(table, paths, replaced) for paths, replaced in shared_scans(folders, wanted))
         if wanted is None or all(folder.lies_within(wanted) for folder in folders):
             return rows
         return rows.where(is_one_of(table.period, wanted))
@@ -124,11 +120,29 @@ class Snapshot:
         for table in self.tables():
             self.read(table).createOrReplaceTempView(table.name)
 
-    def _scan(self, table: Table, paths: list[str], replaced: frozenset[date]) -> DataFrame:
+    def _scan(self, table: Table, paths: list[str], replaced: set[date]) -> DataFrame:
         rows = self.spark.read.schema(table.ddl).parquet(*paths)
         return rows.where(~is_one_of(table.period, replaced)) if replaced else rows
 
 
+def shared_scans(folders: list[Folder], wanted: frozenset[date] | None = None) -> list[tuple[list[str], set[date]]]:
+    """The paths in few groups, each with the periods to leave out of it, so that plans do not grow with the history.
+
+    Folders go together unless one is current for a period that was replaced in another.
+    """
+    groups: list[tuple[list[Folder], set[date]]] = []
+    for folder in folders:
+        lost = folder.replaced if wanted is None else folder.replaced & wanted
+        for members, replaced in groups:
+            if not folder.may_hold(replaced) and not (lost and any(member.may_hold(lost) for member in members)):
+                members.append(folder)
+                replaced.update(lost)
+                break
+        else:
+            groups.append(([folder], set(lost)))
+    return [([member.path for member in members], replaced) for members, replaced in groups]
+
+
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """An empty relation with the table's schema, which the optimizer can drop from joins and unions."""
     columns = ", ".join(f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in table.columns.items())

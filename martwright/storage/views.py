@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from datetime import date
 from os.path import commonprefix
 
 from martwright.storage.files import literal_pattern
-from martwright.storage.snapshot import Snapshot
+from martwright.storage.snapshot import Snapshot, shared_scans
 from martwright.tables import MART_TABLES, Table
 
 # The note that names the catalog namespace of a warehouse's views. A warehouse without it has none.
@@ -24,15 +23,14 @@ def refresh_views(tables: Snapshot) -> None:
     tables.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
     for mart in MART_TABLES:
         typed = ", ".join(f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in mart.columns.items())
-        paths = defaultdict(list)
-        for folder in tables.folders(mart):
-            paths[folder.replaced].append(literal_pattern(folder.path))
-        parts = [_selection(mart, *alike) for alike in paths.items()] or [f"SELECT {typed} WHERE false"]
+        scans = shared_scans(tables.folders(mart))
+        parts = [_selection(mart, paths, replaced) for paths, replaced in scans] or [f"SELECT {typed} WHERE false"]
         tables.spark.sql(f"CREATE OR REPLACE VIEW {view_name(namespace, mart)} AS {' UNION ALL '.join(parts)}")
 
 
-def _selection(mart: Table, replaced: frozenset[date], patterns: list[str]) -> str:
-    """One scan of the folders in which the same periods were replaced."""
+def _selection(mart: Table, paths: list[str], replaced: set[date]) -> str:
+    """One scan of some folders, without the periods that were replaced."""
+    patterns = [literal_pattern(path) for path in paths]
     parent = commonprefix(patterns).rpartition("/")[0] + "/"
     files = f"{parent}{{{','.join(pattern.removeprefix(parent) for pattern in patterns)}}}".replace("`", "``")
     periods = ", ".join(f"DATE'{period}'" for period in sorted(replaced))

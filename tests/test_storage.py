@@ -7,12 +7,15 @@ from datetime import date, timedelta
 from functools import partial
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from martwright.errors import ConcurrentChange, ConstraintViolation, MissingTable, RunInProgress
 from martwright.plans.compaction import run_compaction
 from martwright.session import CHECKPOINT_SETTING, concurrently, materialize
 from martwright.sources.catalog import working_copy
 from martwright.storage.runs import LeasePolicy, Run, attempts, exclusive_run
+from martwright.storage.snapshot import Folder, shared_scans
 from martwright.storage.warehouse import Warehouse
 from martwright.tables import DDS_CLIENTS, Table
 from tests.support.building import client, frame
@@ -22,6 +25,7 @@ SALES = Table("test_sales", {"day": "date", "amount": "int"}, key=("day",), peri
 OTHER = Table("test_other", SALES.columns)
 JAN_1, JAN_2, FEB_1 = date(2026, 1, 1), date(2026, 1, 2), date(2026, 2, 1)
 STORED = [(JAN_1, 1), (JAN_2, 2), (FEB_1, 3)]
+SOME_DAYS = st.frozensets(st.dates(JAN_1, date(2026, 1, 8)), min_size=1)
 
 
 @pytest.fixture
@@ -53,6 +57,31 @@ def test_replacing_days_rewrites_no_other_and_may_empty_one(filled, sales):
     assert set(filled.read(SALES, [JAN_2]).inputFiles()) == before
 
 
+def test_a_reloaded_day_in_every_month_adds_one_scan_in_all(warehouse, sales):
+    firsts, seconds = ([date(2026, month, day) for month in range(1, 7)] for day in (1, 2))
+    warehouse.publish(SALES, sales(*((day, 1) for day in firsts + seconds)))
+    for amount, days in ((2, firsts), (3, firsts[:2])):
+        with warehouse.transaction() as transaction:
+            transaction.replace(SALES, sales(*((day, amount) for day in days)), days)
+    expected = dict.fromkeys(seconds, 1) | dict.fromkeys(firsts, 2) | dict.fromkeys(firsts[:2], 3)
+    assert rows_of(warehouse.read(SALES)) == sorted(expected.items())
+    assert len(shared_scans(transaction.folders(SALES))) == 2
+
+
+@settings(database=None, deadline=None)
+@given(st.booleans(), st.lists(st.tuples(st.booleans(), SOME_DAYS), max_size=12))
+def test_shared_scans_show_just_the_current_days_of_each_folder(attached, writes):
+    folders = [Folder("attached")] if attached else []
+    for number, (replacing, days) in enumerate(writes):
+        kept = filter(None, (folder.without(days) for folder in folders)) if replacing else folders
+        folders = [*kept, Folder(str(number), days)]
+    scanned = [(path, left_out) for paths, left_out in shared_scans(folders) for path in paths]
+    assert len(scanned) == len(folders)
+    for folder in folders:
+        left_out = dict(scanned)[folder.path]
+        assert folder.replaced <= left_out and not folder.may_hold(left_out)
+
+
 def test_reading_a_day_lists_only_the_path_of_its_month(filled):
     assert all("month=2026-02-01" in path for path in filled.read(SALES, [FEB_1]).inputFiles())
 
