@@ -8,10 +8,11 @@ in one transaction; a batch that Spark delivers again after a failure is recogni
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,9 @@ log = logging.getLogger(__name__)
 MAX_FILE_AGE = "365000d"
 
 UPLOADS_PER_BATCH = 10_000
-HIDDEN_FOLDER_DEPTH = 4
+
+# Each level at which hidden folders are looked for costs one more listing per batch.
+ALWAYS_WATCHED_LEVELS = 4
 
 _LISTED_FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -65,10 +68,12 @@ def watch_parquet(spark: SparkSession, folder: str, table: Table, files_per_batc
 def watch_uploads(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The files that land below a folder, as a stream of rows for a `FolderInbox`. Their content is not read yet.
 
-    Folders whose names begin with `_` or `.` are watched too, down to `HIDDEN_FOLDER_DEPTH` levels.
+    Folders whose names begin with `_` or `.` are watched too, at any depth. If the first one of a level below
+    `ALWAYS_WATCHED_LEVELS` is made while the stream runs, its files wait for the next start and are read then.
     """
-    root = Files(spark, folder).absolute(folder)
-    hidden = ("*/" * depth + HIDDEN_NAMES for depth in range(1, HIDDEN_FOLDER_DEPTH))
+    system = Files(spark, folder)
+    root = system.absolute(folder)
+    hidden = _hidden_levels(system, literal_pattern(root))
     source = _file_source(spark, files_per_batch or UPLOADS_PER_BATCH).format("binaryFile").schema(_LISTED_FILE)
     files, uri = source.load(f"{literal_pattern(root)}/{{*,{','.join(hidden)}}}"), F.col("_metadata.file_path")
     return files.select(uri.alias("uri"), *file_identity(uri, root))
@@ -119,6 +124,16 @@ def replay(job: StreamingJob, warehouse: Warehouse, batches: Sequence[DataFrame]
             stream.stop()
 
 
+def _hidden_levels(files: Files, root: str) -> Iterator[str]:
+    """Patterns, relative to `root`, for the hidden names of the upper levels and of every deeper level that has any."""
+    for depth in count(1):
+        parents, is_upper = "*/" * depth, depth < ALWAYS_WATCHED_LEVELS
+        if is_upper or files.has_match(f"{root}/{parents}{HIDDEN_NAMES}"):
+            yield parents + HIDDEN_NAMES
+        elif not files.has_match(f"{root}/{parents}*"):
+            return
+
+
 def _file_source(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=MAX_FILE_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -98,6 +98,16 @@ def test_a_file_is_streamed_once_whatever_its_age_and_its_office(spark, warehous
     assert rows_of(warehouse.read(tables.STG_AD_STATS), "campaign_id") == [("_hq",), ("north",), ("north/_annex",)]
 
 
+def test_hidden_folders_are_streamed_at_any_depth(spark, warehouse, tmp_path):
+    offices = ["a", "a/b/c/d/e/_f/g/.h"]
+    for office in offices:
+        (tmp_path / "uploads" / office).mkdir(parents=True)
+        (tmp_path / "uploads" / office / "ad_stats_2026-01-01.csv").write_text(f"campaign_id\n{office}\n")
+        arriving = watch_uploads(spark, str(tmp_path / "uploads"))
+        start(loading.CSV_STAGING, warehouse, arriving, available_now=True).awaitTermination()
+    assert rows_of(warehouse.read(tables.STG_AD_STATS), "campaign_id") == [(office,) for office in offices]
+
+
 def test_a_batch_rewrites_only_the_days_that_gain_a_winner(spark, warehouse):
     warehouse.publish(tables.DDS_CAMPAIGNS, frame(spark, tables.DDS_CAMPAIGNS, [campaign("a")]))
     first, second = (staged(day, *((str(day), "a", "1", n, "1", "0") for n in "12")) for day in (FIRST, SECOND))
