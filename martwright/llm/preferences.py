@@ -2,7 +2,8 @@
 
 A pair has the columns `chosen` and `rejected`, each an array of turns with a `role` and a `text`. The turns that both
 begin with are the prompt, and are rendered once. What follows on either side is a completion, in which only the
-assistant's words are learnt from. Every row is handled on its own, without a shuffle.
+assistant's words are learnt from. A pair in one row is handled without a shuffle. A pair that is too long for one row
+comes in ordered parts, and still has one prompt and one completion on either side.
 """
 
 from __future__ import annotations
@@ -11,15 +12,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import offsets_of
 from martwright.llm.batches import computed, unused_name
 from martwright.llm.spans import SPANS
 from martwright.llm.tokenizing import Encoder, shared_encoder
+from martwright.operators.joins import lookup
+from martwright.session import materialize
 
 SIDES = ("chosen", "rejected")
+PART_KEY = ["conv_id", "part"]
+TURNS_PER_PART = 1024
 
 _TOKENS = "struct<ids: array<int>, mask: array<boolean>>"
 
@@ -35,19 +40,26 @@ class ChatTemplate:
     unknown_role: str = "unknown"
 
 
-def collect_turns(turns: DataFrame, turns_per_part: int = 1024) -> DataFrame:
+def collect_turns(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """From rows of `conv_id`, `turn`, `role` and `text`: each `conv_id` and `part` with its `turns` in order.
 
-    A conversation is one part, 0, unless its turn numbers reach `turns_per_part`. It then goes on in further parts, so
-    that no row grows without bound.
+    A conversation is one part, 0, unless it has more than `turns_per_part` different turn numbers. It may then go on in
+    further parts, each with under twice as many. Parts are ordered chunks and no conversations of their own, so pairs
+    made of them belong in `format_preference_parts`.
 
     Repeated rows count once. Different rows with one number are ordered by role and text, and those without a number
     come first. Rows without a `conv_id` belong to no conversation and are left out.
     """
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part")
+    key, block = ["conv_id", "block"], F.floor(F.col("turn") / turns_per_part).alias("block")
+    rows = turns.where("conv_id IS NOT NULL").select("conv_id", block, "turn", "role", "text")
+    blocks = rows.select(*key, "turn").distinct().groupBy(*key).count()
+    earlier = F.sum("count").over(Window.partitionBy("conv_id").orderBy("block")) - F.col("count")
+    further = materialize(blocks.select(*key, F.floor(earlier / turns_per_part).alias("part")).where("part > 0"))
+    rows = lookup(rows, further, key, spread_by=["turn"], how="left").fillna({"part": 0})
+
     numbered = F.sort_array(F.collect_set(F.struct("turn", "role", "text")))
     ordered = F.transform(numbered, lambda turn: turn.dropFields("turn"))
-    return turns.where("conv_id IS NOT NULL").groupBy("conv_id", part).agg(ordered.alias("turns"))
+    return rows.groupBy(*PART_KEY).agg(ordered.alias("turns"))
 
 
 def format_preferences(
@@ -65,19 +77,68 @@ def format_preferences(
 
     A null conversation has no turns. A null text is empty, and a null role or turn has the template's unknown role.
     """
-    names = {name: unused_name() for name in ("prompt", *SIDES)}
     rows = pairs.withColumns({side: _normalized(F.col(side), template) for side in SIDES})
+    rows = rows.withColumn("prompt_turns", _common_turns())
+    usable = (F.size("chosen_spans") > 0) & (F.size("rejected_spans") > 0)
+    return _rendered(rows, F.col("prompt_turns"), usable, template, tokenizer_path)
+
+
+def format_preference_parts(
+    pairs: DataFrame, template: ChatTemplate = ChatTemplate(), tokenizer_path: str | None = None
+) -> DataFrame:
+    """`format_preferences` for pairs with one row for each `conv_id` and `part`, neither of which is null.
+
+    Both sides must be cut at the same turns. The first turn in which they differ is found once for the whole pair.
+
+    - Texts, ids and masks are chunks, which may be empty. Joined in the order of `part`, they are those of the pair.
+    - Spans count from the start of the chunk in their own row.
+    - `prompt_turns` and `usable` speak of the whole pair, and `parts` says how many rows it has.
+
+    Only a few numbers for each part are gathered by `conv_id`, so no task has to hold a whole conversation.
+    """
+
+    def last_answer(side: str) -> Column:
+        places = F.transform(side, lambda turn, at: F.when(turn["role"] == template.assistant, at))
+        return F.coalesce(F.array_max(places), F.lit(-1)).alias(f"{side}_answer")
+
+    rows = pairs.withColumns({side: _normalized(F.col(side), template) for side in SIDES})
+    size = F.greatest(*map(F.size, SIDES)).alias("size")
+    outlines = rows.select(*PART_KEY, size, _common_turns().alias("common"), *map(last_answer, SIDES))
+    pair, common, name = Window.partitionBy("conv_id"), F.col("common"), unused_name()
+    first_differing = F.min(F.when(common < F.col("size"), F.col("part"))).over(pair)
+    outlines = outlines.withColumn("common", F.when(F.col("part") > first_differing, 0).otherwise(common))
+    chosen_learnt, rejected_learnt = (F.bool_or(F.col(f"{side}_answer") >= common).over(pair) for side in SIDES)
+    outline = F.struct(
+        common,
+        F.sum(common).over(pair).cast("int").alias("prompt_turns"),
+        (chosen_learnt & rejected_learnt).alias("usable"),
+        F.count("*").over(pair).alias("parts"),
+    )
+
+    rows = rows.join(outlines.select(*PART_KEY, outline.alias(name)).hint("shuffle_hash"), PART_KEY)
+    rows = rows.withColumn("prompt_turns", F.col(name)["prompt_turns"])
+    rows = _rendered(rows, F.col(name)["common"], F.col(name)["usable"], template, tokenizer_path)
+    return rows.withColumn("parts", F.col(name)["parts"]).drop(name)
+
+
+def _common_turns() -> Column:
     agree = F.concat(F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other)), F.array(F.lit(False)))
-    rows = rows.withColumn("prompt_turns", (F.array_position(agree, False) - 1).cast("int"))
-    common = F.col("prompt_turns")
+    return (F.array_position(agree, False) - 1).cast("int")
+
+
+def _rendered(
+    rows: DataFrame, common: Column, usable: Column, template: ChatTemplate, tokenizer_path: str | None
+) -> DataFrame:
+    """Render the first `common` turns of each row as its prompt, and the others as its completions."""
+    names = {name: unused_name() for name in ("prompt", *SIDES)}
     turns = {side: F.slice(side, common + 1, F.size(side)) for side in SIDES} | {"prompt": F.slice("chosen", 1, common)}
     rows = rows.withColumns({names[name]: _parts(turns[name], template) for name in names})
 
     rows = rows.withColumns({name: F.array_join(F.col(parts)["text"], "") for name, parts in names.items()})
     rows = rows.withColumns({f"{side}_spans": _learnt_spans(F.col(names[side])) for side in SIDES})
-    rows = rows.withColumn("usable", (F.size("chosen_spans") > 0) & (F.size("rejected_spans") > 0))
+    rows = rows.withColumn("usable", usable)
     if tokenizer_path:
-        encoder = shared_encoder(pairs.sparkSession, tokenizer_path, literal_specials=True)
+        encoder = shared_encoder(rows.sparkSession, tokenizer_path, literal_specials=True)
         for name, parts in names.items():
             rows = rows.withColumn(parts, computed(lambda lists: _tokens(lists, encoder()), _TOKENS, F.col(parts)))
             fields = ("ids", "mask") if name in SIDES else ("ids",)

@@ -7,7 +7,7 @@ from itertools import takewhile
 
 from tokenizers import Tokenizer
 
-from martwright.llm.preferences import SIDES, ChatTemplate, collect_turns, format_preferences
+from martwright.llm.preferences import SIDES, ChatTemplate, collect_turns, format_preference_parts, format_preferences
 from tests.llm.support import ODD_TEXTS, frame, prose, with_extras
 from tests.support.comparing import rows_of
 
@@ -67,5 +67,40 @@ def test_turns_are_ordered_once_each_and_in_bounded_parts(spark):
     assert rows_of(collect_turns(rows, turns_per_part=2)) == expected
 
 
+def test_a_short_conversation_is_one_part_whatever_its_turn_numbers(spark):
+    numbers = [None, -1, 1023, 1024, 10**9]
+    turns = [(1, number, "user", str(number)) for number in numbers]
+    rows = frame(spark, turns, "conv_id long, turn long, role string, text string")
+    assert rows_of(collect_turns(rows)) == [(1, 0, [("user", str(number)) for number in numbers])]
+
+
+def test_the_parts_of_a_pair_join_to_the_whole_pair(spark, byte_tokenizer):
+    generator = random.Random(7)
+    options = [None, *((role, text) for role in ("user", "assistant") for text in (None, "Yes", "Nö 🙂"))]
+    pairs = [([], []), (options, options), ([options[1], *options], [options[2], *options])]
+    for _ in range(80):
+        start, chosen, rejected = (generator.choices(options, k=generator.randint(0, 7)) for _ in range(3))
+        pairs.append((start + chosen, start + rejected))
+    parts = [
+        (number, at // 3, chosen[at : at + 3], rejected[at : at + 3] or None)
+        for number, (chosen, rejected) in enumerate(pairs)
+        for at in range(0, max(len(chosen), len(rejected), 1), 3)
+    ]
+    rows = with_extras(frame(spark, parts, f"conv_id long, part long, chosen {TURNS}, rejected {TURNS}"), "common")
+    found = sorted(format_preference_parts(rows, tokenizer_path=byte_tokenizer).collect())
+    uncut = frame(spark, [(number, *pair) for number, pair in enumerate(pairs)], PAIRS)
+
+    assert len(found) == len(parts)
+    for whole in format_preferences(uncut, tokenizer_path=byte_tokenizer).collect():
+        chunks = [row for row in found if row.conv_id == whole.pair_id]
+        shared = {(row.prompt_turns, row.usable, row.parts, row.common) for row in chunks}
+        assert shared == {(whole.prompt_turns, whole.usable, len(chunks), "common")}
+        for name in ("prompt", *SIDES, "prompt_ids", "chosen_ids", "chosen_mask", "rejected_ids", "rejected_mask"):
+            assert [item for row in chunks for item in row[name]] == list(whole[name])
+        for side in SIDES:
+            learnt = [row[side][start:end] for row in chunks for start, end in row[f"{side}_spans"]]
+            assert learnt == [whole[side][start:end] for start, end in whole[f"{side}_spans"]]
+
+
 def test_no_pairs(spark, byte_tokenizer):
     assert format_preferences(frame(spark, [], PAIRS), tokenizer_path=byte_tokenizer).collect() == []
