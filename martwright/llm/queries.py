@@ -119,7 +119,9 @@ def stored_tokens(spark: SparkSession, location: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, location: str) -> DataFrame:
     """Judge every page's URL by the list, and where the list is silent, by rules mined from weakly labelled URLs."""
     pages = read_table(spark, location, "pages")
-    return judge_urls(pages, URL_LIST, mine_rules(weak_labels(pages, URL_LIST, SPAM_HOST_WORDS)))
+    # Every judged page is labelled, so even a rare token's confidence is exact, and a minimum would only let spam pass.
+    mined = mine_rules(weak_labels(pages, URL_LIST, SPAM_HOST_WORDS), min_single_count=1)
+    return judge_urls(pages, URL_LIST, mined)
 
 
 def quality_grades(spark: SparkSession, location: str) -> DataFrame:

@@ -92,11 +92,14 @@ def mine_rules(
     min_confidence: float = 0.98,
     min_count: int = 10,
     max_rule_tokens: int = 3,
+    min_single_count: int | None = None,
 ) -> DataFrame:
     """Combinations of `tokens` that mark a `url` as `blocked`, with their `confidence` and `support`.
 
-    A rule must hold for `min_support` of all labelled rows, and for `min_count` rows. It is pruned if a part of it is a
-    rule already. Its tokens are listed with the rarest first.
+    A single token must be in `min_single_count` blocked rows, by default `min_count`, however many rows there are. A
+    combination must be in `min_count` blocked rows, and in `min_support` of them. Clean rows raise neither threshold,
+    though the `support` returned is a share of all labelled rows. A rule is pruned if a part of it is a rule already.
+    Its tokens are listed with the rarest first.
 
     Every token of every labelled row counts. Single tokens are simply counted. FP-growth finds the frequent
     combinations of the others in blocked URLs, and these are then counted in all URLs.
@@ -105,20 +108,23 @@ def mine_rules(
     """
     urls = labelled.where("blocked IS NOT NULL").select(tokens_of("url").alias("present"), "blocked")
     urls = materialize(urls.withColumn("row", F.monotonically_increasing_id()))
-    total = urls.count()
-    least = max(math.ceil(min_support * total), min_count, 1)
+    total, blocked = urls.agg(F.count("*"), F.count_if("blocked")).first()
+    least = max(math.ceil(min_support * blocked), min_count, 1)
+    least_alone = max(min_count if min_single_count is None else min_single_count, 1)
 
-    def measured(matches: DataFrame, key: str) -> DataFrame:
+    def measured(matches: DataFrame, key: str, least_hits: int) -> DataFrame:
         counts = matches.groupBy(key).agg(F.count("*").alias("urls"), F.count_if("blocked").alias("hits"))
         measures = {"confidence": F.col("hits") / F.col("urls"), "support": F.col("hits") / total}
-        return materialize(counts.where(F.col("hits") >= least).withColumns(measures))
+        return materialize(counts.where(F.col("hits") >= least_hits).withColumns(measures))
 
     is_rule, columns = F.col("confidence") >= min_confidence, ("tokens", "confidence", "support")
     postings = urls.select("row", "blocked", F.explode("present").alias("token"))
-    singles = measured(postings, "token")
-    candidates = _frequent_combinations(postings.where("blocked"), singles.where(~is_rule), least, max_rule_tokens)
-    combined = _minimal(measured(_matches(postings, ["row", "blocked"], candidates), "tokens").where(is_rule))
-    alone = singles.where(is_rule).withColumn("tokens", F.array("token"))
+    singles = measured(postings, "token", min(least, least_alone))
+    is_rule_alone = is_rule & (F.col("hits") >= least_alone)
+    others = singles.where(~is_rule_alone & (F.col("hits") >= least))
+    candidates = _frequent_combinations(postings.where("blocked"), others, least, max_rule_tokens)
+    combined = _minimal(measured(_matches(postings, ["row", "blocked"], candidates), "tokens", least).where(is_rule))
+    alone = singles.where(is_rule_alone).withColumn("tokens", F.array("token"))
     return materialize(alone.select(*columns).union(combined.select(*columns)))
 
 

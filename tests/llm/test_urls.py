@@ -7,6 +7,7 @@ from itertools import combinations, permutations
 
 import pytest
 
+from martwright.llm.queries import url_verdicts
 from martwright.llm.urls import ALLOW, BLOCK, ListedRule, judge_urls, mine_rules, tokens_of, weak_labels
 from tests.llm.support import frame, with_extras
 from tests.support.comparing import rows_of
@@ -66,6 +67,22 @@ def test_a_freak_url_with_thousands_of_frequent_tokens_counts_like_any_other(spa
     assert rows_of(mined) == [(["path:free", "path:pills"], 1.0, 4 / len(urls))]
 
 
+def test_clean_urls_do_not_raise_the_support_that_a_rule_needs(spark):
+    urls = [("://x/free/pills", True), ("://x/win", True), ("://x/free", False), ("://x/pills", False)] * 10
+    urls += [("://x/rare", True)] * 9 + [("://x/news", False)] * 10_000
+    mined = mine_rules(frame(spark, urls, LABELLED))
+    assert rows_of(mined, "tokens") == [(["path:free", "path:pills"],), (["path:win"],)]
+
+
+def test_a_spam_host_with_one_page_among_many_is_blocked(spark, tmp_path):
+    cases = [("http://casino-win.test/", BLOCK), ("http://win.test/casino", ALLOW)]
+    cases += [("http://poker.example.net/en/", ALLOW)]
+    cases += [("http://news.test/", ALLOW), ("http://pills.test/", BLOCK)] * 6000
+    frame(spark, enumerate(url for url, _ in cases), PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    found = rows_of(url_verdicts(spark, str(tmp_path)), "page_id", "verdict")
+    assert [verdict for _, verdict in found] == [verdict for _, verdict in cases]
+
+
 def test_the_longest_listed_rule_decides(spark, no_rules):
     cases = {
         "HTTP://A.Shop.NET/en/X?q=/de#top": ("a.shop.net", "/en/X", "shop.net/en/", ALLOW),
